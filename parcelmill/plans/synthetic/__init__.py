@@ -1,0 +1 @@
+"""Raw exports with known defect rates, for load tests and for trying out new rules."""

@@ -1,0 +1,34 @@
+"""Random choices that are a function of a seed and a row's identity."""
+
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from parcelmill.functions.keys import uniform_draw
+
+
+class Draws:
+    """Independent draws per `topic`; the same on any cluster, partitioning or retry."""
+
+    def __init__(self, seed: int, *identity: Column):
+        self._seed = seed
+        self._identity = identity
+
+    def uniform(self, topic: str) -> Column:
+        return uniform_draw(self._seed, F.lit(topic), *self._identity)
+
+    def integer(self, topic: str, low: int, high: Column | int) -> Column:
+        """A whole number from `low` to `high`, both included."""
+        return (F.floor(self.uniform(topic) * (high - low + 1)) + low).cast("int")
+
+    def element(self, topic: str, choices: Sequence[str]) -> Column:
+        return F.lit(list(choices))[self.integer(topic, 0, len(choices) - 1)]
+
+    def weighted(self, topic: str, shares: Mapping[str, float]) -> Column:
+        """One of the choices by its share; null for whatever the shares leave of 1."""
+        bounds = [round(bound, 12) for bound in accumulate(shares.values())]
+        draw = self.uniform(topic)
+        choices = [F.when(draw < bound, choice) for choice, bound in zip(shares, bounds)]
+        return F.coalesce(*choices, F.lit(None).cast("string"))

@@ -1,0 +1,16 @@
+"""Synthetic exports the size of a data folder's orders."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from parcelmill.plans.synthetic import shipments
+from parcelmill.sources import tables
+
+
+def synthesize_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invent one sound raw shipment for each order, the same on every run."""
+    return shipments.synthesize_shipments(tables.order_keys(spark, data_dir), "o_orderkey")
+
+
+def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the usual id, date and status defects to the raw shipments, to stress the rules."""
+    return shipments.inject_defects(tables.bronze_shipments(spark, data_dir))

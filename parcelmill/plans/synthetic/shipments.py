@@ -1,0 +1,156 @@
+"""Invent sound shipments, and spoil shipments the way the source system does."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from parcelmill import schemas
+from parcelmill.functions.dates import parse_date
+from parcelmill.operators.calendar import DateRange
+from parcelmill.plans.synthetic.draws import Draws
+from parcelmill.plans.warehouse.star import REPORTING_YEAR
+
+# The usual mix of an export: shares of the statuses, and of the causes among the failures.
+STATUS_SHARES = {
+    "DELIVERED": 0.70,
+    "FAILED": 0.15,
+    "PENDING": 0.06,
+    "IN_TRANSIT": 0.0525,
+    "RETURNED": 0.0225,
+    "CANCELLED": 0.015,
+}
+CAUSE_SHARES = {
+    "Incorrect address": 0.32,
+    "Vehicle breakdown": 0.22,
+    "Damaged package": 0.20,
+    "Weather disruption": 0.14,
+    "Package lost": 0.12,
+}
+
+# The usual dirt of an export: 1.5% of the ids, 9% of the delivery dates, 45% of the statuses.
+ID_DEFECTS = dict.fromkeys(["no_prefix", "lower_case", "truncated", "previous"], 0.00375)
+DATE_DEFECTS = dict.fromkeys(["null_word", "unknown_word", "month_first", "day_first"], 0.0225)
+STATUS_DEFECTS = {"lower_case": 0.20, "title_case": 0.15, "capitalised": 0.10}
+
+# An invented network. A carrier delivers mostly within its home countries.
+_CARRIER_SHARES = {
+    "Albatross Parcel": 0.28,
+    "Bittern Freight": 0.24,
+    "Curlew Couriers": 0.22,
+    "Dunlin Haulage": 0.12,
+    "Egret Lines": 0.14,
+}
+_HOME_COUNTRIES = {
+    "Albatross Parcel": ["Norland", "Ostmark"],
+    "Bittern Freight": ["Sudria", "Westany"],
+    "Curlew Couriers": ["Midgarth", "Farshore"],
+    "Dunlin Haulage": ["Highmoor"],
+    "Egret Lines": ["Lowfen", "Norland", "Sudria"],
+}
+_COUNTRIES = sorted({country for homes in _HOME_COUNTRIES.values() for country in homes})
+_TOWNS = ["City", "Harbour", "Junction", "Mills", "Springs"]
+_CITY_STATE = "Freeport"
+_DEPOTS = [_CITY_STATE, *(f"{country} City, {country}" for country in _COUNTRIES)]
+_HOME_SHARE = 0.9
+
+
+def synthesize_shipments(
+    keys: DataFrame, key: str, seed: int = 42, calendar: DateRange = REPORTING_YEAR
+) -> DataFrame:
+    """One sound Bronze row per whole number in `key`, which also gives it its id.
+
+    Delivered and failed shipments take one to nine days; costs run from 5 to 250.
+    """
+    draws, status = Draws(seed, F.col(key)), F.col("status")
+    day = draws.integer("day", 0, (calendar.last - calendar.start).days)
+    basics = keys.select(
+        key,
+        F.format_string("S%07d", key).alias("shipment_id"),
+        F.date_add(F.lit(calendar.start), day).alias("shipment_date"),
+        draws.weighted("status", STATUS_SHARES).alias("status"),
+        draws.weighted("carrier", _CARRIER_SHARES).alias("carrier"),
+    )
+
+    homes = {carrier: draws.element("home", names) for carrier, names in _HOME_COUNTRIES.items()}
+    at_home = F.when(draws.uniform("at home") < _HOME_SHARE, F.col("carrier"))
+    country = _case(at_home, homes, draws.element("abroad", _COUNTRIES))
+    arrival = F.date_add("shipment_date", draws.integer("transit", 1, 9))
+    reasons = {
+        "DELIVERED": F.lit("Delivery successful"),
+        "FAILED": draws.weighted("cause", CAUSE_SHARES),
+    }
+    details = {
+        "delivery_date": F.when(
+            status.isin(*reasons), F.least(arrival, F.lit(calendar.last)).cast("string")
+        ),
+        "failure_reason": _case(status, reasons, F.lit("Not applicable")),
+        "shipping_cost": draws.integer("cents", 500, 25_000) / 100,
+        "origin": draws.element("depot", _DEPOTS),
+        "destination": F.concat(
+            "country", F.lit(" "), draws.element("town", _TOWNS), F.lit(", "), "country"
+        ),
+    }
+    return basics.withColumn("country", country).withColumns(details).select(*schemas.BRONZE.names)
+
+
+@dataclass(frozen=True)
+class DefectRates:
+    """The share of rows that get each kind of defect, per column.
+
+    Ids can also be `padded`: spaces around an intact id, where `truncated` loses the last digit.
+    """
+
+    shipment_id: Mapping[str, float] = field(default_factory=ID_DEFECTS.copy)
+    delivery_date: Mapping[str, float] = field(default_factory=DATE_DEFECTS.copy)
+    status: Mapping[str, float] = field(default_factory=STATUS_DEFECTS.copy)
+
+
+USUAL_DEFECTS = DefectRates()
+
+
+def inject_defects(
+    bronze: DataFrame, rates: DefectRates = USUAL_DEFECTS, seed: int = 42
+) -> DataFrame:
+    """Spoil ids, delivery dates and statuses. Rows are neither added nor lost."""
+    draws = Draws(seed, F.col("shipment_id"), F.col("shipment_date"))
+    spoiled = {}
+    for column, variants in _defective_variants().items():
+        shares = getattr(rates, column)
+        if unknown := set(shares) - set(variants):
+            raise ValueError(f"Unknown defects of {column}: {sorted(unknown)}.")
+        spoiled[column] = _case(F.col(f"{column}_defect"), variants, F.col(column))
+        bronze = bronze.withColumn(f"{column}_defect", draws.weighted(column, shares))
+    return bronze.withColumns(spoiled).select(*schemas.BRONZE.names)
+
+
+def _defective_variants() -> dict[str, dict[str, Column]]:
+    identifier, status = F.col("shipment_id"), F.col("status")
+    digits, day = F.substr(identifier, F.lit(2)), parse_date(F.col("delivery_date"))
+    number = digits.try_cast("long")
+    return {
+        "shipment_id": {
+            "no_prefix": digits,
+            "lower_case": F.lower(identifier),
+            "padded": F.concat(F.lit(" "), identifier, F.lit(" ")),
+            "truncated": F.left(F.concat(F.lit(" "), identifier), F.length(identifier)),
+            "previous": F.when(number > 0, F.format_string("S%07d", number - 1)),
+        },
+        "delivery_date": {
+            "null_word": F.when(day.isNotNull(), "NULL"),
+            "unknown_word": F.when(day.isNotNull(), "UNKNOWN"),
+            "month_first": F.date_format(day, "MM/dd/yyyy"),
+            "day_first": F.date_format(day, "dd-MM-yyyy"),
+        },
+        "status": {
+            "lower_case": F.lower(status),
+            "title_case": F.translate(F.initcap(F.translate(status, "_", " ")), " ", "_"),
+            "capitalised": F.initcap(status),
+        },
+    }
+
+
+def _case(choice: Column, values: Mapping[str, Column], default: Column) -> Column:
+    """The value for the choice, or the default if there is none or it is null."""
+    return F.coalesce(*[F.when(choice == name, value) for name, value in values.items()], default)
