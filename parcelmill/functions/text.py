@@ -29,7 +29,8 @@ def city_of(place: Column) -> Column:
 
 def stated_country_of(place: Column) -> Column:
     """The second comma-separated piece, trimmed; empty if the place names no country."""
-    return F.trim(F.split_part(place, F.lit(","), F.lit(2)))
+    first_two = F.substring_index(F.concat(place, F.lit(",")), ",", 2)
+    return F.trim(F.substring_index(first_two, ",", -1))
 
 
 def country_of(place: Column) -> Column:

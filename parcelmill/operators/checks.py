@@ -36,7 +36,8 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, field:
     """The child rows whose non-null reference is absent from the parent's `field`."""
     references = child.where(F.col(column).isNotNull())
     known = parent.select(F.col(field).alias(column))
-    return skewed_join(references, known, [column], "left_anti").select(*child.columns)
+    orphans = skewed_join(references, known, [column], "left_anti", long_tail=True)
+    return orphans.select(*child.columns)
 
 
 def _value_counts(df: DataFrame, column: str) -> DataFrame:

@@ -37,9 +37,14 @@ def split_location(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def lookup_key(fact: DataFrame, dim: DataFrame, on: str, key: str) -> DataFrame:
-    """Add the dimension's `key`. It is null where the value is null or no member."""
-    return skewed_join(fact, dim.select(on, key), [on], "left")
+def lookup_key(
+    fact: DataFrame, dim: DataFrame, on: str, key: str, long_tail: bool = False
+) -> DataFrame:
+    """Add the dimension's `key`. It is null where the value is null or no member.
+
+    The dimension may be of any size; see `skewed_join`, also for `long_tail`.
+    """
+    return skewed_join(fact, dim.select(on, key), [on], "left", long_tail)
 
 
 def lookup_roles(

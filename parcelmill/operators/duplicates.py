@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelmill.operators.ordered import OrderedGroups, over_ordered_groups
-from parcelmill.operators.skew import route_by_key_size, salt
+from parcelmill.operators.skew import route_by_key_size, salt, spread
+
+_FINAL = -1
 
 
 def ascending(*columns: str) -> list[Column]:
@@ -49,13 +51,15 @@ def mark_first(
             {name: meets & (F.count_if(meets).over(so_far) == 1) for name, meets in among.items()}
         )
 
+    def flag_in_heats(rows: DataFrame, heat: Column) -> DataFrame:
+        return flag_within(spread(rows.withColumn("_heat", heat), *keys, "_heat"), "_heat")
+
     def flag_through_heats(rows: DataFrame) -> DataFrame:
-        heats = flag_within(rows.withColumn("_heat", salt(rows)), "_heat")
+        heats = flag_in_heats(rows, salt(rows, *rows.columns))
         has_won = reduce(operator.or_, map(F.col, among))
-        final = heats.withColumn("_heat", F.when(has_won, -1).otherwise(F.col("_heat")))
-        is_final = F.col("_heat") == -1
-        winners = {name: F.col(name) & is_final for name in among}
-        return flag_within(final, "_heat").withColumns(winners).drop("_heat")
+        final = flag_in_heats(heats, F.when(has_won, _FINAL).otherwise(F.col("_heat")))
+        winners = {name: F.col(name) & (F.col("_heat") == _FINAL) for name in among}
+        return final.withColumns(winners).drop("_heat")
 
     return route_by_key_size(df, keys, flag_within, flag_through_heats)
 
@@ -97,7 +101,8 @@ def compare_versions(df: DataFrame, keys: Sequence[str], *extremes: Column) -> D
         )
 
     def describe_in_one_shuffle(rows: DataFrame) -> DataFrame:
-        return describe(rows.repartition(*keys))
+        counted = rows.withColumn("_rows", F.count("*").over(Window.partitionBy(*keys)))
+        return describe(counted.where(F.col("_rows") > 1).drop("_rows"))
 
     described = route_by_key_size(df, keys, describe_in_one_shuffle, describe)
     return described.where(F.col("row_count") > 1)

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from parcelmill.operators.skew import route_by_key_size
+from parcelmill.operators.skew import route_by_key_size, spread
 from parcelmill.sources.workspace import stash
 
 
@@ -78,7 +78,8 @@ class _SlicedGroups(OrderedGroups):
         part = F.struct(*self._slice_keys).alias("_part")
         # The summary has at most one row per shuffle partition plus one per hot key.
         summary = F.broadcast(summary.select(part, *values))
-        return df.select("*", part).join(summary, "_part").drop("_part")
+        carrying = df.select("*", part).join(summary, "_part").drop("_part")
+        return spread(carrying, *self._slice_keys)
 
 
 def over_ordered_groups(

@@ -1,15 +1,9 @@
 """What the columns of a table hold."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The sketch's error is at most 3.5 rows in this many, per unit of the share looked for.
-_COUNTERS_PER_FREQUENT_VALUE = 20
-_SKETCH_MERGERS = 256
-
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row of exact counts and extremes per column, from one scan.
@@ -48,30 +42,3 @@ def _cell(field: T.StructField) -> Column:
         (F.lit(None) if is_date else value).cast("string").alias("text"),
         (value if is_date else F.lit(None)).cast("date").alias("day"),
     )
-
-
-def frequent_values(df: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
-    """The non-null values that hold at least `share` of the rows, per text column.
-
-    Values with less than half that share never appear, and `estimated_rows` is off by less than
-    a quarter of it. One scan fills fixed-size sketches; the values themselves are not shuffled.
-    """
-    most_values = int(2 / share) + 1
-    counters = int(_COUNTERS_PER_FREQUENT_VALUE / share)
-    merger = F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS))
-    sketches = df.groupBy(merger).agg(
-        F.count("*").alias("_rows"),
-        *[F.expr(f"approx_top_k_accumulate(`{name}`, {counters})").alias(name) for name in columns],
-    )
-    merged = sketches.agg(
-        F.sum("_rows").alias("total_rows"),
-        *[F.expr(f"approx_top_k_combine(`{name}`, {counters})").alias(name) for name in columns],
-    )
-    estimates = merged.where(F.col("total_rows") > 0).withColumns(
-        {name: F.expr(f"approx_top_k_estimate(`{name}`, {most_values})") for name in columns}
-    )
-    found = estimates.unpivot("total_rows", list(columns), "column_name", "items").select(
-        "column_name", F.inline("items").alias("frequent_value", "estimated_rows"), "total_rows"
-    )
-    is_frequent = F.col("estimated_rows") >= F.col("total_rows") * share * 0.75
-    return found.where(F.col("frequent_value").isNotNull() & is_frequent)

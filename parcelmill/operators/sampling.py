@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelmill.functions.keys import uniform_draw
-from parcelmill.operators.duplicates import ascending
-from parcelmill.operators.skew import salt_count
+from parcelmill.operators.duplicates import ascending, top_per_key
 
 
 def stratified_sample(df: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
@@ -21,29 +20,20 @@ def stratified_sample(df: DataFrame, strata: Sequence[str], size: int, seed: int
     shortest waits among that many are drawn directly as order statistics (Rényi, 1953).
     """
     versions = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    versions = versions.withColumn("_digest", F.xxhash64(F.to_json(F.struct(*df.columns))))
+    # The hash skips nulls, so it is also told where they are.
+    digest = F.xxhash64(*df.columns, *[F.isnull(column) for column in df.columns])
+    # Structs compare null strata as equal.
+    versions = versions.withColumns({"_digest": digest, "_stratum": F.struct(*strata)})
 
     def add_gap(wait: Column, step: Column) -> Column:
         still_waiting = F.col("_copies") - step + 1
         return wait - F.log(uniform_draw(seed, F.col("_digest"), step)) / still_waiting
 
     copy_numbers = F.sequence(F.lit(1), F.least("_copies", F.lit(size)).cast("int"))
-    candidates = versions.withColumn("_copy", F.explode(copy_numbers)).withColumns(
-        {
-            "_wait": F.aggregate(F.sequence(F.lit(1), "_copy"), F.lit(0.0), add_gap),
-            "_rows": F.when(F.col("_copy") == 1, F.col("_copies")),
-            "_shard": F.pmod("_digest", F.lit(salt_count(df))),
-        }
+    candidates = versions.withColumn("_copy", F.explode(copy_numbers)).withColumn(
+        "_wait", F.aggregate(F.sequence(F.lit(1), "_copy"), F.lit(0.0), add_gap)
     )
-
-    def shortest_waits(rows: DataFrame, *groups: str) -> DataFrame:
-        group = Window.partitionBy(*groups)
-        number = F.row_number().over(group.orderBy(*ascending("_wait", *df.columns)))
-        ranked = rows.withColumns({"sample_no": number, "stratum_rows": F.sum("_rows").over(group)})
-        leader_rows = F.when(F.col("sample_no") == 1, F.col("stratum_rows"))
-        return ranked.where(F.col("sample_no") <= size).withColumn("_rows", leader_rows)
-
-    # Shards go first, so that a large stratum is never sorted in one task.
-    drawn = shortest_waits(shortest_waits(candidates, *strata, "_shard"), *strata)
+    drawn = top_per_key(candidates, strata, ascending("_wait", *df.columns), size, "sample_no")
+    sizes = versions.groupBy("_stratum").agg(F.sum("_copies").alias("stratum_rows"))
     others = [column for column in df.columns if column not in strata]
-    return drawn.select(*strata, "sample_no", "stratum_rows", *others)
+    return drawn.join(sizes, "_stratum").select(*strata, "sample_no", "stratum_rows", *others)

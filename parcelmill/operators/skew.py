@@ -1,7 +1,7 @@
 """Keep one huge key from stalling a window or a join.
 
 Adaptive execution cannot split a window partition, and it splits a skewed join only after
-shuffling all of it. These helpers find the hot keys with a narrow count and give their rows a
+shuffling all of it. These helpers find the hot keys with a small sketch and give their rows a
 plan of their own. Both plans are exact, so which keys count as hot affects only the speed.
 """
 
@@ -11,23 +11,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelmill import settings
+from parcelmill.operators.frequent import common_items
 from parcelmill.sources.workspace import stash
 
-# A large key is hot if it holds 1 / _MAX_HOT_KEYS of the rows of all large keys, so the list of
-# hot keys is short however large the table is.
-_MAX_HOT_KEYS = 10_000
+# Bounds the list of hot keys, and still finds every key with one row in 7,000.
+_KEY_COUNTERS = 49_000
 _SALTS_PER_PARTITION = 4
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
 def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Count the keys and return a test for the hot ones, or None if there are none."""
+    """Scan the keys and return a test for the hot ones, or None if there are none."""
     digest = F.xxhash64(*[F.col(key).cast(df.schema[key].dataType) for key in keys])
-    sizes = df.groupBy(digest.alias("digest")).count()
-    large = sizes.where(F.col("count") >= settings.HOT_KEY_ROWS.get(df.sparkSession))
-    hot = large.where(F.col("count") * _MAX_HOT_KEYS >= large.agg(F.sum("count")).scalar())
-    digests = [row.digest for row in hot.collect()]
+    sizes = common_items(df.select(digest.alias("digest")), _KEY_COUNTERS)
+    hot = sizes.where(F.col("count") >= settings.HOT_KEY_ROWS.get(df.sparkSession))
+    digests = [row.item for row in hot.select("item").collect()]
     return digest.isin(digests) if digests else None
 
 
@@ -41,18 +40,22 @@ def route_by_key_size(
     return ordinary(df.where(~is_hot)).unionByName(hot(df.where(is_hot)))
 
 
-def salt_count(df: DataFrame) -> int:
-    """How many salts it takes to spread one key evenly over a shuffle."""
-    return _SALTS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def spread(df: DataFrame, *groups: str) -> DataFrame:
+    """Shuffle by the groups into the session's full number of partitions.
+
+    A hot key's rows compress so well that adaptive execution would otherwise merge the pieces
+    into one task again.
+    """
+    return df.repartition(_partitions(df), *groups)
 
 
-def salt(df: DataFrame) -> Column:
-    """A number below `salt_count` that spreads a key's rows, even exact copies.
+def salt(df: DataFrame, *columns: str) -> Column:
+    """A small number that spreads a key's rows, even exact copies.
 
-    It does not depend on the order of rows within a partition, so a retried task sends every
-    row where the lost one did.
+    It comes from the row's input partition and the given columns, not from its position, so a
+    retried task sends every row where the lost one did.
     """
-    return F.pmod(F.hash(F.spark_partition_id(), *df.columns), F.lit(salt_count(df)))
+    return F.pmod(F.hash(F.spark_partition_id(), *columns), F.lit(_salts(df)))
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -66,12 +69,16 @@ def sized(df: DataFrame, label: str) -> DataFrame:
     return df if fits_broadcast(df) else stash(df, label)
 
 
-def skewed_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def skewed_join(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str, long_tail: bool = False
+) -> DataFrame:
     """Equi-join `rows`, whose keys may be very uneven, to `other`.
 
-    A small `other` is broadcast. Of a large one, only the part that matches hot keys is, once
-    its size is checked; so the bulk of `rows` is not shuffled even then. If that part is large
-    too, the hot keys are salted.
+    A small `other` is broadcast. Otherwise both sides are shuffled, with the hot keys salted.
+
+    `long_tail` is for keys such as free text, where a few values cover most rows and only the
+    rare ones make `other` large. The hot rows then meet their few matches without a shuffle.
+    That reads `rows` twice, so use it on a scan and not in a chain of joins.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be split by the keys of its left side.")
@@ -81,15 +88,19 @@ def skewed_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str)
     is_hot = hot_key_test(rows, on)
     if is_hot is None:
         return rows.join(other, on, how)
+    if long_tail:
+        head = skewed_join(rows.where(is_hot), stash(other.where(is_hot), "hot-matches"), on, how)
+        return head.unionByName(rows.where(~is_hot).join(other, on, how))
+
+    last_salt = F.when(is_hot, _salts(rows) - 1).otherwise(0)
+    salted = rows.withColumn("_salt", F.when(is_hot, salt(rows)).otherwise(0))
+    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
-    hot_rows, hot_matches = rows.where(is_hot), stash(other.where(is_hot), "hot-matches")
-    if fits_broadcast(hot_matches):
-        joined = hot_rows.join(F.broadcast(hot_matches), on, how)
-    else:
-        every_salt = F.explode(F.sequence(F.lit(0), F.lit(salt_count(rows) - 1)))
-        joined = (
-            hot_rows.withColumn("_salt", salt(rows))
-            .join(hot_matches.withColumn("_salt", every_salt), [*on, "_salt"], how)
-            .drop("_salt")
-        )
-    return rows.where(~is_hot).join(other, on, how).unionByName(joined)
+def _salts(df: DataFrame) -> int:
+    return _SALTS_PER_PARTITION * _partitions(df)

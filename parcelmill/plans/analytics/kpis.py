@@ -1,19 +1,17 @@
-"""Business figures from the star schema, whether stored or derived on the spot.
+"""Business figures that agree with the published reports.
 
-They count the fact rows that have a status and a carrier, so they agree with the published
-reports. Figures by date cover the days of the star's calendar.
+Figures by date cover the days of the calendar; the others count every shipment.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelmill.functions.dates import month_start
-from parcelmill.operators.calendar import DateRange, fill_periods
-from parcelmill.operators.dimensions import star_join
+from parcelmill.operators.calendar import add_calendar_columns, fill_periods
 from parcelmill.operators.metrics import add_rate
 from parcelmill.operators.skew import sized, skewed_join
+from parcelmill.plans.analytics.facts import Facts
 from parcelmill.plans.analytics.measures import measures
-from parcelmill.plans.warehouse.star import FACT, REPORTING_YEAR, Models
+from parcelmill.sources.workspace import stash
 from parcelmill.statuses import FAILED, has_status
 
 GRAINS = ("day", "week", "month", "quarter")
@@ -21,57 +19,54 @@ GRAINS = ("day", "week", "month", "quarter")
 _FLAT_SLOPE = 1e-12
 
 
-def overall(star: Models) -> DataFrame:
+def overall(facts: Facts) -> DataFrame:
     """One row of totals, with the failure rate in percent and the cost of the failures."""
     counts = ["total_shipments", "failed_shipments", "delivered_shipments"]
-    totals = _with_rate(_cells(star).agg(*_measures(*counts, "failed_shipping_cost")))
+    totals = _with_rate(facts.cells().agg(*_measures(*counts, "failed_shipping_cost")))
     cost = F.col("failed_shipping_cost").alias("failure_cost")
     return totals.select(*counts, "failure_rate", cost)
 
 
-def by_reason(star: Models) -> DataFrame:
+def by_reason(facts: Facts) -> DataFrame:
     """Failures per reason, null included, with their cost and their share of all in percent."""
-    failures = _cells(star, "status_reason_key").where(has_status(FAILED))
-    reasons = _with_reason(failures, star).groupBy("status_reason")
-    counted = reasons.agg(*_measures("failed_shipments", "failed_shipping_cost"))
-    counted = sized(counted, "failures-by-reason")
+    reasons = facts.cells("status_reason").where(has_status(FAILED)).groupBy("status_reason")
+    counted = stash(reasons.agg(*_measures("failed_shipments", "failed_shipping_cost")), "reasons")
     with_total = counted.withColumn("all", counted.agg(F.sum("failed_shipments")).scalar())
     return add_rate(with_total, "failed_shipments", "all", "share_of_failures").drop("all")
 
 
-def ranked_carriers(star: Models) -> DataFrame:
+def ranked_carriers(facts: Facts) -> DataFrame:
     """Carriers by falling failure rate; equal rounded rates share a rank, and none is skipped."""
-    carriers = sized(_rates(_cells(star), "carrier"), "carrier-rates")
+    carriers = stash(_rates(facts.cells(), "carrier"), "carrier-rates")
     # A percentage with two places has 10,001 possible values, however many carriers there are.
-    rates = carriers.select("failure_rate").distinct()
-    rank = F.row_number().over(Window.orderBy(F.desc("failure_rate")))
-    ranked = carriers.join(F.broadcast(rates.withColumn("failure_rank", rank)), "failure_rate")
-    return ranked.select(*carriers.columns, "failure_rank")
+    rates = carriers.agg(F.sort_array(F.collect_set("failure_rate"), asc=False)).scalar()
+    rank = F.array_position(rates, F.col("failure_rate")).cast("int")
+    return carriers.withColumn("failure_rank", rank)
 
 
-def over_time(star: Models, grains: tuple[str, ...] = GRAINS) -> DataFrame:
+def over_time(facts: Facts, grains: tuple[str, ...] = GRAINS) -> DataFrame:
     """Failures per period of dispatch, for each grain. Weeks start on Monday."""
-    day = F.col("full_date")
+    day = F.col("shipment_date")
     starts = [day if grain == "day" else F.trunc(day, grain) for grain in grains]
     periods = F.explode(F.map_from_arrays(F.lit(list(grains)), F.array(*starts)))
-    days = _dated_cells(star).select("*", periods.alias("grain", "period_start"))
-    return _rates(days, "grain", "period_start")
+    days = facts.cells("shipment_date").where(day.isNotNull())
+    return _rates(days.select("*", periods.alias("grain", "period_start")), "grain", "period_start")
 
 
-def by_weekday(star: Models) -> DataFrame:
+def by_weekday(facts: Facts) -> DataFrame:
     """Failures per weekday, once by the day of dispatch and once by the day of the outcome."""
-    cells = _cells(star, "shipment_date_key", "delivery_date_key")
-    roles = [F.col(f"{role}_date_key").alias(role) for role in ("shipment", "delivery")]
-    in_roles = cells.unpivot(["status", "shipments"], roles, "date_role", "date_key")
-    dated = star_join(in_roles, {"date_key": star["dim_date"]})
+    cells = facts.cells("shipment_date", "delivery_date")
+    roles = [F.col(f"{role}_date").alias(role) for role in ("shipment", "delivery")]
+    days = cells.unpivot(["status", "shipments"], roles, "date_role", "day").dropna(subset=["day"])
+    dated = add_calendar_columns(days, "day")
     return _rates(dated, "date_role", "day_of_week", "day_name", "is_weekend")
 
 
-def reason_trends(star: Models, calendar: DateRange = REPORTING_YEAR) -> DataFrame:
+def reason_trends(facts: Facts) -> DataFrame:
     """Each failure reason in each month of the calendar, against the month before."""
-    failures = _failures_with_reason(_monthly_cells(star), star)
+    failures = _with_failure_reason(_monthly_cells(facts))
     monthly = failures.groupBy("status_reason", "month_start").agg(*_measures("failed_shipments"))
-    series = fill_periods(monthly, ["status_reason"], "month_start", calendar.months())
+    series = fill_periods(monthly, ["status_reason"], "month_start", facts.calendar.months())
     by_month = Window.partitionBy("status_reason").orderBy("month_start")
     change = F.col("failed_shipments") - F.col("previous_failed")
     return series.withColumn("previous_failed", F.lag("failed_shipments").over(by_month)).select(
@@ -79,13 +74,13 @@ def reason_trends(star: Models, calendar: DateRange = REPORTING_YEAR) -> DataFra
     )
 
 
-def reason_slopes(star: Models, min_failures: int = 5, min_months: int = 3) -> DataFrame:
+def reason_slopes(facts: Facts, min_failures: int = 5, min_months: int = 3) -> DataFrame:
     """Per carrier and reason, the least-squares slope of its share of the monthly shipments.
 
     A slope is a weighted sum of the monthly shares, with weights that depend only on the months
     in which the carrier was active. So months without such a failure add nothing and need no row.
     """
-    cells = sized(_monthly_cells(star), "monthly-cells")
+    cells = stash(_monthly_cells(facts), "monthly-cells")
     volumes = cells.groupBy("carrier", "month_start").agg(*_measures("total_shipments"))
     of_carrier = Window.partitionBy("carrier")
     number = F.year("month_start") * 12 + F.month("month_start")
@@ -94,10 +89,10 @@ def reason_slopes(star: Models, min_failures: int = 5, min_months: int = 3) -> D
         "offset", number * F.col("active_months") - F.sum(number).over(of_carrier)
     )
     spread = F.sum(F.pow("offset", 2)).over(of_carrier) / F.col("active_months")
-    weights = offsets.withColumn("weight", F.try_divide("offset", spread * F.col("total_shipments")))
+    weight = F.try_divide("offset", spread * F.col("total_shipments"))
+    weights = sized(offsets.withColumn("weight", weight), "month-weights")
 
-    failures = _failures_with_reason(cells, star)
-    weighted = skewed_join(failures, sized(weights, "weights"), ["carrier", "month_start"], "inner")
+    weighted = skewed_join(_with_failure_reason(cells), weights, ["carrier", "month_start"], "inner")
     slope = F.sum(F.col("shipments") * F.col("weight"))
     slopes = weighted.groupBy("carrier", "status_reason").agg(
         *_measures("failed_shipments"),
@@ -108,10 +103,10 @@ def reason_slopes(star: Models, min_failures: int = 5, min_months: int = 3) -> D
     return slopes.where(enough).withColumn("is_rising", F.col("monthly_slope") > 0)
 
 
-def dashboard_cube(star: Models) -> DataFrame:
+def dashboard_cube(facts: Facts) -> DataFrame:
     """All subtotals by month, carrier and reason; `grouped_by` names the columns in use."""
     axes = ["month", "carrier", "status_reason"]
-    cells = _with_reason(_monthly_cells(star), star).withColumn("month", F.month("month_start"))
+    cells = _monthly_cells(facts).withColumn("month", F.month("month_start"))
     in_use = F.concat_ws(",", *[F.when(F.grouping(axis) == 0, axis) for axis in axes])
     figures = ["total_shipments", "failed_shipments", "delivered_shipments", "failed_shipping_cost"]
     cube = cells.cube(*axes).agg(
@@ -120,42 +115,12 @@ def dashboard_cube(star: Models) -> DataFrame:
     return cube.select("grouped_by", *axes, *figures)
 
 
-def _cells(star: Models, *keys: str, fact: DataFrame | None = None) -> DataFrame:
-    """`shipments` and their `shipping_cost` per carrier, status and further fact keys.
-
-    Grouping comes first, so the dimensions are joined to few rows and not to the whole fact.
-    """
-    rows = star[FACT] if fact is None else fact
-    cells = rows.groupBy("carrier_key", "status_key", *keys).agg(
-        F.count("*").alias("shipments"), F.sum("shipping_cost").alias("shipping_cost")
-    )
-    return star_join(cells, {f"{name}_key": _members(star, name) for name in ("carrier", "status")})
-
-
-def _dated_cells(star: Models) -> DataFrame:
-    days = star["dim_date"].select(F.col("date_key").alias("shipment_date_key"), "full_date")
-    return star_join(_cells(star, "shipment_date_key"), {"shipment_date_key": days})
-
-
-def _monthly_cells(star: Models) -> DataFrame:
-    months = star["dim_date"].select(
-        F.col("date_key").alias("shipment_date_key"), month_start("full_date").alias("month_start")
-    )
-    fact = star_join(star[FACT], {"shipment_date_key": months})
-    return _cells(star, "month_start", "status_reason_key", fact=fact)
-
-
-def _members(star: Models, attribute: str) -> DataFrame:
-    return star[f"dim_{attribute}"].where(F.col(attribute).isNotNull())
-
-
-def _with_reason(cells: DataFrame, star: Models) -> DataFrame:
-    # Cells are already grouped by reason, so no reason is hot any more.
-    return cells.join(_members(star, "status_reason"), "status_reason_key", "left")
+def _monthly_cells(facts: Facts) -> DataFrame:
+    return facts.cells("month_start", "status_reason").dropna(subset=["month_start"])
 
 
-def _failures_with_reason(cells: DataFrame, star: Models) -> DataFrame:
-    return _with_reason(cells.where(has_status(FAILED)), star).dropna(subset=["status_reason"])
+def _with_failure_reason(cells: DataFrame) -> DataFrame:
+    return cells.where(has_status(FAILED) & F.col("status_reason").isNotNull())
 
 
 def _measures(*names: str) -> list[Column]:

@@ -3,53 +3,53 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelmill.plans.analytics import kpis, lanes, recovery, timelines
-from parcelmill.plans.warehouse.star import Models, derive_star
+from parcelmill.plans.analytics.facts import Facts, SilverFacts
 from parcelmill.sources import tables
 from parcelmill.sources.catalog import Target
 
 
-def _star(spark: SparkSession, data_dir: str, with_reasons: bool = False) -> Models:
-    return derive_star(tables.warehouse_shipments(spark, data_dir), with_reasons=with_reasons)
+def _facts(spark: SparkSession, data_dir: str) -> Facts:
+    return SilverFacts(tables.warehouse_shipments(spark, data_dir))
 
 
 def overall_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline row: shipments, failures, deliveries, failure rate and failure cost."""
-    return kpis.overall(_star(spark, data_dir))
+    return kpis.overall(_facts(spark, data_dir))
 
 
 def failures_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why shipments fail: count, cost and share of the failures per reason."""
-    return kpis.by_reason(_star(spark, data_dir, with_reasons=True))
+    return kpis.by_reason(_facts(spark, data_dir))
 
 
 def carrier_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All carriers, ranked from the highest failure rate down."""
-    return kpis.ranked_carriers(_star(spark, data_dir))
+    return kpis.ranked_carriers(_facts(spark, data_dir))
 
 
 def failures_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """When shipments fail: count and rate per day, week, month and quarter."""
-    return kpis.over_time(_star(spark, data_dir))
+    return kpis.over_time(_facts(spark, data_dir))
 
 
 def weekday_failure_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure rates by weekday of dispatch and by weekday of the outcome."""
-    return kpis.by_weekday(_star(spark, data_dir))
+    return kpis.by_weekday(_facts(spark, data_dir))
 
 
 def reason_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each failure reason's change from month to month."""
-    return kpis.reason_trends(_star(spark, data_dir, with_reasons=True))
+    return kpis.reason_trends(_facts(spark, data_dir))
 
 
 def rising_reasons_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which reasons are gaining or losing ground at each carrier, relative to its volume."""
-    return kpis.reason_slopes(_star(spark, data_dir, with_reasons=True))
+    return kpis.reason_slopes(_facts(spark, data_dir))
 
 
 def failure_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every subtotal by month, carrier and reason, so a dashboard only has to filter."""
-    cube = kpis.dashboard_cube(_star(spark, data_dir, with_reasons=True))
+    cube = kpis.dashboard_cube(_facts(spark, data_dir))
     return Target.scratch(spark).gold.materialize("failure_dashboard_cube", cube)
 
 

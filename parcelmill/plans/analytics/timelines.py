@@ -84,16 +84,13 @@ def in_flight(silver: DataFrame, calendar: DateRange = REPORTING_YEAR) -> DataFr
     journeys = silver.dropna(subset=["carrier", "shipment_date"]).where(
         has_status(*statuses.OPEN) | is_closed
     )
-    events = journeys.select(
-        "carrier",
-        F.col("shipment_date").alias("start"),
-        F.when(is_closed, F.col("delivery_date")).alias("end"),
-    ).unpivot("carrier", ["start", "end"], "event", "day")
+    ends = F.array("shipment_date", F.when(is_closed, F.col("delivery_date")))
+    events = journeys.select("carrier", F.posexplode(ends).alias("event", "day")).dropna()
 
-    is_start, is_shown = F.col("event") == "start", calendar.contains("day")
+    is_start, is_shown = F.col("event") == 0, calendar.contains("day")
     # Earlier events are booked on the first day, where they only set the opening balance.
-    booked_on = F.greatest("day", F.lit(calendar.start)).alias("full_date")
-    days = events.dropna(subset=["day"]).groupBy("carrier", booked_on).agg(
+    booked_on = F.when(F.col("day") < calendar.start, calendar.start).otherwise(F.col("day"))
+    days = events.groupBy("carrier", booked_on.alias("full_date")).agg(
         F.count_if(is_start & is_shown).alias("started"),
         F.count_if(~is_start & is_shown).alias("ended"),
         F.sum(F.when(is_start, 1).otherwise(-1)).alias("change"),

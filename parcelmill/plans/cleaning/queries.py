@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmill import schemas
-from parcelmill.operators.profiling import frequent_values
+from parcelmill.operators.frequent import frequent_values
 from parcelmill.parallel import run_together
 from parcelmill.plans.cleaning import audits, corrections, export, layers, volumes
 from parcelmill.plans.cleaning.rules import REVISED_RULES

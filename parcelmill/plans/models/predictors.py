@@ -1,7 +1,7 @@
 """Predict a shipment's risk of failure and its days in transit from what is known at dispatch.
 
 Both are ridge-penalised linear models over hashed features. Hashing needs no vocabulary, so a
-model has a fixed size, and a carrier or place that it has never seen simply adds nothing.
+model has a fixed size and can score carriers and places that it has never seen.
 """
 
 import math
@@ -21,7 +21,10 @@ from parcelmill.operators.skew import sized, skewed_join
 from parcelmill.sources.parquet import write_parquet
 from parcelmill.statuses import DELIVERED, FAILED, has_status
 
-_HASHED_FEATURES = 2**14
+_HASHED_FEATURES = 2**15
+
+# Each iteration is a pass over the data, and held-out quality stops improving after about 20.
+_FIT = {"maxIter": 25, "standardization": False}
 
 
 class Predictor(ABC):
@@ -107,7 +110,7 @@ class FailureRisk(Predictor):
         }
 
     def estimator(self, examples: int) -> Estimator:
-        return LogisticRegression(regParam=20 / examples, standardization=False)
+        return LogisticRegression(regParam=20 / examples, **_FIT)
 
     def prediction(self) -> Column:
         return vector_to_array(F.col("probability"))[1]
@@ -159,7 +162,7 @@ class TransitTime(Predictor):
         }
 
     def estimator(self, examples: int) -> Estimator:
-        return LinearRegression(regParam=2 / examples, standardization=False, solver="l-bfgs")
+        return LinearRegression(regParam=2 / examples, solver="l-bfgs", **_FIT)
 
     def prediction(self) -> Column:
         return F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(float(self.max_days)))

@@ -1,6 +1,6 @@
 """Random choices that are a function of a seed and a row's identity."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from itertools import accumulate
 
 from pyspark.sql import Column
@@ -19,12 +19,13 @@ class Draws:
     def uniform(self, topic: str) -> Column:
         return uniform_draw(self._seed, F.lit(topic), *self._identity)
 
-    def integer(self, topic: str, low: int, high: Column | int) -> Column:
+    def integer(self, topic: str, low: int, high: int) -> Column:
         """A whole number from `low` to `high`, both included."""
         return (F.floor(self.uniform(topic) * (high - low + 1)) + low).cast("int")
 
-    def element(self, topic: str, choices: Sequence[str]) -> Column:
-        return F.lit(list(choices))[self.integer(topic, 0, len(choices) - 1)]
+    def element(self, topic: str, choices: Column) -> Column:
+        """One element of an array."""
+        return F.get(choices, F.floor(self.uniform(topic) * F.size(choices)).cast("int"))
 
     def weighted(self, topic: str, shares: Mapping[str, float]) -> Column:
         """One of the choices by its share; null for whatever the shares leave of 1."""

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelmill import schemas
-from parcelmill.functions.dates import parse_date
+from parcelmill.functions.dates import has_year_first, iso_date
 from parcelmill.operators.calendar import DateRange
 from parcelmill.plans.synthetic.draws import Draws
 from parcelmill.plans.warehouse.star import REPORTING_YEAR
@@ -73,9 +73,13 @@ def synthesize_shipments(
         draws.weighted("carrier", _CARRIER_SHARES).alias("carrier"),
     )
 
-    homes = {carrier: draws.element("home", names) for carrier, names in _HOME_COUNTRIES.items()}
+    homes = {carrier: F.lit(countries) for carrier, countries in _HOME_COUNTRIES.items()}
     at_home = F.when(draws.uniform("at home") < _HOME_SHARE, F.col("carrier"))
-    country = _case(at_home, homes, draws.element("abroad", _COUNTRIES))
+    placed = (
+        basics.withColumn("at_home", at_home)
+        .withColumn("countries", _case(F.col("at_home"), homes, F.lit(_COUNTRIES)))
+        .withColumn("country", draws.element("country", F.col("countries")))
+    )
     arrival = F.date_add("shipment_date", draws.integer("transit", 1, 9))
     reasons = {
         "DELIVERED": F.lit("Delivery successful"),
@@ -87,12 +91,12 @@ def synthesize_shipments(
         ),
         "failure_reason": _case(status, reasons, F.lit("Not applicable")),
         "shipping_cost": draws.integer("cents", 500, 25_000) / 100,
-        "origin": draws.element("depot", _DEPOTS),
+        "origin": draws.element("depot", F.lit(_DEPOTS)),
         "destination": F.concat(
-            "country", F.lit(" "), draws.element("town", _TOWNS), F.lit(", "), "country"
+            "country", F.lit(" "), draws.element("town", F.lit(_TOWNS)), F.lit(", "), "country"
         ),
     }
-    return basics.withColumn("country", country).withColumns(details).select(*schemas.BRONZE.names)
+    return placed.withColumns(details).select(*schemas.BRONZE.names)
 
 
 @dataclass(frozen=True)
@@ -115,19 +119,20 @@ def inject_defects(
 ) -> DataFrame:
     """Spoil ids, delivery dates and statuses. Rows are neither added nor lost."""
     draws = Draws(seed, F.col("shipment_id"), F.col("shipment_date"))
-    spoiled = {}
-    for column, variants in _defective_variants().items():
+    written = F.col("delivery_date")
+    drawn, spoiled = {"day": F.when(has_year_first(written), iso_date(written))}, {}
+    for column, variants in _defective_variants(F.col("day")).items():
         shares = getattr(rates, column)
         if unknown := set(shares) - set(variants):
             raise ValueError(f"Unknown defects of {column}: {sorted(unknown)}.")
+        drawn[f"{column}_defect"] = draws.weighted(column, shares)
         spoiled[column] = _case(F.col(f"{column}_defect"), variants, F.col(column))
-        bronze = bronze.withColumn(f"{column}_defect", draws.weighted(column, shares))
-    return bronze.withColumns(spoiled).select(*schemas.BRONZE.names)
+    return bronze.withColumns(drawn).withColumns(spoiled).select(*schemas.BRONZE.names)
 
 
-def _defective_variants() -> dict[str, dict[str, Column]]:
+def _defective_variants(day: Column) -> dict[str, dict[str, Column]]:
     identifier, status = F.col("shipment_id"), F.col("status")
-    digits, day = F.substr(identifier, F.lit(2)), parse_date(F.col("delivery_date"))
+    digits = F.substr(identifier, F.lit(2))
     number = digits.try_cast("long")
     return {
         "shipment_id": {

@@ -18,13 +18,18 @@ def place_uses(silver: DataFrame) -> DataFrame:
     )
 
 
+def matches_per_name(locations: DataFrame) -> DataFrame:
+    """For each `place` text that names a location: its `match_count` and `distinct_keys`."""
+    aliases = list_aliases(locations, star.location_aliases(), "location_key")
+    return aliases.groupBy(F.col("alias").alias("place")).agg(
+        F.count("*").alias("match_count"), F.count_distinct("location_key").alias("distinct_keys")
+    )
+
+
 def mismatched_places(silver: DataFrame) -> DataFrame:
     """Places that match no location, leaving a null key, or several, multiplying fact rows."""
     places = sized(place_uses(silver), "places")
-    aliases = list_aliases(star.describe_places(places), star.location_aliases(), "location_key")
-    matches = aliases.groupBy(F.col("alias").alias("place")).agg(
-        F.count("*").alias("match_count"), F.count_distinct("location_key").alias("distinct_keys")
-    )
+    matches = matches_per_name(star.describe_places(places))
     audited = places.join(matches, "place", "left").fillna(0)
     return audited.where(F.col("match_count") != 1).select(
         "place", "match_count", "distinct_keys", "origin_rows", "destination_rows"

@@ -18,10 +18,8 @@ REPORTING_YEAR = DateRange(date(2026, 1, 1), date(2027, 1, 1))
 DIMENSIONS = ("dim_carrier", "dim_status", "dim_status_reason", "dim_location", "dim_date")
 FACT = "fact_shipments"
 
-# Attributes with a dimension `dim_<name>` of their own. Reasons come first: only their
-# dimension grows with the data, and a lookup that has to look for hot keys does so fastest on a
-# bare scan.
-ATTRIBUTES = ("status_reason", "status", "carrier")
+# Attributes with a dimension `dim_<name>` of their own.
+ATTRIBUTES = ("carrier", "status", "status_reason")
 PLACE_ROLES = {"origin": "origin_key", "destination": "destination_key"}
 DATE_ROLES = {"shipment_date": "shipment_date_key", "delivery_date": "delivery_date_key"}
 
@@ -76,13 +74,17 @@ def fact_shipments(silver: DataFrame, dims: Models, *extra: str) -> DataFrame:
     """Replace attributes, places and dates by the keys that the dimensions give them.
 
     No shipment is lost: a null or unknown value gets a null key. A shipment whose place names
-    several locations gets a row for each. An attribute whose dimension is not among `dims` gets
-    no key column. `extra` columns are kept, in front.
+    several locations gets a row for each. Without a reason dimension there is no reason key.
+    `extra` columns are kept, in front.
     """
     fact = silver
-    for attribute in ATTRIBUTES:
-        if (dim := dims.get(f"dim_{attribute}")) is not None:
-            fact = dimensions.lookup_key(fact, dim, attribute, f"{attribute}_key")
+    if "dim_status_reason" in dims:
+        # Remarks make this dimension grow with the data, while stock phrases cover most rows.
+        fact = dimensions.lookup_key(
+            fact, dims["dim_status_reason"], "status_reason", "status_reason_key", long_tail=True
+        )
+    fact = dimensions.lookup_key(fact, dims["dim_status"], "status", "status_key")
+    fact = dimensions.lookup_key(fact, dims["dim_carrier"], "carrier", "carrier_key")
     fact = dimensions.lookup_any_alias(
         fact, dims["dim_location"], location_aliases(), "location_key", PLACE_ROLES
     )

@@ -4,12 +4,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    # Recording a Python call site for every column expression takes longer than small jobs run.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let the batches of a stream reuse each other's compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # HotSpot only interprets a larger method, which is slower than not fusing the stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The jobs themselves work in any session."""
     builder = SparkSession.builder.appName("parcelmill")
     if master:
         builder = builder.master(master)
-    # Recording a Python call site for every column expression takes longer than small jobs run.
-    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    return builder.config(map=dict(conf or {})).getOrCreate()
+    return builder.config(map={**_DEFAULTS, **(conf or {})}).getOrCreate()

@@ -16,8 +16,11 @@ RECORD, MALFORMED, SKIPPED = "record", "malformed", "skipped"
 
 # Quotes are escaped by doubling, backslashes are plain text and outer spaces are data.
 _DIALECT = {
+    "header": "true",
+    "lineSep": "\n",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -25,31 +28,33 @@ _DIALECT = {
 # A file with line breaks in its values cannot be split, so none may grow without limit.
 _ROWS_PER_FILE = 2_000_000
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_TEXT_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_TYPED_VALUES = {
-    T.DateType(): "[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    T.DoubleType(): r"-?[0-9]++(?:\.[0-9]++)?",
+# What a field may hold, in quotes and without. Possessive quantifiers keep matching linear and
+# off the stack, however long a field is.
+_DATE = "(?:[0-9]{4}-[0-9]{2}-[0-9]{2})?"
+_DECIMAL = r"(?:-?[0-9]++(?:\.[0-9]++)?)?"
+_FIELD_CONTENTS = {
+    T.StringType(): ('(?:[^"]++|"")*+', '[^",]*+'),
+    T.DateType(): (_DATE, _DATE),
+    T.DoubleType(): (_DECIMAL, _DECIMAL),
 }
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write headed UTF-8 files; `mode="append"` adds files and leaves earlier ones alone."""
-    options = {**_DIALECT, "header": True, "lineSep": "\n", "maxRecordsPerFile": _ROWS_PER_FILE}
-    df.write.mode(mode).options(**options).csv(path)
+    df.write.mode(mode).options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read what `write_csv` wrote. Empty fields are null, and a bad record fails the job."""
-    options = {**_DIALECT, "header": True, "lineSep": "\n", "multiLine": True, "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**options).csv(path)
+    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
 
 
 def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """`source_file` and `line_text` for every line of every file below the folder."""
     reader = spark.readStream if streaming else spark.read
-    return reader.text(path, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line_text")
+    return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.rtrim("value", F.lit("\r")).alias("line_text"),
     )
 
 
@@ -60,33 +65,37 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     broken, it has too few or too many fields, or a date or number in it is unreadable. The
     added columns mean something only for records. The schema may hold text, dates and doubles.
     """
-    line = F.col("line_text")
-    well_formed = r"\A" + ",".join(_field_pattern(field) for field in schema) + r"\z"
-    as_text = ", ".join(f"`{name}` STRING" for name in schema.names)
-    fields = F.when(line.rlike(well_formed), F.from_csv(line, as_text, _DIALECT))
-
-    values = {field.name: _typed(F.col("_fields")[field.name], field) for field in schema}
-    is_malformed = F.col("_fields").isNull()
+    line, fields = F.col("line_text"), F.col("_fields")
+    texts = {name: F.nullif(F.get(fields, at), F.lit("")) for at, name in enumerate(schema.names)}
+    values = {field.name: _typed(texts[field.name], field.dataType) for field in schema}
+    is_malformed = F.size(fields) != len(schema)
     for name in (field.name for field in schema if field.dataType == T.DateType()):
-        is_malformed |= F.col("_fields")[name].isNotNull() & values[name].isNull()
+        is_malformed |= texts[name].isNotNull() & values[name].isNull()
     kind = (
         F.when(line.isin("", ",".join(schema.names)), SKIPPED)
         .when(is_malformed, MALFORMED)
         .otherwise(RECORD)
     )
-    # Exploding a one-element array stops later filters from inlining, and repeating, the parse.
-    parsed = lines.withColumn("_fields", F.explode_outer(F.array(fields)))
-    return parsed.withColumns({"line_kind": kind, **values}).drop("_fields")
-
+    # Exploding a one-element array stops later filters from inlining, and repeating, the match.
+    split = lines.withColumn("_fields", F.explode_outer(F.array(_split(line, schema))))
+    return split.withColumns({"line_kind": kind, **values}).drop("_fields")
 
-def _field_pattern(field: T.StructField) -> str:
-    if field.dataType == T.StringType():
-        return _TEXT_FIELD
-    if field.dataType not in _TYPED_VALUES:
-        raise TypeError(f"Cannot read {field.simpleString()} from CSV lines.")
-    value = f"(?:{_TYPED_VALUES[field.dataType]})?"
-    return f'(?:"{value}"|{value})'
 
+def _split(line: Column, schema: T.StructType) -> Column:
+    """The unquoted fields of a well-formed line; any other line stays in one piece.
 
-def _typed(text: Column, field: T.StructField) -> Column:
-    return iso_date(text) if field.dataType == T.DateType() else text.cast(field.dataType)
+    `from_csv` cannot do this: it guesses at broken quotes instead of reporting them.
+    """
+    patterns = []
+    for field in schema:
+        if field.dataType not in _FIELD_CONTENTS:
+            raise TypeError(f"Cannot read {field.simpleString()} from CSV lines.")
+        patterns.append('(?:"({})"|({}))'.format(*_FIELD_CONTENTS[field.dataType]))
+    # A line break is the one character that cannot occur in a line.
+    one_per_line = "\n".join(f"${2 * at + 1}${2 * at + 2}" for at in range(len(schema)))
+    separated = F.regexp_replace(line, rf"\A{','.join(patterns)}\z", one_per_line)
+    return F.split(F.replace(separated, F.lit('""'), F.lit('"')), "\n")
+
+
+def _typed(text: Column, data_type: T.DataType) -> Column:
+    return iso_date(text) if data_type == T.DateType() else text.try_cast(data_type)
