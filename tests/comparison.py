@@ -20,11 +20,16 @@ def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def physical_plan(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> None:
     with open_tables(data_dir) as connection:
         expected = connection.sql(specs.statement(name))
         types = [str(kind).lower() for kind in expected.types]
-        assert result.dtypes == [(n, _SPARK_TYPES.get(t, t)) for n, t in zip(expected.columns, types)]
+        types = [_SPARK_TYPES.get(kind, kind) for kind in types]
+        assert result.dtypes == list(zip(expected.columns, types))
         assert_same_rows(result, expected.fetchall())
 
 

@@ -1,0 +1,76 @@
+"""The generator keeps to its stated shares, and cleaning copes with its defects."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from parcelmill import schemas
+from parcelmill.plans.cleaning import layers
+from parcelmill.plans.synthetic import shipments
+from parcelmill.plans.synthetic.shipments import DefectRates, inject_defects, synthesize_shipments
+from parcelmill.sources import tables
+from parcelmill.sources.workspace import stash
+from tests.comparison import assert_same_rows
+from tests.rows import frame, raw
+
+ROWS = 60_000
+
+
+@pytest.fixture(scope="module")
+def sound(spark):
+    return stash(synthesize_shipments(spark.range(ROWS), "id"), "test")
+
+
+def shares(df, column: str) -> dict:
+    counts = dict(df.groupBy(column).count().collect())
+    return {value: count / sum(counts.values()) for value, count in counts.items()}
+
+
+def test_statuses_and_causes_have_their_shares(sound):
+    assert sound.schema == schemas.BRONZE
+    assert shares(sound, "status") == pytest.approx(shipments.STATUS_SHARES, abs=0.006)
+    causes = shares(sound.where("status = 'FAILED'"), "failure_reason")
+    assert causes == pytest.approx(shipments.CAUSE_SHARES, abs=0.015)
+
+
+def test_only_returns_which_have_no_date_are_quarantined(sound):
+    assert shares(layers.quarantine(sound), "status") == {"RETURNED": 1.0}
+    days, cost = F.datediff("delivery_date", "shipment_date"), F.col("shipping_cost")
+    assert sound.where(~days.between(0, 9) | ~cost.between(5, 250)).isEmpty()
+
+
+def test_rows_depend_on_the_seed_and_not_on_the_partitioning(spark):
+    def generate(partitions: int, seed: int) -> list:
+        keys = spark.range(300, numPartitions=partitions)
+        return inject_defects(synthesize_shipments(keys, "id", seed), seed=seed).collect()
+
+    assert generate(1, seed=1) == generate(7, seed=1) != generate(7, seed=2)
+
+
+def test_the_usual_defects_cost_about_one_row_in_fifteen(sound):
+    # Returns, dated rows whose date became a word, and ids that were cut short or copied.
+    expected = (1 - 0.0225 - 0.85 * 0.045) * (1 - 0.0075)
+    kept = layers.silver_from_bronze(inject_defects(sound)).count()
+    assert kept / ROWS == pytest.approx(expected, abs=0.003)
+
+
+@pytest.mark.parametrize(
+    ("defects", "expected"),
+    [
+        (("no_prefix", "null_word", "lower_case"), ("0000010", "NULL", "in_transit")),
+        (("lower_case", "unknown_word", "title_case"), ("s0000010", "UNKNOWN", "In_Transit")),
+        (("padded", "month_first", "capitalised"), (" S0000010 ", "03/05/2026", "In_transit")),
+        (("truncated", "day_first", None), (" S000001", "05-03-2026", "IN_TRANSIT")),
+        (("previous", None, None), ("S0000009", "2026-03-05", "IN_TRANSIT")),
+    ],
+)
+def test_each_defect(spark, defects, expected):
+    rates = DefectRates(*({defect: 1.0} if defect else {} for defect in defects))
+    row = inject_defects(frame(spark, [raw("S0000010", status="IN_TRANSIT")], schemas.BRONZE), rates)
+    assert_same_rows(row.select("shipment_id", "delivery_date", "status"), [expected])
+
+
+def test_odd_rows_keep_their_other_columns(spark, odd_dir):
+    bronze, spoiled = tables.bronze_shipments(spark, odd_dir), ["shipment_id", "delivery_date", "status"]
+    assert_same_rows(inject_defects(bronze).drop(*spoiled), bronze.drop(*spoiled))
+    with pytest.raises(ValueError, match="reversed"):
+        inject_defects(bronze, DefectRates(status={"reversed": 0.1}))
