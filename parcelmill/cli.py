@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from parcelmill import schemas
 from parcelmill.operators.calendar import DateRange
 from parcelmill.operators.checks import PASS, has_errors
+from parcelmill.plans.analytics import kpis
+from parcelmill.plans.analytics.facts import StarFacts
 from parcelmill.plans.cleaning import corrections, export
 from parcelmill.plans.cleaning.rules import REVISED_RULES, STANDARD_RULES
 from parcelmill.plans.synthetic.shipments import inject_defects, synthesize_shipments
@@ -30,6 +32,17 @@ from parcelmill.streaming.validation import QualityMonitor, Validation
 
 RULES = {"standard": STANDARD_RULES, "revised": REVISED_RULES}
 
+FIGURES = {
+    "overall_kpis": kpis.overall,
+    "failures_by_reason": kpis.by_reason,
+    "carrier_ranking": kpis.ranked_carriers,
+    "failures_over_time": kpis.over_time,
+    "weekday_failure_pattern": kpis.by_weekday,
+    "reason_trends": kpis.reason_trends,
+    "rising_reasons_by_carrier": kpis.reason_slopes,
+    "failure_dashboard_cube": kpis.dashboard_cube,
+}
+
 INBOX_JOBS = {
     "clean": IncrementalCleaning,
     "validate": Validation,
@@ -50,7 +63,8 @@ def generate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean a folder of CSV files into Parquet folders for Silver and quarantine."""
-    silver, quarantine = export.clean_export(spark, args.csv_dir, args.cleaned_dir, RULES[args.rules])
+    rules = RULES[args.rules]
+    silver, quarantine = export.clean_export(spark, args.csv_dir, args.cleaned_dir, rules)
     print(f"{silver.count()} rows in Silver, {quarantine.count()} in quarantine")
 
 
@@ -67,15 +81,16 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild the star schema and its reports, or single models, from a target's Silver table."""
+    """Rebuild the star schema and its reports, or single models, from a Silver table."""
     target, models = _target(spark, args), args.select or gold.MODELS
-    gold.build_gold(target.silver.table(loading.TABLE), target, models, _calendar(args))
+    gold.build_gold(_silver(target, args), target, models, _calendar(args))
     _show(gold.describe_models(target, models))
 
 
 def check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run all data checks on a target; exit with 1 if one of severity error fails."""
-    return _verdict(check_target(_target(spark, args)))
+    target = _target(spark, args)
+    return _verdict(check_target(_silver(target, args), target))
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -85,16 +100,24 @@ def run(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute a report from a target's stored star schema."""
-    _deliver(run_report(args.report, gold.stored_models(_target(spark, args))), args)
+    models = gold.stored_models(_target(spark, args))
+    if args.report in REPORTS:
+        _deliver(run_report(args.report, models), args)
+    else:
+        _deliver(FIGURES[args.report](StarFacts(models, _calendar(args))), args)
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the new files of an inbox: CSV for `clean`, Parquet feed records for other jobs."""
     job = INBOX_JOBS[args.job](spark, args.inbox, args.job_dir, RULES[args.rules])
+    if args.start_from:
+        if not isinstance(job, LatestStatus):
+            raise SystemExit(f"The {args.job} job cannot start from a Silver table.")
+        job.initialize(read_parquet(spark, args.start_from, schemas.SILVER))
     job.start(args.every).awaitTermination()
     if args.compact:
         job.compact()
-    _deliver(job.result(), args)
+    _show(job.result())
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -108,7 +131,7 @@ _ARGUMENTS = {
     "resent_dir": dict(help="Parquet folder of raw rows that were sent again"),
     "name": dict(help="names this replay; the same name resumes it"),
     "warehouse": dict(help="folder that holds the tables of all targets"),
-    "report": dict(choices=REPORTS),
+    "report": dict(choices=[*REPORTS, *FIGURES]),
     "job": dict(choices=INBOX_JOBS),
     "inbox": dict(help="folder in which files arrive"),
     "job_dir": dict(help="folder for the job's progress and tables"),
@@ -118,6 +141,7 @@ _ARGUMENTS = {
     "--seed": dict(type=int, default=42, help="default: %(default)s"),
     "--rules": dict(choices=RULES, default="standard", help="default: %(default)s"),
     "--target": dict(choices=TARGETS, default="dev", help="default: %(default)s"),
+    "--source": dict(help="Parquet Silver table to use instead of the target's loaded one"),
     "--select": dict(choices=gold.MODELS, action="append", help="build only this; may repeat"),
     "--calendar": dict(
         nargs=2,
@@ -126,6 +150,7 @@ _ARGUMENTS = {
         metavar=("START", "END"),
         help="first day of the calendar and the day after its last; default: the year 2026",
     ),
+    "--start-from": dict(help="Parquet Silver table that a job of latest states starts from"),
     "--every": dict(help="keep polling at an interval such as '1 minute'"),
     "--compact": dict(action="store_true", help="afterwards, fold the batches into snapshots"),
     "--output": dict(help="write the rows to this new Parquet folder instead of showing some"),
@@ -136,11 +161,11 @@ _COMMANDS = {
     clean: ["csv_dir", "cleaned_dir", "--rules"],
     replay: ["resent_dir", "cleaned_dir", "name", "--rules"],
     load: ["cleaned_dir", "warehouse", "--target"],
-    build: ["warehouse", "--target", "--select", "--calendar"],
-    check: ["warehouse", "--target"],
+    build: ["warehouse", "--target", "--source", "--select", "--calendar"],
+    check: ["warehouse", "--target", "--source"],
     run: ["csv_dir", "warehouse", "--target", "--rules", "--calendar"],
-    report: ["report", "warehouse", "--target", "--output"],
-    follow: ["job", "inbox", "job_dir", "--rules", "--every", "--compact", "--output"],
+    report: ["report", "warehouse", "--target", "--calendar", "--output"],
+    follow: ["job", "inbox", "job_dir", "--rules", "--start-from", "--every", "--compact"],
     query: ["query", "data_dir", "--output"],
 }
 
@@ -170,6 +195,12 @@ def _target(spark: SparkSession, args: argparse.Namespace) -> Target:
     return Target(spark, args.warehouse, args.target)
 
 
+def _silver(target: Target, args: argparse.Namespace) -> DataFrame:
+    if args.source:
+        return read_parquet(target.spark, args.source, schemas.SILVER)
+    return loading.loaded_silver(target)
+
+
 def _calendar(args: argparse.Namespace) -> DateRange:
     return DateRange(*args.calendar)
 

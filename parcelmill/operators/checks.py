@@ -35,7 +35,7 @@ def check_accepted_values(df: DataFrame, column: str, values: Sequence[str]) ->
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """The child rows whose non-null reference is absent from the parent's `field`."""
     references = child.where(F.col(column).isNotNull())
-    known = parent.select(F.col(field).alias(column))
+    known = parent.select(F.col(field).alias(column)).distinct()
     orphans = skewed_join(references, known, [column], "left_anti", long_tail=True)
     return orphans.select(*child.columns)
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from parcelmill.functions.dates import month_start
 from parcelmill.operators.calendar import DateRange
-from parcelmill.operators.dimensions import lookup_roles, star_join
+from parcelmill.operators.dimensions import star_join
 from parcelmill.operators.skew import sized
 from parcelmill.plans.warehouse import star
-from parcelmill.plans.warehouse.places import matches_per_name
+from parcelmill.plans.warehouse.places import with_fact_rows
 
 
 class Facts(ABC):
@@ -29,7 +29,7 @@ class Facts(ABC):
         """
 
     def _with_calendar_dates(self, rows: DataFrame) -> DataFrame:
-        dates = {name: F.when(self.calendar.contains(name), F.col(name)) for name in star.DATE_ROLES}
+        dates = {day: F.when(self.calendar.contains(day), F.col(day)) for day in star.DATE_ROLES}
         return rows.withColumns(dates).withColumn("month_start", month_start("shipment_date"))
 
 
@@ -43,7 +43,8 @@ class StarFacts(Facts):
     def cells(self, *by: str) -> DataFrame:
         columns = ["carrier", "status", *by]
         keys = [f"{name}_key" if name in star.ATTRIBUTES else name for name in columns]
-        cells = self._with_calendar_dates(self.models[star.FACT]).groupBy(*keys).agg(
+        rows = self._with_calendar_dates(self.models[star.FACT])
+        cells = rows.groupBy(*keys).agg(
             F.count("*").alias("shipments"), F.sum("shipping_cost").alias("shipping_cost")
         )
         cells = star_join(cells, self._members("carrier", "status"))
@@ -65,18 +66,13 @@ class SilverFacts(Facts):
 
     def __init__(self, silver: DataFrame, calendar: DateRange = star.REPORTING_YEAR):
         super().__init__(calendar)
-        matches = matches_per_name(star.dim_location(silver)).select("place", "match_count")
-        ambiguous = sized(matches.where(F.col("match_count") > 1), "ambiguous-places")
-        roles = {role: f"{role}_matches" for role in star.PLACE_ROLES}
-        counted = self._with_calendar_dates(silver.dropna(subset=["carrier", "status"]))
-        self._rows = lookup_roles(counted, ambiguous, "place", "match_count", roles).fillna(
-            1, list(roles.values())
-        )
+        self._rows = with_fact_rows(silver).dropna(subset=["carrier", "status"])
 
     def cells(self, *by: str) -> DataFrame:
-        weight = F.col("origin_matches") * F.col("destination_matches")
+        rows = self._with_calendar_dates(self._rows)
         # The weight is part of the group, so that the cost is multiplied per cell and not per row.
-        return self._rows.groupBy("carrier", "status", *by, weight.alias("weight")).agg(
-            (F.count("*") * weight).alias("shipments"),
-            (F.sum("shipping_cost") * weight).alias("shipping_cost"),
-        ).drop("weight")
+        cells = rows.groupBy("carrier", "status", *by, "fact_rows").agg(
+            (F.count("*") * F.col("fact_rows")).alias("shipments"),
+            (F.sum("shipping_cost") * F.col("fact_rows")).alias("shipping_cost"),
+        )
+        return cells.drop("fact_rows")

@@ -92,7 +92,8 @@ def reason_slopes(facts: Facts, min_failures: int = 5, min_months: int = 3) -> D
     weight = F.try_divide("offset", spread * F.col("total_shipments"))
     weights = sized(offsets.withColumn("weight", weight), "month-weights")
 
-    weighted = skewed_join(_with_failure_reason(cells), weights, ["carrier", "month_start"], "inner")
+    failures = _with_failure_reason(cells)
+    weighted = skewed_join(failures, weights, ["carrier", "month_start"], "inner")
     slope = F.sum(F.col("shipments") * F.col("weight"))
     slopes = weighted.groupBy("carrier", "status_reason").agg(
         *_measures("failed_shipments"),

@@ -126,5 +126,5 @@ def hotspots(
 
 
 def _exact(count: Column) -> Column:
-    """Widen a count, so that products of it neither overflow nor round."""
+    """Widen a count, so that products of it are exact and cannot overflow."""
     return count.cast("decimal(38, 0)")

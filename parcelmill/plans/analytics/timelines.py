@@ -140,7 +140,8 @@ def open_aging(silver: DataFrame, as_of: date = REPORTING_YEAR.end) -> DataFrame
     age = F.datediff(F.lit(as_of), "shipment_date")
     waiting = keep_first(identified, ["shipment_id"], order).where(F.col("is_open") & (age >= 0))
     bands = [F.when(age <= limit, band) for band, limit in _AGE_BANDS.items()]
-    return waiting.groupBy("carrier", F.coalesce(*bands, F.lit(_OLDEST_BAND)).alias("age_band")).agg(
+    age_band = F.coalesce(*bands, F.lit(_OLDEST_BAND)).alias("age_band")
+    return waiting.groupBy("carrier", age_band).agg(
         F.count("*").alias("open_shipments"),
         F.sum("shipping_cost").alias("open_cost"),
         F.min("shipment_date").alias("oldest_shipment_date"),

@@ -59,13 +59,18 @@ def judge(bronze: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
 
 
 def route(bronze: DataFrame, rules: Rules = STANDARD_RULES, *ties: Column) -> DataFrame:
-    """Assess all rows and add `in_silver` and `in_quarantine`, deciding both in one shuffle.
+    """Assess all rows and add `in_staging`, `in_silver` and `in_quarantine`, in one shuffle.
 
     `ties` orders rows whose raw values are identical.
     """
-    contests = {"is_first": F.lit(True), "in_silver": is_usable()}
+    contests = {"is_first": F.lit(True), "in_staging": F.col("eligible")}
     marked = mark_first(assess(bronze, rules), ["repaired_id"], [*precedence(), *ties], contests)
-    return marked.withColumn("in_quarantine", is_defective() | ~F.col("is_first"))
+    return marked.withColumns(
+        {
+            "in_silver": F.col("in_staging") & ~F.col("invalid_id"),
+            "in_quarantine": is_defective() | ~F.col("is_first"),
+        }
+    )
 
 
 def disposition() -> Column:

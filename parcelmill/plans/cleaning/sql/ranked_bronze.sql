@@ -5,7 +5,8 @@ ranked AS (
     FROM (${assessed_rows})
 )
 SELECT *,
-    (id_rank = min(id_rank) FILTER (eligible) OVER (PARTITION BY repaired_id)) IS TRUE AS in_staging,
+    (id_rank = min(id_rank) FILTER (eligible) OVER (PARTITION BY repaired_id)) IS TRUE
+        AS in_staging,
     in_staging AND NOT invalid_id AS in_silver,
     missing_date OR invalid_id OR id_rank > 1 AS in_quarantine
 FROM ranked

@@ -5,7 +5,8 @@ WITH revised AS (
             WHEN 'IN TRANSIT' THEN trim(status, ' ')
             ELSE upper(trim(status, ' ')[1]) || lower(trim(status, ' ')[2:])
         END AS status_label,
-        if(date_shape = '99-99-9999' AND NOT contains(delivery_date, '/') AND parsed_date IS NOT NULL,
+        if(date_shape = '99-99-9999' AND NOT contains(delivery_date, '/')
+                AND parsed_date IS NOT NULL,
             coalesce(try_strptime(date_text, '%d-%m-%Y')::DATE, parsed_date),
             parsed_date) AS parsed_date)
     FROM (${ranked_bronze})

@@ -1,6 +1,6 @@
 """Distinct ids and lanes of the raw data, from small daily summaries that can be merged."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelmill.functions.dates import month_start
@@ -13,7 +13,7 @@ _LOG_REGISTERS = 13
 def daily_summaries(bronze: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Per dispatch day, the row count and a sketch each of the repaired ids and the lanes."""
 
-    def sketch(*parts):
+    def sketch(*parts: Column) -> Column:
         # Sketches skip empty text, which is a value here, so they are fed hashes.
         is_complete = F.concat(*parts).isNotNull()
         return F.hll_sketch_agg(F.when(is_complete, F.xxhash64(*parts)), _LOG_REGISTERS)
@@ -21,7 +21,7 @@ def daily_summaries(bronze: DataFrame, rules: Rules = STANDARD_RULES) -> DataFra
     dated = assess(bronze, rules).where(F.col("shipment_date").isNotNull())
     return dated.groupBy(F.col("shipment_date").alias("period_start")).agg(
         F.count("*").alias("row_count"),
-        sketch("repaired_id").alias("ids"),
+        sketch(F.col("repaired_id")).alias("ids"),
         sketch(F.trim("origin"), F.trim("destination")).alias("lanes"),
     )
 
@@ -45,4 +45,5 @@ def distinct_counts(daily: DataFrame) -> DataFrame:
             F.hll_sketch_estimate("lanes").alias("distinct_lanes"),
         )
 
-    return estimates(daily, "day").union(estimates(monthly, "month")).union(estimates(overall, "all"))
+    periods = estimates(daily, "day").union(estimates(monthly, "month"))
+    return periods.union(estimates(overall, "all"))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelmill.operators.dimensions import lookup_key
 from parcelmill.operators.iteration import fixed_point
-from parcelmill.operators.skew import sized, skewed_join
+from parcelmill.operators.skew import sized
 from parcelmill.plans.analytics.measures import failure_share, measures
 from parcelmill.sources.workspace import stash
 from parcelmill.statuses import DELIVERED, FAILED, has_status
@@ -26,14 +27,14 @@ def failure_factors(silver: DataFrame, prior_failures: float = 10.0) -> DataFram
     overall_rate = cells.agg(*totals).select(failure_share()).first()[0] or 0.0
 
     def fit(side: str, other_side: str, other_factors: DataFrame) -> DataFrame:
-        exposed = skewed_join(cells, other_factors.select(other_side, "factor"), [other_side], "inner")
+        exposed = lookup_key(cells, other_factors, other_side, "factor")
         expected = overall_rate * F.sum(F.col("total_shipments") * F.col("factor"))
         factor = (F.sum("failed_shipments") + prior_failures) / (expected + prior_failures)
         return exposed.groupBy(side).agg(*totals, factor.alias("factor"))
 
     def fit_both(log_factors: DataFrame) -> tuple[DataFrame, DataFrame]:
-        destinations = fit("destination", "carrier", log_factors.withColumn("factor", F.exp("value")))
-        destinations = sized(destinations, "destination-factors")
+        carriers = log_factors.withColumn("factor", F.exp("value"))
+        destinations = sized(fit("destination", "carrier", carriers), "destination-factors")
         return fit("carrier", "destination", destinations), destinations
 
     def update(log_factors: DataFrame) -> DataFrame:

@@ -34,9 +34,8 @@ def forecast_failures(silver: DataFrame, history: DateRange, horizon_days: int =
     weight = F.when(is_past, F.pow(0.5, age / _HALF_LIFE_DAYS))
 
     def fitted(counts: Column) -> Column:
-        level = F.try_divide(
-            F.sum(weight * counts).over(of_carrier), F.sum(weight * F.col("rhythm")).over(of_carrier)
-        )
+        exposure = F.sum(weight * F.col("rhythm")).over(of_carrier)
+        level = F.try_divide(F.sum(weight * counts).over(of_carrier), exposure)
         return F.coalesce(level * F.col("rhythm"), F.avg(F.when(is_past, counts)).over(of_carrier))
 
     rough = series.join(F.broadcast(rhythm), "weekday", "left").withColumn("rough", fitted(failed))

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from parcelmill.functions.text import country_of
 from parcelmill.operators.skew import sized, skewed_join
 from parcelmill.sources.parquet import write_parquet
+from parcelmill.sources.workspace import stash
 from parcelmill.statuses import DELIVERED, FAILED, has_status
 
 _HASHED_FEATURES = 2**15
 
-# Each iteration is a pass over the data, and held-out quality stops improving after about 20.
-_FIT = {"maxIter": 25, "standardization": False}
+# Each iteration is a Spark job, and held-out quality stops improving after about 20.
+_FIT = {"maxIter": 25, "standardization": False, "weightCol": "count"}
 
 
 class Predictor(ABC):
@@ -46,7 +47,8 @@ class Predictor(ABC):
         """Text features are categories, numeric ones quantities; any may be null."""
 
     @abstractmethod
-    def estimator(self, examples: int) -> Estimator: ...
+    def estimator(self, rows: int) -> Estimator:
+        """The unfitted model; its penalty shrinks as the number of training rows grows."""
 
     @abstractmethod
     def prediction(self) -> Column:
@@ -57,11 +59,18 @@ class Predictor(ABC):
         """A `metric` and its `value` for the model and a naive baseline; inputs have a `label`."""
 
     def train(self, silver: DataFrame) -> None:
-        """Fit to all labelled rows and store the model; without any, store an empty one."""
-        examples = self._with_features(self._labelled(silver))
-        inputs = [name for name in examples.columns if name.startswith("feature_")]
-        hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=inputs, outputCol="features")
-        count = examples.count()
+        """Fit to all labelled rows and store the model; without any, store an empty one.
+
+        Rows with equal features and label become one weighted example, so the optimiser's passes
+        do not grow with the number of shipments.
+        """
+        features = self._feature_columns()
+        rows = self._labelled(silver).withColumns(features)
+        examples = stash(rows.groupBy(*features, "label").count(), "examples")
+        count = examples.agg(F.sum("count")).first()[0]
+        hasher = FeatureHasher(
+            numFeatures=_HASHED_FEATURES, inputCols=list(features), outputCol="features"
+        )
         stages = [hasher, self.estimator(count)] if count else []
         Pipeline(stages=stages).fit(examples).write().overwrite().save(self.model_path)
 
@@ -69,7 +78,7 @@ class Predictor(ABC):
         """Add the stored model's prediction, which is never null."""
         model = PipelineModel.load(self.model_path)
         prediction = self.prediction() if model.stages else F.lit(self.fallback)
-        scored = model.transform(self._with_features(silver))
+        scored = model.transform(silver.withColumns(self._feature_columns()))
         return scored.select(*silver.columns, prediction.alias(self.output))
 
     def backtest(self, silver: DataFrame, cutoff: date) -> DataFrame:
@@ -84,8 +93,8 @@ class Predictor(ABC):
     def _labelled(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("label", self.label()).where(F.col("label").isNotNull())
 
-    def _with_features(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({f"feature_{name}": f for name, f in self.features().items()})
+    def _feature_columns(self) -> dict[str, Column]:
+        return {f"feature_{name}": value for name, value in self.features().items()}
 
 
 class FailureRisk(Predictor):
@@ -98,7 +107,7 @@ class FailureRisk(Predictor):
         return F.when(has_status(FAILED), 1.0).when(has_status(DELIVERED), 0.0)
 
     def features(self) -> dict[str, Column]:
-        time_of_year = F.dayofyear("shipment_date") * (2 * math.pi / 365.25)
+        time_of_year = F.month("shipment_date") * (2 * math.pi / 12)
         return {
             "carrier": _plain("carrier"),
             "origin": _plain("origin"),
@@ -109,8 +118,8 @@ class FailureRisk(Predictor):
             "season_cosine": F.cos(time_of_year),
         }
 
-    def estimator(self, examples: int) -> Estimator:
-        return LogisticRegression(regParam=20 / examples, **_FIT)
+    def estimator(self, rows: int) -> Estimator:
+        return LogisticRegression(regParam=20 / rows, **_FIT)
 
     def prediction(self) -> Column:
         return vector_to_array(F.col("probability"))[1]
@@ -161,8 +170,8 @@ class TransitTime(Predictor):
             "cost_band": F.floor(F.log2("shipping_cost") * 4).cast("string"),
         }
 
-    def estimator(self, examples: int) -> Estimator:
-        return LinearRegression(regParam=2 / examples, solver="l-bfgs", **_FIT)
+    def estimator(self, rows: int) -> Estimator:
+        return LinearRegression(regParam=2 / rows, solver="l-bfgs", **_FIT)
 
     def prediction(self) -> Column:
         return F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(float(self.max_days)))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parcelmill import schemas
 from parcelmill.parallel import run_together
@@ -17,7 +18,7 @@ def load_layers(staged: Outputs, target: Target, version: str = "current") -> Da
     Files that are already loaded add nothing; see `Namespace.load_table`.
     """
 
-    def load(layer: str, namespace: Namespace, folder: str, schema) -> DataFrame:
+    def load(layer: str, namespace: Namespace, folder: str, schema: StructType) -> DataFrame:
         file_rows = namespace.load_table(TABLE, folder, schema, version)
         return namespace.table(TABLE).agg(
             F.lit(layer).alias("table_name"),
@@ -36,3 +37,7 @@ def load_layers(staged: Outputs, target: Target, version: str = "current") -> Da
         ],
     )
     return silver.union(quarantine)
+
+
+def loaded_silver(target: Target) -> DataFrame:
+    return target.silver.table(TABLE)

@@ -16,6 +16,7 @@ from parcelmill.sources.catalog import Namespace, Target
 
 LEDGER = "added_members"
 
+_MEMBER = ["model", "member"]
 _LOCATION = "dim_location"
 _MODEL_OF_COLUMN = {
     **{attribute: f"dim_{attribute}" for attribute in star.ATTRIBUTES},
@@ -39,10 +40,10 @@ def add_members(
         model = _MODEL_OF_COLUMN[attribute]
         known = known.union(gold.table(model).select(_member(model, attribute)))
 
-    added = _arrivals(records, rules).join(known.select("entry.*"), ["model", "member"], "left_anti")
+    added = _arrivals(records, rules).join(known.select("entry.*"), _MEMBER, "left_anti")
     if gold.has(LEDGER):
         earlier = gold.table(LEDGER)
-        added = earlier.unionByName(added.join(earlier, ["model", "member"], "left_anti"))
+        added = earlier.unionByName(added.join(earlier, _MEMBER, "left_anti"))
     ledger = gold.materialize(LEDGER, added)
 
     def members_of(model: str, column: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelmill.operators.dimensions import list_aliases
+from parcelmill.operators.dimensions import list_aliases, lookup_roles
 from parcelmill.operators.linkage import connected_components, one_edit_links
 from parcelmill.operators.skew import sized, skewed_join
 from parcelmill.plans.warehouse import star
@@ -26,6 +26,16 @@ def matches_per_name(locations: DataFrame) -> DataFrame:
     )
 
 
+def with_fact_rows(silver: DataFrame) -> DataFrame:
+    """Add `fact_rows`, the number of rows that each row becomes in the fact; mostly 1."""
+    matches = matches_per_name(star.dim_location(silver)).select("place", "match_count")
+    ambiguous = sized(matches.where(F.col("match_count") > 1), "ambiguous-places")
+    roles = {role: f"_{role}_matches" for role in star.PLACE_ROLES}
+    matched = lookup_roles(silver, ambiguous, "place", "match_count", roles)
+    origins, destinations = (F.coalesce(name, F.lit(1)) for name in roles.values())
+    return matched.select(*silver.columns, (origins * destinations).alias("fact_rows"))
+
+
 def mismatched_places(silver: DataFrame) -> DataFrame:
     """Places that match no location, leaving a null key, or several, multiplying fact rows."""
     places = sized(place_uses(silver), "places")

@@ -60,9 +60,13 @@ def shipment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_report("shipment_performance", models)
 
 
-def build_gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_gold_layer(
+    spark: SparkSession, data_dir: str, target: Target | None = None, model: str | None = None
+) -> DataFrame:
     """Store the star schema, publish its two reports as views, and give each model's size."""
-    return gold.describe_models(_built(spark, data_dir, *gold.MODELS))
+    target, models = target or Target.scratch(spark), [model] if model else gold.MODELS
+    gold.build_gold(tables.warehouse_shipments(spark, data_dir), target, models)
+    return gold.describe_models(target, models)
 
 
 def extend_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +138,16 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.layer_counts(tables.bronze_shipments(spark, data_dir))
 
 
+def report_overcounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per carrier how much repeated ids and ambiguous places inflate the reports."""
+    return audits.overcounts(tables.warehouse_shipments(spark, data_dir))
+
+
+def shipment_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the date dimension with each day's dispatches and outcomes, to expose gaps."""
+    return audits.daily_activity(tables.warehouse_shipments(spark, data_dir))
+
+
 def catalog_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store counts and extremes for every column of the raw and the Silver table."""
     profiled = {

@@ -13,6 +13,7 @@ from parcelmill.plans.cleaning import export
 from parcelmill.plans.cleaning.rules import STANDARD_RULES, Rules
 from parcelmill.plans.warehouse import gold, loading
 from parcelmill.plans.warehouse.expectations import ALL_CHECKS, SOURCE
+from parcelmill.plans.warehouse.loading import loaded_silver
 from parcelmill.plans.warehouse.reports import REPORTS
 from parcelmill.plans.warehouse.star import REPORTING_YEAR
 from parcelmill.sources import files
@@ -38,14 +39,11 @@ def refresh(
     run = _run_name(target, _fingerprint(target, csv_dir, rules, calendar))
     outputs = export.Outputs(f"{target.path}/runs/{run}")
 
-    def build() -> None:
-        gold.build_gold(target.silver.table(loading.TABLE), target, gold.TABLES, calendar)
-
     stages = {
         "clean": lambda: export.clean_export(spark, csv_dir, outputs.folder, rules),
         "load": lambda: loading.load_layers(outputs, target, version=run),
-        "build": build,
-        "check": lambda: check_target(target),
+        "build": lambda: gold.build_gold(loaded_silver(target), target, gold.TABLES, calendar),
+        "check": lambda: check_target(loaded_silver(target), target),
     }
     for stage, action in stages.items():
         marker = f"{outputs.folder}/finished/{stage}"
@@ -59,9 +57,9 @@ def refresh(
     return target.audit.table(VERDICTS)
 
 
-def check_target(target: Target) -> DataFrame:
-    """Run all checks on the target's Silver table and star schema, and store the verdicts."""
-    tables = {SOURCE: target.silver.table(loading.TABLE), **gold.stored_models(target)}
+def check_target(silver: DataFrame, target: Target) -> DataFrame:
+    """Run all checks on a Silver table and the target's star schema, and store the verdicts."""
+    tables = {SOURCE: silver, **gold.stored_models(target)}
     return target.audit.materialize(VERDICTS, run_checks(tables, ALL_CHECKS).repartition(1))
 
 

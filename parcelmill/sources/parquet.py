@@ -9,12 +9,18 @@ from parcelmill.sources import files
 
 COMPLETE_MARKER = "_SUCCESS"
 
+# Spark's defaults, which reruns rely on and some clusters change.
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    "partitionOverwriteMode": "static",
+}
+
 
 def write_parquet(
     df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()
 ) -> None:
     """Write the rows, by default in place of an earlier or unfinished output."""
-    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer = df.write.options(**_WRITE_OPTIONS)
     writer.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
 
 

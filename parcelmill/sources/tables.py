@@ -33,4 +33,4 @@ def shipment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of each customer order, as `o_orderkey`."""
-    return read_parquet(spark, f"{data_dir}/orders.parquet", schemas.layout(o_orderkey=schemas.LONG))
+    return read_parquet(spark, f"{data_dir}/orders.parquet", schemas.ORDER_KEYS)

@@ -3,11 +3,17 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelmill.sources import files
 from parcelmill.sources.parquet import store_parquet
 
+_stashed: ContextVar[list[str] | None] = ContextVar("stashed", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -33,5 +39,27 @@ def stash(df: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, into the shared space, and read them from there.
 
     This cuts the lineage, survives the loss of executors and tells the planner the true size.
+    The rows last until the application ends, or until an enclosing `short_lived_stashes` does.
     """
-    return store_parquet(df, new_folder(df.sparkSession, label))
+    folder = new_folder(df.sparkSession, label)
+    file_system, location = files.locate(df.sparkSession, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    if (made_here := _stashed.get()) is not None:
+        made_here.append(folder)
+    return store_parquet(df, folder)
+
+
+@contextmanager
+def short_lived_stashes(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that `stash` creates inside the block, and no others, at its end."""
+    made_here: list[str] = []
+    token = _stashed.set(made_here)
+    try:
+        yield
+    finally:
+        _stashed.reset(token)
+        for folder in made_here:
+            file_system, location = files.locate(spark, folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)

@@ -49,7 +49,7 @@ class IncrementalCleaning(InboxJob):
         )
 
     def result(self) -> DataFrame:
-        """Silver. A cost that does not fit fails here, and only if its row has not been displaced."""
+        """Silver. A cost that does not fit fails here, unless its row has been displaced."""
         cost = strict_cast(F.col("raw.shipping_cost"), schemas.COST)
         return self.silver.read().withColumn("shipping_cost", cost).drop("raw")
 

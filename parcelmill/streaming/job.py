@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from parcelmill import schemas
 from parcelmill.plans.cleaning.rules import STANDARD_RULES, Rules
+from parcelmill.sources.workspace import short_lived_stashes
 from parcelmill.streaming.tables import KeyedTable
 
 # Record ids are remembered without a time limit, so that state has to live on disk.
@@ -46,8 +47,13 @@ class InboxJob(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Poll the inbox at an interval such as `1 minute`; without one, drain it and stop."""
+
+        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_stashes(self.spark):
+                self.apply(batch, batch_id)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.source().writeStream.foreachBatch(self.apply).trigger(**trigger)
+        writer = self.source().writeStream.foreachBatch(apply_and_tidy).trigger(**trigger)
         with _defaults(self.spark, _STATE_DEFAULTS):
             return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 

@@ -49,10 +49,12 @@ class BatchLog:
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of these batches, with their number in `batch`."""
-        reader = self.spark.read.schema(schemas.layout(self.schema, batch=schemas.LONG))
+        schema = schemas.layout(self.schema, batch=schemas.LONG)
         if not batch_ids:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self.path).parquet(*map(self._folder, batch_ids))
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(*nulls).where(F.lit(False))
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, batch_ids))
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id}"
@@ -85,13 +87,14 @@ class KeyedTable:
         since = snapshot[0] if snapshot else INITIAL
         pending = [batch_id for batch_id in self._changes.batch_ids(before) if batch_id > since]
 
-        def narrowed(rows: DataFrame) -> DataFrame:
-            if only is None:
+        def narrowed(log: BatchLog, batch_ids: list[int]) -> DataFrame:
+            rows = log.read_batches(batch_ids)
+            if only is None or not batch_ids:
                 return rows
-            return skewed_join(rows, only.select(*self.keys), self.keys, "left_semi")
+            return skewed_join(rows, only.select(*self.keys).distinct(), self.keys, "left_semi")
 
-        changes = narrowed(self._changes.read_batches(pending))
-        rows = narrowed(self._snapshots.read_batches(snapshot)).unionByName(changes)
+        changes = narrowed(self._changes, pending)
+        rows = narrowed(self._snapshots, snapshot).unionByName(changes)
         if len(snapshot) + len(pending) > 1:
             latest = changes.groupBy(*self.keys).agg(F.max("batch").alias("latest"))
             rows = skewed_join(rows, latest, self.keys, "left")

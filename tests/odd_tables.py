@@ -23,7 +23,7 @@ LAYOUTS = {
     "export_lines": schemas.EXPORT_LINES,
     "warehouse_shipments": schemas.SILVER,
     "shipment_feed": schemas.FEED,
-    "orders": schemas.layout(o_orderkey=schemas.LONG),
+    "orders": schemas.ORDER_KEYS,
 }
 
 ODD_IDS = [
@@ -48,7 +48,8 @@ PLACES = ["Northport, Aland", "Southgate, Aland", "Eastwick, Borduria", "Freepor
 ODD_PLACES = [
     *(None, "", ",", " , ", "Northport", "Northport,Aland", "NORTHPORT, ALAND", "Nortport, Aland"),
     *("Northport, Borduria", "Eastwick, Borduria, Dock 4", " Freeport", "Freeport,", "Freepor"),
-    *("Freeport, Freeport", "Freep\U0001f30art", "Freeports", "Treeports", "Treesorts", "A-B", "A,B"),
+    *("Freeport, Freeport", "Freep\U0001f30art", "Freeports", "Treeports", "Treesorts"),
+    *("A-B", "A,B"),
 ]
 ODD_COSTS = [None, 0.0, -0.0, -12.345, 10.125, 1.005, 2.675, 0.0004, 99999.994]
 BROKEN_LINES = [

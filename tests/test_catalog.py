@@ -2,12 +2,14 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from parcelmill import schemas
+from parcelmill.parallel import run_together
 from parcelmill.sources.catalog import LoadError, Namespace, Target
-from parcelmill.sources.workspace import shared_folder, stash
+from parcelmill.sources.workspace import shared_folder, short_lived_stashes, stash
 
 NUMBERS = schemas.layout(id=schemas.LONG, note=schemas.TEXT)
 
@@ -92,6 +94,17 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     assert all(folder in path for path in stash(spark.range(3), "test").inputFiles())
 
 
+def test_a_block_removes_its_own_stashes_and_no_others(spark):
+    def is_stored(df) -> bool:
+        return Path(urlparse(df.inputFiles()[0]).path).exists()
+
+    lasting = stash(spark.range(1), "test")
+    with short_lived_stashes(spark):
+        (passing,) = run_together(spark, [lambda: stash(lasting, "test")])
+        assert is_stored(passing)
+    assert is_stored(lasting) and not is_stored(passing)
+
+
 def test_a_cluster_gets_no_machine_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -2,10 +2,11 @@
 
 import pytest
 
+from parcelmill import schemas
 from parcelmill.cli import main
 from parcelmill.queries import QUERIES
 from tests.comparison import assert_matches_statement
-from tests.rows import csv_text, raw
+from tests.rows import csv_text, frame, raw, record, trusted
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -19,10 +20,34 @@ def test_the_stages_one_by_one(tmp_path, capsys):
         ["build", warehouse],
         ["build", warehouse, "--select", "dim_carrier"],
         ["check", warehouse],
+        ["check", warehouse, "--source", f"{cleaned}/silver"],
         ["report", "carrier_failure_summary", warehouse],
+        ["report", "failures_by_reason", warehouse],
     ]
     assert [main(command) for command in commands] == [0] * len(commands)
-    assert "Albatross Parcel" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "Albatross Parcel" in printed and "Package lost" in printed
+
+
+def test_resent_rows_are_replayed(spark, tmp_path, capsys):
+    (tmp_path / "export.csv").write_text(csv_text([raw(delivery_date="UNKNOWN")]))
+    cleaned, resent = str(tmp_path / "cleaned"), str(tmp_path / "resent")
+    frame(spark, [raw()], schemas.BRONZE).write.parquet(resent)
+    main(["clean", str(tmp_path / "export.csv"), cleaned])
+    main(["replay", resent, cleaned, "monday"])
+    assert capsys.readouterr().out == "0 rows in Silver, 1 in quarantine\n1 released\n"
+
+
+def test_an_inbox_job_can_start_from_a_silver_table(spark, tmp_path, capsys):
+    inbox, silver = str(tmp_path / "inbox"), str(tmp_path / "silver")
+    frame(spark, [record(1, 0, "S0000002", carrier="Birch")], schemas.FEED).write.parquet(inbox)
+    frame(spark, [trusted()], schemas.SILVER).write.parquet(silver)
+    arguments = [inbox, str(tmp_path / "job"), "--start-from", silver, "--compact"]
+    main(["follow", "carrier-failures", *arguments])
+    printed = capsys.readouterr().out
+    assert "Alder" in printed and "Birch" in printed
+    with pytest.raises(SystemExit, match="cannot start"):
+        main(["follow", "quality", *arguments])
 
 
 def test_a_failed_check_sets_the_exit_status(tmp_path):

@@ -66,14 +66,13 @@ def test_any_text_survives_writing_and_appending(spark, tmp_path):
     rng = random.Random(3)
     pieces = [*' \t\n\r",\\#\'a\x00 \ufeff', "\r\n", '""', "NULL", "\U0001f4e6", HEADER]
 
-    def value() -> str | None:
-        return "".join(rng.choices(pieces, k=rng.randrange(5))) or None
+    def texts(count: int) -> list[str | None]:
+        return ["".join(rng.choices(pieces, k=rng.randrange(5))) or None for _ in range(count)]
 
     days = [None, date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31)]
     costs = [None, -0.0, 1e-9, 1 / 3, 1e300, float("inf"), float("nan")]
     rows = [
-        (value(), rng.choice(days), *(value() for _ in range(4)), rng.choice(costs), value(), value())
-        for _ in range(3000)
+        (*texts(1), rng.choice(days), *texts(4), rng.choice(costs), *texts(2)) for _ in range(3000)
     ]
     folder = tmp_path / "bronze"
 

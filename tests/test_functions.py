@@ -100,7 +100,8 @@ def test_surrogate_keys_tell_null_from_empty(spark):
 def test_percentages_round_twice_in_decimal(spark):
     pairs = [(part, whole) for whole in (1, 3, 160, 801, 20001) for part in range(min(whole, 300))]
     counts = spark.createDataFrame([*pairs, (0, 0), (10**15, 10**15)], "part long, whole long")
-    rates = {(p, w): r for p, w, r in counts.selectExpr("*", percent_sql("part", "whole")).collect()}
+    computed = counts.selectExpr("*", percent_sql("part", "whole")).collect()
+    rates = {(part, whole): rate for part, whole, rate in computed}
     for part, whole in pairs:
         quotient = (Decimal(part) / whole).quantize(Decimal("1e-6"), ROUND_HALF_UP)
         assert rates[part, whole] == (quotient * 100).quantize(Decimal("0.01"), ROUND_HALF_UP)

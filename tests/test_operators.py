@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import combinations
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from parcelmill.operators.calendar import DateRange, add_calendar_columns, date_
 from parcelmill.operators.iteration import fixed_point
 from parcelmill.operators.linkage import connected_components, one_edit_links
 from parcelmill.operators.sampling import stratified_sample
+from parcelmill.parallel import run_together
 from parcelmill.sources.landing import split_deliveries
 from tests.comparison import assert_same_rows
 
@@ -142,3 +144,14 @@ def test_deliveries_cover_all_rows_in_order(spark, positions):
     parts = [sorted(part.collect()) for part in split_deliveries(df, F.col("arrival"), 3)]
     assert [row for part in parts for row in part] == df.collect()
     assert sum(map(bool, parts)) == min(positions, 3)
+
+
+def test_actions_run_side_by_side_with_job_properties_of_their_own(spark):
+    both_set = Barrier(2, timeout=60)
+
+    def describe(text: str) -> str:
+        spark.sparkContext.setJobDescription(text)
+        both_set.wait()
+        return spark.sparkContext.getLocalProperty("spark.job.description")
+
+    assert run_together(spark, [lambda: describe("a"), lambda: describe("b")]) == ["a", "b"]

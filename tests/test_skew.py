@@ -69,7 +69,8 @@ def test_neighbours_are_carried_across_slices(cluster_like, rows):
     expected = []
     for group in ordered_groups(rows):
         values = [value for _, value in group]
-        expected += [(*row, *ends) for row, *ends in zip(group, [None, *values], [*values[1:], None])]
+        shifted = zip(group, [None, *values], [*values[1:], None])
+        expected += [(*row, before, after) for row, before, after in shifted]
     assert_same_rows(over_ordered_groups(df, ["key"], ascending("value"), neighbours), expected)
 
 

@@ -85,9 +85,10 @@ def test_stops_redelivery_and_arrival_order_change_nothing(
             if is_last:
                 raise InterruptedError("stopped")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-            patch.setattr(BatchLog, "append", stopping)
+        monkeypatch.setattr(BatchLog, "append", stopping)
+        with pytest.raises(StreamingQueryException, match="stopped"):
             job_type(spark, *folders).catch_up()
+        monkeypatch.undo()
 
     resumed = job_type(spark, *folders)
     resumed.catch_up()

@@ -13,6 +13,7 @@ from tests.comparison import assert_same_rows
 from tests.rows import frame, raw
 
 ROWS = 60_000
+SPOILED = ["shipment_id", "delivery_date", "status"]
 
 
 @pytest.fixture(scope="module")
@@ -65,12 +66,12 @@ def test_the_usual_defects_cost_about_one_row_in_fifteen(sound):
 )
 def test_each_defect(spark, defects, expected):
     rates = DefectRates(*({defect: 1.0} if defect else {} for defect in defects))
-    row = inject_defects(frame(spark, [raw("S0000010", status="IN_TRANSIT")], schemas.BRONZE), rates)
-    assert_same_rows(row.select("shipment_id", "delivery_date", "status"), [expected])
+    bronze = frame(spark, [raw("S0000010", status="IN_TRANSIT")], schemas.BRONZE)
+    assert_same_rows(inject_defects(bronze, rates).select(*SPOILED), [expected])
 
 
 def test_odd_rows_keep_their_other_columns(spark, odd_dir):
-    bronze, spoiled = tables.bronze_shipments(spark, odd_dir), ["shipment_id", "delivery_date", "status"]
-    assert_same_rows(inject_defects(bronze).drop(*spoiled), bronze.drop(*spoiled))
+    bronze = tables.bronze_shipments(spark, odd_dir)
+    assert_same_rows(inject_defects(bronze).drop(*SPOILED), bronze.drop(*SPOILED))
     with pytest.raises(ValueError, match="reversed"):
         inject_defects(bronze, DefectRates(status={"reversed": 0.1}))

@@ -59,12 +59,12 @@ def test_the_carrier_summary_rounds_exactly_and_has_no_cost_without_failures(spa
 def test_the_calendar_decides_which_shipments_the_monthly_report_covers(spark):
     silver = silver_of(spark, [trusted(), trusted(shipment_date=date(2027, 5, 1))])
     models = star.derive_star(silver, DateRange(date(2027, 1, 1), date(2028, 1, 1)))
-    assert [row.month_name for row in run_report("shipment_performance", models).collect()] == ["May"]
+    assert_same_rows(run_report("shipment_performance", models).select("month_name"), [("May",)])
 
 
 def test_small_stored_dimensions_key_the_fact_without_a_shuffle(spark, odd_dir, built):
-    fact = star.fact_shipments(tables.warehouse_shipments(spark, odd_dir), gold.stored_models(built))
-    plan = physical_plan(fact)
+    silver = tables.warehouse_shipments(spark, odd_dir)
+    plan = physical_plan(star.fact_shipments(silver, gold.stored_models(built)))
     assert plan.count("BroadcastHashJoin") == 7 and "hashpartitioning" not in plan
 
 
@@ -126,7 +126,7 @@ def test_new_members_are_inserted_once_even_after_a_stop(spark, monkeypatch):
         assert_same_rows(target.gold.table(model), rebuilt)
 
 
-def test_a_refresh_resumes_after_each_stage_and_restarts_for_new_files(spark, tmp_path, monkeypatch):
+def test_a_refresh_resumes_at_any_stage_and_restarts_for_new_files(spark, tmp_path, monkeypatch):
     (tmp_path / "a.csv").write_text(csv_text([raw(), raw(), raw("S0000002", status="FAILED")]))
     target, calls = Target.scratch(spark), []
 
