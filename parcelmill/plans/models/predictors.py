@@ -179,6 +179,7 @@ class TransitTime(Predictor):
     def quality(self, training: DataFrame, scored: DataFrame) -> DataFrame:
         """The mean absolute error in days, beside that of always predicting the past median."""
         days = F.round(F.expm1("label"))
+        # The exact median keeps one count per distinct value, and there are only 61.
         median = training.agg(F.median(days)).scalar()
         errors = scored.select(
             F.abs(days - F.col(self.output)).alias("model"), F.abs(days - median).alias("baseline")

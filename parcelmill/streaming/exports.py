@@ -68,7 +68,7 @@ class IncrementalCleaning(InboxJob):
         first = keep_first(usable, ["repaired_id"], [*precedence(), F.asc("is_new")])
         winners = first.where("is_new").withColumn("raw", F.struct(*schemas.BRONZE.names))
         winners = winners.withColumn("shipping_cost", F.col("shipping_cost").try_cast(schemas.COST))
-        self.silver.replace(batch_id, layers.as_silver(winners, self.rules, "raw"))
+        self.silver.write(batch_id, layers.as_silver(winners, self.rules, "raw"))
 
     def _merge_quarantine(self, bronze: DataFrame, batch_id: int) -> None:
         is_new, is_first = F.col("is_new"), F.col("is_first")
@@ -82,5 +82,5 @@ class IncrementalCleaning(InboxJob):
         leaders = marked.where(is_new & is_first & ~F.col("invalid_id")).select(
             F.col("repaired_id").alias("shipment_id"), F.struct(*schemas.BRONZE.names).alias("raw")
         )
-        self.quarantine.append(batch_id, layers.as_quarantined(rejected))
-        self.first_rows.replace(batch_id, leaders)
+        self.quarantine.write(batch_id, layers.as_quarantined(rejected))
+        self.first_rows.write(batch_id, leaders)

@@ -60,10 +60,10 @@ class StatusHistory(InboxJob):
         self.periods = KeyedTable(spark, f"{folder}/periods", _PERIODS, _KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.events.append(batch_id, clean_records(batch, self.rules))
-        mentioned = self.events.read_batches([batch_id]).select(*_KEY).distinct()
+        arrived = self.events.write(batch_id, clean_records(batch, self.rules))
+        mentioned = arrived.select(*_KEY).distinct()
         events = skewed_join(self.events.read(before=batch_id + 1), mentioned, _KEY, "left_semi")
-        self.periods.replace(batch_id, status_periods(sized(events, "status-events")))
+        self.periods.write(batch_id, status_periods(sized(events, "status-events")))
 
     def result(self) -> DataFrame:
         return self.periods.read()

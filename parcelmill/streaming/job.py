@@ -1,24 +1,16 @@
 """What all jobs that follow an inbox folder have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelmill import schemas
+from parcelmill.parallel import run_together
 from parcelmill.plans.cleaning.rules import STANDARD_RULES, Rules
-from parcelmill.sources.workspace import short_lived_stashes
-from parcelmill.streaming.tables import KeyedTable
-
-# Record ids are remembered without a time limit, so that state has to live on disk.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from parcelmill.sources.workspace import short_lived_stashes, stash
+from parcelmill.streaming.tables import BatchLog
 
 
 class InboxJob(ABC):
@@ -54,8 +46,7 @@ class InboxJob(ABC):
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.source().writeStream.foreachBatch(apply_and_tidy).trigger(**trigger)
-        with _defaults(self.spark, _STATE_DEFAULTS):
-            return writer.option("checkpointLocation", f"{self.folder}/progress").start()
+        return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
     def catch_up(self) -> None:
         """Apply everything that has arrived."""
@@ -64,42 +55,32 @@ class InboxJob(ABC):
     def compact(self) -> None:
         """Fold the batches so far into snapshots; worth doing every few hundred batches."""
         for table in vars(self).values():
-            if isinstance(table, KeyedTable):
+            if isinstance(table, BatchLog):
                 table.compact()
 
 
 class OncePerRecordJob(InboxJob):
     """A job that appends or counts, and so must not see a redelivered record again.
 
-    There is no watermark: a record counts however late it is, and a copy never does.
+    A record counts however late it is and a copy never does, so no watermark could ever expire
+    an id. They are kept in a table instead of in streaming state, which would grow without end.
+    Ids rise over time, so Parquet statistics skip most of that table for a batch.
     """
 
-    def source(self) -> DataFrame:
-        return super().source().dropDuplicates(["record_id"])
+    def __init__(self, spark: SparkSession, inbox: str, folder: str, rules: Rules = STANDARD_RULES):
+        super().__init__(spark, inbox, folder, rules)
+        self.seen = BatchLog(spark, f"{folder}/seen", schemas.layout(record_id=schemas.LONG))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        records = batch.persist()
-        try:
-            # Spark saves the ids it has seen only when the whole batch is read, which a repeated
-            # batch with finished outputs would otherwise skip.
-            records.count()
-            self.apply_new(records, batch_id)
-        finally:
-            records.unpersist()
+        lowest, highest = batch.agg(F.min("record_id"), F.max("record_id")).first()
+        seen = self.seen.read(before=batch_id).where(F.col("record_id").between(lowest, highest))
+        unseen = batch.dropDuplicates(["record_id"]).join(seen, "record_id", "left_anti")
+        records = stash(unseen, "new-records")
+        run_together(
+            self.spark,
+            [lambda: self.apply_new(records, batch_id), lambda: self.seen.write(batch_id, records)],
+        )
 
     @abstractmethod
     def apply_new(self, records: DataFrame, batch_id: int) -> None:
         """Like `apply`, for records that no earlier batch had."""
-
-
-@contextmanager
-def _defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset session settings for a moment; a stream copies them as it starts."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

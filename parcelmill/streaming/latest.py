@@ -20,7 +20,7 @@ from parcelmill.plans.analytics.measures import COSTS, covered_by, failure_share
 from parcelmill.plans.cleaning.layers import as_silver
 from parcelmill.plans.cleaning.rules import STANDARD_RULES, Rules, assess, is_usable
 from parcelmill.streaming.job import InboxJob
-from parcelmill.streaming.tables import INITIAL, BatchLog, KeyedTable, TotalsTable
+from parcelmill.streaming.tables import BatchLog, KeyedTable, TotalsTable
 from parcelmill.streaming.validation import REJECTED, rejected_records
 
 _STATES = schemas.layout(schemas.SILVER, record_id=schemas.LONG, sent_at=schemas.MOMENT)
@@ -37,17 +37,17 @@ class LatestStatus(InboxJob):
         self.shipments = KeyedTable(spark, f"{folder}/shipments", _STATES, ["shipment_id"])
         self.rejected = BatchLog(spark, f"{folder}/rejected", REJECTED)
 
-    def initialize(self, silver: DataFrame) -> None:
-        """Start from a copy of an existing Silver table instead of from nothing."""
+    def initialize(self, silver: DataFrame) -> DataFrame:
+        """Start from a stored copy of a Silver table instead of from nothing; return the copy."""
         unversioned = {"record_id": F.lit(None), "sent_at": F.lit(None)}
-        self.shipments.initialize(silver.withColumns(unversioned))
+        return self.shipments.initialize(silver.withColumns(unversioned))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         run_together(
             self.spark,
             [
                 lambda: self.merge(batch, batch_id),
-                lambda: self.rejected.append(batch_id, rejected_records(batch, self.rules)),
+                lambda: self.rejected.write(batch_id, rejected_records(batch, self.rules)),
             ],
         )
 
@@ -62,9 +62,8 @@ class LatestStatus(InboxJob):
         )
         newest_first = [F.desc("sent_at"), F.desc("record_id"), F.asc("is_new")]
         winners = keep_first(contenders, ["repaired_id"], newest_first).where("is_new")
-        return self.shipments.replace(
-            batch_id, as_silver(winners, self.rules, "record_id", "sent_at")
-        )
+        states = as_silver(winners, self.rules, "record_id", "sent_at")
+        return self.shipments.write(batch_id, states)
 
     def result(self) -> DataFrame:
         """The Silver columns and the `record_id` behind each row, null if none has touched it."""
@@ -88,9 +87,10 @@ class _LiveReport(LatestStatus):
         layout = schemas.layout(self.groups, **columns)
         self.report = TotalsTable(spark, f"{folder}/report", layout, self.groups.names)
 
-    def initialize(self, silver: DataFrame) -> None:
-        super().initialize(silver)
-        self.report.initialize(self._totals(_signed(self.shipments.read(before=INITIAL + 1), 1)))
+    def initialize(self, silver: DataFrame) -> DataFrame:
+        copy = super().initialize(silver)
+        self.report.initialize(self._totals(_signed(copy, 1)))
+        return copy
 
     def merge(self, records: DataFrame, batch_id: int) -> DataFrame:
         written = super().merge(records, batch_id)

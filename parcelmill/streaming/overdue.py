@@ -50,7 +50,7 @@ class OverdueAlerts(InboxJob):
             self.spark,
             [
                 lambda: self._watch(batch, batch_id),
-                lambda: self.clock.append(batch_id, batch.agg(F.max("sent_at").alias("sent_at"))),
+                lambda: self.clock.write(batch_id, batch.agg(F.max("sent_at").alias("sent_at"))),
             ],
         )
         then, now = self._time(before=batch_id), self._time(before=batch_id + 1)
@@ -68,7 +68,7 @@ class OverdueAlerts(InboxJob):
         updates = pairs.where(~F.col("old").eqNullSafe(F.col("new"))).select(
             F.coalesce("new", "old").alias("alert"), F.col("new").isNull().alias("is_withdrawn")
         )
-        self.alerts.replace(batch_id, updates.select("alert.*", "is_withdrawn"))
+        self.alerts.write(batch_id, updates.select("alert.*", "is_withdrawn"))
 
     def result(self) -> DataFrame:
         """The alerts that stand."""
@@ -89,7 +89,7 @@ class OverdueAlerts(InboxJob):
                 F.min("closed_at").alias("closed_at"),
             )
         )
-        return self.watched.replace(batch_id, merged.select(*_KEY, "first.*", "closed_at"))
+        return self.watched.write(batch_id, merged.select(*_KEY, "first.*", "closed_at"))
 
     def _time(self, before: int) -> Column:
         latest = self.clock.read(before).agg(F.max("sent_at").cast("string")).first()[0]

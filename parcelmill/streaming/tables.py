@@ -15,97 +15,98 @@ from pyspark.sql.types import StructType
 from parcelmill import schemas
 from parcelmill.operators.skew import skewed_join
 from parcelmill.sources import files
-from parcelmill.sources.parquet import COMPLETE_MARKER, is_complete, write_parquet
+from parcelmill.sources.parquet import COMPLETE_MARKER, is_complete, read_parquet, write_parquet
 
-# The number for rows that a table has before the stream's first batch.
-INITIAL = -1
+_SNAPSHOTS, _BATCHES = "snapshots", "batches"
+
+# Streams number their batches from 0.
+_BEFORE_ANY_BATCH = -1
 
 
 class BatchLog:
-    """An append-only table with one folder per batch."""
+    """An append-only table: its latest snapshot, if any, and a folder for each batch since."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path
         self.schema = schema
 
-    def has(self, batch_id: int) -> bool:
-        return is_complete(self.spark, self._folder(batch_id))
-
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Store the batch's rows, unless an earlier attempt already did."""
-        if not self.has(batch_id):
-            columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-            write_parquet(rows.select(*columns), self._folder(batch_id))
+    def initialize(self, rows: DataFrame) -> DataFrame:
+        """Store the rows that the table starts with, once, and return them as stored."""
+        if self._complete(_BATCHES, before=None) and not self._complete(_SNAPSHOTS, before=0):
+            raise ValueError(f"{self.path} already has batches that started from no rows.")
+        return self._store(_SNAPSHOTS, _BEFORE_ANY_BATCH, rows)
 
-    def batch_ids(self, before: int | None = None) -> list[int]:
-        markers = files.find(self.spark, self.path, f"batch=*/{COMPLETE_MARKER}")
-        ids = [int(re.search(r"batch=(-?\d+)/[^/]+$", marker).group(1)) for marker in markers]
-        return sorted(batch_id for batch_id in ids if before is None or batch_id < before)
+    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store a batch's rows, unless an earlier attempt did, and return them as stored."""
+        return self._store(_BATCHES, batch_id, rows)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all complete batches, or of those before the given one."""
-        return self.read_batches(self.batch_ids(before)).drop("batch")
+        """The current rows, or those from before a batch."""
+        snapshot, pending = self._visible(before)
+        return self._load(_SNAPSHOTS, snapshot).union(self._load(_BATCHES, pending)).drop("batch")
 
-    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        """The rows of these batches, with their number in `batch`."""
-        schema = schemas.layout(self.schema, batch=schemas.LONG)
-        if not batch_ids:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).where(F.lit(False))
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batch_ids))
+    def compact(self) -> None:
+        """Store a snapshot, so that reads can skip the batches up to now."""
+        for last in self._complete(_BATCHES, before=None)[-1:]:
+            self._store(_SNAPSHOTS, last, self.read(before=last + 1))
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id}"
+    def _store(self, kind: str, number: int, rows: DataFrame) -> DataFrame:
+        folder = f"{self.path}/{kind}/batch={number}"
+        if not is_complete(self.spark, folder):
+            columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
+            write_parquet(rows.select(*columns), folder)
+        return read_parquet(self.spark, folder, self.schema)
+
+    def _complete(self, kind: str, before: int | None) -> list[int]:
+        markers = files.find(self.spark, f"{self.path}/{kind}", f"batch=*/{COMPLETE_MARKER}")
+        numbers = [int(re.search(r"batch=(-?\d+)/[^/]+$", marker).group(1)) for marker in markers]
+        return sorted(number for number in numbers if before is None or number < before)
+
+    def _visible(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The numbers of the latest snapshot, if any, and of the batches after it."""
+        snapshot = self._complete(_SNAPSHOTS, before)[-1:]
+        since = max(snapshot, default=_BEFORE_ANY_BATCH)
+        return snapshot, [number for number in self._complete(_BATCHES, before) if number > since]
+
+    def _load(self, kind: str, numbers: Sequence[int]) -> DataFrame:
+        """The rows of these folders, with their number in `batch`."""
+        schema, root = schemas.layout(self.schema, batch=schemas.LONG), f"{self.path}/{kind}"
+        if not numbers:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(1).select(*nulls).where(F.lit(False))
+        folders = [f"{root}/batch={number}" for number in numbers]
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*folders)
 
 
-class KeyedTable:
+class KeyedTable(BatchLog):
     """A table in which a batch replaces all rows of the keys that it writes.
 
     Written keys are not null. The initial rows may repeat keys or lack them.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
-        self.schema = schema
+        super().__init__(spark, path, schema)
         self.keys = list(keys)
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
-        self._changes = BatchLog(spark, f"{path}/changes", schema)
-
-    def initialize(self, rows: DataFrame) -> None:
-        """Store the rows that the table starts with; later calls do nothing."""
-        self._snapshots.append(INITIAL, rows)
-
-    def replace(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store the batch's rows and return them as stored."""
-        self._changes.append(batch_id, rows)
-        return self._changes.read_batches([batch_id]).drop("batch")
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those from before a batch; `only` narrows them to its keys."""
-        snapshot = self._snapshots.batch_ids(before)[-1:]
-        since = snapshot[0] if snapshot else INITIAL
-        pending = [batch_id for batch_id in self._changes.batch_ids(before) if batch_id > since]
 
-        def narrowed(log: BatchLog, batch_ids: list[int]) -> DataFrame:
-            rows = log.read_batches(batch_ids)
-            if only is None or not batch_ids:
+        def load(kind: str, numbers: list[int]) -> DataFrame:
+            rows = self._load(kind, numbers)
+            if only is None or not numbers:
                 return rows
             return skewed_join(rows, only.select(*self.keys).distinct(), self.keys, "left_semi")
 
-        changes = narrowed(self._changes, pending)
-        rows = narrowed(self._snapshots, snapshot).unionByName(changes)
+        snapshot, pending = self._visible(before)
+        changes = load(_BATCHES, pending)
+        rows = load(_SNAPSHOTS, snapshot).unionByName(changes)
         if len(snapshot) + len(pending) > 1:
             latest = changes.groupBy(*self.keys).agg(F.max("batch").alias("latest"))
             rows = skewed_join(rows, latest, self.keys, "left")
             rows = rows.where(F.col("latest").isNull() | (F.col("batch") == F.col("latest")))
         return rows.select(*self.schema.names)
 
-    def compact(self) -> None:
-        """Store a snapshot, so that reads no longer have to merge the batches up to now."""
-        for last in self._changes.batch_ids()[-1:]:
-            self._snapshots.append(last, self.read(before=last + 1))
-
 
 class TotalsTable(KeyedTable):
     """One row of additive measures per key; every column that is no key is a measure."""
@@ -116,4 +117,4 @@ class TotalsTable(KeyedTable):
         entries = stored.unionByName(increments.withColumn("_touched", F.lit(True)))
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
         totals = entries.groupBy(*self.keys).agg(*sums, F.bool_or("_touched").alias("_touched"))
-        self.replace(batch_id, totals.where("_touched"))
+        self.write(batch_id, totals.where("_touched"))

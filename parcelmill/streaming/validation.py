@@ -47,8 +47,8 @@ class Validation(OncePerRecordJob):
         run_together(
             self.spark,
             [
-                lambda: self.silver.append(batch_id, layers.clean_records(records, self.rules)),
-                lambda: self.quarantine.append(batch_id, rejected_records(records, self.rules)),
+                lambda: self.silver.write(batch_id, layers.clean_records(records, self.rules)),
+                lambda: self.quarantine.write(batch_id, rejected_records(records, self.rules)),
             ],
         )
 
@@ -86,7 +86,7 @@ class FactRows(OncePerRecordJob):
 
     def apply_new(self, records: DataFrame, batch_id: int) -> None:
         cleaned = layers.clean_records(records, self.rules)
-        self.fact.append(batch_id, star.fact_shipments(cleaned, self.dims, "record_id"))
+        self.fact.write(batch_id, star.fact_shipments(cleaned, self.dims, "record_id"))
 
     def result(self) -> DataFrame:
         return self.fact.read()

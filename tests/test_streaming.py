@@ -37,22 +37,26 @@ def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     log, rows = BatchLog(spark, str(tmp_path), PAIRS), spark.createDataFrame([("a", 1)], PAIRS)
     assert log.read().isEmpty()
     for batch_id in (0, 0, 1):
-        log.append(batch_id, rows)
-    (tmp_path / "batch=2").mkdir()
-    (tmp_path / "batch=2" / "part-left-by-a-stop.parquet").write_text("half a file")
+        log.write(batch_id, rows)
+    unfinished = tmp_path / "batches" / "batch=2"
+    unfinished.mkdir()
+    (unfinished / "part-left-by-a-stop.parquet").write_text("half a file")
     assert (log.read().count(), log.read(before=1).count()) == (2, 1)
-    log.append(2, rows)
-    assert log.read().count() == 3
+    log.compact()
+    log.write(2, rows)
+    assert (log.read().count(), log.read(before=1).count()) == (3, 1)
+    with pytest.raises(ValueError, match="already has batches"):
+        log.initialize(rows)
 
 
 def test_a_batch_replaces_all_rows_of_its_keys_also_across_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     untouched = [(None, 0), (None, 0), ("c", 0), ("c", 0)]
     table.initialize(spark.createDataFrame([("a", 0), ("a", 0), *untouched], PAIRS))
-    table.replace(0, spark.createDataFrame([("a", 1), ("b", 1)], PAIRS))
+    table.write(0, spark.createDataFrame([("a", 1), ("b", 1)], PAIRS))
     table.compact()
     assert all("snapshots" in path for path in table.read().inputFiles())
-    table.replace(1, spark.createDataFrame([("b", 2), ("b", 3)], PAIRS))
+    table.write(1, spark.createDataFrame([("b", 2), ("b", 3)], PAIRS))
 
     assert_same_rows(table.read(), [("a", 1), ("b", 2), ("b", 3), *untouched])
     assert_same_rows(table.read(before=0, only=spark.sql("SELECT 'a' AS key")), [("a", 0)] * 2)
@@ -71,7 +75,7 @@ def test_a_batch_replaces_all_rows_of_its_keys_also_across_compaction(spark, tmp
 def test_stops_redelivery_and_arrival_order_change_nothing(
     spark, odd_dir, folders, monkeypatch, job_type, statement, last_table
 ):
-    feed, append = tables.shipment_feed(spark, odd_dir), BatchLog.append
+    feed, write = tables.shipment_feed(spark, odd_dir), BatchLog.write
     feed.where(F.hash("record_id") < 0).write.parquet(folders[0], mode="append")
     job_type(spark, *folders).catch_up()
     feed.write.parquet(folders[0], mode="append")
@@ -79,13 +83,13 @@ def test_stops_redelivery_and_arrival_order_change_nothing(
     for stop_after_writing in (False, True):
 
         def stopping(log, batch_id, rows, written=stop_after_writing):
-            is_last = f"/job/{last_table}" in log.path
-            if written or not is_last:
-                append(log, batch_id, rows)
-            if is_last:
-                raise InterruptedError("stopped")
+            if not log.path.endswith(last_table):
+                return write(log, batch_id, rows)
+            if written:
+                write(log, batch_id, rows)
+            raise InterruptedError("stopped")
 
-        monkeypatch.setattr(BatchLog, "append", stopping)
+        monkeypatch.setattr(BatchLog, "write", stopping)
         with pytest.raises(StreamingQueryException, match="stopped"):
             job_type(spark, *folders).catch_up()
         monkeypatch.undo()
@@ -128,7 +132,7 @@ def test_a_report_rewrites_only_the_groups_that_change(spark, folders):
         ("Birch", 1, 1, 0, None, None),
         ("Cedar", 1, 0, 1, None, 10),
     ]
-    written = spark.read.parquet(f"{job.folder}/report/changes")
+    written = spark.read.parquet(f"{job.folder}/report/batches")
     assert {row.carrier for row in written.collect()} == {"Alder", "Birch"}
 
 
@@ -141,7 +145,6 @@ def test_a_polling_job_picks_up_new_files(spark, folders):
     finally:
         running.stop()
     assert job.result().first().is_alert
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_incremental_cleaning_equals_cleaning_everything_at_once(spark, tmp_path, folders):
