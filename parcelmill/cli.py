@@ -77,7 +77,7 @@ def replay(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load cleaned Parquet files that are not loaded yet into a target's tables."""
-    _show(loading.load_layers(export.Outputs(args.cleaned_dir), _target(spark, args)))
+    _show(loading.load_layers(export.Outputs(args.cleaned_dir), _target(spark, args), args.version))
 
 
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -141,6 +141,7 @@ _ARGUMENTS = {
     "--seed": dict(type=int, default=42, help="default: %(default)s"),
     "--rules": dict(choices=RULES, default="standard", help="default: %(default)s"),
     "--target": dict(choices=TARGETS, default="dev", help="default: %(default)s"),
+    "--version": dict(default="current", help="a new name replaces the tables instead of adding"),
     "--source": dict(help="Parquet Silver table to use instead of the target's loaded one"),
     "--select": dict(choices=gold.MODELS, action="append", help="build only this; may repeat"),
     "--calendar": dict(
@@ -160,7 +161,7 @@ _COMMANDS = {
     generate: ["csv_dir", "--rows", "--seed", "--calendar"],
     clean: ["csv_dir", "cleaned_dir", "--rules"],
     replay: ["resent_dir", "cleaned_dir", "name", "--rules"],
-    load: ["cleaned_dir", "warehouse", "--target"],
+    load: ["cleaned_dir", "warehouse", "--target", "--version"],
     build: ["warehouse", "--target", "--source", "--select", "--calendar"],
     check: ["warehouse", "--target", "--source"],
     run: ["csv_dir", "warehouse", "--target", "--rules", "--calendar"],

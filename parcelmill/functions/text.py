@@ -1,21 +1,11 @@
-"""Labels, placeholders and place names."""
+"""Labels and place names."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_among(value: Column, choices: Sequence[str]) -> Column:
-    """Whether the value is one of the choices; false rather than null for null."""
-    return F.coalesce(value.isin(*choices), F.lit(False))
-
-
-def is_missing(text: Column, placeholders: Sequence[str]) -> Column:
-    """Whether the text is null or exactly one of the placeholders."""
-    return text.isNull() | text.isin(*placeholders)
-
-
 def standard_label(text: Column, labels: Mapping[str, str]) -> Column:
     """Map the text to its label, ignoring case; text without a label passes unchanged."""
     entries = [F.lit(part) for code, label in labels.items() for part in (code.upper(), label)]

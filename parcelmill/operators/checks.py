@@ -10,7 +10,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelmill.operators.skew import skewed_join
+from parcelmill.operators.joins import skewed_join
 
 PASS, WARN, ERROR = "pass", "warn", "error"
 

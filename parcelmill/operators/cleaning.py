@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from parcelmill.functions.conditions import is_among, is_missing, present
 from parcelmill.functions.dates import Ambiguous, parse_date
 from parcelmill.functions.ids import is_valid_id, repaired_id
 from parcelmill.functions.numbers import strict_cast
-from parcelmill.functions.text import is_among, is_missing, standard_label
+from parcelmill.functions.text import standard_label
 
 VALID, INVALID_FORMAT = "VALID", "INVALID_FORMAT"
 
@@ -83,7 +84,7 @@ def list_violations(df: DataFrame, rules: Mapping[str, Column], into: str) -> Da
     """One row per row and rule that it breaks, led by the rule's name."""
     names = F.array(*[F.when(is_broken, name) for name, is_broken in rules.items()])
     offenders = filter_violations(df, rules.values())
-    return offenders.select(F.explode(names).alias(into), "*").dropna(subset=[into])
+    return offenders.select(F.explode(names).alias(into), "*").where(present(into))
 
 
 def normalize_dates(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelmill.functions.keys import surrogate_key
 from parcelmill.functions.text import city_of, country_of, stated_country_of
-from parcelmill.operators.skew import skewed_join
+from parcelmill.operators.joins import skewed_join
 
 
 def distinct_members(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelmill.operators.skew import skewed_join
+from parcelmill.operators.joins import skewed_join
 from parcelmill.sources.workspace import stash
 
 
@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         step += 1
         ends = [F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("node")) for end in "ab"]
         merges = stash(edges.groupBy("a").agg(F.min(F.least(*ends)).node.alias("into")), "merges")
-        labels = stash(_renamed(labels, "component", merges), "labels")
+        labels = _renamed(labels, "component", merges)
         edges = stash(_undirected(_renamed(_renamed(edges, "a", merges), "b", merges)), "edges")
     return labels.select("node", "component")
 

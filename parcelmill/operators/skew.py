@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from parcelmill import settings
 from parcelmill.operators.frequent import common_items
-from parcelmill.sources.workspace import stash
 
 # Bounds the list of hot keys, and still finds every key with one row in 7,000.
 _KEY_COUNTERS = 49_000
@@ -50,57 +49,17 @@ def spread(df: DataFrame, *groups: str) -> DataFrame:
 
 
 def salt(df: DataFrame, *columns: str) -> Column:
-    """A small number that spreads a key's rows, even exact copies.
+    """A number below `salt_count` that spreads a key's rows, even exact copies.
 
     It comes from the row's input partition and the given columns, not from its position, so a
     retried task sends every row where the lost one did.
     """
-    return F.pmod(F.hash(F.spark_partition_id(), *columns), F.lit(_salts(df)))
+    return F.pmod(F.hash(F.spark_partition_id(), *columns), F.lit(salt_count(df)))
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the size shown by `explain("cost")` is within the broadcast limit."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= settings.BROADCAST_BYTES.get(df.sparkSession)
-
-
-def sized(df: DataFrame, label: str) -> DataFrame:
-    """Store a digest of a large table, so that joins go by its size and not by the table's."""
-    return df if fits_broadcast(df) else stash(df, label)
-
-
-def skewed_join(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str, long_tail: bool = False
-) -> DataFrame:
-    """Equi-join `rows`, whose keys may be very uneven, to `other`.
-
-    A small `other` is broadcast. Otherwise both sides are shuffled, with the hot keys salted.
-
-    `long_tail` is for keys such as free text, where a few values cover most rows and only the
-    rare ones make `other` large. The hot rows then meet their few matches without a shuffle.
-    That reads `rows` twice, so use it on a scan and not in a chain of joins.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join cannot be split by the keys of its left side.")
-    on = list(on)
-    if fits_broadcast(other):
-        return rows.join(F.broadcast(other), on, how)
-    is_hot = hot_key_test(rows, on)
-    if is_hot is None:
-        return rows.join(other, on, how)
-    if long_tail:
-        head = skewed_join(rows.where(is_hot), stash(other.where(is_hot), "hot-matches"), on, how)
-        return head.unionByName(rows.where(~is_hot).join(other, on, how))
-
-    last_salt = F.when(is_hot, _salts(rows) - 1).otherwise(0)
-    salted = rows.withColumn("_salt", F.when(is_hot, salt(rows)).otherwise(0))
-    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+def salt_count(df: DataFrame) -> int:
+    return _SALTS_PER_PARTITION * _partitions(df)
 
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _salts(df: DataFrame) -> int:
-    return _SALTS_PER_PARTITION * _partitions(df)

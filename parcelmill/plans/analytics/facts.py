@@ -5,10 +5,11 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelmill.functions.conditions import present
 from parcelmill.functions.dates import month_start
 from parcelmill.operators.calendar import DateRange
 from parcelmill.operators.dimensions import star_join
-from parcelmill.operators.skew import sized
+from parcelmill.operators.joins import sized
 from parcelmill.plans.warehouse import star
 from parcelmill.plans.warehouse.places import with_fact_rows
 
@@ -66,7 +67,7 @@ class SilverFacts(Facts):
 
     def __init__(self, silver: DataFrame, calendar: DateRange = star.REPORTING_YEAR):
         super().__init__(calendar)
-        self._rows = with_fact_rows(silver).dropna(subset=["carrier", "status"])
+        self._rows = with_fact_rows(silver).where(present("carrier", "status"))
 
     def cells(self, *by: str) -> DataFrame:
         rows = self._with_calendar_dates(self._rows)

@@ -6,9 +6,10 @@ Figures by date cover the days of the calendar; the others count every shipment.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelmill.functions.conditions import present
 from parcelmill.operators.calendar import add_calendar_columns, fill_periods
+from parcelmill.operators.joins import sized, skewed_join
 from parcelmill.operators.metrics import add_rate
-from parcelmill.operators.skew import sized, skewed_join
 from parcelmill.plans.analytics.facts import Facts
 from parcelmill.plans.analytics.measures import measures
 from parcelmill.sources.workspace import stash
@@ -57,7 +58,7 @@ def by_weekday(facts: Facts) -> DataFrame:
     """Failures per weekday, once by the day of dispatch and once by the day of the outcome."""
     cells = facts.cells("shipment_date", "delivery_date")
     roles = [F.col(f"{role}_date").alias(role) for role in ("shipment", "delivery")]
-    days = cells.unpivot(["status", "shipments"], roles, "date_role", "day").dropna(subset=["day"])
+    days = cells.unpivot(["status", "shipments"], roles, "date_role", "day").where(present("day"))
     dated = add_calendar_columns(days, "day")
     return _rates(dated, "date_role", "day_of_week", "day_name", "is_weekend")
 
@@ -117,7 +118,7 @@ def dashboard_cube(facts: Facts) -> DataFrame:
 
 
 def _monthly_cells(facts: Facts) -> DataFrame:
-    return facts.cells("month_start", "status_reason").dropna(subset=["month_start"])
+    return facts.cells("month_start", "status_reason").where(present("month_start"))
 
 
 def _with_failure_reason(cells: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelmill import schemas
+from parcelmill.functions.conditions import present
 from parcelmill.functions.dates import month_start
 from parcelmill.functions.text import country_of
 from parcelmill.operators.duplicates import ascending, top_per_key
@@ -23,7 +24,7 @@ def performance(silver: DataFrame, min_carrier_shipments: int = 10) -> DataFrame
     Among equally good carriers the busier one wins, then the first by name.
     """
     figures = measures("total_shipments", "failed_shipments", "failed_shipping_cost")
-    per_carrier = silver.dropna(subset=LANE).groupBy(*LANE, "carrier").agg(*figures)
+    per_carrier = silver.where(present(*LANE)).groupBy(*LANE, "carrier").agg(*figures)
     qualifies = F.col("carrier").isNotNull() & (F.col("total_shipments") >= min_carrier_shipments)
     standing = F.struct(failure_share().alias("share"), -F.col("total_shipments"), "carrier")
     best = F.min(F.when(qualifies, standing))
@@ -39,7 +40,7 @@ def performance(silver: DataFrame, min_carrier_shipments: int = 10) -> DataFrame
 
 def country_flows(silver: DataFrame) -> DataFrame:
     """Shipments, failures and cost per quarter and pair of countries."""
-    flows = silver.dropna(subset=[*LANE, "shipment_date"]).groupBy(
+    flows = silver.where(present(*LANE, "shipment_date")).groupBy(
         F.trunc("shipment_date", "quarter").alias("quarter_start"),
         *[country_of(F.col(end)).alias(f"{end}_country") for end in LANE],
     )
@@ -52,7 +53,7 @@ def country_flows(silver: DataFrame) -> DataFrame:
 
 def cost_pareto(silver: DataFrame, vital_percent: int = 80) -> DataFrame:
     """Lanes by falling failure cost; `is_vital` marks those needed to reach `vital_percent`."""
-    failures = silver.dropna(subset=LANE).where(has_status(FAILED) & (F.col("shipping_cost") > 0))
+    failures = silver.where(has_status(FAILED) & present(*LANE) & (F.col("shipping_cost") > 0))
     lanes = failures.groupBy(*LANE).agg(*measures("failed_shipments", "failed_shipping_cost"))
     cost = F.col("failed_shipping_cost")
 
@@ -70,9 +71,8 @@ def cost_pareto(silver: DataFrame, vital_percent: int = 80) -> DataFrame:
 
 def costliest_failures(silver: DataFrame, limit: int = 10) -> DataFrame:
     """Each carrier's most expensive failures per dispatch month."""
-    failures = silver.where(has_status(FAILED)).dropna(
-        subset=["carrier", "shipment_date", "shipping_cost"]
-    )
+    is_rankable = present("carrier", "shipment_date", "shipping_cost")
+    failures = silver.where(has_status(FAILED) & is_rankable)
     details = ["shipment_id", "shipment_date", "status_reason", "destination"]
     ranked = top_per_key(
         failures.withColumn("month_start", month_start("shipment_date")),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelmill.operators.duplicates import ascending, keep_first
-from parcelmill.operators.skew import sized, skewed_join
+from parcelmill.operators.joins import sized, skewed_join
 from parcelmill.plans.cleaning.layers import clean_records
 from parcelmill.plans.cleaning.rules import STANDARD_RULES, Rules
 from parcelmill.statuses import DELIVERED, FAILED, RETURNED, has_status

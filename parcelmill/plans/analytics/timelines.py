@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from parcelmill import statuses
+from parcelmill.functions.conditions import is_among, present
 from parcelmill.functions.dates import month_start
-from parcelmill.functions.text import is_among
 from parcelmill.operators.calendar import DateRange, fill_periods
 from parcelmill.operators.duplicates import ascending, keep_first
 from parcelmill.plans.analytics.measures import measures
@@ -25,7 +25,7 @@ _OLDEST_BAND = "90+"
 
 def daily_counts(silver: DataFrame) -> DataFrame:
     """Shipments and failures per carrier and day of dispatch (`full_date`)."""
-    dated = silver.dropna(subset=["carrier", "shipment_date"])
+    dated = silver.where(present("carrier", "shipment_date"))
     days = dated.groupBy("carrier", F.col("shipment_date").alias("full_date"))
     return days.agg(*measures("total_shipments", "failed_shipments"))
 
@@ -81,9 +81,8 @@ def in_flight(silver: DataFrame, calendar: DateRange = REPORTING_YEAR) -> DataFr
     Open shipments never end. Each shipment is two events in a running sum, not a row per day.
     """
     is_closed = has_status(*statuses.OUTCOMES) & (F.col("delivery_date") >= F.col("shipment_date"))
-    journeys = silver.dropna(subset=["carrier", "shipment_date"]).where(
-        has_status(*statuses.OPEN) | is_closed
-    )
+    is_open = has_status(*statuses.OPEN)
+    journeys = silver.where(present("carrier", "shipment_date") & (is_open | is_closed))
     ends = F.array("shipment_date", F.when(is_closed, F.col("delivery_date")))
     events = journeys.select("carrier", F.posexplode(ends).alias("event", "day")).dropna()
 
@@ -132,9 +131,8 @@ def transit_times(silver: DataFrame) -> DataFrame:
 
 def open_aging(silver: DataFrame, as_of: date = REPORTING_YEAR.end) -> DataFrame:
     """Shipments whose rows are all open, per carrier and age in days on `as_of`."""
-    identified = silver.dropna(subset=["shipment_id"]).withColumn(
-        "is_open", is_among(F.col("status"), statuses.OPEN)
-    )
+    is_open = is_among(F.col("status"), statuses.OPEN)
+    identified = silver.where(present("shipment_id")).withColumn("is_open", is_open)
     # Rows that are not open sort first, so an open first row means that all rows are open.
     order = ascending("is_open", "shipment_date", "carrier", "shipping_cost")
     age = F.datediff(F.lit(as_of), "shipment_date")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from parcelmill import schemas
 from parcelmill.functions import dates
-from parcelmill.functions.text import is_missing
+from parcelmill.functions.conditions import is_missing
 from parcelmill.operators.cleaning import normalize_dates
 from parcelmill.operators.duplicates import compare_versions, flag_duplicates
 from parcelmill.operators.sampling import stratified_sample

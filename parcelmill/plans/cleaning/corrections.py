@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelmill import schemas
-from parcelmill.operators.skew import skewed_join
+from parcelmill.operators.joins import skewed_join
 from parcelmill.plans.cleaning import layers
 from parcelmill.plans.cleaning.export import Outputs
 from parcelmill.plans.cleaning.rules import STANDARD_RULES, Rules

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelmill import schemas, statuses
+from parcelmill.functions.conditions import is_among, is_missing
 from parcelmill.functions.dates import Ambiguous
-from parcelmill.functions.text import is_among, is_missing
 from parcelmill.operators import cleaning
 from parcelmill.operators.duplicates import ascending
 

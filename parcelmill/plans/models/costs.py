@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelmill.functions.conditions import present
+
 
 def cost_quantiles(
     silver: DataFrame, percents: tuple[int, ...] = (50, 90, 99), rank_error: float = 0.0005
@@ -14,7 +16,7 @@ def cost_quantiles(
     """
     shares = [percent / 100 for percent in percents]
     estimates = F.percentile_approx("shipping_cost", shares, round(1 / rank_error))
-    groups = silver.dropna(subset=["shipping_cost"]).groupBy("carrier", "status")
+    groups = silver.where(present("shipping_cost")).groupBy("carrier", "status")
     return groups.agg(
         F.count("*").alias("priced_shipments"),
         F.min("shipping_cost").alias("min_cost"),

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelmill.functions.conditions import present
 from parcelmill.operators.dimensions import lookup_key
 from parcelmill.operators.iteration import fixed_point
-from parcelmill.operators.skew import sized
+from parcelmill.operators.joins import sized
 from parcelmill.plans.analytics.measures import failure_share, measures
 from parcelmill.sources.workspace import stash
 from parcelmill.statuses import DELIVERED, FAILED, has_status
@@ -21,7 +22,7 @@ def failure_factors(silver: DataFrame, prior_failures: float = 10.0) -> DataFram
     added to both, which pulls small members towards 1. Silver is read once; the iteration runs
     on the counts per carrier and destination.
     """
-    attempts = silver.where(has_status(DELIVERED, FAILED)).dropna(subset=["carrier", "destination"])
+    attempts = silver.where(has_status(DELIVERED, FAILED) & present("carrier", "destination"))
     cells = stash(attempts.groupBy("carrier", "destination").agg(*measures(*_COUNTS)), "attempts")
     totals = [F.sum(count).alias(count) for count in _COUNTS]
     overall_rate = cells.agg(*totals).select(failure_share()).first()[0] or 0.0

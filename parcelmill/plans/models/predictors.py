@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelmill.functions.text import country_of
-from parcelmill.operators.skew import sized, skewed_join
+from parcelmill.operators.joins import sized, skewed_join
 from parcelmill.sources.parquet import write_parquet
 from parcelmill.sources.workspace import stash
 from parcelmill.statuses import DELIVERED, FAILED, has_status
@@ -85,7 +85,7 @@ class Predictor(ABC):
         """Train on what was shipped before `cutoff`, score the rest, and record the quality."""
         earlier = silver.where(F.col("shipment_date") < cutoff)
         self.train(earlier)
-        scored = self.score(silver.where(F.col("shipment_date") >= cutoff))
+        scored = stash(self.score(silver.where(F.col("shipment_date") >= cutoff)), "scores")
         quality = self.quality(self._labelled(earlier), self._labelled(scored))
         write_parquet(quality, self.quality_path)
         return scored

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelmill import statuses
-from parcelmill.functions.text import is_missing
+from parcelmill.functions.conditions import is_missing, present
 from parcelmill.operators.calendar import DateRange
 from parcelmill.operators.checks import check_relationships
 from parcelmill.operators.cleaning import clean_text, list_violations
 from parcelmill.operators.dimensions import distinct_members, union_members
+from parcelmill.operators.joins import sized
 from parcelmill.operators.profiling import profile_columns
-from parcelmill.operators.skew import sized
 from parcelmill.plans.cleaning import layers
 from parcelmill.plans.cleaning.rules import STANDARD_RULES, Rules
 from parcelmill.plans.warehouse import star
@@ -106,7 +106,7 @@ def overcounts(silver: DataFrame) -> DataFrame:
     `repeated_rows` come from ids loaded more than once, `multiplied_rows` from ambiguous places.
     A row without an id counts as a shipment of its own.
     """
-    reported = with_fact_rows(silver).dropna(subset=["carrier", "status"])
+    reported = with_fact_rows(silver).where(present("carrier", "status"))
     ids = reported.groupBy("carrier", "shipment_id").agg(
         F.count("*").alias("rows"), F.sum("fact_rows").alias("fact_rows")
     )

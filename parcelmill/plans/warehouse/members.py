@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelmill.functions.keys import surrogate_key
 from parcelmill.operators.dimensions import union_members
-from parcelmill.operators.skew import sized
+from parcelmill.operators.joins import sized
 from parcelmill.parallel import run_together
 from parcelmill.plans.cleaning.layers import clean_records
 from parcelmill.plans.cleaning.rules import STANDARD_RULES, Rules

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelmill.functions.conditions import present
 from parcelmill.operators.dimensions import list_aliases, lookup_roles
+from parcelmill.operators.joins import sized, skewed_join
 from parcelmill.operators.linkage import connected_components, one_edit_links
-from parcelmill.operators.skew import sized, skewed_join
 from parcelmill.plans.warehouse import star
 from parcelmill.sources.workspace import stash
 
 
 def place_uses(silver: DataFrame) -> DataFrame:
     """Each non-null `place` with its number of `origin_rows` and `destination_rows`."""
-    uses = silver.unpivot([], list(star.PLACE_ROLES), "role", "place").dropna(subset=["place"])
+    uses = silver.unpivot([], list(star.PLACE_ROLES), "role", "place").where(present("place"))
     return uses.groupBy("place").agg(
         *[F.count_if(F.col("role") == role).alias(f"{role}_rows") for role in star.PLACE_ROLES]
     )
@@ -59,7 +60,8 @@ def spelling_clusters(silver: DataFrame, min_length: int = 8) -> DataFrame:
     )
     places = stash(places, "places")
     links = one_edit_links(places.where(F.length("node") >= min_length), "node")
-    members = skewed_join(places, connected_components(links), ["node"], "left").select(
+    components = sized(connected_components(links), "components")
+    members = skewed_join(places, components, ["node"], "left").select(
         "place", "uses", F.coalesce("component", "node").alias("cluster")
     )
     members = stash(members, "place-clusters")

@@ -50,13 +50,15 @@ def fact_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carrier_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per carrier: shipments, failures, their cost and the failure rate."""
-    models = star.derive_star(tables.warehouse_shipments(spark, data_dir), with_reasons=False)
+    silver = tables.warehouse_shipments(spark, data_dir)
+    models = star.derive_star(silver, without=["dim_status_reason", "dim_date"])
     return run_report("carrier_failure_summary", models)
 
 
 def shipment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dispatch month and carrier: failed and delivered shipments and their cost."""
-    models = star.derive_star(tables.warehouse_shipments(spark, data_dir), with_reasons=False)
+    silver = tables.warehouse_shipments(spark, data_dir)
+    models = star.derive_star(silver, without=["dim_status_reason"])
     return run_report("shipment_performance", models)
 
 

@@ -1,6 +1,6 @@
 """The five dimensions and the shipment fact."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from parcelmill import schemas
 from parcelmill.operators import dimensions
 from parcelmill.operators.calendar import DateRange, add_calendar_columns, date_spine
-from parcelmill.operators.skew import sized
+from parcelmill.operators.joins import sized
 from parcelmill.parallel import run_together
 
 REPORTING_YEAR = DateRange(date(2026, 1, 1), date(2027, 1, 1))
@@ -74,8 +74,8 @@ def fact_shipments(silver: DataFrame, dims: Models, *extra: str) -> DataFrame:
     """Replace attributes, places and dates by the keys that the dimensions give them.
 
     No shipment is lost: a null or unknown value gets a null key. A shipment whose place names
-    several locations gets a row for each. Without a reason dimension there is no reason key.
-    `extra` columns are kept, in front.
+    several locations gets a row for each. If the reason or the date dimension is not among
+    `dims`, its keys are left out. `extra` columns are kept, in front.
     """
     fact = silver
     if "dim_status_reason" in dims:
@@ -88,20 +88,20 @@ def fact_shipments(silver: DataFrame, dims: Models, *extra: str) -> DataFrame:
     fact = dimensions.lookup_any_alias(
         fact, dims["dim_location"], location_aliases(), "location_key", PLACE_ROLES
     )
-    fact = dimensions.lookup_roles(fact, dims["dim_date"], "full_date", "date_key", DATE_ROLES)
+    if "dim_date" in dims:
+        fact = dimensions.lookup_roles(fact, dims["dim_date"], "full_date", "date_key", DATE_ROLES)
     return fact.select(*extra, *[name for name in schemas.FACT.names if name in fact.columns])
 
 
 def derive_star(
-    silver: DataFrame, calendar: DateRange = REPORTING_YEAR, with_reasons: bool = True
+    silver: DataFrame, calendar: DateRange = REPORTING_YEAR, without: Sequence[str] = ()
 ) -> Models:
     """The dimensions and the fact by name, for a one-off report that stores no fact.
 
-    A report that ignores reasons can do without their dimension, the only large one.
+    A report can do `without` the reason or the date dimension, and save their lookups.
     """
-    dims = dict(derive_dimensions(silver, calendar))
-    if not with_reasons:
-        del dims["dim_status_reason"]
-    actions = [partial(sized, dim, name) for name, dim in dims.items()]
-    dims = dict(zip(dims, run_together(silver.sparkSession, actions)))
+    dims = derive_dimensions(silver, calendar)
+    names = [name for name in dims if name not in without]
+    actions = [partial(sized, dims[name], name) for name in names]
+    dims = dict(zip(names, run_together(silver.sparkSession, actions)))
     return {**dims, FACT: fact_shipments(silver, dims)}

@@ -1,9 +1,11 @@
 """Named tables and views in the session's catalog, backed by Parquet folders."""
 
+import hashlib
 import posixpath
 import re
 import uuid
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -70,31 +72,38 @@ class Namespace:
 
         A file stream does the bookkeeping, so a repeated or resumed load takes no file twice.
         A new `version` starts from an empty table. Raises `LoadError` if a file's columns or
-        types differ from `schema`, or if the table and the files differ in their row counts.
+        types differ from `schema`, if loaded files have been replaced, or if the table and the
+        files differ in their row counts.
         """
+        folder, log = f"{self.path}/{table}/{version}", f"{self.path}/{table}/_loads/{version}"
         staged = read_parquet(self.spark, staging_dir, schema)
-        self._require_schema(staged.inputFiles(), schema)
-        (
-            self.spark.readStream.schema(schema)
-            .parquet(staging_dir)
-            .writeStream.option("checkpointLocation", f"{self.path}/{table}/_loads/{version}")
-            .trigger(availableNow=True)
-            .start(f"{self.path}/{table}/{version}", format="parquet")
-            .awaitTermination()
-        )
-        self._publish(table, version, schema)
-        file_rows, loaded_rows = staged.count(), self.table(table).count()
+        self._admit(staged.inputFiles(), schema, f"{log}/admitted")
+        arriving = files.new_files(self.spark).schema(schema).parquet(staging_dir)
+        copying = arriving.writeStream.trigger(availableNow=True)
+        copying.start(folder, "parquet", checkpointLocation=f"{log}/progress").awaitTermination()
+
+        file_rows, loaded_rows = staged.count(), read_parquet(self.spark, folder, schema).count()
         if file_rows != loaded_rows:
             name = self.full_name(table)
             raise LoadError(f"{name} has {loaded_rows} rows, but {staging_dir} has {file_rows}.")
+        self._publish(table, version, schema)
         return file_rows
 
-    def _require_schema(self, paths: list[str], schema: StructType) -> None:
-        one_per_write = {_PART_OF_JOB.sub(r"\1", path): path for path in paths}
-        for path in one_per_write.values():
-            found = self.spark.read.parquet(files.from_uri(path)).schema.simpleString()
+    def _admit(self, paths: list[str], schema: StructType, ledger: str) -> None:
+        """Check the staged files, one per write that made them, and note those writes."""
+        writes = {
+            hashlib.sha256(_PART_OF_JOB.sub(r"\1", path).encode()).hexdigest(): path
+            for path in paths
+        }
+        admitted = set(map(posixpath.basename, files.find(self.spark, ledger, "[0-9a-f]*")))
+        if admitted - writes.keys():
+            raise LoadError("Files loaded earlier are no longer staged; load a new version.")
+        for write in writes.keys() - admitted:
+            found = self.spark.read.parquet(unquote(writes[write])).schema.simpleString()
             if found != schema.simpleString():
-                raise LoadError(f"{path} holds {found}, not {schema.simpleString()}.")
+                raise LoadError(f"{writes[write]} holds {found}, not {schema.simpleString()}.")
+        for write in writes.keys() - admitted:
+            files.touch(self.spark, f"{ledger}/{write}")
 
     def _history(self, table: str) -> list[str]:
         """The table's published versions, oldest first, from marker files `<number>-<version>`."""

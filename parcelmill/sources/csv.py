@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelmill.functions.dates import iso_date
+from parcelmill.sources import files
 
 RECORD, MALFORMED, SKIPPED = "record", "malformed", "skipped"
 
@@ -51,7 +52,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """`source_file` and `line_text` for every line of every file below the folder."""
-    reader = spark.readStream if streaming else spark.read
+    reader = files.new_files(spark) if streaming else spark.read
     return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.rtrim("value", F.lit("\r")).alias("line_text"),

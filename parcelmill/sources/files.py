@@ -1,10 +1,10 @@
-"""Listing and marking folders on whatever file system the session can reach."""
+"""Listing, marking and watching folders on whatever file system the session can reach."""
 
 import re
-from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -19,11 +19,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def from_uri(uri: str) -> str:
-    """The path behind a percent-encoded URI, such as `DataFrame.inputFiles` returns."""
-    return unquote(uri)
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.exists(location)
@@ -45,3 +40,8 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
     file_system, location = locate(spark, f"{literal_folder}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+def new_files(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes every unseen file; by default, week-old ones are ignored."""
+    return spark.readStream.option("maxFileAge", "100000d")

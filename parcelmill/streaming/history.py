@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from parcelmill import schemas
 from parcelmill.operators.duplicates import ascending
+from parcelmill.operators.joins import sized, skewed_join
 from parcelmill.operators.ordered import OrderedGroups, over_ordered_groups
-from parcelmill.operators.skew import sized, skewed_join
 from parcelmill.plans.cleaning.layers import clean_records
 from parcelmill.plans.cleaning.rules import STANDARD_RULES, Rules
 from parcelmill.streaming.job import InboxJob

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from parcelmill import schemas
 from parcelmill.parallel import run_together
 from parcelmill.plans.cleaning.rules import STANDARD_RULES, Rules
+from parcelmill.sources import files
 from parcelmill.sources.workspace import short_lived_stashes, stash
 from parcelmill.streaming.tables import BatchLog
 
@@ -27,7 +28,7 @@ class InboxJob(ABC):
         self.rules = rules
 
     def source(self) -> DataFrame:
-        return self.spark.readStream.schema(schemas.FEED).parquet(self.inbox)
+        return files.new_files(self.spark).schema(schemas.FEED).parquet(self.inbox)
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelmill import schemas
+from parcelmill.functions.conditions import present
 from parcelmill.functions.dates import month_start
 from parcelmill.operators.duplicates import keep_first
 from parcelmill.operators.metrics import conditional_counts
@@ -55,7 +56,7 @@ class LatestStatus(InboxJob):
         """Store the records that are newer than their shipment's state, and return them."""
         usable = assess(records, self.rules).where(is_usable())
         ids = usable.select(F.col("repaired_id").alias("shipment_id"))
-        versions = self.shipments.read(before=batch_id, only=ids).dropna(subset=["record_id"])
+        versions = self.shipments.read(before=batch_id, only=ids).where(present("record_id"))
         stored = versions.select(F.col("shipment_id").alias("repaired_id"), "sent_at", "record_id")
         contenders = usable.withColumn("is_new", F.lit(True)).unionByName(
             stored.withColumn("is_new", F.lit(False)), allowMissingColumns=True
@@ -108,7 +109,7 @@ class _LiveReport(LatestStatus):
         is_priced, sign = F.col("shipping_cost").isNotNull(), F.col("sign")
         priced = {f"{name}_rows": covered_by(name) & is_priced for name in self._costs}
         dated = rows.withColumn("month_start", month_start("shipment_date"))
-        groups = dated.dropna(subset=["status", *self.groups.names]).groupBy(*self.groups.names)
+        groups = dated.where(present("status", *self.groups.names)).groupBy(*self.groups.names)
         return groups.agg(*measures(*self.figures, weight=sign), *conditional_counts(priced, sign))
 
 

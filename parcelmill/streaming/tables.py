@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelmill import schemas
-from parcelmill.operators.skew import skewed_join
+from parcelmill.operators.joins import skewed_join
 from parcelmill.sources import files
 from parcelmill.sources.parquet import COMPLETE_MARKER, is_complete, read_parquet, write_parquet
 

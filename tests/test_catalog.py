@@ -4,6 +4,8 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from parcelmill import schemas
@@ -72,16 +74,26 @@ def test_a_load_refuses_a_file_with_other_columns(spark, namespace, tmp_path, co
     assert not namespace.has("numbers")
 
 
-def test_a_load_fails_when_the_counts_differ(spark, namespace, tmp_path):
+def test_replaced_files_are_refused_before_they_can_double_the_table(spark, namespace, tmp_path):
     staging = str(tmp_path / "staged")
     numbers(spark, 4).write.parquet(staging)
     namespace.load_table("numbers", staging, NUMBERS)
     numbers(spark, 3).write.parquet(staging, mode="overwrite")
-    with pytest.raises(LoadError, match="has 7 rows"):
+    with pytest.raises(LoadError, match="no longer staged"):
         namespace.load_table("numbers", staging, NUMBERS)
+    assert namespace.table("numbers").count() == 4
     assert namespace.load_table("numbers", staging, NUMBERS, version="afresh") == 3
 
 
+def test_a_load_fails_when_the_counts_differ(namespace, tmp_path):
+    (staging := tmp_path / "staged").mkdir()
+    pq.write_table(pa.table({"id": [1], "note": ["x"]}), staging / "day.parquet")
+    namespace.load_table("numbers", str(staging), NUMBERS)
+    pq.write_table(pa.table({"id": [1, 2], "note": ["x", "y"]}), staging / "day.parquet")
+    with pytest.raises(LoadError, match="has 1 rows, but .* has 2"):
+        namespace.load_table("numbers", str(staging), NUMBERS)
+
+
 def test_names_are_validated(spark, tmp_path):
     with pytest.raises(ValueError, match="Unknown target"):
         Target(spark, str(tmp_path), "production")

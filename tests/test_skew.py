@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from parcelmill import settings
 from parcelmill.operators import duplicates
 from parcelmill.operators.duplicates import ascending
+from parcelmill.operators.joins import skewed_join
 from parcelmill.operators.ordered import over_ordered_groups
-from parcelmill.operators.skew import hot_key_test, skewed_join
+from parcelmill.operators.skew import hot_key_test
 from parcelmill.sources.workspace import stash
 from tests.comparison import assert_same_rows, physical_plan
 

@@ -1,5 +1,6 @@
 """Inbox jobs under stops, replays and late records. All records are made up."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -156,6 +157,8 @@ def test_incremental_cleaning_equals_cleaning_everything_at_once(spark, tmp_path
     for number, rows in enumerate(deliveries):
         source = tmp_path / "inbox" / f"{number}.csv"
         source.write_text(csv_text(rows) + "broken line\n")
+        if number == 1:
+            os.utime(source, (1, 1))
         job = IncrementalCleaning(spark, *folders)
         job.catch_up()
         source.write_text("a file that has been read is not read again\n")
