@@ -10,8 +10,8 @@ from parcelmill.operators.duplicates import ascending
 from parcelmill.parallel import run_together
 from parcelmill.plans.cleaning import layers
 from parcelmill.plans.cleaning.rules import STANDARD_RULES, Rules
-from parcelmill.sources import csv, files
-from parcelmill.sources.parquet import read_parquet, store_parquet, write_parquet
+from parcelmill.sources import csv
+from parcelmill.sources.parquet import store_parquet, write_parquet
 from parcelmill.sources.workspace import stash
 
 
@@ -25,13 +25,9 @@ class Outputs:
     def parsed(self) -> str:
         return f"{self.folder}/parsed"
 
-    @property
-    def bronze(self) -> str:
-        return f"{self.parsed}/line_kind={csv.RECORD}"
-
     @property
     def malformed(self) -> str:
-        return f"{self.parsed}/line_kind={csv.MALFORMED}"
+        return f"{self.folder}/malformed"
 
     @property
     def silver(self) -> str:
@@ -43,23 +39,18 @@ class Outputs:
 
 
 def ingest(lines: DataFrame, outputs: Outputs) -> DataFrame:
-    """Parse CSV lines once, store the records and the malformed lines apart, return the records.
+    """Parse CSV lines once, store the outcome, and return the records as Bronze rows.
 
-    Dirt inside the fields is kept as written. Malformed lines are kept unchanged, with the name
-    of their file.
+    Dirt inside the fields is kept as written. Malformed lines go to a side output, unchanged and
+    with the name of their file.
     """
-    spark, kind = lines.sparkSession, F.col("line_kind")
-    kept = {csv.RECORD: schemas.BRONZE.names, csv.MALFORMED: schemas.MALFORMED_LINES.names}
-    columns = [
-        F.when(kind == owner, F.col(name)).alias(name)
-        for owner, names in kept.items()
-        for name in names
-    ]
+    kind = F.col("line_kind")
     parsed = csv.parse_lines(lines, schemas.BRONZE).where(kind != csv.SKIPPED)
-    write_parquet(parsed.select(kind, *columns), outputs.parsed, partition_by=["line_kind"])
-    for folder in (outputs.bronze, outputs.malformed):
-        files.make_folder(spark, folder)
-    return read_parquet(spark, outputs.bronze, schemas.BRONZE)
+    evidence = schemas.MALFORMED_LINES.names
+    only_if_malformed = {name: F.when(kind == csv.MALFORMED, F.col(name)) for name in evidence}
+    stored = store_parquet(parsed.withColumns(only_if_malformed), outputs.parsed)
+    write_parquet(stored.where(kind == csv.MALFORMED).select(*evidence), outputs.malformed)
+    return stored.where(kind == csv.RECORD).select(*schemas.BRONZE.names)
 
 
 def store_layers(

@@ -54,7 +54,7 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataF
     """`source_file` and `line_text` for every line of every file below the folder."""
     reader = files.new_files(spark) if streaming else spark.read
     return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("source_file"),
+        F.input_file_name().alias("source_file"),
         F.rtrim("value", F.lit("\r")).alias("line_text"),
     )
 

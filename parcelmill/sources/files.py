@@ -24,11 +24,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, location = locate(spark, path)
-    file_system.mkdirs(location)
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and its folders, unless it exists."""
     file_system, location = locate(spark, path)

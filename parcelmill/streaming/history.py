@@ -1,6 +1,6 @@
 """The statuses that each shipment went through, with their validity periods."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmill import schemas
@@ -9,6 +9,7 @@ from parcelmill.operators.joins import sized, skewed_join
 from parcelmill.operators.ordered import OrderedGroups, over_ordered_groups
 from parcelmill.plans.cleaning.layers import clean_records
 from parcelmill.plans.cleaning.rules import STANDARD_RULES, Rules
+from parcelmill.sources.workspace import stash
 from parcelmill.streaming.job import InboxJob
 from parcelmill.streaming.tables import BatchLog, KeyedTable
 
@@ -27,7 +28,7 @@ _PERIODS = schemas.layout(
 )
 
 
-def status_periods(events: DataFrame) -> DataFrame:
+def status_periods(events: DataFrame, first_version: Column | int = 1) -> DataFrame:
     """One row per run of a shipment's records, in the order sent, that share a status.
 
     A copy of a record continues the run of its original, so copies need no removing.
@@ -40,7 +41,7 @@ def status_periods(events: DataFrame) -> DataFrame:
 
     runs = over_ordered_groups(events, _KEY, ascending("sent_at", "record_id"), find_runs)
     derived = {
-        "version": F.col("running_runs").cast("int"),
+        "version": (F.col("running_runs") + first_version - 1).cast("int"),
         "valid_from": F.col("sent_at"),
         "is_current": F.col("valid_to").isNull(),
     }
@@ -48,22 +49,44 @@ def status_periods(events: DataFrame) -> DataFrame:
 
 
 class StatusHistory(InboxJob):
-    """Rebuilds the periods of the shipments that a batch mentions, and of no others.
+    """Rebuilds a shipment's periods from the one in which its earliest new record falls.
 
     A late record can split a run, which the runs alone could not show, so a narrow log of all
-    usable records is kept beside them.
+    usable records is kept beside them. A record never reduces the number of runs, so versions
+    are only ever replaced or added.
     """
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, rules: Rules = STANDARD_RULES):
         super().__init__(spark, inbox, folder, rules)
         self.events = BatchLog(spark, f"{folder}/events", _EVENTS)
-        self.periods = KeyedTable(spark, f"{folder}/periods", _PERIODS, _KEY)
+        self.periods = KeyedTable(spark, f"{folder}/periods", _PERIODS, [*_KEY, "version"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.events.write(batch_id, clean_records(batch, self.rules))
-        mentioned = arrived.select(*_KEY).distinct()
-        events = skewed_join(self.events.read(before=batch_id + 1), mentioned, _KEY, "left_semi")
-        self.periods.write(batch_id, status_periods(sized(events, "status-events")))
+        restarts = sized(self._restarts(arrived, batch_id), "restarts")
+        events = skewed_join(self.events.read(before=batch_id + 1), restarts, _KEY, "inner")
+        events = stash(events.where(_moment("sent_at") >= F.col("since")), "status-events")
+        self.periods.write(batch_id, status_periods(events, F.col("first_version")))
 
     def result(self) -> DataFrame:
         return self.periods.read()
+
+    def _restarts(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """Per shipment, the first period to rebuild: its start `since`, and its `first_version`."""
+        earliest = arrived.groupBy(*_KEY).agg(F.min(_moment("sent_at")).alias("earliest"))
+        stored = self.periods.read(before=batch_id, only=arrived)
+        start = _moment("valid_from")
+        preceding = skewed_join(stored, earliest, _KEY, "inner").where(start <= F.col("earliest"))
+        last = preceding.groupBy(*_KEY).agg(
+            F.max(start).alias("start"), F.max("version").alias("version")
+        )
+        return earliest.join(last, _KEY, "left").select(
+            *_KEY,
+            F.coalesce("start", "earliest").alias("since"),
+            F.coalesce("version", F.lit(1)).alias("first_version"),
+        )
+
+
+def _moment(time: str) -> Column:
+    """A record's place in its shipment's order."""
+    return F.struct(F.col(time).alias("time"), "record_id")

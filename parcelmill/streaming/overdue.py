@@ -1,9 +1,12 @@
 """Alerts for shipments that stay open too long."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmill import schemas, statuses
+from parcelmill.operators.joins import sized
 from parcelmill.parallel import run_together
 from parcelmill.plans.cleaning.layers import clean_records
 from parcelmill.plans.cleaning.rules import STANDARD_RULES, Rules
@@ -36,7 +39,7 @@ class OverdueAlerts(InboxJob):
     record corrects or withdraws an alert, which is why this uses tables and not watermark timers.
     """
 
-    allowed_hours = 9 * 24
+    allowed = timedelta(days=9)
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, rules: Rules = STANDARD_RULES):
         super().__init__(spark, inbox, folder, rules)
@@ -54,21 +57,12 @@ class OverdueAlerts(InboxJob):
             ],
         )
         then, now = self._time(before=batch_id), self._time(before=batch_id + 1)
-        fell_due = self._overdue(self.watched.read(before=batch_id + 1), now).where(
-            F.col("due_at") >= then
-        )
-        due = self._overdue(changed, now).union(fell_due)
-        standing = self._standing(self.alerts.read(before=batch_id, only=changed))
-
-        alert = F.struct(*_ALERT.names)
-        sides = due.select(*_KEY, alert.alias("new")).unionByName(
-            standing.select(*_KEY, alert.alias("old")), allowMissingColumns=True
-        )
-        pairs = sides.groupBy(*_KEY).agg(F.max("old").alias("old"), F.max("new").alias("new"))
-        updates = pairs.where(~F.col("old").eqNullSafe(F.col("new"))).select(
-            F.coalesce("new", "old").alias("alert"), F.col("new").isNull().alias("is_withdrawn")
-        )
-        self.alerts.write(batch_id, updates.select("alert.*", "is_withdrawn"))
+        falls_due = F.col("opened_at").between(then - self.allowed, now - self.allowed)
+        expiring = self.watched.keys_that_may_meet(falls_due, before=batch_id)
+        affected = sized(expiring.union(changed.select(*_KEY)), "affected-shipments")
+        due = self._overdue(self.watched.read(before=batch_id + 1, only=affected), now)
+        standing = self._standing(self.alerts.read(before=batch_id, only=affected))
+        self.alerts.write(batch_id, _updates(standing, due))
 
     def result(self) -> DataFrame:
         """The alerts that stand."""
@@ -96,7 +90,7 @@ class OverdueAlerts(InboxJob):
         return F.lit(latest).cast(schemas.MOMENT)
 
     def _overdue(self, watched: DataFrame, now: Column) -> DataFrame:
-        due_at = F.col("opened_at") + F.make_dt_interval(hours=F.lit(self.allowed_hours))
+        due_at = F.col("opened_at") + self.allowed
         missed = F.col("closed_at").isNull() | (F.col("closed_at") > due_at)
         overdue = watched.where(has_status(*statuses.OPEN) & missed & (due_at < now))
         return overdue.withColumn("due_at", due_at).select(*_ALERT.names)
@@ -104,3 +98,13 @@ class OverdueAlerts(InboxJob):
     @staticmethod
     def _standing(alerts: DataFrame) -> DataFrame:
         return alerts.where(~F.col("is_withdrawn")).drop("is_withdrawn")
+
+
+def _updates(standing: DataFrame, due: DataFrame) -> DataFrame:
+    """The alerts that are new, corrected or withdrawn; unchanged ones are not written again."""
+    alert, old, new = F.struct(*_ALERT.names), F.col("old"), F.col("new")
+    pairs = standing.select(*_KEY, alert.alias("old")).join(
+        due.select(*_KEY, alert.alias("new")), _KEY, "full"
+    )
+    updates = pairs.where(~old.eqNullSafe(new)).withColumn("alert", F.coalesce(new, old))
+    return updates.select("alert.*", new.isNull().alias("is_withdrawn"))

@@ -8,7 +8,7 @@ before itself. No batch rewrites what an earlier one stored.
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -90,13 +90,17 @@ class KeyedTable(BatchLog):
         self.keys = list(keys)
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those from before a batch; `only` narrows them to its keys."""
+        """The current rows, or those from before a batch.
+
+        `only` narrows them, before any merging, to the values of the key columns that it has.
+        """
 
         def load(kind: str, numbers: list[int]) -> DataFrame:
             rows = self._load(kind, numbers)
             if only is None or not numbers:
                 return rows
-            return skewed_join(rows, only.select(*self.keys).distinct(), self.keys, "left_semi")
+            on = [key for key in self.keys if key in only.columns]
+            return skewed_join(rows, only.select(*on).distinct(), on, "left_semi")
 
         snapshot, pending = self._visible(before)
         changes = load(_BATCHES, pending)
@@ -107,6 +111,10 @@ class KeyedTable(BatchLog):
             rows = rows.where(F.col("latest").isNull() | (F.col("batch") == F.col("latest")))
         return rows.select(*self.schema.names)
 
+    def keys_that_may_meet(self, condition: Column, before: int | None = None) -> DataFrame:
+        """The keys with a current or replaced row that meets the condition, without a shuffle."""
+        return super().read(before).where(condition).select(*self.keys)
+
 
 class TotalsTable(KeyedTable):
     """One row of additive measures per key; every column that is no key is a measure."""

@@ -1,5 +1,7 @@
 """Judge each arriving record on its own: route it, key it, or count its defects."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,7 +97,7 @@ class FactRows(OncePerRecordJob):
 class QualityMonitor(OncePerRecordJob):
     """Counts defects and late arrivals by the day sent; a late record corrects its own day."""
 
-    late_after_hours = 24
+    late_after = timedelta(hours=24)
     alert_above_percent = 10
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, rules: Rules = STANDARD_RULES):
@@ -103,7 +105,7 @@ class QualityMonitor(OncePerRecordJob):
         self.days = TotalsTable(spark, f"{folder}/days", _DAILY_QUALITY, ["sent_day"])
 
     def apply_new(self, records: DataFrame, batch_id: int) -> None:
-        on_time_until = F.col("sent_at") + F.make_dt_interval(hours=F.lit(self.late_after_hours))
+        on_time_until = F.col("sent_at") + self.late_after
         days = assess(records, self.rules).groupBy(F.col("sent_at").cast("date").alias("sent_day"))
         counts = days.agg(
             F.count("*").alias("records"),

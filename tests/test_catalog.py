@@ -11,6 +11,7 @@ import pytest
 from parcelmill import schemas
 from parcelmill.parallel import run_together
 from parcelmill.sources.catalog import LoadError, Namespace, Target
+from parcelmill.sources.parquet import write_parquet
 from parcelmill.sources.workspace import shared_folder, short_lived_stashes, stash
 
 NUMBERS = schemas.layout(id=schemas.LONG, note=schemas.TEXT)
@@ -94,6 +95,14 @@ def test_a_load_fails_when_the_counts_differ(namespace, tmp_path):
         namespace.load_table("numbers", str(staging), NUMBERS)
 
 
+def test_a_partitioned_rewrite_leaves_no_stale_partition(spark, tmp_path):
+    dynamic = spark.newSession()
+    dynamic.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    for count in (4, 2):
+        write_parquet(numbers(dynamic, count), str(tmp_path), partition_by=["id"])
+    assert [folder.name for folder in tmp_path.glob("id=*")] == ["id=0"]
+
+
 def test_names_are_validated(spark, tmp_path):
     with pytest.raises(ValueError, match="Unknown target"):
         Target(spark, str(tmp_path), "production")

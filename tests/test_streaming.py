@@ -101,7 +101,7 @@ def test_stops_redelivery_and_arrival_order_change_nothing(
     assert_matches_statement(resumed.result(), statement, odd_dir)
 
 
-def test_a_late_record_splits_a_status_period(spark, folders):
+def test_a_late_record_splits_a_period_and_earlier_periods_are_left_alone(spark, folders):
     job = StatusHistory(spark, *folders)
     assert len(deliver(job, record(1, 0, status="PENDING"), record(3, 2, status="PENDING"))) == 1
     periods = deliver(job, record(2, 1, status="IN_TRANSIT"))
@@ -111,6 +111,10 @@ def test_a_late_record_splits_a_status_period(spark, folders):
         (3, "Pending", True),
     ]
 
+    assert deliver(job, record(4, 3))[:2] == periods[:2]
+    rewritten = spark.read.parquet(f"{job.folder}/periods/batches/batch=2")
+    assert sorted(row.version for row in rewritten.collect()) == [3, 4]
+
 
 def test_an_alert_is_raised_in_silence_then_corrected_then_withdrawn(spark, folders):
     job = OverdueAlerts(spark, *folders)
@@ -167,4 +171,5 @@ def test_incremental_cleaning_equals_cleaning_everything_at_once(spark, tmp_path
     bronze = frame(spark, [row for rows in deliveries for row in rows], schemas.BRONZE)
     assert_same_rows(job.result(), layers.silver_from_bronze(bronze))
     assert_same_rows(job.quarantine.read(), layers.quarantine(bronze))
-    assert job.malformed_lines().count() == 3
+    sources = sorted(row.source_file[-5:] for row in job.malformed_lines().collect())
+    assert sources == ["0.csv", "1.csv", "2.csv"]
