@@ -214,7 +214,7 @@ def _verdict(verdicts: DataFrame) -> int:
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
-        write_parquet(rows, args.output, mode="errorifexists")
+        write_parquet(rows, args.output)
     else:
         _show(rows)
 

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from parcelmill.operators.skew import route_by_key_size, spread
+from parcelmill.operators.skew import route_by_key_size, shuffle_partitions, spread
 from parcelmill.sources.workspace import stash
 
 
@@ -104,10 +104,12 @@ def over_ordered_groups(
 
 
 def _slice(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    # Hot keys are known to be large; a whole table may be small, and is left to be merged.
+    count = [shuffle_partitions(df)] if keys else []
     # The input partition breaks ties, so that a flood of identical rows is cut as well.
     ranged = (
         df.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_source")
+        .repartitionByRange(*count, *keys, *order, "_source")
         .sortWithinPartitions(*keys, *order)
         .drop("_source")
     )

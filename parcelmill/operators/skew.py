@@ -45,7 +45,7 @@ def spread(df: DataFrame, *groups: str) -> DataFrame:
     A hot key's rows compress so well that adaptive execution would otherwise merge the pieces
     into one task again.
     """
-    return df.repartition(_partitions(df), *groups)
+    return df.repartition(shuffle_partitions(df), *groups)
 
 
 def salt(df: DataFrame, *columns: str) -> Column:
@@ -58,8 +58,11 @@ def salt(df: DataFrame, *columns: str) -> Column:
 
 
 def salt_count(df: DataFrame) -> int:
-    return _SALTS_PER_PARTITION * _partitions(df)
+    return _SALTS_PER_PARTITION * shuffle_partitions(df)
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_partitions(df: DataFrame) -> int:
+    """How many partitions a shuffle has before adaptive execution merges any."""
+    conf = df.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))

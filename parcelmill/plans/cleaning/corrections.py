@@ -8,7 +8,7 @@ from parcelmill.operators.joins import skewed_join
 from parcelmill.plans.cleaning import layers
 from parcelmill.plans.cleaning.export import Outputs
 from parcelmill.plans.cleaning.rules import STANDARD_RULES, Rules
-from parcelmill.sources.parquet import is_complete, read_parquet, write_parquet
+from parcelmill.sources.parquet import is_complete, read_parquet, store_parquet, write_parquet
 from parcelmill.sources.workspace import stash
 
 RELEASED = schemas.layout(schemas.SILVER, quarantined_rows=schemas.LONG)
@@ -59,17 +59,15 @@ def _decide(
 ) -> None:
     routed = stash(layers.route(resent, rules), "resent")
     sound = layers.as_silver(routed.where("in_silver"), rules)
-    waiting = _ids_among(quarantine, sound).groupBy("shipment_id")
-    released = sound.join(waiting.agg(F.count("*").alias("quarantined_rows")), "shipment_id").join(
-        _ids_among(silver, sound), "shipment_id", "left_anti"
-    )
-    write_parquet(released, f"{folder}/released")
+    waiting = _ids_among(quarantine, sound).groupBy("shipment_id").count()
+    absent = sound.join(_ids_among(silver, sound), "shipment_id", "left_anti")
+    released = absent.join(waiting.withColumnRenamed("count", "quarantined_rows"), "shipment_id")
 
-    released_rows = read_parquet(resent.sparkSession, f"{folder}/released", RELEASED).select(
+    released_rows = store_parquet(released, f"{folder}/released").select(
         F.col("shipment_id").alias("repaired_id"), F.lit(True).alias("in_silver")
     )
     held = skewed_join(routed, released_rows, ["repaired_id", "in_silver"], "left_anti")
-    write_parquet(held.select(*schemas.BRONZE.names), f"{folder}/held")
+    store_parquet(held.select(*schemas.BRONZE.names), f"{folder}/held")
 
 
 def _ids_among(layer: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from parcelmill.operators.duplicates import ascending
 from parcelmill.parallel import run_together
 from parcelmill.plans.cleaning import layers
 from parcelmill.plans.cleaning.rules import STANDARD_RULES, Rules
-from parcelmill.sources import csv
-from parcelmill.sources.parquet import store_parquet, write_parquet
+from parcelmill.sources import csv, files
+from parcelmill.sources.parquet import store_parquet
 from parcelmill.sources.workspace import stash
 
 
@@ -49,7 +49,7 @@ def ingest(lines: DataFrame, outputs: Outputs) -> DataFrame:
     evidence = schemas.MALFORMED_LINES.names
     only_if_malformed = {name: F.when(kind == csv.MALFORMED, F.col(name)) for name in evidence}
     stored = store_parquet(parsed.withColumns(only_if_malformed), outputs.parsed)
-    write_parquet(stored.where(kind == csv.MALFORMED).select(*evidence), outputs.malformed)
+    store_parquet(stored.where(kind == csv.MALFORMED).select(*evidence), outputs.malformed)
     return stored.where(kind == csv.RECORD).select(*schemas.BRONZE.names)
 
 
@@ -72,6 +72,9 @@ def clean_export(
 ) -> tuple[DataFrame, DataFrame]:
     """Clean all CSV files below a folder together; return Silver and quarantine as stored."""
     outputs = Outputs(output_dir)
+    written = (outputs.parsed, outputs.malformed, outputs.silver, outputs.quarantine)
+    if any(files.overlap(spark, csv_dir, folder) for folder in written):
+        raise ValueError(f"The outputs in {output_dir} would mix with the files in {csv_dir}.")
     return store_layers(ingest(csv.read_lines(spark, csv_dir), outputs), outputs, rules)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from parcelmill.functions.text import country_of
 from parcelmill.operators.joins import sized, skewed_join
-from parcelmill.sources.parquet import write_parquet
+from parcelmill.sources.parquet import store_parquet
 from parcelmill.sources.workspace import stash
 from parcelmill.statuses import DELIVERED, FAILED, has_status
 
@@ -87,7 +87,7 @@ class Predictor(ABC):
         self.train(earlier)
         scored = stash(self.score(silver.where(F.col("shipment_date") >= cutoff)), "scores")
         quality = self.quality(self._labelled(earlier), self._labelled(scored))
-        write_parquet(quality, self.quality_path)
+        store_parquet(quality, self.quality_path)
         return scored
 
     def _labelled(self, rows: DataFrame) -> DataFrame:

@@ -57,8 +57,9 @@ class Namespace:
         A table alternates between two folders. The rows go to the idle one and the name moves
         only once they are complete, so a stop at any point leaves the previous version readable.
         """
+        self._require_own(table)
         idle = "green" if self._attach(table) == "blue" else "blue"
-        write_parquet(df, f"{self.path}/{table}/{idle}")
+        write_parquet(df, f"{self.path}/{table}/{idle}", mode="overwrite")
         self._publish(table, idle, df.schema)
         return self.table(table)
 
@@ -75,6 +76,7 @@ class Namespace:
         types differ from `schema`, if loaded files have been replaced, or if the table and the
         files differ in their row counts.
         """
+        self._require_own(table)
         folder, log = f"{self.path}/{table}/{version}", f"{self.path}/{table}/_loads/{version}"
         staged = read_parquet(self.spark, staging_dir, schema)
         self._admit(staged.inputFiles(), schema, f"{log}/admitted")
@@ -89,6 +91,11 @@ class Namespace:
         self._publish(table, version, schema)
         return file_rows
 
+    def _require_own(self, table: str) -> None:
+        name, catalog = self.full_name(table), self.spark.catalog
+        if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and was not made by this library.")
+
     def _admit(self, paths: list[str], schema: StructType, ledger: str) -> None:
         """Check the staged files, one per write that made them, and note those writes."""
         writes = {

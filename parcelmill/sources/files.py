@@ -19,6 +19,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def overlap(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether the two paths are the same, or one lies inside the other."""
+    shorter, longer = sorted((f"{qualified(spark, path)}/" for path in (first, second)), key=len)
+    return longer.startswith(shorter)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.exists(location)

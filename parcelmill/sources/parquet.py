@@ -17,9 +17,9 @@ _WRITE_OPTIONS = {
 
 
 def write_parquet(
-    df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()
+    df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()
 ) -> None:
-    """Write the rows, by default in place of an earlier or unfinished output."""
+    """Write the rows; `mode` says what to do with an existing folder, as in Spark."""
     writer = df.write.options(**_WRITE_OPTIONS)
     writer.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
 
@@ -29,8 +29,8 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def store_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Replace the folder's rows and return them as stored."""
-    write_parquet(df, path)
+    """Write a job's output in place of an earlier or unfinished one, and return it as stored."""
+    write_parquet(df, path, mode="overwrite")
     return read_parquet(df.sparkSession, path, df.schema)
 
 

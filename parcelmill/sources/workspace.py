@@ -10,7 +10,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelmill.sources import files
-from parcelmill.sources.parquet import store_parquet
+from parcelmill.sources.parquet import read_parquet, write_parquet
 
 _stashed: ContextVar[list[str] | None] = ContextVar("stashed", default=None)
 
@@ -47,7 +47,8 @@ def stash(df: DataFrame, label: str) -> DataFrame:
     file_system.deleteOnExit(location)
     if (made_here := _stashed.get()) is not None:
         made_here.append(folder)
-    return store_parquet(df, folder)
+    write_parquet(df, folder, mode="append")
+    return read_parquet(df.sparkSession, folder, df.schema)
 
 
 @contextmanager

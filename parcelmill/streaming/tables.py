@@ -55,7 +55,7 @@ class BatchLog:
         folder = f"{self.path}/{kind}/batch={number}"
         if not is_complete(self.spark, folder):
             columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-            write_parquet(rows.select(*columns), folder)
+            write_parquet(rows.select(*columns), folder, mode="overwrite")
         return read_parquet(self.spark, folder, self.schema)
 
     def _complete(self, kind: str, before: int | None) -> list[int]:

@@ -47,6 +47,13 @@ def test_a_catalog_that_never_saw_a_table_finds_its_latest_version(spark, namesp
         elsewhere.table("other")
 
 
+def test_a_name_that_belongs_to_something_else_is_left_alone(spark, namespace):
+    numbers(spark, 2).write.saveAsTable(namespace.full_name("theirs"))
+    with pytest.raises(ValueError, match="not made by this library"):
+        namespace.materialize("theirs", spark.range(1))
+    assert namespace.table("theirs").count() == 2
+
+
 def test_a_load_takes_each_file_once_and_keeps_repeated_rows(spark, namespace, tmp_path):
     staging = str(tmp_path / "staged files")
     numbers(spark, 4).write.parquet(staging)
@@ -99,7 +106,7 @@ def test_a_partitioned_rewrite_leaves_no_stale_partition(spark, tmp_path):
     dynamic = spark.newSession()
     dynamic.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     for count in (4, 2):
-        write_parquet(numbers(dynamic, count), str(tmp_path), partition_by=["id"])
+        write_parquet(numbers(dynamic, count), str(tmp_path), "overwrite", partition_by=["id"])
     assert [folder.name for folder in tmp_path.glob("id=*")] == ["id=0"]
 
 

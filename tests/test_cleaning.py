@@ -103,18 +103,20 @@ def test_cleaning_again_replaces_earlier_and_partial_outputs(spark, tmp_path):
     assert spark.read.schema(schemas.MALFORMED_LINES).parquet(malformed).isEmpty()
 
 
+@pytest.mark.parametrize(("source", "output"), [("export", "export/out"), ("out/silver", "out")])
+def test_outputs_may_not_mix_with_the_source_files(spark, tmp_path, source, output):
+    with pytest.raises(ValueError, match="would mix"):
+        export.clean_export(spark, str(tmp_path / source), str(tmp_path / output))
+
+
 def test_replay_releases_once_even_after_a_stop(spark, bronze, tmp_path, monkeypatch):
     outputs = export.Outputs(str(tmp_path))
     before = export.store_layers(bronze, outputs)[0].collect()
     unhelpful = [raw("S0000007", delivery_date=""), raw("S0000010"), raw("S0000099")]
     resent = frame(spark, [raw("0000006"), raw("0000006"), *unhelpful], schemas.BRONZE)
 
-    write = corrections.write_parquet
-
-    def stop_before_inserting(df, path, mode="overwrite"):
-        if path == outputs.silver:
-            raise InterruptedError
-        write(df, path, mode)
+    def stop_before_inserting(*args, **kwargs):
+        raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(corrections, "write_parquet", stop_before_inserting)
