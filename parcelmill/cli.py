@@ -172,6 +172,7 @@ _COMMANDS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     parser = argparse.ArgumentParser(prog="parcelmill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for action, arguments in _COMMANDS.items():

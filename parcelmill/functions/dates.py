@@ -19,10 +19,12 @@ class Ambiguous(Enum):
 
 
 def has_year_first(text: Column) -> Column:
+    """Whether the text has the shape `yyyy-nn-nn`, be it a real date or not."""
     return text.rlike(r"\A[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}\z")
 
 
 def has_year_last(text: Column) -> Column:
+    """Whether the text has the shape `nn-nn-yyyy`, be it a real date or not."""
     return text.rlike(r"\A[0-9]{2}[-/][0-9]{2}[-/][0-9]{4}\z")
 
 

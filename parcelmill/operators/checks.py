@@ -70,6 +70,8 @@ class Check(ABC):
 
 @dataclass(frozen=True)
 class NotNull(Check):
+    """Fails once per row with a null."""
+
     name = "not_null"
 
     def violations(self, tables: Tables) -> DataFrame:
@@ -78,6 +80,8 @@ class NotNull(Check):
 
 @dataclass(frozen=True)
 class Unique(Check):
+    """Fails once per non-null value that repeats."""
+
     name = "unique"
 
     def violations(self, tables: Tables) -> DataFrame:
@@ -86,6 +90,8 @@ class Unique(Check):
 
 @dataclass(frozen=True)
 class AcceptedValues(Check):
+    """Fails once per distinct non-null value outside `values`."""
+
     name = "accepted_values"
     values: tuple[str, ...]
 
@@ -95,6 +101,8 @@ class AcceptedValues(Check):
 
 @dataclass(frozen=True)
 class Relationship(Check):
+    """Fails once per row whose non-null value is not in the `parent` table's `field`."""
+
     name = "relationships"
     parent: str
     field: str

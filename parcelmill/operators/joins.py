@@ -9,20 +9,28 @@ from parcelmill import settings
 from parcelmill.operators.skew import hot_key_test, salt, salt_count
 from parcelmill.sources.workspace import stash
 
+# Estimates come from compressed files and assume short texts. One that is this many times below
+# the limit is safe regardless; a larger one is checked against the rows themselves.
+_SAFETY_MARGIN = 16
+_ALLOWED_EXPANSION = 8
+
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the size shown by `explain("cost")` is within the broadcast limit."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= settings.BROADCAST_BYTES.get(df.sparkSession)
+    """Whether the rows are small enough, stored and in memory, to send to every executor."""
+    limit, estimate = settings.BROADCAST_BYTES.get(df.sparkSession), _estimated_bytes(df)
+    if estimate * _SAFETY_MARGIN <= limit:
+        return True
+    return estimate <= limit and _measured_bytes(df) <= limit * _ALLOWED_EXPANSION
 
 
 def sized(df: DataFrame, label: str) -> DataFrame:
     """The same rows, with a size that a join can trust.
 
     The planner takes an aggregate to be about as large as its input. So unless that estimate is
-    small already, the rows are stored, which reveals their true size.
+    tiny already, the rows are stored, which reveals their true size.
     """
-    return df if fits_broadcast(df) else stash(df, label)
+    limit = settings.BROADCAST_BYTES.get(df.sparkSession)
+    return df if _estimated_bytes(df) * _SAFETY_MARGIN <= limit else stash(df, label)
 
 
 def skewed_join(
@@ -52,3 +60,12 @@ def skewed_join(
     salted = rows.withColumn("_salt", F.when(is_hot, salt(rows)).otherwise(0))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    """The size that `explain("cost")` shows; it takes no job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _measured_bytes(df: DataFrame) -> int:
+    return df.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0

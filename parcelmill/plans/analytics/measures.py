@@ -22,6 +22,7 @@ COSTS = {
 
 
 def covered_by(measure: str) -> Column:
+    """Whether a row's status counts towards the measure."""
     covered = (COUNTS | COSTS)[measure]
     return has_status(*covered) if covered else F.lit(True)
 

@@ -39,6 +39,7 @@ def silver(staged: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
 
 
 def silver_from_bronze(bronze: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Staging and Silver in one go, with one shuffle."""
     return silver(staging(bronze, rules), rules)
 
 

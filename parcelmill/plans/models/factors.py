@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from parcelmill.functions.conditions import present
 from parcelmill.operators.dimensions import lookup_key
 from parcelmill.operators.iteration import fixed_point
-from parcelmill.operators.joins import sized
+from parcelmill.operators.joins import fits_broadcast, sized
 from parcelmill.plans.analytics.measures import failure_share, measures
 from parcelmill.sources.workspace import stash
 from parcelmill.statuses import DELIVERED, FAILED, has_status
@@ -26,16 +26,23 @@ def failure_factors(silver: DataFrame, prior_failures: float = 10.0) -> DataFram
     cells = stash(attempts.groupBy("carrier", "destination").agg(*measures(*_COUNTS)), "attempts")
     totals = [F.sum(count).alias(count) for count in _COUNTS]
     overall_rate = cells.agg(*totals).select(failure_share()).first()[0] or 0.0
+    cells_are_small = fits_broadcast(cells)
+
+    def with_factors(side: str, factors: DataFrame) -> DataFrame:
+        # A side has no more members than there are cells, so one size check covers every step.
+        if cells_are_small:
+            return cells.join(F.broadcast(factors.select(side, "factor")), side)
+        return lookup_key(cells, sized(factors, "factors"), side, "factor")
 
     def fit(side: str, other_side: str, other_factors: DataFrame) -> DataFrame:
-        exposed = lookup_key(cells, other_factors, other_side, "factor")
+        exposed = with_factors(other_side, other_factors)
         expected = overall_rate * F.sum(F.col("total_shipments") * F.col("factor"))
         factor = (F.sum("failed_shipments") + prior_failures) / (expected + prior_failures)
         return exposed.groupBy(side).agg(*totals, factor.alias("factor"))
 
     def fit_both(log_factors: DataFrame) -> tuple[DataFrame, DataFrame]:
         carriers = log_factors.withColumn("factor", F.exp("value"))
-        destinations = sized(fit("destination", "carrier", carriers), "destination-factors")
+        destinations = fit("destination", "carrier", carriers)
         return fit("carrier", "destination", destinations), destinations
 
     def update(log_factors: DataFrame) -> DataFrame:

@@ -1,25 +1,19 @@
 """Problems in the warehouse that checks on single columns do not show."""
 
-from collections.abc import Sequence
 from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelmill import statuses
-from parcelmill.functions.conditions import is_missing, present
+from parcelmill.functions.conditions import is_missing
 from parcelmill.operators.calendar import DateRange
 from parcelmill.operators.checks import check_relationships
 from parcelmill.operators.cleaning import clean_text, list_violations
 from parcelmill.operators.dimensions import distinct_members, union_members
 from parcelmill.operators.joins import sized
 from parcelmill.operators.profiling import profile_columns
-from parcelmill.plans.cleaning import layers
-from parcelmill.plans.cleaning.rules import STANDARD_RULES, Rules
 from parcelmill.plans.warehouse import star
-from parcelmill.plans.warehouse.places import with_fact_rows
-from parcelmill.sources.workspace import stash
 from parcelmill.statuses import has_status
 
 
@@ -27,16 +21,14 @@ def implausible_rows(silver: DataFrame) -> DataFrame:
     """Rows whose columns contradict one another, once per `rule_name` that they break."""
     shipped, delivered = F.col("shipment_date"), F.col("delivery_date")
     has_no_reason = is_missing(F.col("status_reason"), [""])
-    audit_dates_agree = shipped.eqNullSafe(F.col("created_at")) & delivered.eqNullSafe(
-        F.col("updated_at")
-    )
+    created, updated = F.col("created_at"), F.col("updated_at")
     rules = {
         "delivered_before_shipped": delivered < shipped,
         "closed_without_date": has_status(*statuses.OUTCOMES) & delivered.isNull(),
         "open_with_date": has_status(*statuses.OPEN) & delivered.isNotNull(),
         "failed_without_reason": has_status(statuses.FAILED) & has_no_reason,
         "cost_not_positive": F.col("shipping_cost") <= 0,
-        "audit_dates_differ": ~audit_dates_agree,
+        "audit_dates_differ": ~created.eqNullSafe(shipped) | ~updated.eqNullSafe(delivered),
     }
     return list_violations(silver, rules, into="rule_name")
 
@@ -67,75 +59,6 @@ def unknown_references(
     return reduce(DataFrame.union, map(orphans, parents, parents.values())).distinct()
 
 
-def layer_counts(bronze: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Reconcile the layers that Bronze leads to, without building any of them.
-
-    One pass routes the rows and counts them per lane. The fact has a row for each Silver row and
-    each pair of locations that its lane matches.
-    """
-    routed = layers.route(bronze, rules)
-    lane = [F.when(F.col("in_silver"), F.trim(role)).alias(role) for role in star.PLACE_ROLES]
-    counts = [F.count_if(f"in_{name}").alias(name) for name in ("staging", "silver", "quarantine")]
-    lanes = stash(routed.groupBy(*lane).agg(F.count("*").alias("bronze"), *counts), "lane-counts")
-    lanes = with_fact_rows(lanes).withColumn("gold", F.col("silver") * F.col("fact_rows"))
-    return reconcile(lanes, ["bronze", "staging", "silver", "gold"], ["quarantine"])
-
-
-def reconcile(counts: DataFrame, chain: Sequence[str], side_outputs: Sequence[str]) -> DataFrame:
-    """Rows per layer, rows lost along the `chain`, and each layer's share of the chain's first.
-
-    `counts` has a column per layer, whose values add up to its rows.
-    """
-    rows = {layer: F.coalesce(F.sum(layer), F.lit(0)) for layer in (*chain, *side_outputs)}
-    lost = {layer: rows[source] - rows[layer] for source, layer in pairwise(chain)}
-    entries = [
-        F.struct(
-            F.lit(layer).alias("layer"),
-            count.alias("row_count"),
-            lost.get(layer, F.lit(None)).cast("long").alias("rows_lost"),
-            F.try_divide(count, rows[chain[0]]).alias(f"share_of_{chain[0]}"),
-        )
-        for layer, count in rows.items()
-    ]
-    return counts.agg(F.array(*entries).alias("layers")).select(F.inline("layers"))
-
-
-def overcounts(silver: DataFrame) -> DataFrame:
-    """Per carrier, how far the shipments in the reports exceed its distinct shipments, and why.
-
-    `repeated_rows` come from ids loaded more than once, `multiplied_rows` from ambiguous places.
-    A row without an id counts as a shipment of its own.
-    """
-    reported = with_fact_rows(silver).where(present("carrier", "status"))
-    ids = reported.groupBy("carrier", "shipment_id").agg(
-        F.count("*").alias("rows"), F.sum("fact_rows").alias("fact_rows")
-    )
-    distinct = F.sum(F.when(F.col("shipment_id").isNull(), F.col("rows")).otherwise(1))
-    return ids.groupBy("carrier").agg(
-        distinct.alias("distinct_shipments"),
-        (F.sum("rows") - distinct).alias("repeated_rows"),
-        (F.sum("fact_rows") - F.sum("rows")).alias("multiplied_rows"),
-        F.sum("fact_rows").alias("reported_shipments"),
-        (F.sum("fact_rows") / distinct - 1).alias("overcount"),
-    )
-
-
-def daily_activity(silver: DataFrame, calendar: DateRange = star.REPORTING_YEAR) -> DataFrame:
-    """The date dimension, with the rows `dispatched` and `closed` on each day.
-
-    A day on which nothing was dispatched usually means that an export was not loaded.
-    """
-    events = silver.select(F.posexplode(F.array(*star.DATE_ROLES)).alias("role", "full_date"))
-    days = events.where(calendar.contains("full_date")).groupBy("full_date")
-    counts = days.agg(
-        F.count_if(F.col("role") == 0).alias("dispatched"),
-        F.count_if(F.col("role") == 1).alias("closed"),
-    )
-    dim = star.dim_date(silver.sparkSession, calendar)
-    filled = dim.join(counts, "full_date", "left").fillna(0)
-    return filled.select(*dim.columns, "dispatched", "closed")
-
-
 def profile_tables(tables: star.Models) -> DataFrame:
     """One catalog entry per column of each table."""
     profiles = [

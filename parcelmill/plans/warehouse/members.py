@@ -78,4 +78,5 @@ def _arrivals(records: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _insert_missing(gold: Namespace, model: str, wanted: DataFrame) -> None:
+    # Counted, not distinct: two spellings of a place can give the same row, and each keeps its own.
     wanted.exceptAll(gold.table(model)).write.insertInto(gold.full_name(model))

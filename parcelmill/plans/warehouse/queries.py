@@ -9,6 +9,7 @@ from parcelmill.operators.checks import run_checks
 from parcelmill.plans.cleaning import export
 from parcelmill.plans.warehouse import audits, expectations, gold, loading, places, star
 from parcelmill.plans.warehouse.members import add_members
+from parcelmill.plans.warehouse.reconciliation import daily_activity, layer_counts, overcounts
 from parcelmill.plans.warehouse.refresh import refresh
 from parcelmill.plans.warehouse.reports import run_report
 from parcelmill.sources import tables
@@ -137,17 +138,17 @@ def implausible_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of each layer, and how many each step loses."""
-    return audits.layer_counts(tables.bronze_shipments(spark, data_dir))
+    return layer_counts(tables.bronze_shipments(spark, data_dir))
 
 
 def report_overcounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per carrier how much repeated ids and ambiguous places inflate the reports."""
-    return audits.overcounts(tables.warehouse_shipments(spark, data_dir))
+    return overcounts(tables.warehouse_shipments(spark, data_dir))
 
 
 def shipment_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the date dimension with each day's dispatches and outcomes, to expose gaps."""
-    return audits.daily_activity(tables.warehouse_shipments(spark, data_dir))
+    return daily_activity(tables.warehouse_shipments(spark, data_dir))
 
 
 def catalog_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,5 +59,6 @@ def inputs_of(report: str) -> list[str]:
 
 
 def run_report(report: str, star: Models) -> DataFrame:
+    """Compute a report from the dimensions and the fact, stored or not."""
     inputs = {model: star[model] for model in inputs_of(report)}
     return star[FACT].sparkSession.sql(REPORTS[report], **inputs)

@@ -58,6 +58,7 @@ def location_aliases() -> list[Column]:
 
 
 def dim_date(spark: SparkSession, calendar: DateRange = REPORTING_YEAR) -> DataFrame:
+    """One row per day of the calendar. Dates outside it get no key in the fact."""
     return add_calendar_columns(date_spine(spark, calendar, "full_date"), "full_date")
 
 

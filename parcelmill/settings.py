@@ -14,7 +14,8 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A join side is broadcast only if its stored size is at most this many bytes.
+# A join side is broadcast only if it takes at most this many bytes compressed, and a few times
+# as many uncompressed.
 BROADCAST_BYTES = Setting("spark.parcelmill.broadcastBytes", 16 * 1024 * 1024)
 
 # A key with fewer rows than this is cheaper to leave in one task than to split.

@@ -15,7 +15,7 @@ from parcelmill.plans.models.predictors import FailureRisk, TransitTime
 from parcelmill.plans.models.queries import FORECAST_HISTORY, HOLDOUT_START
 from parcelmill.queries import QUERIES
 from parcelmill.sources import tables
-from tests.comparison import assert_same_rows, open_tables
+from tests.comparison import assert_same_rows, open_tables, physical_plan
 from tests.rows import frame, trusted
 
 
@@ -123,6 +123,13 @@ def test_without_failures_every_factor_is_one(spark):
     assert [row.factor for row in factors.collect()] == [1.0] * 3
 
 
+def test_failure_factors_need_no_broadcast(spark, cluster_like):
+    rows = [trusted(), trusted(carrier="Birch", status="Failed")]
+    shuffled = failure_factors(frame(cluster_like, rows, schemas.SILVER))
+    assert "Broadcast" not in physical_plan(shuffled)
+    assert_same_rows(shuffled, failure_factors(frame(spark, rows, schemas.SILVER)))
+
+
 def test_failure_risk_beats_the_carriers_past_shares(spark, sample_dir, tmp_path):
     model = FailureRisk(str(tmp_path))
     scored = model.backtest(tables.warehouse_shipments(spark, sample_dir), HOLDOUT_START).collect()

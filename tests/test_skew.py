@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from parcelmill import settings
 from parcelmill.operators import duplicates
 from parcelmill.operators.duplicates import ascending
-from parcelmill.operators.joins import skewed_join
+from parcelmill.operators.joins import fits_broadcast, skewed_join
 from parcelmill.operators.ordered import over_ordered_groups
 from parcelmill.operators.skew import hot_key_test
 from parcelmill.sources.workspace import stash
@@ -132,6 +132,17 @@ def test_only_the_hot_part_of_a_large_side_is_broadcast(cluster_like):
     assert_same_rows(joined, left.join(large, "key", "left"))
 
 
+def test_long_texts_are_not_broadcast_just_because_they_compress_well(cluster_like):
+    cluster_like.conf.set(settings.BROADCAST_BYTES.key, 20_000)
+
+    def remarks(length: int):
+        rows = cluster_like.range(1000, numPartitions=1)
+        return stash(rows.withColumn("remark", F.lit("x" * length)), "test")
+
+    assert fits_broadcast(remarks(10))
+    assert not fits_broadcast(remarks(1000))
+
+
 def test_joins_that_keep_unmatched_right_rows_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         skewed_join(spark.range(1), spark.range(1), ["id"], "full")
