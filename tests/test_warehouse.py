@@ -70,7 +70,8 @@ def test_small_stored_dimensions_key_the_fact_without_a_shuffle(spark, odd_dir,
 
 def test_the_fact_is_the_same_when_no_dimension_can_be_broadcast(cluster_like, odd_dir):
     fact = star.derive_star(tables.warehouse_shipments(cluster_like, odd_dir))[star.FACT]
-    assert "Broadcast" not in physical_plan(fact)
+    plan = physical_plan(fact)
+    assert "Broadcast" not in plan and plan.count("Union") == 1
     assert_matches_statement(fact, "fact_shipments", odd_dir)
 
 
