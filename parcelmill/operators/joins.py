@@ -9,18 +9,16 @@ from parcelmill import settings
 from parcelmill.operators.skew import hot_key_test, salt, salt_count
 from parcelmill.sources.workspace import stash
 
-# Estimates come from compressed files and assume short texts. One that is this many times below
-# the limit is safe regardless; a larger one is checked against the rows themselves.
-_SAFETY_MARGIN = 16
+# Estimates come from compressed files, so they say when a side is too large, but never that it is
+# small enough: repetitive text can be a thousand times larger in memory.
 _ALLOWED_EXPANSION = 8
+_TINY_SHARE = 16
 
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the rows are small enough, stored and in memory, to send to every executor."""
-    limit, estimate = settings.BROADCAST_BYTES.get(df.sparkSession), _estimated_bytes(df)
-    if estimate * _SAFETY_MARGIN <= limit:
-        return True
-    return estimate <= limit and _measured_bytes(df) <= limit * _ALLOWED_EXPANSION
+    limit = settings.BROADCAST_BYTES.get(df.sparkSession)
+    return _estimated_bytes(df) <= limit and _measured_bytes(df) <= limit * _ALLOWED_EXPANSION
 
 
 def sized(df: DataFrame, label: str) -> DataFrame:
@@ -30,7 +28,7 @@ def sized(df: DataFrame, label: str) -> DataFrame:
     tiny already, the rows are stored, which reveals their true size.
     """
     limit = settings.BROADCAST_BYTES.get(df.sparkSession)
-    return df if _estimated_bytes(df) * _SAFETY_MARGIN <= limit else stash(df, label)
+    return df if _estimated_bytes(df) * _TINY_SHARE <= limit else stash(df, label)
 
 
 def skewed_join(
