@@ -13,6 +13,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Rows that agree in these two columns have the same id and text, and so the same result.
 DOCUMENT_KEY = ["id_key", "text_key"]
 
+_PACKED = "row_"
+
 
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
@@ -53,20 +55,35 @@ def document_key() -> list[Column]:
 
 
 def pack(df: DataFrame, *working: Column | str) -> DataFrame:
-    """Move the caller's columns into the struct `row`, out of the way of the working columns."""
-    return df.select(F.struct("*").alias("row"), *working)
+    """Prefix the caller's columns with `row_`, out of the way of the working columns."""
+    return df.select(*[_named(name).alias(_PACKED + name) for name in df.columns], *working)
+
+
+def packed(df: DataFrame) -> list[Column]:
+    """The caller's columns, still under their prefixed names."""
+    return [_named(name) for name in df.columns if name.startswith(_PACKED)]
 
 
 def unpack(df: DataFrame, added: Mapping[str, Column]) -> DataFrame:
-    """The columns in `row`, then the added ones, which replace any of the same name."""
-    passing = [name for name in df.schema["row"].dataType.names if name.lower() not in added]
+    """The caller's columns, then the added ones, which replace any of the same name."""
+    names = [name.removeprefix(_PACKED) for name in df.columns if name.startswith(_PACKED)]
     return df.select(
-        *[F.col("row")[name].alias(name) for name in passing],
+        *[_named(_PACKED + name).alias(name) for name in names if name.lower() not in added],
         *[column.alias(name) for name, column in added.items()],
     )
 
 
+def row_hash(df: DataFrame) -> Column:
+    """A hash of all the caller's columns, whatever their types."""
+    parts = [part for column in packed(df) for part in (column.isNull(), column.cast("string"))]
+    return F.xxhash64(*parts)
+
+
 def literal_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """A small table of parameters that lives in the plan, so no executor has to start Python."""
     parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+def _named(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelmill.llm.batches import Batches, chunks, map_batches, map_texts, text_bytes
-from parcelmill.llm.columns import WORD, pack, unpack
+from parcelmill.llm.columns import WORD, pack, row_hash, unpack
 from parcelmill.llm.jaccard_buckets import fill_buckets, rarest_shared_blocks
 from parcelmill.llm.parity_sketches import Similarity, bit_sketch
 from parcelmill.llm.scratch import store, store_outcome
@@ -45,7 +45,7 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     size = map_texts(spark, text_bytes("text"), lambda t: len(similarity.shingles(t)), pa.int64())
     rows = pack(docs, _digest(), size.alias("size"))
     grouped = rows.join(_text_groups(docs, similarity), "digest", "left")
-    component_id = F.coalesce("component_id", "row.doc_id")
+    component_id = F.coalesce("component_id", "row_doc_id")
     return unpack(grouped, {"n_shingles": F.col("size"), "component_id": component_id})
 
 
@@ -55,7 +55,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     A hash of the contents breaks ties, so a repeated row is kept once.
     """
     rows = pack(docs, _digest())
-    order = [F.col("row.doc_id").asc_nulls_last(), F.xxhash64(F.col("row").cast("string"))]
+    order = [F.col("row_doc_id").asc_nulls_last(), row_hash(rows)]
     copies = Window.partitionBy("digest").orderBy(order)
     numbered = rows.withColumn("copy", F.row_number().over(copies))
     redundant = _text_groups(docs, similarity).where(~F.col("is_first"))

@@ -20,6 +20,7 @@ from parcelmill.operators.skew import spread
 # Up to this mean, the probability of no copy does not underflow.
 _LARGEST_MEAN_FROM_ZERO = 500
 _COPIES_PER_BUNDLE = 1000
+_KEYS = ("copy", "shuffle_key")
 
 
 def mix_sources(
@@ -44,11 +45,11 @@ def mix_sources(
     rates = rates.select(_stratum(), "rate")
     draw = unit_interval(F.xxhash64(F.lit(seed), "doc_id", "text"))
     rated = skewed_join(pack(docs, _stratum(), draw.alias("draw")), rates, ["stratum"], "inner")
-    counted = rated.select("row", poisson_quantile(F.col("draw"), F.col("rate")).alias("count"))
+    counted = rated.withColumn("count", poisson_quantile(F.col("draw"), F.col("rate")))
     highest_rate = rates.agg(F.max("rate")).first()[0] or 0
     copies = _replicate(counted, seed, in_bundles=highest_rate > _COPIES_PER_BUNDLE)
-    added = {name: F.col(name) for name in ("copy", "shuffle_key") if with_keys}
-    return unpack(copies.sort("shuffle_key", "row.doc_id"), added)
+    added = {name: F.col(name) for name in _KEYS if with_keys}
+    return unpack(copies.sort("shuffle_key", "row_doc_id"), added)
 
 
 def with_shuffle_keys(mixture: DataFrame, seed: int = 0) -> DataFrame:
@@ -56,9 +57,8 @@ def with_shuffle_keys(mixture: DataFrame, seed: int = 0) -> DataFrame:
 
     Only `doc_id` and `text` are returned besides, and the rows are not sorted.
     """
-    counted = mixture.groupBy("doc_id", "text").count()
-    copies = _replicate(counted.select(F.struct("doc_id", "text").alias("row"), "count"), seed)
-    return copies.select("row.*", "copy", "shuffle_key")
+    counted = pack(mixture).groupBy("row_doc_id", "row_text").count()
+    return unpack(_replicate(counted, seed), {name: F.col(name) for name in _KEYS})
 
 
 def repetition_rates(
@@ -121,13 +121,13 @@ def _stratum() -> Column:
 
 
 def _replicate(counted: DataFrame, seed: int, in_bundles: bool = False) -> DataFrame:
-    """Repeat each `row` `count` times; `in_bundles` shares a row's copies among the tasks."""
+    """Repeat each packed row `count` times; `in_bundles` shares a row's copies among the tasks."""
     count, first = F.col("count"), F.col("first")
     firsts = F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_BUNDLE)))
     bundles = counted.withColumn("first", F.explode(firsts))
     if in_bundles:
-        bundles = spread(bundles, "row.doc_id", "first")
+        bundles = spread(bundles, "row_doc_id", "first")
     last = F.least(count, first + _COPIES_PER_BUNDLE) - 1
-    copies = bundles.select("row", F.explode(F.sequence(first, last)).alias("copy"))
-    key = F.xxhash64(F.lit(seed), "copy", "row.doc_id", "row.text")
+    copies = bundles.withColumn("copy", F.explode(F.sequence(first, last)))
+    key = F.xxhash64(F.lit(seed), "copy", "row_doc_id", "row_text")
     return copies.withColumn("shuffle_key", key)

@@ -91,7 +91,7 @@ def build_ledger(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     measured = pack(docs, F.inline(F.array(_measurements(or_empty("text")))))
     failed = [F.when(F.expr(rule.fails), rule.mask).otherwise(0) for rule in rules]
     failure_bits = sum(failed, F.lit(0).cast("long"))
-    measurements = {name: F.col(name) for name in measured.columns[1:]}
+    measurements = {name: F.col(name) for name in measured.columns[len(docs.columns) :]}
     return unpack(measured, {"failure_bits": failure_bits, **measurements})
 
 

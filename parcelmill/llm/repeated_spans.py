@@ -54,7 +54,7 @@ def remove_repeated_spans(docs: DataFrame, min_length: int = 200) -> DataFrame:
 
     judged = pack(docs, *document_key()).join(spans, DOCUMENT_KEY, "left")
     removed = F.coalesce("spans", F.array())
-    kept = _outside(text_bytes(F.col("row.text")), removed)
+    kept = _outside(text_bytes(F.col("row_text")), removed)
     return unpack(judged, {"removed_spans": removed, "kept_bytes": kept})
 
 

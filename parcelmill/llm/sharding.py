@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelmill.llm.columns import indexes, pack, unit_interval, unpack
+from parcelmill.llm.columns import indexes, pack, row_hash, unit_interval, unpack
 from parcelmill.llm.scratch import store, store_outcome
 from parcelmill.operators.joins import skewed_join
 from parcelmill.operators.skew import shuffle_partitions
@@ -35,9 +35,7 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
     rows = pack(docs, F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
-    fields = [F.col("row")[name] for name in docs.columns]
-    content = [part for field in fields for part in (field.isNull(), field.cast("string"))]
-    rows = rows.withColumn("content", F.xxhash64(*content))
+    rows = rows.withColumn("content", row_hash(rows))
 
     places = store_outcome(docs.sparkSession, "places", lambda: _places(rows, n_shards, seed))
     placed = skewed_join(places, rows.dropDuplicates(_ROW_KEY), _ROW_KEY, "inner")
@@ -69,7 +67,7 @@ def _places(rows: DataFrame, n_shards: int, seed: int) -> DataFrame:
 
 def _numbered_copies(rows: DataFrame) -> DataFrame:
     """Each row's key and `stratum`, and a `copy` number that tells identical rows apart."""
-    counted = rows.groupBy(F.struct("row.source").alias("stratum"), *_ROW_KEY).count()
+    counted = rows.groupBy(F.struct("row_source").alias("stratum"), *_ROW_KEY).count()
     count, first = F.col("count"), F.col("first")
     firsts = F.explode(F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_ARRAY)))
     offsets = F.explode(indexes(F.least(count - first, F.lit(_COPIES_PER_ARRAY))))
