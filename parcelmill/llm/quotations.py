@@ -17,8 +17,8 @@ from parcelmill.operators.ordered import over_ordered_groups
 
 _QUOTE_MARKS = r"^[ \t>]*>"
 _ATTRIBUTION = r"\b(wrote|writes|said|schrieb|écrit|escribió) ?:\s*$"
-# Sentences survive the re-wrapping of a quote; lines survive quoting part of a list.
-_PASSAGE_ENDS = (r"[.!?]\s|\n[ \t]*\n", r"\n")
+# Clauses survive the re-wrapping of a quote; lines survive quoting part of a list.
+_PASSAGE_ENDS = (r"[.!?:;]\s|\n[ \t]*\n", r"\n")
 _MESSAGE = ["thread", "message"]
 
 
