@@ -6,6 +6,8 @@ a broken quote spoils one line instead of swallowing the lines after it, and one
 still split over many tasks.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,12 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# What writers and upload tools keep beside the data.
+_NOT_DATA = re.compile(
+    r"(^|/)(_SUCCESS|_temporary|_spark_metadata|\.spark-staging-[^/]*|\.DS_Store)(/|$)"
+    r"|\.(crc|tmp|part|inprogress|_COPYING_)$"
+)
+
 # A file with line breaks in its values cannot be split, so none may grow without limit.
 _ROWS_PER_FILE = 2_000_000
 
@@ -51,7 +59,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """`source_file` and `line_text` for every line of every file below the folder."""
+    """`source_file` and `line_text` for every line of every file below the folder.
+
+    Files that Spark would skip are refused; see `refuse_hidden_files`.
+    """
+    refuse_hidden_files(spark, path)
     reader = files.new_files(spark) if streaming else spark.read
     return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.input_file_name().alias("source_file"),
@@ -59,6 +71,16 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataF
     )
 
 
+def refuse_hidden_files(spark: SparkSession, path: str) -> None:
+    """Raise if data below the folder has a name that starts with `_` or `.`.
+
+    Spark passes over such names without a word. Markers, checksums and unfinished uploads are
+    meant to be passed over, and are allowed.
+    """
+    if hidden := [each for each in files.hidden(spark, path) if not _NOT_DATA.search(each)]:
+        raise ValueError(f"Spark skips hidden files in {path}; rename {', '.join(hidden[:5])}")
+
+
 def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Add `line_kind` and the schema's columns to rows that have a `line_text`.
 

@@ -1,6 +1,7 @@
 """Listing, marking and watching folders on whatever file system the session can reach."""
 
 import re
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -38,11 +39,25 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match a glob pattern; none if the folder is absent."""
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    file_system, location = locate(spark, f"{literal_folder}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    return [status.getPath().toString() for status in _glob(spark, folder, pattern)]
+
+
+def hidden(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders at any depth whose names Spark's readers skip, relative to `folder`."""
+    found, depth = [], 1
+    while len(_glob(spark, folder, "/".join("*" * depth))):
+        paths = find(spark, folder, "*/" * (depth - 1) + "[_.]*")
+        found += ["/".join(path.split("/")[-depth:]) for path in paths]
+        depth += 1
+    return [path for path in found if not re.search(r"(^|/)_[^/]*=[^/]*$", path)]
 
 
 def new_files(spark: SparkSession) -> DataStreamReader:
     """A stream reader that takes every unseen file; by default, week-old ones are ignored."""
     return spark.readStream.option("maxFileAge", "100000d")
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, location = locate(spark, f"{literal_folder}/{pattern}")
+    return file_system.globStatus(location) or []

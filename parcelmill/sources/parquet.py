@@ -1,6 +1,7 @@
 """Parquet folders whose completeness can be told from the outside."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,6 +10,9 @@ from parcelmill.sources import files
 
 COMPLETE_MARKER = "_SUCCESS"
 
+# The files of one Spark write share a random job id in their names.
+PART_FILE = re.compile(r"part-\d+-([0-9a-f-]{36})[^/]*$")
+
 # Spark's defaults, which reruns rely on and some clusters change.
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
@@ -17,10 +21,14 @@ _WRITE_OPTIONS = {
 
 
 def write_parquet(
-    df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()
+    df: DataFrame,
+    path: str,
+    mode: str = "errorifexists",
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
 ) -> None:
     """Write the rows; `mode` says what to do with an existing folder, as in Spark."""
-    writer = df.write.options(**_WRITE_OPTIONS)
+    writer = df.write.options(**_WRITE_OPTIONS, **(options or {}))
     writer.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
 
 

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -35,11 +35,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/parcelmill/{label}-{uuid.uuid4().hex}"
 
 
-def stash(df: DataFrame, label: str) -> DataFrame:
+def stash(df: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute the rows once, into the shared space, and read them from there.
 
     This cuts the lineage, survives the loss of executors and tells the planner the true size.
     The rows last until the application ends, or until an enclosing `short_lived_stashes` does.
+    `options` are those of the Parquet writer.
     """
     folder = new_folder(df.sparkSession, label)
     file_system, location = files.locate(df.sparkSession, folder)
@@ -47,7 +48,7 @@ def stash(df: DataFrame, label: str) -> DataFrame:
     file_system.deleteOnExit(location)
     if (made_here := _stashed.get()) is not None:
         made_here.append(folder)
-    write_parquet(df, folder, mode="append")
+    write_parquet(df, folder, mode="append", options=options)
     return read_parquet(df.sparkSession, folder, df.schema)
 
 

@@ -83,3 +83,16 @@ def test_any_text_survives_writing_and_appending(spark, tmp_path):
     assert_same_rows(csv.read_csv(spark, str(folder), schemas.BRONZE), rows)
     assert all(path.read_bytes() == content for path, content in earlier.items())
     assert all(content.startswith(HEADER.encode()) for content in earlier.values())
+
+
+@pytest.mark.parametrize("name", ["_b.csv", ".b.csv", "week 2/_b.csv", "_week/b.csv"])
+def test_files_that_spark_would_skip_are_refused_by_name(spark, tmp_path, name):
+    for harmless in ("a.csv", "_SUCCESS", ".c.csv.tmp"):
+        (tmp_path / harmless).write_text(HEADER)
+    assert csv.read_lines(spark, str(tmp_path)).count() == 1
+
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_text(HEADER)
+    for streaming in (False, True):
+        with pytest.raises(ValueError, match=f"rename {name.removesuffix('/b.csv')}"):
+            csv.read_lines(spark, str(tmp_path), streaming)
