@@ -24,8 +24,8 @@ from parcelmill.statuses import DELIVERED, FAILED, has_status
 
 _HASHED_FEATURES = 2**15
 
-# Each iteration is a Spark job, and held-out quality stops improving after about 20.
-_FIT = {"maxIter": 25, "standardization": False, "weightCol": "count"}
+# The tolerance ends a fit, after some 100 to 150 iterations. Reaching the bound is an error.
+_FIT = {"tol": 1e-6, "maxIter": 5000, "standardization": False, "weightCol": "count"}
 
 
 class Predictor(ABC):
@@ -58,11 +58,11 @@ class Predictor(ABC):
     def quality(self, training: DataFrame, scored: DataFrame) -> DataFrame:
         """A `metric` and its `value` for the model and a naive baseline; inputs have a `label`."""
 
-    def train(self, silver: DataFrame) -> None:
+    def train(self, silver: DataFrame) -> int:
         """Fit to all labelled rows and store the model; without any, store an empty one.
 
         Rows with equal features and label become one weighted example, so the optimiser's passes
-        do not grow with the number of shipments.
+        do not grow with the number of shipments. Returns how many iterations the fit took.
         """
         features = self._feature_columns()
         rows = self._labelled(silver).withColumns(features)
@@ -72,7 +72,12 @@ class Predictor(ABC):
             numFeatures=_HASHED_FEATURES, inputCols=list(features), outputCol="features"
         )
         stages = [hasher, self.estimator(count)] if count else []
-        Pipeline(stages=stages).fit(examples).write().overwrite().save(self.model_path)
+        model = Pipeline(stages=stages).fit(examples)
+        iterations = model.stages[-1].summary.totalIterations if count else 0
+        if iterations >= _FIT["maxIter"]:
+            raise ArithmeticError(f"The model did not converge in {iterations} iterations.")
+        model.write().overwrite().save(self.model_path)
+        return iterations
 
     def score(self, silver: DataFrame) -> DataFrame:
         """Add the stored model's prediction, which is never null."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelmill import schemas, specs
 from parcelmill.plans.cleaning import layers
+from parcelmill.plans.models import predictors
 from parcelmill.plans.models.factors import failure_factors
 from parcelmill.plans.models.forecast import forecast_failures
 from parcelmill.plans.models.predictors import FailureRisk, TransitTime
@@ -183,6 +184,15 @@ def test_predictions_ignore_held_out_outcomes_and_row_order(spark, odd_dir, tmp_
     assert predictions(blinded.repartition(3, "origin")) == pytest.approx(predictions(silver), 1e-6)
 
 
+@pytest.mark.parametrize("predictor", [FailureRisk, TransitTime])
+def test_a_fit_ends_by_tolerance_or_raises(spark, odd_dir, tmp_path, monkeypatch, predictor):
+    silver = tables.warehouse_shipments(spark, odd_dir)
+    assert 3 < predictor(str(tmp_path)).train(silver) < predictors._FIT["maxIter"]
+    monkeypatch.setitem(predictors._FIT, "maxIter", 3)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        predictor(str(tmp_path)).train(silver)
+
+
 def test_the_forecast_beats_the_recent_mean_without_seeing_the_future(spark, large_sample_dir):
     recent = dict(
         exact(
