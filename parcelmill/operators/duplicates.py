@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelmill.operators.ordered import OrderedGroups, over_ordered_groups
 from parcelmill.operators.skew import route_by_key_size, salt, spread
-
-_FINAL = -1
+from parcelmill.sources.workspace import stash
 
 
 def ascending(*columns: str) -> list[Column]:
@@ -51,15 +50,11 @@ def mark_first(
             {name: meets & (F.count_if(meets).over(so_far) == 1) for name, meets in among.items()}
         )
 
-    def flag_in_heats(rows: DataFrame, heat: Column) -> DataFrame:
-        return flag_within(spread(rows.withColumn("_heat", heat), *keys, "_heat"), "_heat")
-
     def flag_through_heats(rows: DataFrame) -> DataFrame:
-        heats = flag_in_heats(rows, salt(rows, *rows.columns))
-        has_won = reduce(operator.or_, map(F.col, among))
-        final = flag_in_heats(heats, F.when(has_won, _FINAL).otherwise(F.col("_heat")))
-        winners = {name: F.col(name) & (F.col("_heat") == _FINAL) for name in among}
-        return final.withColumns(winners).drop("_heat")
+        salted = spread(rows.withColumn("_heat", salt(rows, *rows.columns)), *keys, "_heat")
+        heats = stash(flag_within(salted, "_heat").drop("_heat"), "heats")
+        has_won = F.coalesce(reduce(operator.or_, map(F.col, among)), F.lit(False))
+        return flag_within(heats.where(has_won)).union(heats.where(~has_won))
 
     return route_by_key_size(df, keys, flag_within, flag_through_heats)
 

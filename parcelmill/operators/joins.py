@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelmill import settings
 from parcelmill.operators.skew import hot_key_test, salt, salt_count
+from parcelmill.sources.parquet import PART_FILE
 from parcelmill.sources.workspace import stash
 
 # Estimates come from compressed files, so they say when a side is too large, but never that it is
@@ -14,6 +15,9 @@ from parcelmill.sources.workspace import stash
 _ALLOWED_EXPANSION = 8
 _TINY_SHARE = 16
 
+_REMEMBERED_SIZES = 1000
+_measured: dict[tuple[int, int], int] = {}
+
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the rows are small enough, stored and in memory, to send to every executor."""
@@ -66,4 +70,15 @@ def _estimated_bytes(df: DataFrame) -> int:
 
 
 def _measured_bytes(df: DataFrame) -> int:
-    return df.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0
+    """The size of the rows as text. Rows from Spark's own files are measured only once."""
+    paths = df.inputFiles()
+    # Spark never writes a file name twice, so the same names mean the same contents.
+    is_immutable = bool(paths) and all(map(PART_FILE.search, paths))
+    identity = (df.semanticHash(), hash(frozenset(paths)))
+    if (size := _measured.get(identity)) is None:
+        size = df.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0
+        if len(_measured) >= _REMEMBERED_SIZES:
+            _measured.clear()
+        if is_immutable:
+            _measured[identity] = size
+    return size

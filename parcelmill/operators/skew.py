@@ -13,17 +13,25 @@ from pyspark.sql import functions as F
 from parcelmill import settings
 from parcelmill.operators.frequent import common_items
 
-# Bounds the list of hot keys, and still finds every key with one row in 7,000.
-_KEY_COUNTERS = 49_000
+# A sketch of n counters finds every key with 7 / n of the rows. Spark allows it a million.
+_COUNTERS_PER_PARTITION = 7
+_FEWEST_COUNTERS, _MOST_COUNTERS = 49_000, 1_000_000
 _SALTS_PER_PARTITION = 4
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
 def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Scan the keys and return a test for the hot ones, or None if there are none."""
+    """Scan the keys and return a test for the hot ones, or None if there are none.
+
+    A key with `HOT_KEY_ROWS` is sure to be found if it also has one row in 7,000, or the rows of
+    an average shuffle partition, of which up to 140,000 count. So a key that is missed can at most
+    double the work of its task.
+    """
+    wanted = _COUNTERS_PER_PARTITION * shuffle_partitions(df)
+    counters = min(max(wanted, _FEWEST_COUNTERS), _MOST_COUNTERS)
     digest = F.xxhash64(*[F.col(key).cast(df.schema[key].dataType) for key in keys])
-    sizes = common_items(df.select(digest.alias("digest")), _KEY_COUNTERS)
+    sizes = common_items(df.select(digest.alias("digest")), counters)
     hot = sizes.where(F.col("count") >= settings.HOT_KEY_ROWS.get(df.sparkSession))
     digests = [row.item for row in hot.select("item").collect()]
     return digest.isin(digests) if digests else None

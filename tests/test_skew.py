@@ -143,6 +143,13 @@ def test_long_texts_are_not_broadcast_just_because_they_compress_well(cluster_li
     assert not fits_broadcast(remarks(1000))
 
 
+def test_remarks_stored_with_zstd_are_not_broadcast_under_the_default_limit(spark, tmp_path):
+    remarks = spark.range(40_000).selectExpr("concat(id, repeat('late again ', 800)) AS remark")
+    remarks.write.parquet(str(tmp_path / "remarks"), compression="zstd")
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 1 << 20
+    assert not fits_broadcast(spark.read.parquet(str(tmp_path / "remarks")))
+
+
 def test_joins_that_keep_unmatched_right_rows_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         skewed_join(spark.range(1), spark.range(1), ["id"], "full")
