@@ -1,31 +1,79 @@
 """Group near-identical texts without comparing all pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelmill.operators.joins import skewed_join
 from parcelmill.sources.workspace import stash
 
+_PIECES = 32
+
 
 def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     """Edges `a`, `b` that connect the texts one inserted, deleted or replaced character apart.
 
-    Each text is filed under what remains of it when one character is left out. A remainder that
-    is a text itself is one deletion away. Texts that leave the same remainder at the same
-    position are one replacement apart; each is linked to the least of them, not to all, which
-    connects the same texts with a linear number of edges.
+    Such texts agree around a gap, which holds one character in the shorter and one or two in the
+    other. Each text is filed under a digest of what surrounds every possible gap. Those with one
+    character in the same gap are each linked to one of them, not to all, which connects the same
+    texts with a linear number of edges.
     """
-    words = texts.select(F.col(column).alias("a")).where(F.length("a") > 0).distinct()
-    gap = F.explode(F.sequence(F.lit(1), F.length("a")))
-    # Digests keep the shuffled keys short, however long the texts are.
-    remainder = F.unhex(F.md5(F.overlay("a", F.lit(""), "gap", 1)))
-    filed = words.withColumn("gap", gap).withColumn("digest", remainder)
-
-    whole = words.select(F.unhex(F.md5("a")).alias("digest"), F.col("a").alias("b"))
-    groups = filed.groupBy("digest", "gap").agg(F.min("a").alias("b"), F.count("*").alias("size"))
-    deletions = filed.join(whole, "digest").select("a", "b")
-    replacements = filed.join(groups.where(F.col("size") > 1), ["digest", "gap"]).select("a", "b")
-    return deletions.union(replacements).where(F.col("a") != F.col("b"))
+    words = texts.select(F.col(column).alias("text")).where(F.length("text") > 0).distinct()
+    words = stash(words.withColumn("a", _digest("text")), "distinct-texts")
+    gaps = stash(_gaps(words), "gaps")
+
+    single = gaps.where(F.length("inside") == 1)
+    families = single.groupBy("around").agg(F.min("a").alias("b"), F.count("*").alias("size"))
+    replacements = single.join(families.where(F.col("size") > 1), "around")
+    either = F.explode(F.array(F.substring("inside", 1, 1), F.substring("inside", 2, 1)))
+    shortened = gaps.where(F.length("inside") == 2).withColumn("inside", either)
+    deletions = shortened.join(single.withColumnRenamed("a", "b"), ["around", "inside"])
+
+    links = replacements.select("a", "b").union(deletions.select("a", "b"))
+    links = links.where(F.col("a") != F.col("b")).distinct()
+    for end in "ab":
+        links = links.join(words.toDF(f"{end}_text", end), end)
+    return links.selectExpr("a_text AS a", "b_text AS b")
+
+
+def _gaps(words: DataFrame) -> DataFrame:
+    """Per text `a` and gap: the one or two characters `inside`, and a digest of all `around`.
+
+    A gap is narrowed in steps, for as long as another text shares it. Each step hashes only what
+    the last one left inside; hashing the whole text for each character would take quadratic time.
+    """
+    inside, extra = F.col("inside"), F.col("extra")
+    roles = words.withColumn("extra", F.explode(F.array(F.lit(0), F.lit(1))))
+    length = F.length("text") - extra
+    gaps = roles.where(length > 0).select(
+        "a",
+        "extra",
+        _digest(length.cast("string")).alias("around"),
+        F.col("text").alias("inside"),
+        length.cast("long").alias("width"),
+    )
+    width, pieces = F.col("width"), F.least("width", F.lit(_PIECES))
+
+    def narrowed(piece: Column) -> Column:
+        start, end = ((width * at / pieces).cast("int") for at in (piece, piece + 1))
+        before, after = F.left(inside, start), F.substr(inside, end + extra + 1)
+        around = _digest(F.concat_ws(":", F.hex("around"), piece.cast("string"), before, after))
+        return F.struct(
+            around.alias("around"),
+            F.substr(inside, start + 1, end - start + extra).alias("inside"),
+            (end - start).cast("long").alias("width"),
+        )
+
+    widest = words.agg(F.max(F.length("text"))).first()[0] or 1
+    while widest > 1:
+        parts = F.transform(F.sequence(F.lit(0), pieces - 1), narrowed)
+        gaps = stash(gaps.select("a", "extra", F.inline_outer(parts)), "gaps")
+        shared = gaps.groupBy("around").count().where(F.col("count") > 1)
+        gaps, widest = gaps.join(shared, "around", "left_semi"), -(-widest // _PIECES)
+    return gaps.select("a", "around", "inside")
+
+
+def _digest(text: Column | str) -> Column:
+    return F.unhex(F.md5(text))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

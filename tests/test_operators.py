@@ -101,6 +101,15 @@ def test_a_large_family_of_spellings_gets_one_link_per_member(spark):
     assert one_edit_links(words, "word").count() == 499
 
 
+def test_very_long_texts_are_linked_exactly(spark):
+    base = "".join(random.Random(0).choices("abcdefgh", k=100_000))
+    near = [base[:-1], "x" + base, base[:3125] + "x" + base[3126:], base[:777] + base[778:]]
+    far = [base[:50_000] + "xy" + base[50_002:], "y" + base[1:-1] + "y"]
+    texts = spark.createDataFrame([(text,) for text in [base, *near, *far]], ["word"])
+    links = one_edit_links(texts, "word").collect()
+    assert set(map(frozenset, links)) == {frozenset([base, text]) for text in near}
+
+
 def test_long_chains_are_followed_to_their_ends(spark):
     edges = spark.range(600).where("id != 299").selectExpr("id AS a", "id + 1 AS b")
     expected = {frozenset(range(300)), frozenset(range(300, 601))}
