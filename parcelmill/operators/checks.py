@@ -63,9 +63,13 @@ class Check(ABC):
     def violations(self, tables: Tables) -> DataFrame:
         """One row per failure."""
 
-    def count_failures(self, tables: Tables) -> DataFrame:
-        """A single row with the number of `failures`."""
-        return self.violations(tables).agg(F.count("*").alias("failures"))
+    def evidence(self, tables: Tables) -> list[tuple[str, Column, bool]]:
+        """The values to count, as text, each with its table and whether it is a parent's."""
+        return [(self.table, F.col(self.column).cast("string"), False)]
+
+    @abstractmethod
+    def failures(self, rows: Column, has_parent: Column) -> Column:
+        """How many failures one non-null value of the evidence stands for."""
 
 
 @dataclass(frozen=True)
@@ -77,6 +81,12 @@ class NotNull(Check):
     def violations(self, tables: Tables) -> DataFrame:
         return check_not_null(tables[self.table], self.column)
 
+    def evidence(self, tables: Tables) -> list[tuple[str, Column, bool]]:
+        return [(self.table, F.when(F.col(self.column).isNull(), ""), False)]
+
+    def failures(self, rows: Column, has_parent: Column) -> Column:
+        return rows
+
 
 @dataclass(frozen=True)
 class Unique(Check):
@@ -87,6 +97,9 @@ class Unique(Check):
     def violations(self, tables: Tables) -> DataFrame:
         return check_unique(tables[self.table], self.column)
 
+    def failures(self, rows: Column, has_parent: Column) -> Column:
+        return (rows > 1).cast("long")
+
 
 @dataclass(frozen=True)
 class AcceptedValues(Check):
@@ -98,6 +111,13 @@ class AcceptedValues(Check):
     def violations(self, tables: Tables) -> DataFrame:
         return check_accepted_values(tables[self.table], self.column, self.values)
 
+    def evidence(self, tables: Tables) -> list[tuple[str, Column, bool]]:
+        value = F.col(self.column)
+        return [(self.table, F.when(~value.isin(*self.values), value.cast("string")), False)]
+
+    def failures(self, rows: Column, has_parent: Column) -> Column:
+        return F.lit(1)
+
 
 @dataclass(frozen=True)
 class Relationship(Check):
@@ -110,34 +130,45 @@ class Relationship(Check):
     def violations(self, tables: Tables) -> DataFrame:
         return check_relationships(tables[self.table], self.column, tables[self.parent], self.field)
 
-    def count_failures(self, tables: Tables) -> DataFrame:
-        """Join one row per distinct reference instead of every child row."""
-        references = _value_counts(tables[self.table], self.column)
-        known = tables[self.parent].select(F.col(self.field).alias(self.column))
-        orphans = references.join(known, self.column, "left_anti")
-        return orphans.agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("failures"))
+    def evidence(self, tables: Tables) -> list[tuple[str, Column, bool]]:
+        both = tables[self.table].select(self.column).union(tables[self.parent].select(self.field))
+        common_type = both.schema[0].dataType
+        return [
+            (self.table, F.col(self.column).cast(common_type).cast("string"), False),
+            (self.parent, F.col(self.field).cast(common_type).cast("string"), True),
+        ]
+
+    def failures(self, rows: Column, has_parent: Column) -> Column:
+        return F.when(has_parent, 0).otherwise(rows)
 
 
 def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row per check, with its number of `failures` and its `verdict`.
 
-    The verdict is `pass` without failures, else the check's severity. All null checks of a
-    table share one scan; every other check reads only its own column.
+    The verdict is `pass` without failures, else the check's severity. Each table is scanned once,
+    into a row per check and value. One aggregation then settles all checks: it counts each value,
+    and brings a reference together with its parent, so no join is needed.
     """
-    results, null_checks = [], defaultdict(list)
-    for check in checks:
-        if isinstance(check, NotNull):
-            null_checks[check.table].append(check)
-        else:
-            result = _result(check, F.col("failures"))
-            results.append(check.count_failures(tables).select(F.array(result).alias("results")))
-    for table, group in null_checks.items():
-        counted = [_result(check, F.count_if(F.col(check.column).isNull())) for check in group]
-        results.append(tables[table].agg(F.array(*counted).alias("results")))
-
-    report = reduce(DataFrame.union, results).select(F.inline("results"))
-    verdict = F.when(F.col("failures") == 0, PASS).otherwise(F.col("severity"))
-    return report.withColumn("verdict", verdict)
+    cells = defaultdict(list)
+    for number, check in enumerate(checks):
+        for table, value, is_parent in check.evidence(tables):
+            fields = {"number": F.lit(number), "value": value, "is_parent": F.lit(is_parent)}
+            cells[table].append(F.struct(*[field.alias(name) for name, field in fields.items()]))
+    scans = [tables[table].select(F.inline(F.array(*group))) for table, group in cells.items()]
+    evidence = reduce(DataFrame.union, scans).where(F.col("value").isNotNull())
+    values = evidence.groupBy("number", "value").agg(
+        F.count_if(~F.col("is_parent")).alias("rows"), F.bool_or("is_parent").alias("has_parent")
+    )
+
+    number = F.col("number")
+    weights = F.array(*[check.failures(F.col("rows"), F.col("has_parent")) for check in checks])
+    every_check = evidence.sparkSession.range(len(checks), numPartitions=1).selectExpr("id", "0L")
+    weighed = values.select(number, weights[number].alias("weight")).union(every_check)
+    totals = weighed.groupBy(number).agg(F.sum("weight").alias("failures"))
+
+    described = totals.withColumn("check", F.array(*map(_description, checks))[number.cast("int")])
+    verdict = F.when(F.col("failures") == 0, PASS).otherwise(F.col("check.severity"))
+    return described.select("check.*", "failures", verdict.alias("verdict"))
 
 
 def has_errors(report: DataFrame) -> bool:
@@ -145,11 +176,10 @@ def has_errors(report: DataFrame) -> bool:
     return not report.where(F.col("verdict") == ERROR).isEmpty()
 
 
-def _result(check: Check, failures: Column) -> Column:
+def _description(check: Check) -> Column:
     return F.struct(
         F.lit(check.table).alias("table_name"),
         F.lit(check.column).alias("column_name"),
         F.lit(check.name).alias("check_name"),
         F.lit(check.severity).alias("severity"),
-        failures.alias("failures"),
     )
