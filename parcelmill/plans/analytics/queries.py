@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelmill.plans.analytics import kpis, lanes, recovery, timelines
+from parcelmill.plans.analytics import kpis, lanes, recovery, restatements, timelines
 from parcelmill.plans.analytics.facts import Facts, SilverFacts
 from parcelmill.sources import tables
 from parcelmill.sources.catalog import Target
@@ -106,3 +106,8 @@ def open_shipment_aging(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per carrier, how often and how fast a failed shipment is delivered or returned later."""
     return recovery.after_failure(tables.shipment_feed(spark, data_dir))
+
+
+def month_end_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly carrier figures as known at each month's end, and how late records moved them."""
+    return restatements.as_known_monthly(tables.shipment_feed(spark, data_dir))

@@ -9,7 +9,7 @@ from parcelmill.plans.cleaning.layers import clean_records
 from parcelmill.plans.cleaning.rules import STANDARD_RULES, Rules
 from parcelmill.statuses import DELIVERED, FAILED, RETURNED, has_status
 
-_MICROSECONDS_PER_HOUR = 3_600_000_000
+_SECONDS_PER_HOUR = 3600.0
 
 
 def after_failure(records: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -26,9 +26,10 @@ def after_failure(records: DataFrame, rules: Rules = STANDARD_RULES) -> DataFram
 
     closings = events.where(has_status(DELIVERED, RETURNED)).drop("carrier")
     later = skewed_join(closings, failures, key, "inner").where(moment > F.col("failure"))
-    waited = F.timestamp_diff("MICROSECOND", F.col("failure.sent_at"), F.col("sent_at"))
+    # Unlike `timestamp_diff`, subtraction does not take the times through the session's zone.
+    waited = (F.col("sent_at") - F.col("failure.sent_at")).cast("decimal(20, 6)")
     outcomes = keep_first(later, key, as_sent).select(
-        "carrier", "status", (waited / _MICROSECONDS_PER_HOUR).alias("hours")
+        "carrier", "status", (waited / _SECONDS_PER_HOUR).alias("hours")
     )
 
     entries = outcomes.unionByName(

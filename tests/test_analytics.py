@@ -1,10 +1,11 @@
 """Reports at their thresholds, on made-up shipments with results worked out by hand."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from parcelmill import schemas
-from parcelmill.plans.analytics import kpis, lanes, recovery, timelines
+from parcelmill.operators.calendar import DateRange
+from parcelmill.plans.analytics import kpis, lanes, recovery, restatements, timelines
 from parcelmill.plans.analytics.facts import SilverFacts
 from parcelmill.sources import tables
 from tests.comparison import assert_same_rows, physical_plan
@@ -76,6 +77,38 @@ def test_only_the_first_outcome_after_the_first_failure_counts(spark):
     assert_same_rows(recovered, [("Alder", 2, 1, 0, 1, 12.0)])
 
 
+def test_hours_to_delivery_ignore_the_daylight_saving_of_the_session(skewed_spark):
+    # New York skips from 02:00 to 03:00 on 8 March 2026.
+    records = [record(1, 7 + 2.5 / 24, status="FAILED"), record(2, 7 + 3 / 24)]
+    recovered = recovery.after_failure(frame(skewed_spark, records, schemas.FEED))
+    assert recovered.first().mean_hours_to_delivery == 0.5
+
+
+def test_a_lanes_best_carrier_needs_ten_rows_and_ties_go_to_the_larger(spark):
+    counts = {"Few": (0, 9), "Small": (1, 10), "Large": (2, 20), "Poor": (5, 30)}
+    silver = silver_of(spark, *[outcomes(*pair, carrier=name) for name, pair in counts.items()])
+    assert lanes.performance(silver).first()[-2:] == ("Large", 0.1)
+
+
+def test_month_ends_show_what_was_known_then(spark):
+    records = [
+        record(1, 0, status="PENDING"),
+        record(2, 31, status="FAILED"),
+        record(3, 1, status="IN_TRANSIT") | {"received_at": datetime(2026, 5, 9)},
+        record(4, 100, carrier="Birch"),
+    ]
+    until_july = DateRange(date(2026, 1, 1), date(2026, 8, 1))
+    figures = restatements.as_known_monthly(frame(spark, records * 2, schemas.FEED), until_july)
+    assert [(row.known_on.month, *row[2:]) for row in sorted(figures.collect())] == [
+        (4, "Alder", 1, 1, 0, 1, 0),
+        (5, "Alder", 1, 0, 1, 0, 1),
+        (6, "Alder", 1, 0, 1, 0, 0),
+        (7, "Alder", 0, 0, 0, -1, -1),
+        (7, "Birch", 1, 0, 0, 1, 0),
+        (8, "Birch", 1, 0, 0, 0, 0),
+    ]
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
     verbose = spark.newSession()
     verbose.conf.set("spark.sql.maxMetadataStringLength", 1000)
