@@ -50,7 +50,12 @@ def ingest(lines: DataFrame, outputs: Outputs) -> DataFrame:
     only_if_malformed = {name: F.when(kind == csv.MALFORMED, F.col(name)) for name in evidence}
     stored = store_parquet(parsed.withColumns(only_if_malformed), outputs.parsed)
     store_parquet(stored.where(kind == csv.MALFORMED).select(*evidence), outputs.malformed)
-    return stored.where(kind == csv.RECORD).select(*schemas.BRONZE.names)
+    return parsed_records(stored)
+
+
+def parsed_records(parsed: DataFrame) -> DataFrame:
+    """The Bronze rows among parsed lines."""
+    return parsed.where(F.col("line_kind") == csv.RECORD).select(*schemas.BRONZE.names)
 
 
 def store_layers(

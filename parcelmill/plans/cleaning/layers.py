@@ -13,7 +13,9 @@ from parcelmill.functions.dates import Ambiguous
 from parcelmill.functions.ids import is_valid_id
 from parcelmill.operators import cleaning
 from parcelmill.operators.duplicates import keep_first, mark_first
+from parcelmill.operators.joins import skewed_join
 from parcelmill.plans.cleaning.rules import STANDARD_RULES, Rules, assess, is_usable, precedence
+from parcelmill.sources.workspace import stash
 
 QUARANTINE_RULES = ("invalid_id", "missing_date", "duplicate")
 
@@ -51,6 +53,17 @@ def clean_records(records: DataFrame, rules: Rules = STANDARD_RULES) -> DataFram
     return as_silver(assess(records, rules).where(is_usable()), rules, *schemas.ENVELOPE.names)
 
 
+def with_latest_states(
+    silver: DataFrame, records: DataFrame, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """A Silver table in which each shipment's usable record sent last replaces all its rows."""
+    usable = assess(records, rules).where(is_usable())
+    newest = keep_first(usable, ["repaired_id"], [F.desc("sent_at"), F.desc("record_id")])
+    states = stash(as_silver(newest, rules), "latest-states")
+    untouched = skewed_join(silver, states.select("shipment_id"), ["shipment_id"], "left_anti")
+    return untouched.unionByName(states)
+
+
 def judge(bronze: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Assess all rows and add `duplicate`, so that each quarantine rule has its column."""
     marked = mark_first(

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelmill import statuses
+from parcelmill.functions.conditions import present
 from parcelmill.operators.checks import (
     ERROR,
     WARN,
@@ -14,11 +15,11 @@ from parcelmill.operators.checks import (
     Check,
     NotNull,
     Relationship,
-    Tables,
     Unique,
 )
 from parcelmill.operators.cleaning import list_violations
-from parcelmill.plans.warehouse.star import FACT
+from parcelmill.plans.warehouse.places import with_fact_rows
+from parcelmill.plans.warehouse.star import FACT, derive_dimensions
 
 SOURCE = "warehouse_shipments"
 
@@ -83,16 +84,27 @@ def rows_with_nulls(table: DataFrame, checks: Sequence[Check] = SOURCE_CHECKS) -
     return offenders.select("column_name", severity.alias("severity"), *table.columns)
 
 
-def repeated_values(tables: Tables, checks: Sequence[Check] = ALL_CHECKS) -> DataFrame:
-    """The values behind the failed uniqueness checks."""
-    listings = [
-        check.violations(tables).select(
-            F.lit(check.table).alias("table_name"),
-            F.lit(check.column).alias("column_name"),
-            F.col(check.column).cast("string").alias("repeated_value"),
-            F.col("row_count").alias("occurrences"),
-        )
-        for check in checks
-        if isinstance(check, Unique)
-    ]
+def repeated_values(silver: DataFrame) -> DataFrame:
+    """The values behind the failed uniqueness checks of a Silver table and its star schema.
+
+    Only places multiply a row, so one count of the ids serves the fact too, which is never built.
+    """
+    ids = with_fact_rows(silver).where(present("shipment_id")).groupBy("shipment_id")
+    counts = ids.agg(F.count("*").alias(SOURCE), F.sum("fact_rows").alias(FACT))
+    by_table = counts.unpivot("shipment_id", [SOURCE, FACT], "table_name", "row_count")
+    listings = [_listing(by_table.where("row_count > 1"), F.col("table_name"), "shipment_id")]
+
+    dims = derive_dimensions(silver)
+    for check in GOLD_CHECKS:
+        if isinstance(check, Unique) and check.table in dims:
+            listings.append(_listing(check.violations(dims), F.lit(check.table), check.column))
     return reduce(DataFrame.union, listings)
+
+
+def _listing(repeats: DataFrame, table: Column, column: str) -> DataFrame:
+    return repeats.select(
+        table.alias("table_name"),
+        F.lit(column).alias("column_name"),
+        F.col(column).cast("string").alias("repeated_value"),
+        F.col("row_count").alias("occurrences"),
+    )

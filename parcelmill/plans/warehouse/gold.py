@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelmill.operators.calendar import DateRange
@@ -30,17 +30,19 @@ def build_gold(
     if unknown := set(models) - set(MODELS):
         raise ValueError(f"Unknown models {sorted(unknown)}; choose from {', '.join(MODELS)}.")
     gold = target.gold
-    dims = star.derive_dimensions(silver, calendar)
-    run_together(
-        target.spark,
-        [partial(gold.materialize, name, dim) for name, dim in dims.items() if name in models],
-    )
+    dims = star.derive_dimensions(silver, calendar, models)
+    run_together(target.spark, [partial(gold.materialize, *entry) for entry in dims.items()])
     if star.FACT in models:
-        stored_dims = stored_models(target, star.DIMENSIONS)
-        gold.materialize(star.FACT, star.fact_shipments(silver, stored_dims))
+        fact = star.fact_shipments(silver, stored_models(target, star.DIMENSIONS))
+        gold.materialize(star.FACT, fact, partitionings()[star.FACT])
     publish_reports(target, [name for name in REPORTS if name in models])
 
 
+def partitionings() -> dict[str, dict[str, Column]]:
+    """The fact has a folder per dispatch month, such as 202603, and one for all other dates."""
+    return {star.FACT: {"shipment_month": F.expr("shipment_date_key div 100")}}
+
+
 def publish_reports(target: Target, reports: Iterable[str]) -> None:
     """Create or replace the reports as views over the target's stored tables."""
     for report in reports:

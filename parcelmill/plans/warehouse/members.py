@@ -12,16 +12,12 @@ from parcelmill.parallel import run_together
 from parcelmill.plans.cleaning.layers import clean_records
 from parcelmill.plans.cleaning.rules import STANDARD_RULES, Rules
 from parcelmill.plans.warehouse import star
+from parcelmill.plans.warehouse.star import LOCATION, MODEL_OF_COLUMN
 from parcelmill.sources.catalog import Namespace, Target
 
 LEDGER = "added_members"
 
 _MEMBER = ["model", "member"]
-_LOCATION = "dim_location"
-_MODEL_OF_COLUMN = {
-    **{attribute: f"dim_{attribute}" for attribute in star.ATTRIBUTES},
-    **{role: _LOCATION for role in star.PLACE_ROLES},
-}
 
 
 def add_members(
@@ -35,9 +31,9 @@ def add_members(
     gold = target.gold
     # The location dimension does not keep the text of a place, so that comes from Silver.
     places = sized(union_members(silver, list(star.PLACE_ROLES), "place"), "places")
-    known = places.select(_member(_LOCATION, "place"))
+    known = places.select(_member(LOCATION, "place"))
     for attribute in star.ATTRIBUTES:
-        model = _MODEL_OF_COLUMN[attribute]
+        model = MODEL_OF_COLUMN[attribute]
         known = known.union(gold.table(model).select(_member(model, attribute)))
 
     added = _arrivals(records, rules).join(known.select("entry.*"), _MEMBER, "left_anti")
@@ -51,11 +47,11 @@ def add_members(
 
     wanted = {
         model: star.attribute_dimension(members_of(model, column), column)
-        for column, model in _MODEL_OF_COLUMN.items()
-        if model != _LOCATION
+        for column, model in MODEL_OF_COLUMN.items()
+        if model != LOCATION
     }
-    all_places = places.union(members_of(_LOCATION, "place")).distinct()
-    wanted[_LOCATION] = star.describe_places(all_places).drop("place")
+    all_places = places.union(members_of(LOCATION, "place")).distinct()
+    wanted[LOCATION] = star.describe_places(all_places).drop("place")
     run_together(target.spark, [partial(_insert_missing, gold, *entry) for entry in wanted.items()])
     return ledger
 
@@ -66,10 +62,10 @@ def _member(model: str, column: str) -> Column:
 
 def _arrivals(records: DataFrame, rules: Rules) -> DataFrame:
     """Each dimension value of the usable records, with its key and when it first arrived."""
-    entries = F.array(*[_member(model, column) for column, model in _MODEL_OF_COLUMN.items()])
+    entries = F.array(*[_member(model, column) for column, model in MODEL_OF_COLUMN.items()])
     values = clean_records(records, rules).select(F.inline(entries), "received_at").dropna()
     first_seen = values.groupBy("model", "member").agg(F.min("received_at").alias("first"))
-    key = F.when(F.col("model") == _LOCATION, F.col("location_key")).otherwise(
+    key = F.when(F.col("model") == LOCATION, F.col("location_key")).otherwise(
         surrogate_key(F.col("member"))
     )
     return star.describe_places(first_seen.withColumn("place", F.col("member"))).select(

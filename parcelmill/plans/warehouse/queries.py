@@ -3,14 +3,21 @@
 What they store goes to a new target in the shared scratch space.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelmill.operators.checks import run_checks
+from parcelmill.parallel import run_together
 from parcelmill.plans.cleaning import export
+from parcelmill.plans.cleaning.layers import with_latest_states
 from parcelmill.plans.warehouse import audits, expectations, gold, loading, places, star
+from parcelmill.plans.warehouse.datasets import catalog_run
 from parcelmill.plans.warehouse.members import add_members
 from parcelmill.plans.warehouse.reconciliation import daily_activity, layer_counts, overcounts
 from parcelmill.plans.warehouse.refresh import refresh
+from parcelmill.plans.warehouse.releases import promote
+from parcelmill.plans.warehouse.repair import repair
 from parcelmill.plans.warehouse.reports import run_report
 from parcelmill.sources import tables
 from parcelmill.sources.catalog import Target
@@ -95,6 +102,28 @@ def export_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.gold.table("shipment_performance")
 
 
+def stage_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run an export through every stage, and store what each layer and model holds and where."""
+    target, csv_dir = Target.scratch(spark), land_export(tables.export_lines(spark, data_dir))
+    refresh(csv_dir, target)
+    return catalog_run(csv_dir, target, owner="data-engineering")
+
+
+def promote_gold_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the feed's latest states in dev, and publish them to prod if they break no check."""
+    dev, silver = Target.scratch(spark), tables.warehouse_shipments(spark, data_dir)
+    prod = dev.sibling("prod")
+    updated = with_latest_states(silver, tables.shipment_feed(spark, data_dir))
+    builds = [partial(gold.build_gold, silver, prod), partial(gold.build_gold, updated, dev)]
+    run_together(spark, builds)
+    return promote(dev, prod)
+
+
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set faulty and repeated rows aside, spell places in full, and rebuild the star schema."""
+    return repair(tables.warehouse_shipments(spark, data_dir), Target.scratch(spark))
+
+
 def source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give a verdict on each of the checks declared for the Silver table."""
     source = {expectations.SOURCE: tables.warehouse_shipments(spark, data_dir)}
@@ -114,8 +143,7 @@ def null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids and keys that repeat in the Silver table or the star schema."""
-    silver = tables.warehouse_shipments(spark, data_dir)
-    return expectations.repeated_values({expectations.SOURCE: silver, **star.derive_star(silver)})
+    return expectations.repeated_values(tables.warehouse_shipments(spark, data_dir))
 
 
 def accepted_value_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,15 @@ def refresh(
     return target.audit.table(VERDICTS)
 
 
+def finished_run(csv_dir: str, target: Target, rules: Rules, calendar: DateRange) -> export.Outputs:
+    """The cleaning outputs of the target's last run, which must be complete and of these files."""
+    run = _run_name(target, _fingerprint(target, csv_dir, rules, calendar))
+    outputs = export.Outputs(f"{target.path}/runs/{run}")
+    if not files.exists(target.spark, f"{outputs.folder}/finished/check"):
+        raise LookupError(f"{target.prefix} has no finished run over the files in {csv_dir}.")
+    return outputs
+
+
 def check_target(silver: DataFrame, target: Target) -> DataFrame:
     """Run all checks on a Silver table and the target's star schema, and store the verdicts."""
     tables = {SOURCE: silver, **gold.stored_models(target)}

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,19 +9,24 @@ from pyspark.sql import functions as F
 from parcelmill import schemas
 from parcelmill.operators import dimensions
 from parcelmill.operators.calendar import DateRange, add_calendar_columns, date_spine
-from parcelmill.operators.joins import sized
-from parcelmill.parallel import run_together
+from parcelmill.sources.workspace import stash
 
 REPORTING_YEAR = DateRange(date(2026, 1, 1), date(2027, 1, 1))
 
 DIMENSIONS = ("dim_carrier", "dim_status", "dim_status_reason", "dim_location", "dim_date")
 FACT = "fact_shipments"
+LOCATION = "dim_location"
 
 # Attributes with a dimension `dim_<name>` of their own.
 ATTRIBUTES = ("carrier", "status", "status_reason")
 PLACE_ROLES = {"origin": "origin_key", "destination": "destination_key"}
 DATE_ROLES = {"shipment_date": "shipment_date_key", "delivery_date": "delivery_date_key"}
 
+MODEL_OF_COLUMN = {
+    **{attribute: f"dim_{attribute}" for attribute in ATTRIBUTES},
+    **dict.fromkeys(PLACE_ROLES, LOCATION),
+}
+
 Models = Mapping[str, DataFrame]
 
 
@@ -62,12 +66,39 @@ def dim_date(spark: SparkSession, calendar: DateRange = REPORTING_YEAR) -> DataF
     return add_calendar_columns(date_spine(spark, calendar, "full_date"), "full_date")
 
 
-def derive_dimensions(silver: DataFrame, calendar: DateRange = REPORTING_YEAR) -> Models:
-    """The five dimensions of a Silver table, by name."""
+def derive_dimensions(
+    silver: DataFrame, calendar: DateRange = REPORTING_YEAR, models: Sequence[str] = DIMENSIONS
+) -> Models:
+    """The chosen dimensions of a Silver table, by name. One scan finds the members of all."""
+    scanned = set(models) & set(MODEL_OF_COLUMN.values())
+    members = member_uses(silver, scanned or DIMENSIONS).distinct()
+    dims = dimensions_of(stash(members, "members") if len(scanned) > 1 else members, calendar)
+    return {name: dim for name, dim in dims.items() if name in models}
+
+
+def member_uses(silver: DataFrame, models: Sequence[str] = DIMENSIONS) -> DataFrame:
+    """A `model` and its `member`, null included, for each value of each row, from one scan."""
+    entries = [
+        F.struct(F.lit(model).alias("model"), F.col(column).alias("member"))
+        for column, model in MODEL_OF_COLUMN.items()
+        if model in models
+    ]
+    return silver.select(F.inline(F.array(*entries)))
+
+
+def dimensions_of(members: DataFrame, calendar: DateRange = REPORTING_YEAR) -> Models:
+    """The five dimensions, by name, from the distinct rows of `member_uses`."""
+
+    def listed(model: str, column: str) -> DataFrame:
+        return members.where(F.col("model") == model).select(F.col("member").alias(column))
+
+    def keyed(name: str) -> DataFrame:
+        return dimensions.add_surrogate_key(listed(f"dim_{name}", name), [name], f"{name}_key")
+
     return {
-        **{f"dim_{attribute}": attribute_dimension(silver, attribute) for attribute in ATTRIBUTES},
-        "dim_location": dim_location(silver),
-        "dim_date": dim_date(silver.sparkSession, calendar),
+        **{f"dim_{attribute}": keyed(attribute) for attribute in ATTRIBUTES},
+        LOCATION: describe_places(listed(LOCATION, "place")).drop("place"),
+        "dim_date": dim_date(members.sparkSession, calendar),
     }
 
 
@@ -101,8 +132,5 @@ def derive_star(
 
     A report can do `without` the reason or the date dimension, and save their lookups.
     """
-    dims = derive_dimensions(silver, calendar)
-    names = [name for name in dims if name not in without]
-    actions = [partial(sized, dims[name], name) for name in names]
-    dims = dict(zip(names, run_together(silver.sparkSession, actions)))
+    dims = derive_dimensions(silver, calendar, [name for name in DIMENSIONS if name not in without])
     return {**dims, FACT: fact_shipments(silver, dims)}

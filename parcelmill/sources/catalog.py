@@ -4,20 +4,26 @@ import hashlib
 import posixpath
 import re
 import uuid
-from functools import cached_property
+from collections.abc import Iterable, Mapping
+from functools import cached_property, partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from parcelmill.parallel import run_together
 from parcelmill.sources import files
-from parcelmill.sources.parquet import read_parquet, write_parquet
+from parcelmill.sources.parquet import PART_FILE, read_parquet, write_parquet
 from parcelmill.sources.workspace import new_folder
 
 TARGETS = ("dev", "prod")
 
-# The files of one Spark write share a job id in their names, and so a schema.
-_PART_OF_JOB = re.compile(r"part-\d+-([0-9a-f-]{36})[^/]*$")
+_RELEASED = "_released"
+
+# Partition folders only sort a table's files; read this way, they add no column to it.
+_ALL_FILES = {"recursiveFileLookup": "true"}
+
+Folders = Mapping[str, Column]
 
 
 class LoadError(RuntimeError):
@@ -51,18 +57,35 @@ class Namespace:
             raise LookupError(f"{self.full_name(table)} has not been built.")
         return self.spark.table(self.full_name(table))
 
-    def materialize(self, table: str, df: DataFrame) -> DataFrame:
+    def is_stored(self, table: str) -> bool:
+        """Whether a version of the table has ever been published; a view is not stored."""
+        return bool(self._history(table))
+
+    def attach(self, tables: Iterable[str]) -> None:
+        """Point each name at its last published version, whatever the catalog believed."""
+        for table in tables:
+            self._attach(table)
+
+    def materialize(self, table: str, df: DataFrame, folders: Folders | None = None) -> DataFrame:
         """Replace a table in full and return it as stored.
 
         A table alternates between two folders. The rows go to the idle one and the name moves
         only once they are complete, so a stop at any point leaves the previous version readable.
+        `folders` partitions the files by derived values, which do not become columns.
         """
-        self._require_own(table)
-        idle = "green" if self._attach(table) == "blue" else "blue"
-        write_parquet(df, f"{self.path}/{table}/{idle}", mode="overwrite")
-        self._publish(table, idle, df.schema)
+        self._publish(table, self._write_idle(table, df, folders or {}), df.schema)
         return self.table(table)
 
+    def materialize_together(
+        self, tables: Mapping[str, DataFrame], folders: Mapping[str, Folders]
+    ) -> None:
+        """Replace a few tables, all or none: one marker file publishes all their new versions."""
+        writes = [partial(self._write_idle, n, df, folders.get(n, {})) for n, df in tables.items()]
+        versions = dict(zip(tables, run_together(self.spark, writes)))
+        entries = [f"{n}-{len(self._history(n))}-{version}" for n, version in versions.items()]
+        files.touch(self.spark, f"{self.path}/{_RELEASED}/{'+'.join(entries)}")
+        self.attach(tables)
+
     def publish_view(self, view: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(view)} AS {query}")
 
@@ -99,7 +122,7 @@ class Namespace:
     def _admit(self, paths: list[str], schema: StructType, ledger: str) -> None:
         """Check the staged files, one per write that made them, and note those writes."""
         writes = {
-            hashlib.sha256(_PART_OF_JOB.sub(r"\1", path).encode()).hexdigest(): path
+            hashlib.sha256(PART_FILE.sub(r"\1", path).encode()).hexdigest(): path
             for path in paths
         }
         admitted = set(map(posixpath.basename, files.find(self.spark, ledger, "[0-9a-f]*")))
@@ -112,10 +135,21 @@ class Namespace:
         for write in writes.keys() - admitted:
             files.touch(self.spark, f"{ledger}/{write}")
 
+    def _write_idle(self, table: str, df: DataFrame, folders: Folders) -> str:
+        self._require_own(table)
+        idle = "green" if self._attach(table) == "blue" else "blue"
+        rows = df.withColumns(dict(folders))
+        write_parquet(rows, f"{self.path}/{table}/{idle}", "overwrite", list(folders))
+        return idle
+
     def _history(self, table: str) -> list[str]:
-        """The table's published versions, oldest first, from marker files `<number>-<version>`."""
-        markers = files.find(self.spark, f"{self.path}/{table}/_published", "[0-9]*")
-        return [posixpath.basename(marker).partition("-")[2] for marker in sorted(markers)]
+        """The table's published versions, oldest first, from markers `<number>-<version>`."""
+        alone = files.find(self.spark, f"{self.path}/{table}/_published", "[0-9]*")
+        markers = [posixpath.basename(marker).split("-", 1) for marker in alone]
+        for release in files.find(self.spark, f"{self.path}/{_RELEASED}", "[A-Za-z]*"):
+            entries = [entry.split("-") for entry in posixpath.basename(release).split("+")]
+            markers += [marker for name, *marker in entries if name == table]
+        return [version for _, version in sorted(markers, key=lambda marker: int(marker[0]))]
 
     def _publish(self, table: str, version: str, schema: StructType) -> None:
         number = len(self._history(table))
@@ -128,7 +162,7 @@ class Namespace:
         if not history:
             return None
         folder = f"{self.path}/{table}/{history[-1]}"
-        self._point(table, folder, self.spark.read.parquet(folder).schema)
+        self._point(table, folder, self.spark.read.parquet(folder, **_ALL_FILES).schema)
         return history[-1]
 
     def _point(self, table: str, folder: str, schema: StructType) -> None:
@@ -140,7 +174,7 @@ class Namespace:
                 return
             # The table is external, so this removes its name and none of its files.
             self.spark.sql(f"DROP TABLE {name}")
-        catalog.createTable(name, path=folder, source="parquet", schema=schema.toNullable())
+        catalog.createTable(name, folder, "parquet", schema.toNullable(), **_ALL_FILES)
 
 
 class Target:
@@ -155,6 +189,7 @@ class Target:
         if name not in TARGETS:
             raise ValueError(f"Unknown target {name!r}; choose from {', '.join(TARGETS)}.")
         self.spark = spark
+        self._root, self._project = root, project
         self.prefix = f"{project}_{name}"
         self.path = f"{root}/{self.prefix}"
 
@@ -164,6 +199,10 @@ class Target:
         project = f"scratch_{uuid.uuid4().hex[:12]}"
         return cls(spark, new_folder(spark, "warehouse"), project=project)
 
+    def sibling(self, name: str) -> "Target":
+        """Another environment of the same warehouse."""
+        return Target(self.spark, self._root, name, self._project)
+
     @cached_property
     def silver(self) -> Namespace:
         return self._namespace("silver")
