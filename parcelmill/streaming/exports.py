@@ -13,6 +13,7 @@ from parcelmill.sources import csv
 from parcelmill.sources.parquet import read_parquet
 from parcelmill.sources.workspace import stash
 from parcelmill.streaming.job import InboxJob
+from parcelmill.streaming.keys import KeySet
 from parcelmill.streaming.tables import BatchLog, KeyedTable
 
 _KEY = ["shipment_id"]
@@ -39,14 +40,22 @@ class IncrementalCleaning(InboxJob):
         return csv.read_lines(self.spark, self.inbox, streaming=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        csv.refuse_hidden_files(self.spark, self.inbox)
         bronze = export.ingest(batch, export.Outputs(f"{self.folder}/ingested/{batch_id}"))
-        run_together(
+        ids = KeySet(assess(bronze, self.rules).selectExpr("repaired_id AS shipment_id"), *_KEY)
+        for_silver = self._contenders(bronze, self.silver.read(before=batch_id, only=ids))
+        for_first = self._contenders(bronze, self.first_rows.read(before=batch_id, only=ids))
+        written, _ = run_together(
             self.spark,
             [
-                lambda: self._merge_silver(bronze, batch_id),
-                lambda: self._merge_quarantine(bronze, batch_id),
+                lambda: self._merge_silver(for_silver, batch_id),
+                lambda: self._merge_quarantine(for_first, batch_id),
             ],
         )
+        self.after_merge(written, batch_id)
+
+    def after_merge(self, written: DataFrame, batch_id: int) -> None:
+        """Called with the Silver rows that a batch wrote, once both layers are stored."""
 
     def result(self) -> DataFrame:
         """Silver. A cost that does not fit fails here, unless its row has been displaced."""
@@ -57,22 +66,20 @@ class IncrementalCleaning(InboxJob):
         every_batch = export.Outputs(f"{self.folder}/ingested/*")
         return read_parquet(self.spark, every_batch.malformed, schemas.MALFORMED_LINES)
 
-    def _contenders(self, bronze: DataFrame, holders: KeyedTable, batch_id: int) -> DataFrame:
+    def _contenders(self, bronze: DataFrame, holders: DataFrame) -> DataFrame:
         """The new rows and the stored rows of the same ids, assessed and told apart by `is_new`."""
-        ids = assess(bronze, self.rules).select(F.col("repaired_id").alias("shipment_id"))
-        stored = holders.read(before=batch_id, only=ids).select("raw.*", F.lit(False))
+        stored = holders.select("raw.*", F.lit(False))
         return assess(bronze.withColumn("is_new", F.lit(True)).union(stored), self.rules)
 
-    def _merge_silver(self, bronze: DataFrame, batch_id: int) -> None:
-        usable = self._contenders(bronze, self.silver, batch_id).where(is_usable())
+    def _merge_silver(self, contenders: DataFrame, batch_id: int) -> DataFrame:
+        usable = contenders.where(is_usable())
         first = keep_first(usable, ["repaired_id"], [*precedence(), F.asc("is_new")])
         winners = first.where("is_new").withColumn("raw", F.struct(*schemas.BRONZE.names))
         winners = winners.withColumn("shipping_cost", F.col("shipping_cost").try_cast(schemas.COST))
-        self.silver.write(batch_id, layers.as_silver(winners, self.rules, "raw"))
+        return self.silver.write(batch_id, layers.as_silver(winners, self.rules, "raw"))
 
-    def _merge_quarantine(self, bronze: DataFrame, batch_id: int) -> None:
+    def _merge_quarantine(self, contenders: DataFrame, batch_id: int) -> None:
         is_new, is_first = F.col("is_new"), F.col("is_first")
-        contenders = self._contenders(bronze, self.first_rows, batch_id)
         order = [*precedence(), is_new.asc()]
         marked = mark_first(contenders, ["repaired_id"], order, {"is_first": F.lit(True)})
         marked = stash(marked, "contenders")

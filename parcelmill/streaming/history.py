@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from parcelmill import schemas
 from parcelmill.operators.duplicates import ascending
-from parcelmill.operators.joins import sized, skewed_join
+from parcelmill.operators.joins import skewed_join
 from parcelmill.operators.ordered import OrderedGroups, over_ordered_groups
 from parcelmill.plans.cleaning.layers import clean_records
 from parcelmill.plans.cleaning.rules import STANDARD_RULES, Rules
 from parcelmill.sources.workspace import stash
 from parcelmill.streaming.job import InboxJob
+from parcelmill.streaming.keys import KeySet
 from parcelmill.streaming.tables import BatchLog, KeyedTable
 
 _KEY = ["shipment_id"]
@@ -58,33 +59,34 @@ class StatusHistory(InboxJob):
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, rules: Rules = STANDARD_RULES):
         super().__init__(spark, inbox, folder, rules)
-        self.events = BatchLog(spark, f"{folder}/events", _EVENTS)
+        self.events = BatchLog(spark, f"{folder}/events", _EVENTS, sorted_by=_KEY)
         self.periods = KeyedTable(spark, f"{folder}/periods", _PERIODS, [*_KEY, "version"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.events.write(batch_id, clean_records(batch, self.rules))
-        restarts = sized(self._restarts(arrived, batch_id), "restarts")
-        events = skewed_join(self.events.read(before=batch_id + 1), restarts, _KEY, "inner")
+        ids = KeySet(arrived, *_KEY)
+        restarts = stash(_restarts(arrived, self.periods.read(batch_id, only=ids)), "restarts")
+        events = skewed_join(self.events.read(batch_id + 1, only=ids), restarts, _KEY, "inner")
         events = stash(events.where(_moment("sent_at") >= F.col("since")), "status-events")
         self.periods.write(batch_id, status_periods(events, F.col("first_version")))
 
     def result(self) -> DataFrame:
         return self.periods.read()
 
-    def _restarts(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """Per shipment, the first period to rebuild: its start `since`, and its `first_version`."""
-        earliest = arrived.groupBy(*_KEY).agg(F.min(_moment("sent_at")).alias("earliest"))
-        stored = self.periods.read(before=batch_id, only=arrived)
-        start = _moment("valid_from")
-        preceding = skewed_join(stored, earliest, _KEY, "inner").where(start <= F.col("earliest"))
-        last = preceding.groupBy(*_KEY).agg(
-            F.max(start).alias("start"), F.max("version").alias("version")
-        )
-        return earliest.join(last, _KEY, "left").select(
-            *_KEY,
-            F.coalesce("start", "earliest").alias("since"),
-            F.coalesce("version", F.lit(1)).alias("first_version"),
-        )
+
+def _restarts(arrived: DataFrame, periods: DataFrame) -> DataFrame:
+    """Per shipment, the first period to rebuild: its start `since`, and its `first_version`."""
+    earliest = arrived.groupBy(*_KEY).agg(F.min(_moment("sent_at")).alias("earliest"))
+    start = _moment("valid_from")
+    preceding = skewed_join(periods, earliest, _KEY, "inner").where(start <= F.col("earliest"))
+    last = preceding.groupBy(*_KEY).agg(
+        F.max(start).alias("start"), F.max("version").alias("version")
+    )
+    return earliest.join(last, _KEY, "left").select(
+        *_KEY,
+        F.coalesce("start", "earliest").alias("since"),
+        F.coalesce("version", F.lit(1)).alias("first_version"),
+    )
 
 
 def _moment(time: str) -> Column:

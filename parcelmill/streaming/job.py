@@ -3,7 +3,6 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelmill import schemas
@@ -11,6 +10,7 @@ from parcelmill.parallel import run_together
 from parcelmill.plans.cleaning.rules import STANDARD_RULES, Rules
 from parcelmill.sources import files
 from parcelmill.sources.workspace import short_lived_stashes, stash
+from parcelmill.streaming.keys import KeySet
 from parcelmill.streaming.tables import BatchLog
 
 
@@ -21,6 +21,9 @@ class InboxJob(ABC):
     the last one stopped. By default the inbox holds feed records as Parquet.
     """
 
+    # A read opens a folder for every batch since the last snapshot.
+    compact_every = 50
+
     def __init__(self, spark: SparkSession, inbox: str, folder: str, rules: Rules = STANDARD_RULES):
         self.spark = spark
         self.inbox = inbox
@@ -44,6 +47,8 @@ class InboxJob(ABC):
         def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with short_lived_stashes(self.spark):
                 self.apply(batch, batch_id)
+                if (batch_id + 1) % self.compact_every == 0:
+                    self.compact()
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.source().writeStream.foreachBatch(apply_and_tidy).trigger(**trigger)
@@ -54,7 +59,7 @@ class InboxJob(ABC):
         self.start().awaitTermination()
 
     def compact(self) -> None:
-        """Fold the batches so far into snapshots; worth doing every few hundred batches."""
+        """Fold the batches so far into snapshots, as a running job does by itself."""
         for table in vars(self).values():
             if isinstance(table, BatchLog):
                 table.compact()
@@ -70,11 +75,11 @@ class OncePerRecordJob(InboxJob):
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, rules: Rules = STANDARD_RULES):
         super().__init__(spark, inbox, folder, rules)
-        self.seen = BatchLog(spark, f"{folder}/seen", schemas.layout(record_id=schemas.LONG))
+        ids = schemas.layout(record_id=schemas.LONG)
+        self.seen = BatchLog(spark, f"{folder}/seen", ids, sorted_by=ids.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        lowest, highest = batch.agg(F.min("record_id"), F.max("record_id")).first()
-        seen = self.seen.read(before=batch_id).where(F.col("record_id").between(lowest, highest))
+        seen = self.seen.read(before=batch_id, only=KeySet(batch, "record_id"))
         unseen = batch.dropDuplicates(["record_id"]).join(seen, "record_id", "left_anti")
         records = stash(unseen, "new-records")
         run_together(

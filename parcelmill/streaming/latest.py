@@ -6,6 +6,7 @@ rows that a batch writes and those that they replace.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,61 +15,82 @@ from pyspark.sql.types import StructType
 from parcelmill import schemas
 from parcelmill.functions.conditions import present
 from parcelmill.functions.dates import month_start
+from parcelmill.functions.numbers import strict_cast
 from parcelmill.operators.duplicates import keep_first
+from parcelmill.operators.joins import skewed_join
 from parcelmill.operators.metrics import conditional_counts
 from parcelmill.parallel import run_together
 from parcelmill.plans.analytics.measures import COSTS, covered_by, failure_share, measures
 from parcelmill.plans.cleaning.layers import as_silver
 from parcelmill.plans.cleaning.rules import STANDARD_RULES, Rules, assess, is_usable
+from parcelmill.sources.workspace import stash
 from parcelmill.streaming.job import InboxJob
+from parcelmill.streaming.keys import KeySet
 from parcelmill.streaming.tables import BatchLog, KeyedTable, TotalsTable
 from parcelmill.streaming.validation import REJECTED, rejected_records
 
-_STATES = schemas.layout(schemas.SILVER, record_id=schemas.LONG, sent_at=schemas.MOMENT)
+_STATES = schemas.layout(
+    schemas.SILVER, record_id=schemas.LONG, sent_at=schemas.MOMENT, oversized_cost=schemas.DOUBLE
+)
 
 
 class LatestStatus(InboxJob):
     """Merges records into `shipments`; those that cannot be used go to `rejected`.
 
-    A record replaces all rows of its id, its nulls included. Other rows stay as they are.
+    A record replaces all rows of its id, its nulls included. Other rows stay as they are. A cost
+    that does not fit never stops a batch, since its correction may be in the next one; it fails
+    `result` for as long as it is current.
     """
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, rules: Rules = STANDARD_RULES):
         super().__init__(spark, inbox, folder, rules)
         self.shipments = KeyedTable(spark, f"{folder}/shipments", _STATES, ["shipment_id"])
-        self.rejected = BatchLog(spark, f"{folder}/rejected", REJECTED)
+        self.rejected = BatchLog(spark, f"{folder}/rejected", REJECTED, sorted_by=["record_id"])
 
     def initialize(self, silver: DataFrame) -> DataFrame:
         """Start from a stored copy of a Silver table instead of from nothing; return the copy."""
-        unversioned = {"record_id": F.lit(None), "sent_at": F.lit(None)}
+        unversioned = dict.fromkeys(["record_id", "sent_at", "oversized_cost"], F.lit(None))
         return self.shipments.initialize(silver.withColumns(unversioned))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        run_together(
-            self.spark,
-            [
-                lambda: self.merge(batch, batch_id),
-                lambda: self.rejected.write(batch_id, rejected_records(batch, self.rules)),
-            ],
-        )
+        steps = [partial(step, batch, batch_id) for step in (self._merge, self._reject)]
+        run_together(self.spark, steps)
+
+    def after_merge(self, written: DataFrame, stored: DataFrame, batch_id: int) -> None:
+        """Called with the states that a batch wrote, and the earlier rows of all its ids."""
+
+    def result(self) -> DataFrame:
+        """The Silver columns and the `record_id` behind each row, null if none has touched it."""
+        cost = F.coalesce("shipping_cost", strict_cast(F.col("oversized_cost"), schemas.COST))
+        states = self.shipments.read().withColumn("shipping_cost", cost)
+        return states.drop("sent_at", "oversized_cost")
 
-    def merge(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """Store the records that are newer than their shipment's state, and return them."""
+    def _merge(self, records: DataFrame, batch_id: int) -> None:
+        """Store the records that are newer than their shipment's state."""
         usable = assess(records, self.rules).where(is_usable())
-        ids = usable.select(F.col("repaired_id").alias("shipment_id"))
-        versions = self.shipments.read(before=batch_id, only=ids).where(present("record_id"))
-        stored = versions.select(F.col("shipment_id").alias("repaired_id"), "sent_at", "record_id")
+        ids = KeySet(usable.select(F.col("repaired_id").alias("shipment_id")), "shipment_id")
+        stored = stash(self.shipments.read(before=batch_id, only=ids), "stored-states")
+        versions = stored.where(present("record_id")).select(
+            F.col("shipment_id").alias("repaired_id"), "sent_at", "record_id"
+        )
         contenders = usable.withColumn("is_new", F.lit(True)).unionByName(
-            stored.withColumn("is_new", F.lit(False)), allowMissingColumns=True
+            versions.withColumn("is_new", F.lit(False)), allowMissingColumns=True
         )
         newest_first = [F.desc("sent_at"), F.desc("record_id"), F.asc("is_new")]
         winners = keep_first(contenders, ["repaired_id"], newest_first).where("is_new")
-        states = as_silver(winners, self.rules, "record_id", "sent_at")
-        return self.shipments.write(batch_id, states)
 
-    def result(self) -> DataFrame:
-        """The Silver columns and the `record_id` behind each row, null if none has touched it."""
-        return self.shipments.read().drop("sent_at")
+        cost = F.col("shipping_cost").try_cast(schemas.COST)
+        oversized = F.when(cost.isNull(), F.col("shipping_cost"))
+        winners = winners.withColumns({"shipping_cost": cost, "oversized_cost": oversized})
+        states = as_silver(winners, self.rules, "record_id", "sent_at", "oversized_cost")
+        self.after_merge(self.shipments.write(batch_id, states), stored, batch_id)
+
+    def _reject(self, records: DataFrame, batch_id: int) -> None:
+        """Store each unusable record once, however often it is delivered."""
+        unusable = rejected_records(records, self.rules)
+        known = self.rejected.read(before=batch_id, only=KeySet(unusable, "record_id"))
+        distinct = unusable.dropDuplicates(["record_id"])
+        self.rejected.write(batch_id, distinct.join(known, "record_id", "left_anti"))
 
 
 class _LiveReport(LatestStatus):
@@ -83,7 +105,7 @@ class _LiveReport(LatestStatus):
         columns = {
             **{name: schemas.LONG for name in self.figures},
             **{name: schemas.COST_TOTAL for name in self._costs},
-            **{f"{name}_rows": schemas.LONG for name in self._costs},
+            **{f"{name}_rows": schemas.LONG for name in (*self._costs, "oversized")},
         }
         layout = schemas.layout(self.groups, **columns)
         self.report = TotalsTable(spark, f"{folder}/report", layout, self.groups.names)
@@ -93,21 +115,22 @@ class _LiveReport(LatestStatus):
         self.report.initialize(self._totals(_signed(copy, 1)))
         return copy
 
-    def merge(self, records: DataFrame, batch_id: int) -> DataFrame:
-        written = super().merge(records, batch_id)
-        replaced = self.shipments.read(before=batch_id, only=written)
+    def after_merge(self, written: DataFrame, stored: DataFrame, batch_id: int) -> None:
+        replaced = skewed_join(stored, written.select("shipment_id"), ["shipment_id"], "left_semi")
         self.report.add(batch_id, self._totals(_signed(written, 1).union(_signed(replaced, -1))))
-        return written
 
     def result(self) -> DataFrame:
+        problem = F.raise_error(F.lit(f"A current cost does not fit {schemas.COST.simpleString()}"))
+        unless_oversized = F.when(F.col("oversized_rows") > 0, problem)
         # A cost is null, not 0, once the last priced row behind it has been withdrawn.
-        costs = {name: F.when(F.col(f"{name}_rows") > 0, F.col(name)) for name in self._costs}
+        costs = {n: unless_oversized.when(F.col(f"{n}_rows") > 0, F.col(n)) for n in self._costs}
         occupied = self.report.read().where(F.col("total_shipments") > 0)
         return occupied.withColumns(costs).select(*self.groups.names, *self.figures)
 
     def _totals(self, rows: DataFrame) -> DataFrame:
         is_priced, sign = F.col("shipping_cost").isNotNull(), F.col("sign")
         priced = {f"{name}_rows": covered_by(name) & is_priced for name in self._costs}
+        priced["oversized_rows"] = present("oversized_cost")
         dated = rows.withColumn("month_start", month_start("shipment_date"))
         groups = dated.where(present("status", *self.groups.names)).groupBy(*self.groups.names)
         return groups.agg(*measures(*self.figures, weight=sign), *conditional_counts(priced, sign))

@@ -1,17 +1,19 @@
 """Alerts for shipments that stay open too long."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmill import schemas, statuses
-from parcelmill.operators.joins import sized
 from parcelmill.parallel import run_together
 from parcelmill.plans.cleaning.layers import clean_records
 from parcelmill.plans.cleaning.rules import STANDARD_RULES, Rules
+from parcelmill.sources.workspace import stash
 from parcelmill.statuses import has_status
 from parcelmill.streaming.job import InboxJob
+from parcelmill.streaming.keys import KeySet
 from parcelmill.streaming.tables import BatchLog, KeyedTable
 
 _KEY = ["shipment_id"]
@@ -45,46 +47,38 @@ class OverdueAlerts(InboxJob):
         super().__init__(spark, inbox, folder, rules)
         self.clock = BatchLog(spark, f"{folder}/clock", schemas.layout(sent_at=schemas.MOMENT))
         self.watched = KeyedTable(spark, f"{folder}/watched", _WATCHED, _KEY)
+        # The open shipments once more, in the order in which they fall due.
+        due = schemas.layout(due_day=schemas.DATE, due_at=schemas.MOMENT, shipment_id=schemas.TEXT)
+        self.deadlines = BatchLog(spark, f"{folder}/deadlines", due, sorted_by=["due_day"])
         layout = schemas.layout(_ALERT, is_withdrawn=schemas.FLAG)
         self.alerts = KeyedTable(spark, f"{folder}/alerts", layout, _KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed, _ = run_together(
-            self.spark,
-            [
-                lambda: self._watch(batch, batch_id),
-                lambda: self.clock.write(batch_id, batch.agg(F.max("sent_at").alias("sent_at"))),
-            ],
-        )
+        self.clock.write(batch_id, batch.agg(F.max("sent_at").alias("sent_at")))
         then, now = self._time(before=batch_id), self._time(before=batch_id + 1)
-        falls_due = F.col("opened_at").between(then - self.allowed, now - self.allowed)
-        expiring = self.watched.keys_that_may_meet(falls_due, before=batch_id)
-        affected = sized(expiring.union(changed.select(*_KEY)), "affected-shipments")
-        due = self._overdue(self.watched.read(before=batch_id + 1, only=affected), now)
-        standing = self._standing(self.alerts.read(before=batch_id, only=affected))
-        self.alerts.write(batch_id, _updates(standing, due))
+        arrived = clean_records(batch, self.rules)
+        # Parquet scans can skip by a date, but not by a time without a zone.
+        on_these_days = F.col("due_day").between(then.cast("date"), now.cast("date"))
+        falls_due = on_these_days & F.col("due_at").between(then, now)
+        expiring = self.deadlines.read(before=batch_id).where(falls_due)
+        affected = KeySet(arrived.select(_KEY).union(expiring.select(_KEY)), *_KEY)
+
+        current = stash(_merged(self.watched.read(batch_id, only=affected), arrived), "watched")
+        changed = current.where("is_changed")
+        due_at = F.col("opened_at") + self.allowed
+        deadlines = changed.withColumns({"due_at": due_at, "due_day": due_at.cast("date")})
+        standing = self._standing(self.alerts.read(batch_id, only=affected))
+        writes = {
+            self.watched: changed,
+            self.deadlines: deadlines.where(has_status(*statuses.OPEN) & (due_at >= now)),
+            self.alerts: _updates(standing, self._overdue(current, now)),
+        }
+        run_together(self.spark, [partial(t.write, batch_id, rows) for t, rows in writes.items()])
 
     def result(self) -> DataFrame:
         """The alerts that stand."""
         return self._standing(self.alerts.read())
 
-    def _watch(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """Update the first record and the first closing time of the shipments mentioned."""
-        closing = F.when(~has_status(*statuses.OPEN), F.col("sent_at"))
-        arrived = clean_records(records, self.rules).withColumns(
-            {"opened_at": F.col("sent_at"), "closed_at": closing}
-        )
-        known = self.watched.read(before=batch_id, only=arrived)
-        merged = (
-            known.union(arrived.select(*_WATCHED.names))
-            .groupBy(*_KEY)
-            .agg(
-                F.min(F.struct("opened_at", "record_id", "status", "carrier")).alias("first"),
-                F.min("closed_at").alias("closed_at"),
-            )
-        )
-        return self.watched.write(batch_id, merged.select(*_KEY, "first.*", "closed_at"))
-
     def _time(self, before: int) -> Column:
         latest = self.clock.read(before).agg(F.max("sent_at").cast("string")).first()[0]
         return F.lit(latest).cast(schemas.MOMENT)
@@ -100,6 +94,21 @@ class OverdueAlerts(InboxJob):
         return alerts.where(~F.col("is_withdrawn")).drop("is_withdrawn")
 
 
+def _merged(known: DataFrame, records: DataFrame) -> DataFrame:
+    """Each shipment's first record and first closing time; `is_changed` if it has new records."""
+    closing = F.when(~has_status(*statuses.OPEN), F.col("sent_at"))
+    arrived = records.withColumns({"opened_at": F.col("sent_at"), "closed_at": closing})
+    both = known.withColumn("is_changed", F.lit(False)).union(
+        arrived.select(*_WATCHED.names, F.lit(True))
+    )
+    merged = both.groupBy(*_KEY).agg(
+        F.min(F.struct("opened_at", "record_id", "status", "carrier")).alias("first"),
+        F.min("closed_at").alias("closed_at"),
+        F.bool_or("is_changed").alias("is_changed"),
+    )
+    return merged.select(*_KEY, "first.*", "closed_at", "is_changed")
+
+
 def _updates(standing: DataFrame, due: DataFrame) -> DataFrame:
     """The alerts that are new, corrected or withdrawn; unchanged ones are not written again."""
     alert, old, new = F.struct(*_ALERT.names), F.col("old"), F.col("new")

@@ -19,6 +19,7 @@ from parcelmill.streaming.job import InboxJob
 from parcelmill.streaming.latest import CarrierFailures, LatestStatus, MonthlyPerformance
 from parcelmill.streaming.overdue import OverdueAlerts
 from parcelmill.streaming.validation import FactRows, QualityMonitor, Validation
+from parcelmill.streaming.warehouse import IncrementalWarehouse
 
 DELIVERIES = 3
 
@@ -36,15 +37,28 @@ def _backfill(job: InboxJob, data_dir: str) -> DataFrame:
     return job.result()
 
 
-def incremental_csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge CSV files into Silver and quarantine as they arrive, reading each only once."""
-    job, export = IncrementalCleaning(spark, *_folders(spark)), tables.export_lines(spark, data_dir)
+def _deliver_export(job: IncrementalCleaning, data_dir: str) -> None:
+    export = tables.export_lines(job.spark, data_dir)
     for lines in split_deliveries(export, F.hash("file_name"), DELIVERIES):
         land_lines(lines, job.inbox)
         job.catch_up()
+
+
+def incremental_csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge CSV files into Silver and quarantine as they arrive, reading each only once."""
+    job = IncrementalCleaning(spark, *_folders(spark))
+    _deliver_export(job, data_dir)
     return job.result()
 
 
+def incremental_export_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry CSV files through to the star schema as they arrive; return the monthly report."""
+    job = IncrementalWarehouse(new_folder(spark, "inbox"), Target.scratch(spark))
+    _deliver_export(job, data_dir)
+    job.verify()
+    return job.target.gold.table("shipment_performance")
+
+
 def upsert_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into a copy of the warehouse table, so that the last record sent wins."""
     job = LatestStatus(spark, *_folders(spark))

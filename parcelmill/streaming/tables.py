@@ -7,8 +7,9 @@ before itself. No batch rewrites what an earlier one stored.
 
 import re
 from collections.abc import Sequence
+from itertools import count, takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,67 +17,100 @@ from parcelmill import schemas
 from parcelmill.operators.joins import skewed_join
 from parcelmill.sources import files
 from parcelmill.sources.parquet import COMPLETE_MARKER, is_complete, read_parquet, write_parquet
+from parcelmill.streaming.keys import KeySet
 
 _SNAPSHOTS, _BATCHES = "snapshots", "batches"
 
 # Streams number their batches from 0.
 _BEFORE_ANY_BATCH = -1
 
+# A page is the least that a lookup by key can read.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 
 class BatchLog:
-    """An append-only table: its latest snapshot, if any, and a folder for each batch since."""
+    """An append-only table: its latest snapshot, if any, and a folder for each batch since.
+
+    Files are sorted by the columns `sorted_by`, and a snapshot's files hold separate ranges.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, sorted_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.sorted_by = list(sorted_by)
 
     def initialize(self, rows: DataFrame) -> DataFrame:
         """Store the rows that the table starts with, once, and return them as stored."""
-        if self._complete(_BATCHES, before=None) and not self._complete(_SNAPSHOTS, before=0):
+        if self._has(_BATCHES, 0) and not self._has(_SNAPSHOTS, _BEFORE_ANY_BATCH):
             raise ValueError(f"{self.path} already has batches that started from no rows.")
         return self._store(_SNAPSHOTS, _BEFORE_ANY_BATCH, rows)
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows, unless an earlier attempt did, and return them as stored."""
+        if batch_id and not self._has(_BATCHES, batch_id - 1):
+            raise ValueError(f"{self.path} lacks the batch before number {batch_id}.")
         return self._store(_BATCHES, batch_id, rows)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those from before a batch."""
+    def read(self, before: int | None = None, only: KeySet | None = None) -> DataFrame:
+        """The current rows, or those from before a batch; `only` narrows them to some keys."""
         snapshot, pending = self._visible(before)
-        return self._load(_SNAPSHOTS, snapshot).union(self._load(_BATCHES, pending)).drop("batch")
+        rows = self._load(_SNAPSHOTS, snapshot, only).union(self._load(_BATCHES, pending, only))
+        return rows.drop("batch")
+
+    def as_sql(self, columns: Sequence[str]) -> str:
+        """A query for the current rows, to publish as a view."""
+        snapshot, pending = self._visible(before=None)
+        rows = f"{self._sql(_SNAPSHOTS, snapshot)} UNION ALL {self._sql(_BATCHES, pending)}"
+        return f"SELECT {', '.join(columns)} FROM ({rows})"
 
     def compact(self) -> None:
         """Store a snapshot, so that reads can skip the batches up to now."""
-        for last in self._complete(_BATCHES, before=None)[-1:]:
+        for last in self._visible(before=None)[1][-1:]:
             self._store(_SNAPSHOTS, last, self.read(before=last + 1))
 
+    def _folder(self, kind: str, number: int) -> str:
+        return f"{self.path}/{kind}/batch={number}"
+
+    def _has(self, kind: str, number: int) -> bool:
+        return is_complete(self.spark, self._folder(kind, number))
+
     def _store(self, kind: str, number: int, rows: DataFrame) -> DataFrame:
-        folder = f"{self.path}/{kind}/batch={number}"
-        if not is_complete(self.spark, folder):
-            columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-            write_parquet(rows.select(*columns), folder, mode="overwrite")
-        return read_parquet(self.spark, folder, self.schema)
-
-    def _complete(self, kind: str, before: int | None) -> list[int]:
-        markers = files.find(self.spark, f"{self.path}/{kind}", f"batch=*/{COMPLETE_MARKER}")
-        numbers = [int(re.search(r"batch=(-?\d+)/[^/]+$", marker).group(1)) for marker in markers]
-        return sorted(number for number in numbers if before is None or number < before)
+        if not self._has(kind, number):
+            rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+            if self.sorted_by:
+                sort = rows.sort if kind == _SNAPSHOTS else rows.sortWithinPartitions
+                rows = sort(self.sorted_by)
+            options = _SMALL_PAGES if self.sorted_by else {}
+            write_parquet(rows, self._folder(kind, number), mode="overwrite", options=options)
+        return read_parquet(self.spark, self._folder(kind, number), self.schema)
 
     def _visible(self, before: int | None) -> tuple[list[int], list[int]]:
         """The numbers of the latest snapshot, if any, and of the batches after it."""
-        snapshot = self._complete(_SNAPSHOTS, before)[-1:]
-        since = max(snapshot, default=_BEFORE_ANY_BATCH)
-        return snapshot, [number for number in self._complete(_BATCHES, before) if number > since]
+        markers = files.find(self.spark, f"{self.path}/{_SNAPSHOTS}", f"batch=*/{COMPLETE_MARKER}")
+        numbers = [int(re.search(r"batch=(-?\d+)/[^/]+$", marker).group(1)) for marker in markers]
+        snapshot = sorted(number for number in numbers if before is None or number < before)[-1:]
+        later = count(max(snapshot, default=_BEFORE_ANY_BATCH) + 1)
+        return snapshot, list(takewhile(lambda n: n != before and self._has(_BATCHES, n), later))
 
-    def _load(self, kind: str, numbers: Sequence[int]) -> DataFrame:
+    def _load(self, kind: str, numbers: Sequence[int], only: KeySet | None) -> DataFrame:
         """The rows of these folders, with their number in `batch`."""
-        schema, root = schemas.layout(self.schema, batch=schemas.LONG), f"{self.path}/{kind}"
+        schema = schemas.layout(self.schema, batch=schemas.LONG)
         if not numbers:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(1).select(*nulls).where(F.lit(False))
-        folders = [f"{root}/batch={number}" for number in numbers]
-        return self.spark.read.schema(schema).option("basePath", root).parquet(*folders)
+            return self.spark.sql(self._sql(kind, numbers))
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{kind}")
+        rows = reader.parquet(*[self._folder(kind, number) for number in numbers])
+        return rows if only is None else only.restrict(rows)
+
+    def _sql(self, kind: str, numbers: Sequence[int]) -> str:
+        nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
+        parts = [f"SELECT {', '.join(nulls)}, 0L AS batch WHERE false"]
+        for number in numbers:
+            folder = files.qualified(self.spark, self._folder(kind, number)).replace("`", "``")
+            parts.append(f"SELECT {', '.join(self.schema.names)}, {number} FROM parquet.`{folder}`")
+        return " UNION ALL ".join(parts)
 
 
 class KeyedTable(BatchLog):
@@ -86,34 +120,24 @@ class KeyedTable(BatchLog):
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, sorted_by=keys)
         self.keys = list(keys)
 
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those from before a batch.
-
-        `only` narrows them, before any merging, to the values of the key columns that it has.
-        """
-
-        def load(kind: str, numbers: list[int]) -> DataFrame:
-            rows = self._load(kind, numbers)
-            if only is None or not numbers:
-                return rows
-            on = [key for key in self.keys if key in only.columns]
-            return skewed_join(rows, only.select(*on).distinct(), on, "left_semi")
-
+    def read(self, before: int | None = None, only: KeySet | None = None) -> DataFrame:
         snapshot, pending = self._visible(before)
-        changes = load(_BATCHES, pending)
-        rows = load(_SNAPSHOTS, snapshot).unionByName(changes)
+        changes = self._load(_BATCHES, pending, only)
+        rows = self._load(_SNAPSHOTS, snapshot, only).union(changes)
         if len(snapshot) + len(pending) > 1:
             latest = changes.groupBy(*self.keys).agg(F.max("batch").alias("latest"))
             rows = skewed_join(rows, latest, self.keys, "left")
             rows = rows.where(F.col("latest").isNull() | (F.col("batch") == F.col("latest")))
         return rows.select(*self.schema.names)
 
-    def keys_that_may_meet(self, condition: Column, before: int | None = None) -> DataFrame:
-        """The keys with a current or replaced row that meets the condition, without a shuffle."""
-        return super().read(before).where(condition).select(*self.keys)
+    def as_sql(self, columns: Sequence[str]) -> str:
+        keys, changes = ", ".join(self.keys), self._sql(_BATCHES, self._visible(before=None)[1])
+        return f"""{super().as_sql(columns)}
+            LEFT JOIN (SELECT {keys}, max(batch) AS latest FROM ({changes}) GROUP BY {keys})
+            USING ({keys}) WHERE latest IS NULL OR batch = latest"""
 
 
 class TotalsTable(KeyedTable):

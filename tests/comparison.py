@@ -24,6 +24,23 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned_rows(df: DataFrame, folder: str) -> int:
+    """Run the frame, and count the rows below the folder that its scans could not skip."""
+
+    def count(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return count(node.plan())
+        if name.startswith("Scan parquet") and folder in node.relation().inputFiles()[0]:
+            return node.metrics().apply("numOutputRows").value()
+        return sum(count(node.children().apply(at)) for at in range(node.children().size()))
+
+    df.collect()
+    return count(df._jdf.queryExecution().executedPlan())
+
+
 def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> None:
     with open_tables(data_dir) as connection:
         expected = connection.sql(specs.statement(name))

@@ -2,21 +2,27 @@
 
 import os
 from datetime import datetime
+from functools import partial
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import SparkRuntimeException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from parcelmill import schemas
 from parcelmill.plans.cleaning import layers
+from parcelmill.plans.warehouse import star
+from parcelmill.plans.warehouse.reports import REPORTS, run_report
 from parcelmill.sources import tables
+from parcelmill.sources.catalog import Target
 from parcelmill.streaming.exports import IncrementalCleaning
 from parcelmill.streaming.history import StatusHistory
-from parcelmill.streaming.latest import CarrierFailures, MonthlyPerformance
+from parcelmill.streaming.keys import KeySet
+from parcelmill.streaming.latest import CarrierFailures, LatestStatus, MonthlyPerformance
 from parcelmill.streaming.overdue import OverdueAlerts
 from parcelmill.streaming.tables import BatchLog, KeyedTable
-from parcelmill.streaming.validation import QualityMonitor, Validation
-from tests.comparison import assert_matches_statement, assert_same_rows
+from parcelmill.streaming.validation import FactRows, QualityMonitor, Validation
+from parcelmill.streaming.warehouse import IncrementalWarehouse
+from tests.comparison import assert_matches_statement, assert_same_rows, scanned_rows
 from tests.rows import csv_text, frame, march, raw, record, trusted
 
 PAIRS = schemas.layout(key=schemas.TEXT, value=schemas.LONG)
@@ -28,12 +34,40 @@ def folders(tmp_path) -> tuple[str, str]:
     return str(tmp_path / "inbox"), str(tmp_path / "job")
 
 
+@pytest.fixture(scope="module")
+def large_state(spark, tmp_path_factory) -> KeyedTable:
+    """300,000 keys that arrive in no order, of which a batch has replaced every third."""
+    table = KeyedTable(spark, str(tmp_path_factory.mktemp("state")), PAIRS, ["key"])
+    rows = spark.range(300_000).sort(F.hash("id")).selectExpr("printf('S%07d', id) AS key", "id")
+    table.initialize(rows.withColumn("value", F.col("id")))
+    table.write(0, rows.where("id % 3 = 0").withColumn("value", -F.col("id")).coalesce(1))
+    return table
+
+
 def deliver(job, *records: dict) -> list:
     frame(job.spark, list(records), schemas.FEED).write.parquet(job.inbox, mode="append")
     job.catch_up()
     return sorted(job.result().collect())
 
 
+def stop_inside_the_batch(start_job, table: str) -> None:
+    """Stop the next batch twice: just before it writes the table, and just after."""
+    write = BatchLog.write
+    for stop_after_writing in (False, True):
+
+        def stopping(log, batch_id, rows, written=stop_after_writing):
+            if not log.path.endswith(table):
+                return write(log, batch_id, rows)
+            if written:
+                write(log, batch_id, rows)
+            raise InterruptedError("stopped")
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(BatchLog, "write", stopping)
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                start_job().catch_up()
+
+
 def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     log, rows = BatchLog(spark, str(tmp_path), PAIRS), spark.createDataFrame([("a", 1)], PAIRS)
     assert log.read().isEmpty()
@@ -60,7 +94,22 @@ def test_a_batch_replaces_all_rows_of_its_keys_also_across_compaction(spark, tmp
     table.write(1, spark.createDataFrame([("b", 2), ("b", 3)], PAIRS))
 
     assert_same_rows(table.read(), [("a", 1), ("b", 2), ("b", 3), *untouched])
-    assert_same_rows(table.read(before=0, only=spark.sql("SELECT 'a' AS key")), [("a", 0)] * 2)
+    only_a = KeySet(spark.sql("SELECT 'a' AS key"), "key")
+    assert_same_rows(table.read(before=0, only=only_a), [("a", 0)] * 2)
+    assert_same_rows(spark.sql(table.as_sql(PAIRS.names)), table.read())
+    with pytest.raises(ValueError, match="lacks the batch"):
+        table.write(3, table.read())
+
+
+@pytest.mark.parametrize(
+    ("numbers", "most_rows"),
+    [([], 0), ([123_456], 3000), ([7, 70_001, 299_999], 9000), (range(5000, 9000), 25_000)],
+)
+def test_a_small_batch_reads_only_its_part_of_a_large_state(large_state, numbers, most_rows):
+    keys = large_state.spark.createDataFrame([(f"S{n:07d}", n) for n in numbers], PAIRS)
+    found = large_state.read(only=KeySet(keys, "key"))
+    assert scanned_rows(found, large_state.path) <= most_rows
+    assert_same_rows(found, [(f"S{n:07d}", -n if n % 3 == 0 else n) for n in numbers])
 
 
 @pytest.mark.parametrize(
@@ -71,29 +120,25 @@ def test_a_batch_replaces_all_rows_of_its_keys_also_across_compaction(spark, tmp
         (CarrierFailures, "stream_carrier_failures", "report"),
         (StatusHistory, "shipment_status_history", "periods"),
         (OverdueAlerts, "stream_overdue_shipments", "alerts"),
+        (LatestStatus, "upsert_latest_status", "shipments"),
+        (MonthlyPerformance, "refresh_monthly_performance", "report"),
+        (FactRows, "stream_fact_rows", "fact"),
     ],
 )
 def test_stops_redelivery_and_arrival_order_change_nothing(
-    spark, odd_dir, folders, monkeypatch, job_type, statement, last_table
+    spark, odd_dir, folders, job_type, statement, last_table
 ):
-    feed, write = tables.shipment_feed(spark, odd_dir), BatchLog.write
+    feed = tables.shipment_feed(spark, odd_dir)
+    silver = tables.warehouse_shipments(spark, odd_dir)
+    if job_type in (LatestStatus, MonthlyPerformance):
+        job_type(spark, *folders).initialize(silver)
+    if job_type is FactRows:
+        job_type = partial(FactRows, dims=star.derive_dimensions(silver))
     feed.where(F.hash("record_id") < 0).write.parquet(folders[0], mode="append")
     job_type(spark, *folders).catch_up()
     feed.write.parquet(folders[0], mode="append")
 
-    for stop_after_writing in (False, True):
-
-        def stopping(log, batch_id, rows, written=stop_after_writing):
-            if not log.path.endswith(last_table):
-                return write(log, batch_id, rows)
-            if written:
-                write(log, batch_id, rows)
-            raise InterruptedError("stopped")
-
-        monkeypatch.setattr(BatchLog, "write", stopping)
-        with pytest.raises(StreamingQueryException, match="stopped"):
-            job_type(spark, *folders).catch_up()
-        monkeypatch.undo()
+    stop_inside_the_batch(lambda: job_type(spark, *folders), last_table)
 
     resumed = job_type(spark, *folders)
     resumed.catch_up()
@@ -141,8 +186,9 @@ def test_a_report_rewrites_only_the_groups_that_change(spark, folders):
     assert {row.carrier for row in written.collect()} == {"Alder", "Birch"}
 
 
-def test_a_polling_job_picks_up_new_files(spark, folders):
+def test_a_polling_job_picks_up_new_files_and_compacts_itself(spark, folders):
     job = QualityMonitor(spark, *folders)
+    job.compact_every = 1
     running = job.start(every="100 milliseconds")
     try:
         frame(spark, [record(1, 0, "junk")], schemas.FEED).write.parquet(job.inbox, mode="append")
@@ -150,6 +196,28 @@ def test_a_polling_job_picks_up_new_files(spark, folders):
     finally:
         running.stop()
     assert job.result().first().is_alert
+    assert all("/snapshots/" in path for path in job.result().inputFiles())
+
+
+@pytest.mark.parametrize("job_type", [LatestStatus, CarrierFailures])
+@pytest.mark.parametrize("deliveries", [[[1, 2]], [[1], [2]], [[2], [1]]])
+def test_an_oversized_cost_fails_only_while_it_is_current(spark, folders, job_type, deliveries):
+    job, costs = job_type(spark, *folders), {1: 1e6, 2: 12.0}
+    for numbers in deliveries:
+        records = [record(n, n, status="FAILED", shipping_cost=costs[n]) for n in numbers]
+        if numbers == deliveries[0] == [1]:
+            with pytest.raises(SparkRuntimeException, match="does not fit"):
+                deliver(job, *records)
+        else:
+            (row,) = deliver(job, *records)
+            assert [row[name] for name in row.asDict() if name.endswith("cost")] == [12]
+
+
+def test_a_redelivered_unusable_record_is_rejected_once(spark, folders):
+    job = LatestStatus(spark, *folders)
+    deliver(job, record(1, 0, "junk"), record(1, 0, "junk"))
+    deliver(job, record(1, 0, "junk"), record(2, 0, "junk"))
+    assert_same_rows(job.rejected.read().select("record_id"), [(1,), (2,)])
 
 
 def test_incremental_cleaning_equals_cleaning_everything_at_once(spark, tmp_path, folders):
@@ -164,6 +232,8 @@ def test_incremental_cleaning_equals_cleaning_everything_at_once(spark, tmp_path
         if number == 1:
             os.utime(source, (1, 1))
         job = IncrementalCleaning(spark, *folders)
+        if number:
+            stop_inside_the_batch(lambda: job, ["silver", "first_rows"][number - 1])
         job.catch_up()
         source.write_text("a file that has been read is not read again\n")
     job.catch_up()
@@ -173,3 +243,32 @@ def test_incremental_cleaning_equals_cleaning_everything_at_once(spark, tmp_path
     assert_same_rows(job.quarantine.read(), layers.quarantine(bronze))
     sources = sorted(row.source_file[-5:] for row in job.malformed_lines().collect())
     assert sources == ["0.csv", "1.csv", "2.csv"]
+
+
+def test_an_incremental_warehouse_equals_a_full_build_after_every_delivery(spark, tmp_path):
+    late = {"shipment_date": march(9), "carrier": "Birch", "failure_reason": None}
+    deliveries = [
+        [raw(origin="London"), raw("S0000002", **late), raw("S0000004")],
+        # The new place gives the first shipment a second location, until it is displaced again.
+        [raw("S0000003", shipment_date=march(9), origin="London, UK"), raw("junk")],
+        [raw("S0000002", status="FAILED"), raw("S0000003")],
+    ]
+    target, seen = Target.scratch(spark), []
+    for number, rows in enumerate(deliveries):
+        (tmp_path / f"{number}.csv").write_text(csv_text(rows))
+        job, seen = IncrementalWarehouse(str(tmp_path), target), seen + rows
+        if number == 2:
+            stop_inside_the_batch(lambda: job, "fact")
+        job.catch_up()
+        (tmp_path / f"{number}.csv").write_text("a file that has been read is not read again\n")
+
+        bronze = frame(spark, seen, schemas.BRONZE)
+        rebuilt = star.derive_star(layers.silver_from_bronze(bronze))
+        for model, expected in {**rebuilt, **{r: run_report(r, rebuilt) for r in REPORTS}}.items():
+            assert_same_rows(target.gold.table(model), expected)
+
+    assert_same_rows(target.silver.table("shipments"), layers.silver_from_bronze(bronze))
+    assert_same_rows(target.quarantine.table("shipments"), layers.quarantine(bronze))
+    rekeyed = spark.read.parquet(f"{job.folder}/fact/batches").where("shipment_id = 'S0000004'")
+    assert rekeyed.count() == 1
+    assert [row.verdict for row in job.verify().collect()] == ["pass"] * 40
