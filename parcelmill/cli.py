@@ -15,20 +15,23 @@ from parcelmill.plans.analytics import kpis
 from parcelmill.plans.analytics.facts import StarFacts
 from parcelmill.plans.cleaning import corrections, export
 from parcelmill.plans.cleaning.rules import REVISED_RULES, STANDARD_RULES
-from parcelmill.plans.synthetic.shipments import inject_defects, synthesize_shipments
 from parcelmill.plans.warehouse import gold, loading, star
+from parcelmill.plans.warehouse.datasets import catalog_run
+from parcelmill.plans.warehouse.members import add_members
 from parcelmill.plans.warehouse.refresh import check_target, refresh
+from parcelmill.plans.warehouse.releases import promote
+from parcelmill.plans.warehouse.repair import repair
 from parcelmill.plans.warehouse.reports import REPORTS, run_report
 from parcelmill.queries import QUERIES
 from parcelmill.session import build_session
 from parcelmill.sources.catalog import TARGETS, Target
-from parcelmill.sources.csv import write_csv
 from parcelmill.sources.parquet import read_parquet, write_parquet
 from parcelmill.streaming.exports import IncrementalCleaning
 from parcelmill.streaming.history import StatusHistory
 from parcelmill.streaming.latest import CarrierFailures, LatestStatus, MonthlyPerformance
 from parcelmill.streaming.overdue import OverdueAlerts
-from parcelmill.streaming.validation import QualityMonitor, Validation
+from parcelmill.streaming.validation import FactRows, QualityMonitor, Validation
+from parcelmill.streaming.warehouse import IncrementalWarehouse
 
 RULES = {"standard": STANDARD_RULES, "revised": REVISED_RULES}
 
@@ -55,12 +58,6 @@ INBOX_JOBS = {
 }
 
 
-def generate(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write a synthetic raw export with the usual defects as CSV."""
-    sound = synthesize_shipments(spark.range(args.rows), "id", args.seed, _calendar(args))
-    write_csv(inject_defects(sound, seed=args.seed), args.csv_dir)
-
-
 def clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean a folder of CSV files into Parquet folders for Silver and quarantine."""
     rules = RULES[args.rules]
@@ -98,6 +95,51 @@ def run(spark: SparkSession, args: argparse.Namespace) -> int:
     return _verdict(refresh(args.csv_dir, _target(spark, args), RULES[args.rules], _calendar(args)))
 
 
+def update(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Carry only new CSV files through to the star schema and its reports; exit like `check`."""
+    target = _target(spark, args)
+    job = IncrementalWarehouse(args.csv_dir, target, RULES[args.rules], _calendar(args))
+    job.catch_up()
+    if args.every:
+        job.start(args.every).awaitTermination()
+    _show(target.gold.table("carrier_failure_summary"))
+    return _verdict(job.verify())
+
+
+def catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the format, size, columns, check results and location of each dataset of a run."""
+    target = _target(spark, args)
+    _show(catalog_run(args.csv_dir, target, args.owner, RULES[args.rules], _calendar(args)))
+
+
+def mend(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Set a Silver table's faulty and repeated rows aside, and build a target from the rest."""
+    silver = read_parquet(spark, args.silver_dir, schemas.SILVER)
+    _show(repair(silver, _target(spark, args), _calendar(args)).groupBy("disposition").count())
+
+
+def release(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Publish the dev build to prod; exit with 1 instead if it breaks a check that passed there."""
+    dev = Target(spark, args.warehouse, "dev")
+    comparison = promote(dev, dev.sibling("prod"))
+    _show(comparison)
+    return int(not comparison.first().is_promoted)
+
+
+def extend(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the carriers, statuses, reasons and places of feed records to a target's dimensions."""
+    target, records = _target(spark, args), read_parquet(spark, args.feed_dir, schemas.FEED)
+    _show(add_members(records, _silver(target, args), target))
+
+
+def key(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn the new feed records of an inbox into fact rows, keyed from a target's dimensions."""
+    dims = gold.stored_models(_target(spark, args), star.DIMENSIONS)
+    job = FactRows(spark, args.inbox, args.job_dir, dims, RULES[args.rules])
+    job.start(args.every).awaitTermination()
+    _show(job.result())
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute a report from a target's stored star schema."""
     models = gold.stored_models(_target(spark, args))
@@ -137,8 +179,9 @@ _ARGUMENTS = {
     "job_dir": dict(help="folder for the job's progress and tables"),
     "query": dict(choices=QUERIES, metavar="query"),
     "data_dir": dict(help="folder with the input tables as <name>.parquet"),
-    "--rows": dict(type=int, default=1_000_000, help="default: %(default)s"),
-    "--seed": dict(type=int, default=42, help="default: %(default)s"),
+    "silver_dir": dict(help="Parquet folder of a Silver table"),
+    "feed_dir": dict(help="Parquet folder of feed records"),
+    "owner": dict(help="who answers for the datasets"),
     "--rules": dict(choices=RULES, default="standard", help="default: %(default)s"),
     "--target": dict(choices=TARGETS, default="dev", help="default: %(default)s"),
     "--version": dict(default="current", help="a new name replaces the tables instead of adding"),
@@ -158,13 +201,18 @@ _ARGUMENTS = {
 }
 
 _COMMANDS = {
-    generate: ["csv_dir", "--rows", "--seed", "--calendar"],
     clean: ["csv_dir", "cleaned_dir", "--rules"],
     replay: ["resent_dir", "cleaned_dir", "name", "--rules"],
     load: ["cleaned_dir", "warehouse", "--target", "--version"],
     build: ["warehouse", "--target", "--source", "--select", "--calendar"],
     check: ["warehouse", "--target", "--source"],
     run: ["csv_dir", "warehouse", "--target", "--rules", "--calendar"],
+    update: ["csv_dir", "warehouse", "--target", "--rules", "--calendar", "--every"],
+    catalog: ["csv_dir", "warehouse", "owner", "--target", "--rules", "--calendar"],
+    mend: ["silver_dir", "warehouse", "--target", "--calendar"],
+    release: ["warehouse"],
+    extend: ["feed_dir", "warehouse", "--target", "--source"],
+    key: ["inbox", "job_dir", "warehouse", "--target", "--rules", "--every"],
     report: ["report", "warehouse", "--target", "--calendar", "--output"],
     follow: ["job", "inbox", "job_dir", "--rules", "--start-from", "--every", "--compact"],
     query: ["query", "data_dir", "--output"],

@@ -96,5 +96,3 @@ FEED = layout(ENVELOPE, BRONZE)
 EXPORT_LINES = layout(line_id=LONG, file_name=TEXT, line_no=INT, line_text=TEXT)
 
 MALFORMED_LINES = layout(source_file=TEXT, line_text=TEXT)
-
-ORDER_KEYS = layout(o_orderkey=LONG)

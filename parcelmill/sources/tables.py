@@ -29,8 +29,3 @@ def warehouse_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 def shipment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived feed records, each the raw state of one shipment at one moment."""
     return read_parquet(spark, f"{data_dir}/shipment_feed.parquet", schemas.FEED)
-
-
-def order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of each customer order, as `o_orderkey`."""
-    return read_parquet(spark, f"{data_dir}/orders.parquet", schemas.ORDER_KEYS)

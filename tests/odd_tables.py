@@ -23,7 +23,6 @@ LAYOUTS = {
     "export_lines": schemas.EXPORT_LINES,
     "warehouse_shipments": schemas.SILVER,
     "shipment_feed": schemas.FEED,
-    "orders": schemas.ORDER_KEYS,
 }
 
 ODD_IDS = [
@@ -83,7 +82,6 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "export_lines": maker.export(maker.with_copies([maker.raw_row() for _ in range(500)])),
         "warehouse_shipments": maker.with_copies([maker.silver_row() for _ in range(1500)]),
         "shipment_feed": maker.with_copies([maker.record(number) for number in range(900)]),
-        "orders": [(number,) for number in range(50)],
     }
 
 

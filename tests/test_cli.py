@@ -1,20 +1,31 @@
-"""The command line, from a generated export to a report."""
+"""The command line, from a made-up export to a report."""
+
+from functools import partial
 
 import pytest
 
-from parcelmill import schemas
+from parcelmill import cli, schemas
 from parcelmill.cli import main
 from parcelmill.queries import QUERIES
+from parcelmill.sources.catalog import Target
+from parcelmill.sources.csv import write_csv
 from tests.comparison import assert_matches_statement
 from tests.rows import csv_text, frame, raw, record, trusted
 
-pytestmark = pytest.mark.usefixtures("spark")
+
+@pytest.fixture(autouse=True)
+def own_namespaces(spark, monkeypatch):
+    """Each test has a warehouse of its own, but all of them share the session's catalog."""
+    monkeypatch.setattr(cli, "Target", partial(Target, project=Target.scratch(spark).prefix))
 
 
-def test_the_stages_one_by_one(tmp_path, capsys):
+def test_the_stages_one_by_one(spark, tmp_path, capsys):
     export, cleaned, warehouse = (str(tmp_path / name) for name in ("csv", "cleaned", "warehouse"))
+    lost = raw("S0000002", status="FAILED", failure_reason="Package lost", carrier="Birch")
+    write_csv(frame(spark, [raw(), lost, raw("junk")], schemas.BRONZE), export)
+    feed = str(tmp_path / "feed")
+    frame(spark, [record(1, 0, "S0000003", carrier="Cedar")], schemas.FEED).write.parquet(feed)
     commands = [
-        ["generate", export, "--rows", "2000"],
         ["clean", export, cleaned],
         ["load", cleaned, warehouse],
         ["build", warehouse],
@@ -23,10 +34,21 @@ def test_the_stages_one_by_one(tmp_path, capsys):
         ["check", warehouse, "--source", f"{cleaned}/silver"],
         ["report", "carrier_failure_summary", warehouse],
         ["report", "failures_by_reason", warehouse],
+        ["extend", feed, warehouse],
+        ["key", feed, str(tmp_path / "job"), warehouse],
+        ["mend", f"{cleaned}/silver", warehouse, "--target", "prod"],
+        ["release", warehouse],
     ]
     assert [main(command) for command in commands] == [0] * len(commands)
     printed = capsys.readouterr().out
-    assert "Albatross Parcel" in printed and "Package lost" in printed
+    assert all(text in printed for text in ("Birch", "Package lost", "Cedar", "S0000003", "kept"))
+
+
+def test_new_files_are_carried_through_to_the_reports(tmp_path, capsys):
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "monday.csv").write_text(csv_text([raw()]))
+    assert main(["update", str(tmp_path / "csv"), str(tmp_path / "warehouse")]) == 0
+    assert "Alder" in capsys.readouterr().out
 
 
 def test_resent_rows_are_replayed(spark, tmp_path, capsys):
@@ -50,10 +72,14 @@ def test_an_inbox_job_can_start_from_a_silver_table(spark, tmp_path, capsys):
         main(["follow", "quality", *arguments])
 
 
-def test_a_failed_check_sets_the_exit_status(tmp_path):
+def test_a_failed_check_sets_the_exit_status_and_a_run_can_be_catalogued(tmp_path, capsys):
     (tmp_path / "export.csv").write_text(csv_text([raw(carrier=None)]))
     command = ["run", str(tmp_path / "export.csv"), str(tmp_path / "warehouse"), "--target", "prod"]
-    assert main(command) == 1
+    cataloguing = ["catalog", *command[1:3], "night-shift", *command[3:]]
+    with pytest.raises(LookupError, match="no finished run"):
+        main(cataloguing)
+    assert (main(command), main(cataloguing)) == (1, 0)
+    assert capsys.readouterr().out.count("night-shift") == 12
 
 
 def test_a_query_can_be_written_out(spark, odd_dir, tmp_path):
