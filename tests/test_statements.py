@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from parcelmill import specs
 from parcelmill.queries import QUERIES
@@ -12,8 +13,27 @@ STATED = [name for name in QUERIES if specs.has_statement(name)]
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    plan = physical_plan(rows)
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+
+
+@pytest.fixture(scope="module")
+def checked_writes():
+    """Check the plan behind every write; a stored result's own plan is only a scan."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *args, **kwargs):
+        assert_scalable(writer._df)
+        write(writer, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
 @pytest.fixture(scope="module")
-def comparisons(request, spark, skewed_spark, sample_dir, odd_dir, empty_dir):
+def comparisons(request, checked_writes, spark, skewed_spark, sample_dir, odd_dir, empty_dir):
     """Run the selected comparisons side by side; one alone leaves most cores idle."""
     setups = {
         "sample": (spark, sample_dir),
@@ -24,12 +44,11 @@ def comparisons(request, spark, skewed_spark, sample_dir, odd_dir, empty_dir):
     def compare(name: str, tables: str) -> None:
         session, data_dir = setups[tables]
         result = QUERIES[name](session, data_dir)
-        plan = physical_plan(result)
-        assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+        assert_scalable(result)
         assert_matches_statement(result, name, data_dir)
 
     cases = [item.callspec.params for item in request.session.items if item.path == request.path]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
