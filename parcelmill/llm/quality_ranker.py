@@ -74,17 +74,14 @@ def train_on_labels(
         digest = F.xxhash64(F.lit(seed), "doc_id", "quality", "features")
         sample = bounded_sample(corpus.join(usable, "doc_id"), max_labelled, digest).toArrow()
         features, is_good = _matrix(sample["features"]), sample["quality"].to_numpy() == 1
+        good, bad = features[is_good], features[~is_good]
 
-        random, differences = np.random.default_rng(seed), features[:0]
-        if 0 < is_good.sum() < len(is_good):
-            good, bad = features[is_good], features[~is_good]
-            differences = random.choice(good, n_pairs) - random.choice(bad, n_pairs)
-        weights = fit_bradley_terry(differences)
-
-        cuts, shares = _quantiles(corpus, weights)
+        random, n_drawn = np.random.default_rng(seed), n_pairs if len(good) and len(bad) else 0
+        weights = fit_bradley_terry(random.choice(good, n_drawn) - random.choice(bad, n_drawn))
+        quantiles = _Quantiles(corpus, weights)
         if reject_share is None:
-            reject_share = shares[_best_cut(cuts, features @ weights, is_good)]
-        return _ranker(weights, cuts, shares, reject_share)
+            reject_share = quantiles.best_share(good, bad)
+        return quantiles.ranker(reject_share)
 
 
 def train_on_preferences(
@@ -108,8 +105,7 @@ def train_on_preferences(
             pairs = pairs.join(by_id.toDF(side, f"{side}_features"), side)
         sample = pairs.orderBy(digest).toArrow()
         differences = _matrix(sample["winner_features"]) - _matrix(sample["loser_features"])
-        weights = fit_bradley_terry(differences)
-        return _ranker(weights, *_quantiles(corpus, weights), reject_share)
+        return _Quantiles(corpus, fit_bradley_terry(differences)).ranker(reject_share)
 
 
 def fit_bradley_terry(differences: np.ndarray) -> np.ndarray:
@@ -155,27 +151,26 @@ def _strength(weights: np.ndarray | tuple[float, ...]) -> Column:
     return F.greatest(F.least(total, F.lit(_EXTREME_STRENGTH)), F.lit(-_EXTREME_STRENGTH))
 
 
-def _quantiles(corpus: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every cut between the corpus's strengths, and the share of documents below each."""
-    bins = corpus.groupBy(F.floor(_strength(weights) * _BINS_PER_UNIT)).count().collect()
-    floors, counts = np.array(sorted(bins) or [(0, 1)]).T
-    cuts = np.r_[floors[0], (floors[:-1] + 1 + floors[1:]) / 2] / _BINS_PER_UNIT
-    return cuts, (counts.cumsum() - counts) / counts.sum()
-
-
-def _best_cut(cuts: np.ndarray, strengths: np.ndarray, is_good: np.ndarray) -> int:
-    """The cut with the fewest labelled rows on the wrong side; of several, the most central."""
-    good_below, bad_below = (np.sort(strengths[k]).searchsorted(cuts) for k in (is_good, ~is_good))
-    errors = good_below - bad_below
-    best = np.flatnonzero(errors == errors.min())
-    return best[np.abs(cuts[best] - cuts[best[[0, -1]]].mean()).argmin()]
-
-
-def _ranker(
-    weights: np.ndarray, cuts: np.ndarray, shares: np.ndarray, reject_share: float
-) -> QualityRanker:
-    """Cut at the highest quantile that rejects no more than the share, so ties are kept."""
-    if not 0 <= reject_share <= 1:
-        raise ValueError("The share to reject must lie between 0 and 1.")
-    chosen = shares.searchsorted(reject_share, "right") - 1
-    return QualityRanker(tuple(weights.tolist()), float(cuts[chosen]), float(shares[chosen]))
+class _Quantiles:
+    """Every cut between the strengths of a corpus, with the share of documents below it."""
+
+    def __init__(self, corpus: DataFrame, weights: np.ndarray):
+        bins = corpus.groupBy(F.floor(_strength(weights) * _BINS_PER_UNIT)).count().collect()
+        floors, counts = np.array(sorted(bins) or [(0, 1)]).T
+        self._weights = weights
+        self._gaps = np.r_[0, np.diff(floors) - 1]
+        self._cuts = (floors - self._gaps / 2) / _BINS_PER_UNIT
+        self._shares = (counts.cumsum() - counts) / counts.sum()
+
+    def best_share(self, good: np.ndarray, bad: np.ndarray) -> float:
+        """The share that misplaces the fewest of these feature rows; of several, the clearest."""
+        below = [np.sort(rows @ self._weights).searchsorted(self._cuts) for rows in (good, bad)]
+        return self._shares[np.lexsort((-self._gaps, below[0] - below[1]))[0]]
+
+    def ranker(self, reject_share: float) -> QualityRanker:
+        """Cut at the highest quantile that rejects no more than the share, so ties are kept."""
+        if not 0 <= reject_share <= 1:
+            raise ValueError("The share to reject must lie between 0 and 1.")
+        at = self._shares.searchsorted(reject_share, "right") - 1
+        weights = tuple(self._weights.tolist())
+        return QualityRanker(weights, float(self._cuts[at]), float(self._shares[at]))
