@@ -62,6 +62,29 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return unpack(numbered.where(F.col("copy") == 1).join(redundant, "digest", "left_anti"), {})
 
 
+def jaccard_links(
+    docs: DataFrame, similarity: Similarity = Similarity()
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between two different texts, and which documents have each text.
+
+    A text is represented by its least `doc_id`. The links have the representatives `a` and `b`,
+    smaller set first, with `n_shared` and `n_union`. The members are the input rows with their
+    `representative`. Near copies that all resemble each other have a quadratic number of links, so
+    prefer `jaccard_components` where groups are enough. Odd rows are treated as they are there.
+    """
+    texts = store(_distinct_texts(docs), "distinct-texts")
+
+    def all_links() -> DataFrame:
+        sets, buckets = _index(texts, similarity)
+        pairs = _pairs_across_components(buckets.withColumn("component", F.col("node")))
+        links = _with_both(_verified(pairs, sets, similarity), texts, "doc_id")
+        return links.selectExpr("a_doc_id AS a", "b_doc_id AS b", "n_shared", "n_union")
+
+    members = pack(docs, _digest()).join(texts.select("digest", "doc_id"), "digest", "left")
+    members = unpack(members, {"representative": F.coalesce("doc_id", "row_doc_id")})
+    return store_outcome(docs.sparkSession, "all-links", all_links), members
+
+
 def _digest() -> Column:
     """Equal for equal texts, except that documents without words are told apart by id."""
     of_text = F.unhex(F.sha2("text", 256))
@@ -74,10 +97,7 @@ def _text_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     def groups() -> DataFrame:
         texts = store(_distinct_texts(docs), "distinct-texts")
-        blocks = store(rarest_shared_blocks(texts, similarity), "shared-blocks")
-        sets = store(_shingle_sets(texts, blocks.select("node").distinct(), similarity), "sets")
-        buckets = store(fill_buckets(blocks, sets, similarity), "buckets")
-
+        sets, buckets = _index(texts, similarity)
         links = store(_verified(_pivot_pairs(buckets), sets, similarity), "links")
         components = store(connected_components(links), "components")
         members = store(_with_component(buckets, components), "members")
@@ -113,9 +133,13 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def _shingle_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _index(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The shingle sets of the texts that may have a partner, and the buckets that they are in."""
+    blocks = store(rarest_shared_blocks(texts, similarity), "shared-blocks")
+    nodes = blocks.select("node").distinct()
     wanted = texts.select("node", "text").join(nodes, "node", "left_semi")
-    return map_batches(wanted, partial(_describe, similarity=similarity), _SETS)
+    sets = store(map_batches(wanted, partial(_describe, similarity=similarity), _SETS), "sets")
+    return sets, store(fill_buckets(blocks, sets, similarity), "buckets")
 
 
 def _describe(batches: Batches, similarity: Similarity) -> Batches:
@@ -177,20 +201,22 @@ def _pairs_within_bounds(met: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs that link. Sketches rule out most others before any shingle set is moved."""
-
-    def with_both(df: DataFrame, *columns: str) -> DataFrame:
-        for end in "ab":
-            renamed = [F.col(name).alias(f"{end}_{name}") for name in columns]
-            df = df.join(sets.select(F.col("node").alias(end), *renamed), end)
-        return df
-
     percent, sizes = similarity.percent, F.col("a_size") + F.col("b_size")
     distance = _hamming_distance(F.col("a_sketch"), F.col("b_sketch"))
-    sketched = with_both(pairs, "size", "sketch")
+    sketched = _with_both(pairs, sets, "size", "sketch")
     close = sketched.where((100 + percent) * distance <= (100 - percent) * sizes)
+
     shared = F.size(F.array_intersect("a_shingles", "b_shingles")).cast("long")
-    linked = with_both(close, "shingles").where(100 * shared >= percent * (sizes - shared))
-    return linked.select("a", "b")
+    linked = _with_both(close, sets, "shingles").where((100 + percent) * shared >= percent * sizes)
+    return linked.select("a", "b", shared.alias("n_shared"), (sizes - shared).alias("n_union"))
+
+
+def _with_both(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
+    """Add the columns of both ends, as `a_<column>` and `b_<column>`."""
+    for end in "ab":
+        renamed = [F.col(name).alias(f"{end}_{name}") for name in columns]
+        pairs = pairs.join(nodes.select(F.col("node").alias(end), *renamed), end)
+    return pairs
 
 
 def _hamming_distance(narrow: Column, wide: Column) -> Column:

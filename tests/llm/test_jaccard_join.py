@@ -1,6 +1,7 @@
 """The parity-sketch join against comparing all pairs."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from parcelmill.llm import jaccard_buckets, queries
-from parcelmill.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from parcelmill.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_links
 from parcelmill.llm.parity_sketches import Similarity, band_of, bit_sketch
 from tests.comparison import assert_matches_statement, assert_same_rows
 from tests.llm import brute_force
@@ -54,6 +55,18 @@ def test_setting_hot_blocks_aside_loses_no_link(cluster_like, monkeypatch):
     assert_same_rows(result.select(RESULT), brute_force.jaccard_components(rows))
 
 
+def test_the_links_are_all_similar_pairs_of_different_texts(spark):
+    rows = near_the_threshold()
+    links, members = jaccard_links(frame(spark, rows))
+    first = {text: doc_id for doc_id, text in reversed(rows)}
+    assert_same_rows(members.select("doc_id", "representative"), [(n, first[t]) for n, t in rows])
+
+    sets = sorted((doc_id, brute_force.shingles(text)) for text, doc_id in first.items())
+    compared = [(a, b, len(x & y), len(x | y)) for (a, x), (b, y) in combinations(sets, 2)]
+    found = links.selectExpr("least(a, b)", "greatest(a, b)", "n_shared", "n_union")
+    assert_same_rows(found, [pair for pair in compared if 4 * pair[2] >= 3 * pair[3]])
+
+
 def test_exactly_three_quarters_links_and_less_does_not(spark):
     first, second = ([f"{letter}{n}" for n in range(104)] for letter in "ab")
     texts = [" ".join(words) for words in (first, first[:79], second, second[:78])]
