@@ -25,6 +25,14 @@ def words(text: Column | str, pattern: str = WORD) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(pattern), 0)
 
 
+def word_runs(tokens: Column | str, width: int) -> Column:
+    """A struct per word: itself and those after it, as fields `0`, `1`, ...; null past the end.
+
+    Exploding these copies a few words per row, where exploding positions could copy all of them.
+    """
+    return F.arrays_zip(*[F.slice(tokens, offset + 1, F.size(tokens)) for offset in range(width)])
+
+
 def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 

@@ -18,6 +18,7 @@ from parcelmill.llm.columns import (
     let,
     pack,
     unpack,
+    word_runs,
     words,
 )
 from parcelmill.llm.scratch import store, store_outcome
@@ -103,25 +104,23 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _phrase(tokens: Column, start: Column, length: Column | int) -> Column:
-    return F.array_join(F.slice(tokens, start + 1, length), " ")
+    # Inside a lambda, `slice` would copy all the words for each phrase.
+    places = F.sequence(start, start + length - 1)
+    return F.array_join(F.transform(places, lambda place: F.get(tokens, place)), " ")
 
 
-def _shingle(start: Column, width: int) -> Column:
+def _shingle(width: int) -> Column:
     # The hash skips nulls, so a shingle that runs past the end equals the shorter shingle there.
-    return F.xxhash64(*[F.get("words", start + offset) for offset in range(width)])
+    return F.xxhash64(*[F.col("run")[str(offset)] for offset in range(width)])
 
 
 def _window_shingles(windows: DataFrame) -> DataFrame:
     """A row per `shingle` of each window, with its `offset` and the window's `length`."""
-    length = F.size("words")
-    offsets = indexes(F.greatest(length - _SHINGLE_WORDS + 1, F.lit(1)))
     split = windows.select("phrase", F.split("phrase", " ").alias("words"))
-    return split.withColumn("offset", F.explode(offsets)).select(
-        "phrase",
-        length.alias("length"),
-        "offset",
-        _shingle(F.col("offset"), _SHINGLE_WORDS).alias("shingle"),
-    )
+    runs = F.posexplode(word_runs("words", _SHINGLE_WORDS)).alias("offset", "run")
+    placed = split.select("phrase", F.size("words").alias("length"), runs)
+    inside = placed.where(F.col("offset") <= F.greatest(F.col("length") - _SHINGLE_WORDS, F.lit(0)))
+    return inside.withColumn("shingle", _shingle(_SHINGLE_WORDS)).drop("run")
 
 
 def _find_shingles(texts: DataFrame, shingles: DataFrame) -> DataFrame:
@@ -130,14 +129,9 @@ def _find_shingles(texts: DataFrame, shingles: DataFrame) -> DataFrame:
     widths = [width for (width,) in widths] or [_SHINGLE_WORDS]
     # Splitting in a generator keeps the optimizer from repeating it for a filter of its own.
     split = texts.select(*DOCUMENT_KEY, F.explode(F.array(_words())).alias("words"))
-    positions = split.withColumn("position", F.explode(indexes(F.size("words"))))
-    at_position = F.array(*[_shingle(F.col("position"), width) for width in widths])
-    corpus = positions.select(
-        *DOCUMENT_KEY,
-        F.size("words").cast("long").alias("n_words"),
-        "position",
-        F.explode(at_position).alias("shingle"),
-    )
+    runs = F.posexplode(word_runs("words", max(widths))).alias("position", "run")
+    placed = split.select(*DOCUMENT_KEY, F.size("words").cast("long").alias("n_words"), runs)
+    corpus = placed.withColumn("shingle", F.explode(F.array(*map(_shingle, widths)))).drop("run")
     wanted = store(shingles.select("shingle").distinct(), "wanted-shingles")
     return skewed_join(corpus, wanted, ["shingle"], "left_semi")
 

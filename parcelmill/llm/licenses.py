@@ -27,6 +27,7 @@ from parcelmill.llm.columns import (
     literal_table,
     pack,
     unpack,
+    word_runs,
     words,
 )
 from parcelmill.llm.license_notices import FAMILIES, UNKNOWN, Family, training_sentences
@@ -146,8 +147,8 @@ def _grams(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A row with the hash, as `gram`, of every word and pair of words in each `text`."""
     spelled = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
     split = texts.select(*keys, F.explode(F.array(words(spelled, _WORD))).alias("words"))
-    placed = split.select(*keys, "words", F.posexplode("words").alias("place", "word"))
-    word, following = F.col("word"), F.get("words", F.col("place") + 1)
+    placed = split.select(*keys, F.inline(word_runs("words", 2)).alias("word", "following"))
+    word, following = F.col("word"), F.col("following")
     telling = [~each.isin(_FUNCTION_WORDS) for each in (word, following)]
     unigram = F.when(telling[0], F.xxhash64(word))
     bigram = F.when(telling[0] | telling[1], F.xxhash64(word, following))
