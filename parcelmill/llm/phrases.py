@@ -41,10 +41,10 @@ class Phrasing:
         """Describe each phrase of a text of at least `min_length` bytes.
 
         A phrase runs from one anchor through the context of the next, and `name` stands for its
-        bytes. It owns the windows that start from `first` to `last`: those whose first anchor is
-        its own. Its `core` is a number of phrases, a power of two, that lie inside all of these
-        windows, or 0 if it owns none. Its `reach` is how many phrases it takes to span every
-        window that the next phrase owns.
+        bytes. Phrase `i` owns the windows whose first anchor is its own; they start after
+        `bounds[i]`, up to `bounds[i + 1]`. Its `core` is a number of phrases, a power of two, that
+        lie inside all of these windows, or 0 if it owns none. Its `reach` is how many phrases it
+        takes to span every window that the next phrase owns.
         """
         anchors = self.anchors(text)
         starts = np.concatenate(([0], anchors))
@@ -52,16 +52,16 @@ class Phrasing:
         names = [xxh3_64_intdigest(text[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
 
         numbers = np.arange(len(starts))
-        first = np.concatenate(([1, 0], anchors[:-1] + 1))
-        last = np.minimum(starts, len(text) - self.min_length)
+        bounds = np.concatenate(([-1, -1], np.minimum(anchors, len(text) - self.min_length)))
         inside = ends[:-1].searchsorted(starts + self.min_length - self.spacing, "right") - numbers
+        core = np.where(bounds[:-1] < bounds[1:], (1 << np.frexp(inside)[1]) >> 1, 0)
         spanned = np.minimum(ends - self.context + self.min_length, len(text))
+        reach = np.maximum(ends.searchsorted(spanned) - numbers, 0) + 1
         return {
             "name": np.array(names, np.uint64).view(np.int64),
-            "first": first,
-            "last": last,
-            "core": np.where(first <= last, (1 << np.frexp(inside)[1]) >> 1, 0),
-            "reach": np.maximum(ends.searchsorted(spanned) - numbers, 0) + 1,
+            "core": core.astype(np.int32),
+            "reach": reach.astype(np.int32),
+            "bounds": bounds.astype(np.int32),
         }
 
     def anchors(self, text: bytes) -> np.ndarray:

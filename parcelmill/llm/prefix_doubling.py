@@ -10,7 +10,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -39,29 +39,27 @@ def doublings(symbols: DataFrame) -> Iterator[tuple[int, DataFrame]]:
         asking = growing.withColumns({"span": span, "ahead": F.col("position") + span - length})
         halves = ranked.select(F.col("position").alias("ahead"), F.col("rank").alias("second"))
         # A suffix whose second half is unique finds no partner here, and is unique too.
-        pairs = asking.withColumnRenamed("rank", "leading").join(halves, "ahead").drop("ahead")
-        length, ranked = 2 * length, rank_ties(pairs, ["leading", "second", "span"])
+        pairs = asking.join(halves.hint("shuffle_hash"), "ahead").drop("ahead")
+        length, ranked = 2 * length, rank_ties(pairs, ["rank", "second", "span"])
 
 
 def rank_ties(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows whose integer keys recur, and replace the keys by one `rank`.
 
-    The rank is the least `position` with those keys. Positions take part in the sort, so a key
-    with a huge number of rows is cut over many tasks. Each task ranks its own runs, and the runs
-    that were cut are joined again from the first and last row of each task.
+    The rank is the `position` of one of the rows with those keys. Positions take part in the range
+    shuffle, so a key with a huge number of rows is cut over many tasks. Each task ranks its own
+    runs, and the runs that were cut are joined again from the first and last row of each task.
     """
     payload = to_arrow_schema(rows.drop(*keys).schema)
     schema = pa.schema([*payload, *_RUN_FIELDS.items()])
+    ordered = rows.repartitionByRange(*keys, "position").sortWithinPartitions(*keys)
     rank = partial(_rank_runs, keys=list(keys), schema=schema)
-    runs = store(map_batches(rows.sort(*keys, "position"), rank, schema), "ranks")
-
-    same_keys = Window.partitionBy("seam")
-    ends = runs.where(F.col("seam").isNotNull()).select(
-        "rank",
-        F.min("rank").over(same_keys).alias("joined"),
-        F.max("rank").over(same_keys).alias("latest"),
-    )
-    cut = ends.where(F.col("joined") != F.col("latest")).select("rank", "joined").distinct()
+    runs = store(map_batches(ordered, rank, schema), "ranks")
+
+    ends = runs.where(F.col("seam").isNotNull()).groupBy("seam")
+    pieces = ends.agg(F.collect_set("rank").alias("ranks")).where(F.size("ranks") > 1)
+    cut = pieces.select(F.array_min("ranks").alias("joined"), "ranks")
+    cut = cut.select("joined", F.explode("ranks").alias("rank"))
     # There are at most two of these rows per task of the sort.
     mended = runs.join(F.broadcast(store(cut.coalesce(1), "seams")), "rank", "left")
     tied = mended.where(F.col("tied") | F.col("joined").isNotNull())

@@ -1,8 +1,8 @@
 """Remove long strings that occur twice anywhere in a corpus, by distributed prefix doubling.
 
-Texts are cut into phrases of some dozens of bytes, and the suffixes that start at a phrase are
-ranked by 1, 2, 4, ... phrases until they are unique or past the threshold. That decides nearly
-every window of `min_length` bytes:
+Each distinct text is cut into phrases of some dozens of bytes, and the suffixes that start at a
+phrase are ranked by 1, 2, 4, ... phrases until they are unique or past the threshold. That decides
+nearly every window of `min_length` bytes:
 
 - A window is unique if the phrases inside it have a unique rank.
 - A window is repeated if the phrases that span it still tie.
@@ -21,20 +21,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelmill.llm.batches import Batches, chunks, map_batches, text_bytes
-from parcelmill.llm.columns import DOCUMENT_KEY, document_key, let, pack, unpack
+from parcelmill.llm.columns import let, pack, unpack
 from parcelmill.llm.phrases import Phrasing
 from parcelmill.llm.prefix_doubling import doublings, rank_ties
 from parcelmill.llm.scratch import store, store_outcome
-from parcelmill.operators.joins import skewed_join
 from parcelmill.operators.skew import spread
 
-_PHRASES = pa.schema(
+# The phrases of a text are stored in consecutive blocks, and a phrase's position says where. So
+# the sorts carry no more than a position. Phrase `i` of a block owns the windows that start after
+# `bounds[i]`, up to `bounds[i + 1]`.
+_BLOCK = 64
+_BLOCKS_PER_TASK = 1 << 28
+_BLOCKS = pa.schema(
     {
-        **dict.fromkeys([*DOCUMENT_KEY, "position", "name"], pa.int64()),
-        **dict.fromkeys(["first", "last", "core", "reach"], pa.int32()),
+        "block": pa.int64(),
+        "digest": pa.binary(),
+        "has_copies": pa.bool_(),
+        "name": pa.list_(pa.int64()),
+        **dict.fromkeys(["core", "reach", "bounds"], pa.list_(pa.int32())),
     }
 )
-_POSITIONS_PER_TASK = 1 << 33
 
 
 def remove_repeated_spans(docs: DataFrame, min_length: int = 200) -> DataFrame:
@@ -48,102 +54,146 @@ def remove_repeated_spans(docs: DataFrame, min_length: int = 200) -> DataFrame:
     copies of each other, and ids play no part, so they may be null. An empty table stays empty.
     Input columns named like the new ones are replaced.
     """
-    texts = docs.select(*document_key(), text_bytes("text").alias("text"))
+    texts = docs.select(text_bytes("text").alias("text")).where(F.length("text") >= min_length)
     find = partial(_removed_spans, texts, Phrasing(min_length))
     spans = store_outcome(docs.sparkSession, "removed-spans", find)
 
-    judged = pack(docs, *document_key()).join(spans, DOCUMENT_KEY, "left")
+    judged = pack(docs, _digest(text_bytes("text"))).join(spans, "digest", "left")
     removed = F.coalesce("spans", F.array())
     kept = _outside(text_bytes(F.col("row_text")), removed)
     return unpack(judged, {"removed_spans": removed, "kept_bytes": kept})
 
 
+def _digest(text: Column | str) -> Column:
+    return F.unhex(F.sha2(text, 256)).alias("digest")
+
+
 def _removed_spans(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
     spark = texts.sparkSession
-    suspects = store_outcome(spark, "suspects", partial(_suspects, texts, phrasing))
-    ends = store_outcome(spark, "repeat-ends", partial(_repeated_ends, texts, suspects, phrasing))
-    proven = suspects.where(F.col("proof").isNotNull()).select(ends.columns)
+    distinct = texts.groupBy("text").agg((F.count("*") > 1).alias("has_copies"))
+    cut = partial(_cut_blocks, phrasing=phrasing)
+    blocks = store(map_batches(distinct.select("*", _digest("text")), cut, _BLOCKS), "phrases")
+    suspects = store_outcome(spark, "suspects", partial(_suspects, blocks))
+    ends = store_outcome(spark, "ends", partial(_repeated_ends, suspects, blocks, texts, phrasing))
 
-    ranges = F.sort_array(F.collect_set(F.struct("first", "last"))).alias("ranges")
-    by_document = proven.union(ends).groupBy(DOCUMENT_KEY).agg(ranges)
-    spans = _merge(F.col("ranges"), phrasing.min_length)
-    return by_document.select(*DOCUMENT_KEY, spans.alias("spans"))
+    ranges = F.sort_array(F.collect_list(F.struct("first", "last"))).alias("ranges")
+    by_text = _proven_ranges(suspects, blocks).union(ends).groupBy("digest").agg(ranges)
+    return by_text.select("digest", _merge(F.col("ranges"), phrasing.min_length).alias("spans"))
 
 
-def _suspects(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
-    """The phrases whose windows, from `first` to `last`, may be repeated.
+def _cut_blocks(batches: Batches, phrasing: Phrasing) -> Batches:
+    first_block = TaskContext.get().partitionId() * _BLOCKS_PER_TASK
+    for chunk in chunks(batches, size=1 << 20):
+        owners, columns = [], {name: [] for name in ("name", "core", "reach", "bounds")}
+        for row, text in enumerate(chunk["text"]):
+            phrases = phrasing.cut(text.as_py())
+            for start in range(0, len(phrases["name"]), _BLOCK):
+                owners.append(row)
+                for name, lists in columns.items():
+                    lists.append(phrases[name][start : start + _BLOCK + (name == "bounds")])
+        columns |= {name: chunk[name].take(owners) for name in ("digest", "has_copies")}
+        columns["block"] = first_block + np.arange(len(owners))
+        first_block += len(owners)
+        yield pa.record_batch(columns, schema=_BLOCKS)
+
+
+def _suspects(blocks: DataFrame) -> DataFrame:
+    """The `position` of each phrase whose windows may be repeated.
 
     Equal windows have the same `class`. Where `proof` is set, all the windows are repeated, and
-    phrases with the same proof have the same windows.
+    are the same as those of the phrase at that position.
     """
-    long_enough = texts.where(F.length("text") >= phrasing.min_length)
-    cut = partial(_cut_phrases, phrasing=phrasing)
-    phrases = store(map_batches(long_enough, cut, _PHRASES), "phrases")
-
+    index = F.col("index")
+    phrases = blocks.select("block", "core", "reach", F.posexplode("name").alias("index", "name"))
+    symbols = phrases.select(
+        (F.col("block") * _BLOCK + index).alias("position"),
+        "name",
+        *[F.col(name)[index].alias(name) for name in ("core", "reach")],
+    )
     classes, proofs = [], []
-    for length, ranked in doublings(phrases):
+    for length, ranked in doublings(symbols):
         classes.append(ranked.where(F.col("core") == length))
         proofs.append(ranked.where(F.col("reach") <= length))
-    possible = reduce(DataFrame.unionByName, classes).withColumnRenamed("rank", "class")
-    proven = reduce(DataFrame.unionByName, proofs).select(
-        (F.col("position") + 1).alias("position"), (F.col("rank") + 1).alias("proof")
+    possible = reduce(DataFrame.unionByName, classes).selectExpr("position", "rank AS class")
+    spanning = reduce(DataFrame.unionByName, proofs)
+    proven = spanning.selectExpr("position + 1 AS position", "rank + 1 AS proof")
+    return possible.join(proven.hint("shuffle_hash"), "position", "left")
+
+
+def _with_block(phrases: DataFrame) -> DataFrame:
+    index = F.expr(f"int(position % {_BLOCK})")
+    return phrases.withColumns({"block": F.expr(f"position div {_BLOCK}"), "index": index})
+
+
+def _proven_ranges(suspects: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Per `digest`, the `first` and `last` window of each run of phrases that are all repeated."""
+    proven = _with_block(suspects.where(F.col("proof").isNotNull()))
+    masks = proven.groupBy("block").agg(F.expr("bit_or(shiftleft(1L, index))").alias("mask"))
+    everything = F.expr(f"shiftrightunsigned(-1L, {_BLOCK} + 1 - size(bounds))")
+    marked = blocks.join(masks, "block", "left").select(
+        "digest", "bounds", F.when(F.col("has_copies"), everything).otherwise(F.col("mask"))
     )
-    return possible.drop("core", "reach").join(proven, "position", "left")
+    marked, mask = marked.toDF("digest", "bounds", "mask").dropna(), F.col("mask")
 
+    def edges(neighbours: Column) -> Column:
+        alone = mask.bitwiseAND(F.bitwise_not(neighbours))
+        return F.filter(F.lit(list(range(_BLOCK))), lambda index: F.getbit(alone, index) == 1)
 
-def _cut_phrases(batches: Batches, phrasing: Phrasing) -> Batches:
-    position = TaskContext.get().partitionId() * _POSITIONS_PER_TASK
-    for chunk in chunks(batches, size=1 << 20):
-        cuts = [phrasing.cut(text.as_py()) for text in chunk["text"]]
-        counts = [len(cut["name"]) for cut in cuts]
-        columns = {name: np.concatenate([cut[name] for cut in cuts]) for name in cuts[0]}
-        columns |= {key: chunk[key].to_numpy().repeat(counts) for key in DOCUMENT_KEY}
-        columns["position"] = position + np.arange(sum(counts))
-        position += sum(counts)
-        yield pa.record_batch(columns, schema=_PHRASES)
+    def windows(start: Column, end: Column) -> Column:
+        bounds = F.col("bounds")
+        return F.struct((bounds[start] + 1).alias("first"), bounds[end + 1].alias("last"))
+
+    runs = F.zip_with(edges(F.shiftleft(mask, 1)), edges(F.shiftrightunsigned(mask, 1)), windows)
+    return marked.select("digest", F.inline(runs)).where("first <= last")
 
 
-def _repeated_ends(texts: DataFrame, suspects: DataFrame, phrasing: Phrasing) -> DataFrame:
-    """The `first` and `last` repeated window of each suspect that has no proof."""
+def _repeated_ends(
+    suspects: DataFrame, blocks: DataFrame, texts: DataFrame, phrasing: Phrasing
+) -> DataFrame:
+    """Per `digest`, the `first` and `last` repeated window of each suspect without a proof."""
     undecided = suspects.where(F.col("proof").isNull())
     # Their partners may be proven phrases, of which one per proof is enough.
     open_classes = store(undecided.select("class").distinct(), "open-classes")
-    examples = suspects.where(F.col("proof") == F.col("position"))
-    partners = skewed_join(examples, open_classes, ["class"], "left_semi")
-    stretches = store(_with_bytes(undecided.unionByName(partners), texts, phrasing), "stretches")
+    partners = suspects.where("proof = position").join(open_classes, "class", "left_semi")
+    located = _with_block(undecided.unionByName(partners)).join(blocks, "block")
+    wanted = located.selectExpr(
+        "digest",
+        "position",
+        "class",
+        "bounds[index] + 1 AS first",
+        "bounds[index + 1] AS last",
+        "proof IS NULL AND NOT has_copies AS is_open",
+    )
+    stretches = store(_with_bytes(wanted, texts, phrasing), "stretches")
 
     shift = F.col("shift")
-    shifts = F.sequence(F.lit(0), F.length("bytes") - phrasing.min_length)
-    windows = spread(stretches, "position").withColumn("shift", F.explode(shifts))
+    shifts = F.explode(F.sequence(F.lit(0), F.col("last") - F.col("first")))
+    windows = spread(stretches, "position").withColumn("shift", shifts)
     windows = windows.select(
         "class",
         F.xxhash64(F.substring("bytes", shift + 1, phrasing.min_length)).alias("name"),
         (F.col("position") * phrasing.spacing + shift).alias("position"),
     )
-    repeated = rank_ties(windows, ["class", "name"]).select(
-        F.expr(f"position div {phrasing.spacing}").alias("position"),
-        (F.col("position") % phrasing.spacing).cast("int").alias("shift"),
+    repeated = rank_ties(windows, ["class", "name"]).selectExpr(
+        f"position div {phrasing.spacing} AS position", f"int(position % {phrasing.spacing}) shift"
     )
     extent = repeated.groupBy("position").agg(F.min(shift).alias("low"), F.max(shift).alias("high"))
-    return undecided.join(extent, "position").select(
-        *DOCUMENT_KEY,
-        (F.col("first") + F.col("low")).alias("first"),
-        (F.col("first") + F.col("high")).alias("last"),
-    )
+    settled = stretches.where("is_open").join(extent, "position")
+    return settled.selectExpr("digest", "first + low AS first", "first + high AS last")
 
 
 def _with_bytes(phrases: DataFrame, texts: DataFrame, phrasing: Phrasing) -> DataFrame:
-    """`position`, `class` and the `bytes` of all windows of each phrase; a text moves once."""
+    """Add the `bytes` of the windows from `first` to `last`, moving each text only once."""
 
     def cut_out(text: Column, phrase: Column) -> Column:
         size = phrase["last"] - phrase["first"] + phrasing.min_length
         return phrase.withField("bytes", F.substring(text, phrase["first"] + 1, size))
 
-    wanted = F.collect_list(F.struct("position", "class", "first", "last")).alias("wanted")
-    by_document = store(phrases.groupBy(DOCUMENT_KEY).agg(wanted), "wanted-stretches")
+    wanted = F.collect_list(F.struct(*phrases.drop("digest").columns)).alias("wanted")
+    by_text = store(phrases.groupBy("digest").agg(wanted), "wanted-stretches")
     pieces = let(F.col("text"), lambda text: F.transform("wanted", lambda at: cut_out(text, at)))
-    stretches = texts.join(by_document, DOCUMENT_KEY).select(F.inline(pieces))
-    return stretches.select("position", "class", "bytes").distinct()
+    joined = texts.select("text", _digest("text")).join(by_text, "digest")
+    return joined.select("digest", F.inline(pieces)).distinct()
 
 
 def _merge(ranges: Column, min_length: int) -> Column:

@@ -7,24 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelmill.sources.workspace import short_lived_stashes, stash
 
-_WHILE_STORING = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Scratch rows are mostly hashes and positions, on which a dictionary is wasted effort.
+_QUICK_ENCODING = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
 }
 
 
 def store(df: DataFrame, label: str) -> DataFrame:
     """Stash the rows in the shared folder, and free the shuffle files that led to them."""
     conf = df.sparkSession.conf
-    before = {key: conf.get(key) for key in _WHILE_STORING}
-    changed = {key: value for key, value in before.items() if value != _WHILE_STORING[key]}
+    before = conf.get(_FREE_SHUFFLE_FILES)
+    conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        for key in changed:
-            conf.set(key, _WHILE_STORING[key])
-        return stash(df, label)
+        return stash(df, label, _QUICK_ENCODING)
     finally:
-        for key, value in changed.items():
-            conf.set(key, value)
+        if before != "true":
+            conf.set(_FREE_SHUFFLE_FILES, before)
 
 
 def store_outcome(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
