@@ -9,6 +9,7 @@ from parcelmill.sources.parquet import write_parquet
 
 _QUERIES = (
     queries.quality_ledger,
+    queries.quality_rule_ablations,
     queries.quality_scores,
     queries.license_scan,
     queries.near_duplicate_groups,

@@ -45,6 +45,11 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each policy and rule, what the rule removes and what would be kept without it."""
+    return quality_rules.ablations(quality_rules.build_ledger(tables.documents(spark, data_dir)))
+
+
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 40 shards of equal row counts that all match the mixture."""
     text = text_bytes("text")

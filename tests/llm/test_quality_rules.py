@@ -111,3 +111,9 @@ def test_the_query_counts_right_and_agrees_with_the_labels(spark, sample_dir):
         assert row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words)
         if row.doc_id in quality:
             assert row.kept == (quality[row.doc_id] == 1 and not row.base_failed)
+
+    report = queries.quality_rule_ablations(spark, sample_dir).where("policy = 'v2'").collect()
+    assert {line.rule: line.n_kept_without for line in report} == {
+        rule.name: sum(set(row.failed_rules) <= {rule.name} for row in rows)
+        for rule in STANDARD.rules
+    }
