@@ -44,7 +44,7 @@ class Phrasing:
         bytes. Phrase `i` owns the windows whose first anchor is its own; they start after
         `bounds[i]`, up to `bounds[i + 1]`. Its `core` is a number of phrases, a power of two, that
         lie inside all of these windows, or 0 if it owns none. Its `reach` is how many phrases it
-        takes to span every window that the next phrase owns.
+        takes to span every window that the next phrase could own, or else all up to the last.
         """
         anchors = self.anchors(text)
         starts = np.concatenate(([0], anchors))
@@ -55,8 +55,7 @@ class Phrasing:
         bounds = np.concatenate(([-1, -1], np.minimum(anchors, len(text) - self.min_length)))
         inside = ends[:-1].searchsorted(starts + self.min_length - self.spacing, "right") - numbers
         core = np.where(bounds[:-1] < bounds[1:], (1 << np.frexp(inside)[1]) >> 1, 0)
-        spanned = np.minimum(ends - self.context + self.min_length, len(text))
-        reach = np.maximum(ends.searchsorted(spanned) - numbers, 0) + 1
+        reach = ends[:-1].searchsorted(ends - self.context + self.min_length) - numbers + 1
         return {
             "name": np.array(names, np.uint64).view(np.int64),
             "core": core.astype(np.int32),

@@ -69,6 +69,8 @@ def test_collages_and_periodic_texts_lose_exactly_their_repeats(cluster_like, mi
         return source[start : start + draw.randrange(2 * min_length)]
 
     texts = ["".join(clipping() for _ in range(draw.randrange(5))) for _ in range(40)]
+    continued = [letters(seed, 3 * min_length) for seed in range(100, 250)]
+    texts += continued + [text[: draw.randrange(min_length, len(text))] for text in continued]
     texts += ["y" * min_length, "z" * (min_length + 1), "q" + "xy" * min_length + "q"]
     texts += [clipping() + letters(n, n) * (2 * min_length // n) + clipping() for n in (3, 7, 60)]
     result = remove_repeated_spans(frame(cluster_like, list(enumerate(texts))), min_length)
@@ -78,7 +80,7 @@ def test_collages_and_periodic_texts_lose_exactly_their_repeats(cluster_like, mi
 def test_odd_rows_and_a_passage_that_most_documents_share(spark):
     result = remove_repeated_spans(odd_frame(spark))
     assert_exact(assert_keeps_odd_rows(result, ["removed_spans", "kept_bytes"]), 200)
-    shared = [(n, prose(n, n % 9) + prose(0, 60) + prose(-n, n % 7)) for n in range(300)]
+    shared = [(n, prose(n, n % 9) + prose(0, 60) + prose(1000 + n, n % 7)) for n in range(300)]
     assert_exact(remove_repeated_spans(frame(spark, shared)).collect(), 200)
 
 
@@ -117,6 +119,16 @@ def test_anchors_are_never_far_apart_and_ignore_what_comes_before(text, prefix,
     assert shifted[shifted >= 0].tolist() == anchors.tolist()
 
 
+def test_suffixes_that_tie_up_to_one_reach_have_the_same_reach():
+    phrasing, data = Phrasing(200), letters(0, 1000).encode()
+    whole = phrasing.cut(data)
+    for length in range(200, 1000):
+        part = phrasing.cut(data[:length])
+        for at, reach in enumerate(part["reach"]):
+            if np.array_equal(part["name"][at : at + reach], whole["name"][at : at + reach]):
+                assert reach == whole["reach"][at]
+
+
 def test_the_query_equals_counting_every_window(spark, sample_dir):
     ids, texts = zip(*table_rows(sample_dir, "documents", "doc_id", "text"))
     expected = [
