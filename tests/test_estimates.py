@@ -19,6 +19,9 @@ from parcelmill.sources import tables
 from tests.comparison import assert_same_rows, open_tables, physical_plan
 from tests.rows import frame, trusted
 
+# The catalog is exact, and has no statement only because its locations differ from run to run.
+ESTIMATES = [name for name in QUERIES if not specs.has_statement(name) and name != "stage_catalog"]
+
 
 def exact(data_dir: str, query: str) -> list[tuple]:
     with open_tables(data_dir) as connection:
@@ -30,7 +33,7 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if not specs.has_statement(name)])
+@pytest.mark.parametrize("name", ESTIMATES)
 def test_empty_tables_give_no_estimates(spark, empty_dir, name):
     expected = [("all", None, 0, 0, 0)] if name == "approx_distinct_shipments" else []
     assert_same_rows(QUERIES[name](spark, empty_dir), expected)

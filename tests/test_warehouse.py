@@ -12,12 +12,12 @@ from parcelmill.operators.calendar import DateRange
 from parcelmill.plans.analytics import kpis
 from parcelmill.plans.analytics.facts import SilverFacts, StarFacts
 from parcelmill.plans.cleaning import export
-from parcelmill.plans.warehouse import gold, loading, members, refresh, star
+from parcelmill.plans.warehouse import gold, loading, members, queries, refresh, star
 from parcelmill.plans.warehouse.reports import run_report
 from parcelmill.sources import tables
 from parcelmill.sources.catalog import Target
 from parcelmill.sources.workspace import stash
-from tests.comparison import assert_matches_statement, assert_same_rows, physical_plan
+from tests.comparison import assert_matches_statement, assert_same_rows, physical_plan, scanned_rows
 from tests.rows import csv_text, frame, raw, record, trusted
 
 
@@ -127,6 +127,20 @@ def test_new_members_are_inserted_once_even_after_a_stop(spark, monkeypatch):
         assert_same_rows(target.gold.table(model), rebuilt)
 
 
+def test_the_catalog_of_an_empty_export_lists_all_datasets(spark, empty_dir):
+    entries = queries.stage_catalog(spark, empty_dir).collect()
+    assert sorted(entry.row_count for entry in entries) == [0] * 11 + [365]
+    assert sum(entry.checks_passed for entry in entries) == 40
+
+
+def test_a_report_on_one_month_skips_the_other_months_of_the_fact(built):
+    fact = built.gold.table(star.FACT)
+    assert fact.columns == schemas.FACT.names
+    assert any("/shipment_month=202603/" in path for path in fact.inputFiles())
+    in_march = fact.where("shipment_date_key BETWEEN 20260301 AND 20260331")
+    assert scanned_rows(in_march, star.FACT) == in_march.count() > 0
+
+
 def test_a_refresh_resumes_at_any_stage_and_restarts_for_new_files(spark, tmp_path, monkeypatch):
     (tmp_path / "a.csv").write_text(csv_text([raw(), raw(), raw("S0000002", status="FAILED")]))
     target, calls = Target.scratch(spark), []
