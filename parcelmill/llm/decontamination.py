@@ -24,9 +24,10 @@ from parcelmill.llm.columns import (
 from parcelmill.llm.scratch import store, store_outcome
 from parcelmill.operators.joins import skewed_join
 
-# A word is a run of lower-case ASCII letters, digits and characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and characters beyond ASCII. Java matches a class of
+# single characters by one table lookup, and the same class written as ranges far more slowly.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 _SHINGLE_WORDS = 5
 
 
@@ -45,7 +46,7 @@ def find_contamination(
     with equal results. Input columns named like the new ones are replaced.
     """
     hits = _stored_hits(docs, benchmark, window_words).drop("n_words")
-    n_words = F.size(words("text", _WORD_IN_ANY_CASE)).cast("long").alias("n_words")
+    n_words = F.size(words("text", _WORD)).cast("long").alias("n_words")
     judged = skewed_join(pack(docs, *document_key(), n_words), hits, DOCUMENT_KEY, "left")
     return unpack(
         judged.fillna(0, ["n_hit"]),
