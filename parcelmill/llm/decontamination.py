@@ -22,13 +22,15 @@ from parcelmill.llm.columns import (
     words,
 )
 from parcelmill.llm.scratch import store, store_outcome
-from parcelmill.operators.joins import skewed_join
+from parcelmill.operators.joins import fits_broadcast, skewed_join
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII. Java matches a class of
 # single characters by one table lookup, and the same class written as ranges far more slowly.
 _SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 _SHINGLE_WORDS = 5
+# The filter for a large benchmark has at most 2 ** 21 rows of two longs.
+_FILTER_ADDRESS_BITS = 21
 
 
 def find_contamination(
@@ -134,9 +136,20 @@ def _find_shingles(texts: DataFrame, shingles: DataFrame) -> DataFrame:
     placed = split.select(*DOCUMENT_KEY, F.size("words").cast("long").alias("n_words"), runs)
     corpus = placed.withColumn("shingle", F.explode(F.array(*map(_shingle, widths)))).drop("run")
     wanted = store(shingles.select("shingle").distinct(), "wanted-shingles")
+    if not fits_broadcast(wanted):
+        corpus = _probably_among(corpus, wanted)
     return skewed_join(corpus, wanted, ["shingle"], "left_semi")
 
 
+def _probably_among(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop most unwanted shingles before they are shuffled, by a Bloom filter of a fixed size."""
+    word = F.expr(f"shiftrightunsigned(shingle, {64 - _FILTER_ADDRESS_BITS})").alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int((shingle >> {at}) & 63))" for at in (0, 6, 12)))
+    bloom = store(wanted.groupBy(word).agg(F.bit_or(bits).alias("bits")), "shingle-filter")
+    probed = corpus.select("*", word).join(F.broadcast(bloom), "word")
+    return probed.where(F.col("bits").bitwiseAND(bits) == bits).select(corpus.columns)
+
+
 def _prefixes(shingles: DataFrame, found: DataFrame) -> DataFrame:
     """The rarest `shingle` of each window that can occur, with its `offset` and the `length`."""
     counts = store(found.groupBy("shingle").count(), "shingle-counts")
