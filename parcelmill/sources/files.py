@@ -44,7 +44,9 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 def hidden(spark: SparkSession, folder: str) -> list[str]:
     """The files and folders at any depth whose names Spark's readers skip, relative to `folder`."""
-    found, depth = [], 1
+    file_system, location = locate(spark, folder)
+    is_hidden_file = location.getName().startswith(("_", ".")) and file_system.isFile(location)
+    found, depth = [location.getName()] if is_hidden_file else [], 1
     while len(_glob(spark, folder, "/".join("*" * depth))):
         paths = find(spark, folder, "*/" * (depth - 1) + "[_.]*")
         found += ["/".join(path.split("/")[-depth:]) for path in paths]

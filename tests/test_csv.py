@@ -96,3 +96,9 @@ def test_files_that_spark_would_skip_are_refused_by_name(spark, tmp_path, name):
     for streaming in (False, True):
         with pytest.raises(ValueError, match=f"rename {name.removesuffix('/b.csv')}"):
             csv.read_lines(spark, str(tmp_path), streaming)
+
+
+def test_a_hidden_file_is_refused_when_it_is_named_directly(spark, tmp_path):
+    (tmp_path / "_b.csv").write_text(HEADER)
+    with pytest.raises(ValueError, match="rename _b.csv"):
+        csv.read_lines(spark, str(tmp_path / "_b.csv"))
