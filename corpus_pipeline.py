@@ -1,7 +1,8 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes all that the one before it kept. All but the last return the columns they are
-given, and treat odd rows as their operator in `parcelmill.llm` describes.
+given, unchanged, whatever further ones there are and however they are named. Every stage reads long
+texts whole, takes null and repeated ids like any other, and returns no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,31 +19,44 @@ from parcelmill.sources.workspace import new_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality ranker rejects. A null text is scored as empty; without labels of
-    both kinds, nothing is dropped."""
+    """Drop what the quality ranker rejects.
+
+    A null text is scored as empty. Equal texts, and so repeated rows, stay or go together, and a
+    tie with the threshold stays. Without labels of both kinds, nothing is dropped.
+    """
     return train_quality_ranker(docs, sf_dir).keep(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near duplicates, and a repeated row once. Documents
-    without words are no one's duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Null ids come last, a hash of the contents breaks ties, and a repeated row stays once. Null,
+    empty and wordless texts are no one's duplicates.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_overlap(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text; those without words stay."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, tables.benchmark(spark, sf_dir))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin sources, null being one, to their target shares. Copies keep their id."""
+    """Repeat and thin the sources to their target shares, and shuffle. Copies keep their id.
+
+    A null source is a source of its own. Null and empty texts follow their source's rate, and
+    repeated rows each draw the same count.
+    """
     return mix_sources(docs, with_keys=False)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Store every row's ids in the mixture's shuffled order, and report them as read back.
 
-    A null or empty text is stored as the end id alone.
+    A null or empty text is stored as the end id alone, and a repeated row each time.
     """
     folder = new_folder(spark, "training-tokens")
     write_token_files(with_shuffle_keys(docs), folder, word_bpe(), order=["shuffle_key", "doc_id"])
