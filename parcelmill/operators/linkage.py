@@ -7,6 +7,7 @@ from parcelmill.operators.joins import skewed_join
 from parcelmill.sources.workspace import stash
 
 _PIECES = 32
+_STEPS_PER_HASH = 3
 
 
 def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
@@ -80,15 +81,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """A `component` label for every `node` of the edges `a`, `b`. Labels are arbitrary nodes.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into its neighbour
-    of least hash, with a new hash per step. The graph shrinks by a constant factor each time, so
-    even a long chain takes a logarithmic number of steps.
+    of least hash. Every new hash shrinks the graph by a constant factor, so even a long chain takes
+    a logarithmic number of steps. A hash is kept for a few steps, which collapses a star outright.
     """
     edges = stash(_undirected(edges), "edges")
     labels = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
     step = 0
     while not edges.isEmpty():
-        step += 1
-        ends = [F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("node")) for end in "ab"]
+        seed, step = F.lit(step // _STEPS_PER_HASH), step + 1
+        ends = [F.struct(F.xxhash64(end, seed), F.col(end).alias("node")) for end in "ab"]
         merges = stash(edges.groupBy("a").agg(F.min(F.least(*ends)).node.alias("into")), "merges")
         labels = _renamed(labels, "component", merges)
         edges = stash(_undirected(_renamed(_renamed(edges, "a", merges), "b", merges)), "edges")
