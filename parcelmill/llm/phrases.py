@@ -25,8 +25,8 @@ class Phrasing:
 
     @property
     def spacing(self) -> int:
-        """Any so many consecutive positions hold an anchor."""
-        return min(self.min_length // 4, 64)
+        """Any so many consecutive positions hold an anchor, and so any window a whole phrase."""
+        return min((self.min_length - self.gram) // 3, 64)
 
     @property
     def gram(self) -> int:
@@ -49,7 +49,7 @@ class Phrasing:
         anchors = self.anchors(text)
         starts = np.concatenate(([0], anchors))
         ends = np.concatenate((anchors + self.context, [len(text)]))
-        names = [xxh3_64_intdigest(text[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+        names = (xxh3_64_intdigest(text[start:end]) for start, end in zip(starts.data, ends.data))
 
         numbers = np.arange(len(starts))
         bounds = np.concatenate(([-1, -1], np.minimum(anchors, len(text) - self.min_length)))
@@ -57,7 +57,7 @@ class Phrasing:
         core = np.where(bounds[:-1] < bounds[1:], (1 << np.frexp(inside)[1]) >> 1, 0)
         reach = ends[:-1].searchsorted(ends - self.context + self.min_length) - numbers + 1
         return {
-            "name": np.array(names, np.uint64).view(np.int64),
+            "name": np.fromiter(names, np.uint64, len(starts)).view(np.int64),
             "core": core.astype(np.int32),
             "reach": reach.astype(np.int32),
             "bounds": bounds.astype(np.int32),

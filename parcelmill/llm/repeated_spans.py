@@ -192,8 +192,8 @@ def _with_bytes(phrases: DataFrame, texts: DataFrame, phrasing: Phrasing) -> Dat
     wanted = F.collect_list(F.struct(*phrases.drop("digest").columns)).alias("wanted")
     by_text = store(phrases.groupBy("digest").agg(wanted), "wanted-stretches")
     pieces = let(F.col("text"), lambda text: F.transform("wanted", lambda at: cut_out(text, at)))
-    joined = texts.select("text", _digest("text")).join(by_text, "digest")
-    return joined.select("digest", F.inline(pieces)).distinct()
+    distinct = texts.select("text", _digest("text")).dropDuplicates(["digest"])
+    return distinct.join(by_text, "digest").select("digest", F.inline(pieces))
 
 
 def _merge(ranges: Column, min_length: int) -> Column:
