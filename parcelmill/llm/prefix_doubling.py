@@ -24,8 +24,8 @@ def doublings(symbols: DataFrame) -> Iterator[tuple[int, DataFrame]]:
     """Yield the lengths 1, 2, 4, ..., each with the suffixes that still tie at that length.
 
     `symbols` has a unique `position`, consecutive within a text, the `name` of the symbol there,
-    and the `reach` beyond which that suffix is of no interest. `position + reach` must neither
-    fall within a text nor pass its end. Suffixes have the same `rank` exactly if their first
+    and the `reach` beyond which that suffix is of no interest. Along a text, `position + reach`
+    must never decrease or pass the end. Suffixes have the same `rank` exactly if their first
     `least(length, reach)` symbols are the same. Other columns pass through.
     """
     length, ranked = 1, rank_ties(symbols, ["name"])

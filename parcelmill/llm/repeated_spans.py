@@ -12,6 +12,7 @@ that the doubling gave them, which makes the spans exact. Phrases and end window
 64-bit hashes; a collision matters only if the neighbouring phrases agree as well.
 """
 
+from collections import defaultdict
 from functools import partial, reduce
 
 import numpy as np
@@ -84,14 +85,15 @@ def _removed_spans(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
 def _cut_blocks(batches: Batches, phrasing: Phrasing) -> Batches:
     first_block = TaskContext.get().partitionId() * _BLOCKS_PER_TASK
     for chunk in chunks(batches, size=1 << 20):
-        owners, columns = [], {name: [] for name in ("name", "core", "reach", "bounds")}
+        owners, columns = [], defaultdict(list)
         for row, text in enumerate(chunk["text"]):
             phrases = phrasing.cut(text.as_py())
             for start in range(0, len(phrases["name"]), _BLOCK):
                 owners.append(row)
-                for name, lists in columns.items():
-                    lists.append(phrases[name][start : start + _BLOCK + (name == "bounds")])
-        columns |= {name: chunk[name].take(owners) for name in ("digest", "has_copies")}
+                for name in ("name", "core", "reach"):
+                    columns[name].append(phrases[name][start : start + _BLOCK])
+                columns["bounds"].append(phrases["bounds"][start : start + _BLOCK + 1])
+        columns.update({name: chunk[name].take(owners) for name in ("digest", "has_copies")})
         columns["block"] = first_block + np.arange(len(owners))
         first_block += len(owners)
         yield pa.record_batch(columns, schema=_BLOCKS)
@@ -130,10 +132,12 @@ def _proven_ranges(suspects: DataFrame, blocks: DataFrame) -> DataFrame:
     proven = _with_block(suspects.where(F.col("proof").isNotNull()))
     masks = proven.groupBy("block").agg(F.expr("bit_or(shiftleft(1L, index))").alias("mask"))
     everything = F.expr(f"shiftrightunsigned(-1L, {_BLOCK} + 1 - size(bounds))")
-    marked = blocks.join(masks, "block", "left").select(
-        "digest", "bounds", F.when(F.col("has_copies"), everything).otherwise(F.col("mask"))
+    mask = F.col("mask")
+    marked = (
+        blocks.join(masks, "block", "left")
+        .withColumn("mask", F.when(F.col("has_copies"), everything).otherwise(mask))
+        .where(mask.isNotNull())
     )
-    marked, mask = marked.toDF("digest", "bounds", "mask").dropna(), F.col("mask")
 
     def edges(neighbours: Column) -> Column:
         alone = mask.bitwiseAND(F.bitwise_not(neighbours))
