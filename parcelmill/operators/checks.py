@@ -1,5 +1,6 @@
 """Declarative data checks. They report on data and never change it."""
 
+import json
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -67,8 +68,9 @@ class Check(ABC):
         """The values to count, as text, each with its table and whether it is a parent's."""
         return [(self.table, F.col(self.column).cast("string"), False)]
 
+    @staticmethod
     @abstractmethod
-    def failures(self, rows: Column, has_parent: Column) -> Column:
+    def failures(rows: Column, has_parent: Column) -> Column:
         """How many failures one non-null value of the evidence stands for."""
 
 
@@ -84,7 +86,8 @@ class NotNull(Check):
     def evidence(self, tables: Tables) -> list[tuple[str, Column, bool]]:
         return [(self.table, F.when(F.col(self.column).isNull(), ""), False)]
 
-    def failures(self, rows: Column, has_parent: Column) -> Column:
+    @staticmethod
+    def failures(rows: Column, has_parent: Column) -> Column:
         return rows
 
 
@@ -97,7 +100,8 @@ class Unique(Check):
     def violations(self, tables: Tables) -> DataFrame:
         return check_unique(tables[self.table], self.column)
 
-    def failures(self, rows: Column, has_parent: Column) -> Column:
+    @staticmethod
+    def failures(rows: Column, has_parent: Column) -> Column:
         return (rows > 1).cast("long")
 
 
@@ -115,7 +119,8 @@ class AcceptedValues(Check):
         value = F.col(self.column)
         return [(self.table, F.when(~value.isin(*self.values), value.cast("string")), False)]
 
-    def failures(self, rows: Column, has_parent: Column) -> Column:
+    @staticmethod
+    def failures(rows: Column, has_parent: Column) -> Column:
         return F.lit(1)
 
 
@@ -138,7 +143,8 @@ class Relationship(Check):
             (self.parent, F.col(self.field).cast(common_type).cast("string"), True),
         ]
 
-    def failures(self, rows: Column, has_parent: Column) -> Column:
+    @staticmethod
+    def failures(rows: Column, has_parent: Column) -> Column:
         return F.when(has_parent, 0).otherwise(rows)
 
 
@@ -152,21 +158,23 @@ def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     cells = defaultdict(list)
     for number, check in enumerate(checks):
         for table, value, is_parent in check.evidence(tables):
-            fields = {"number": F.lit(number), "value": value, "is_parent": F.lit(is_parent)}
-            cells[table].append(F.struct(*[field.alias(name) for name, field in fields.items()]))
-    scans = [tables[table].select(F.inline(F.array(*group))) for table, group in cells.items()]
+            cells[table].append((value, number, is_parent))
+    scans = [_evidence(tables[table], *zip(*group)) for table, group in cells.items()]
     evidence = reduce(DataFrame.union, scans).where(F.col("value").isNotNull())
     values = evidence.groupBy("number", "value").agg(
         F.count_if(~F.col("is_parent")).alias("rows"), F.bool_or("is_parent").alias("has_parent")
     )
 
-    number = F.col("number")
-    weights = F.array(*[check.failures(F.col("rows"), F.col("has_parent")) for check in checks])
-    every_check = evidence.sparkSession.range(len(checks), numPartitions=1).selectExpr("id", "0L")
-    weighed = values.select(number, weights[number].alias("weight")).union(every_check)
-    totals = weighed.groupBy(number).agg(F.sum("weight").alias("failures"))
+    weight = F.lit(None)
+    for kind in dict.fromkeys(map(type, checks)):
+        numbers = ", ".join(str(at) for at, check in enumerate(checks) if type(check) is kind)
+        failures = kind.failures(F.col("rows"), F.col("has_parent"))
+        weight = F.when(F.expr(f"number IN ({numbers})"), failures).otherwise(weight)
+    totals = [f"coalesce(sum(weight) FILTER (WHERE number = {at}), 0)" for at in range(len(checks))]
+    counted = values.withColumn("weight", weight).where("weight > 0")
+    report = counted.selectExpr(f"posexplode(array({', '.join(totals)})) AS (number, failures)")
 
-    described = totals.withColumn("check", F.array(*map(_description, checks))[number.cast("int")])
+    described = report.withColumn("check", _descriptions(checks)[F.col("number")])
     verdict = F.when(F.col("failures") == 0, PASS).otherwise(F.col("check.severity"))
     return described.select("check.*", "failures", verdict.alias("verdict"))
 
@@ -176,10 +184,20 @@ def has_errors(report: DataFrame) -> bool:
     return not report.where(F.col("verdict") == ERROR).isEmpty()
 
 
-def _description(check: Check) -> Column:
-    return F.struct(
-        F.lit(check.table).alias("table_name"),
-        F.lit(check.column).alias("column_name"),
-        F.lit(check.name).alias("check_name"),
-        F.lit(check.severity).alias("severity"),
+def _evidence(
+    table: DataFrame, values: Sequence[Column], numbers: Sequence[int], of_parent: Sequence[bool]
+) -> DataFrame:
+    """A row for each of the values in each row, with its check's `number` and `is_parent`."""
+    listed = table.select(F.posexplode(F.array(*values)).alias("place", "value"))
+    return listed.selectExpr(
+        "value",
+        f"array({', '.join(map(str, numbers))})[place] AS number",
+        f"array({', '.join(map(str, of_parent))})[place] AS is_parent",
     )
+
+
+def _descriptions(checks: Sequence[Check]) -> Column:
+    fields = ("table_name", "column_name", "check_name", "severity")
+    rows = [dict(zip(fields, (c.table, c.column, c.name, c.severity))) for c in checks]
+    layout = ", ".join(f"{field} string" for field in fields)
+    return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{layout}>>")

@@ -38,22 +38,35 @@ def split_location(df: DataFrame, column: str) -> DataFrame:
 
 
 def lookup_key(
-    fact: DataFrame, dim: DataFrame, on: str, key: str, long_tail: bool = False
+    fact: DataFrame,
+    dim: DataFrame,
+    on: str,
+    key: str,
+    long_tail: bool = False,
+    is_small: bool = False,
 ) -> DataFrame:
     """Add the dimension's `key`. It is null where the value is null or no member.
 
-    The dimension may be of any size; see `skewed_join`, also for `long_tail`.
+    The dimension may be of any size; see `skewed_join`, also for `long_tail`. `is_small` says that
+    it has passed `fits_broadcast` already.
     """
+    if is_small:
+        return fact.join(F.broadcast(dim.select(on, key)), on, "left")
     return skewed_join(fact, dim.select(on, key), [on], "left", long_tail)
 
 
 def lookup_roles(
-    fact: DataFrame, dim: DataFrame, on: str, key: str, roles: Mapping[str, str]
+    fact: DataFrame,
+    dim: DataFrame,
+    on: str,
+    key: str,
+    roles: Mapping[str, str],
+    is_small: bool = False,
 ) -> DataFrame:
     """Look one dimension up for several fact columns; `roles` maps each to its key's name."""
     for column, role_key in roles.items():
         in_role = dim.select(F.col(on).alias(column), F.col(key).alias(role_key))
-        fact = lookup_key(fact, in_role, column, role_key)
+        fact = lookup_key(fact, in_role, column, role_key, is_small=is_small)
     return fact
 
 
@@ -63,14 +76,19 @@ def list_aliases(dim: DataFrame, aliases: Sequence[Column], key: str) -> DataFra
 
 
 def lookup_any_alias(
-    fact: DataFrame, dim: DataFrame, aliases: Sequence[Column], key: str, roles: Mapping[str, str]
+    fact: DataFrame,
+    dim: DataFrame,
+    aliases: Sequence[Column],
+    key: str,
+    roles: Mapping[str, str],
+    is_small: bool = False,
 ) -> DataFrame:
     """Like `lookup_roles`, for members that go by several names.
 
     Listing the names turns a join on `a OR b`, which needs a nested loop, into a hash join. A
     value that names several members yields a row for each.
     """
-    return lookup_roles(fact, list_aliases(dim, aliases, key), "alias", key, roles)
+    return lookup_roles(fact, list_aliases(dim, aliases, key), "alias", key, roles, is_small)
 
 
 def star_join(fact: DataFrame, dims: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:

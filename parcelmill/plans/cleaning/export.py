@@ -44,13 +44,22 @@ def ingest(lines: DataFrame, outputs: Outputs) -> DataFrame:
     Dirt inside the fields is kept as written. Malformed lines go to a side output, unchanged and
     with the name of their file.
     """
+    parsed = _store_parsed(lines, outputs)
+    _store_malformed(parsed, outputs)
+    return parsed_records(parsed)
+
+
+def _store_parsed(lines: DataFrame, outputs: Outputs) -> DataFrame:
     kind = F.col("line_kind")
     parsed = csv.parse_lines(lines, schemas.BRONZE).where(kind != csv.SKIPPED)
     evidence = schemas.MALFORMED_LINES.names
     only_if_malformed = {name: F.when(kind == csv.MALFORMED, F.col(name)) for name in evidence}
-    stored = store_parquet(parsed.withColumns(only_if_malformed), outputs.parsed)
-    store_parquet(stored.where(kind == csv.MALFORMED).select(*evidence), outputs.malformed)
-    return parsed_records(stored)
+    return store_parquet(parsed.withColumns(only_if_malformed), outputs.parsed)
+
+
+def _store_malformed(parsed: DataFrame, outputs: Outputs) -> None:
+    malformed = parsed.where(F.col("line_kind") == csv.MALFORMED)
+    store_parquet(malformed.select(*schemas.MALFORMED_LINES.names), outputs.malformed)
 
 
 def parsed_records(parsed: DataFrame) -> DataFrame:
@@ -80,7 +89,15 @@ def clean_export(
     written = (outputs.parsed, outputs.malformed, outputs.silver, outputs.quarantine)
     if any(files.overlap(spark, csv_dir, folder) for folder in written):
         raise ValueError(f"The outputs in {output_dir} would mix with the files in {csv_dir}.")
-    return store_layers(ingest(csv.read_lines(spark, csv_dir), outputs), outputs, rules)
+    parsed = _store_parsed(csv.read_lines(spark, csv_dir), outputs)
+    stored_layers, _ = run_together(
+        spark,
+        [
+            lambda: store_layers(parsed_records(parsed), outputs, rules),
+            lambda: _store_malformed(parsed, outputs),
+        ],
+    )
+    return stored_layers
 
 
 def stack_layers(silver: DataFrame, quarantine: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from parcelmill import schemas
 from parcelmill.operators import dimensions
 from parcelmill.operators.calendar import DateRange, add_calendar_columns, date_spine
+from parcelmill.operators.joins import fits_broadcast
+from parcelmill.parallel import run_together
 from parcelmill.sources.workspace import stash
 
 REPORTING_YEAR = DateRange(date(2026, 1, 1), date(2027, 1, 1))
@@ -109,19 +112,24 @@ def fact_shipments(silver: DataFrame, dims: Models, *extra: str) -> DataFrame:
     several locations gets a row for each. If the reason or the date dimension is not among
     `dims`, its keys are left out. `extra` columns are kept, in front.
     """
+    measuring = {name: partial(fits_broadcast, dims[name]) for name in DIMENSIONS if name in dims}
+    is_small = dict(zip(measuring, run_together(silver.sparkSession, measuring.values())))
+
     fact = silver
-    if "dim_status_reason" in dims:
-        # Remarks make this dimension grow with the data, while stock phrases cover most rows.
-        fact = dimensions.lookup_key(
-            fact, dims["dim_status_reason"], "status_reason", "status_reason_key", long_tail=True
-        )
-    fact = dimensions.lookup_key(fact, dims["dim_status"], "status", "status_key")
-    fact = dimensions.lookup_key(fact, dims["dim_carrier"], "carrier", "carrier_key")
+    for attribute in ("status_reason", "status", "carrier"):
+        if (name := f"dim_{attribute}") in dims:
+            # Remarks make the reasons grow with the data, while stock phrases cover most rows.
+            long_tail = attribute == "status_reason"
+            fact = dimensions.lookup_key(
+                fact, dims[name], attribute, f"{attribute}_key", long_tail, is_small[name]
+            )
     fact = dimensions.lookup_any_alias(
-        fact, dims["dim_location"], location_aliases(), "location_key", PLACE_ROLES
+        fact, dims[LOCATION], location_aliases(), "location_key", PLACE_ROLES, is_small[LOCATION]
     )
     if "dim_date" in dims:
-        fact = dimensions.lookup_roles(fact, dims["dim_date"], "full_date", "date_key", DATE_ROLES)
+        fact = dimensions.lookup_roles(
+            fact, dims["dim_date"], "full_date", "date_key", DATE_ROLES, is_small["dim_date"]
+        )
     return fact.select(*extra, *[name for name in schemas.FACT.names if name in fact.columns])
 
 
