@@ -138,8 +138,11 @@ class Namespace:
     def _write_idle(self, table: str, df: DataFrame, folders: Folders) -> str:
         self._require_own(table)
         idle = "green" if self._attach(table) == "blue" else "blue"
-        rows = df.withColumns(dict(folders))
-        write_parquet(rows, f"{self.path}/{table}/{idle}", "overwrite", list(folders))
+        path = f"{self.path}/{table}/{idle}"
+        write_parquet(df.withColumns(dict(folders)), path, "overwrite", list(folders))
+        if folders and not files.find(self.spark, path, "*=*"):
+            # Without rows, a partitioned write leaves no file from which to learn the columns.
+            write_parquet(df.limit(0), path, "append")
         return idle
 
     def _history(self, table: str) -> list[str]:
