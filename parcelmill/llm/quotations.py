@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from parcelmill.llm.columns import let, or_empty
 from parcelmill.llm.reply_trees import depth_first
 from parcelmill.llm.scratch import store, store_outcome
-from parcelmill.operators.ordered import over_ordered_groups
+from parcelmill.operators.ordered import OrderedGroups, over_ordered_groups
 
-_QUOTE_MARKS = r"^[ \t>]*>"
+_MARGIN = " \t>"
 _ATTRIBUTION = r"\b(wrote|writes|said|schrieb|écrit|escribió) ?:\s*$"
-# Clauses survive the re-wrapping of a quote; lines survive quoting part of a list.
-_PASSAGE_ENDS = (r"[.!?:;]\s|\n[ \t]*\n", r"\n")
+_CLAUSE_END = r"[.!?:;](?=\s)"
+# Text is lower-cased before it is cut, so a capital marks the cuts and can never be part of it.
+_CUT = "X"
 _MESSAGE = ["thread", "message"]
+_NODE = ["thread", "number"]
 
 
 @dataclass(frozen=True)
@@ -93,93 +95,128 @@ def format_chats(
     )
 
 
+def _without_margin(line: Column) -> Column:
+    return F.ltrim(line, F.lit(_MARGIN))
+
+
+def _level(line: Column) -> Column:
+    margin = F.left(line, F.octet_length(line) - F.octet_length(_without_margin(line)))
+    return F.octet_length(margin) - F.octet_length(F.replace(margin, F.lit(">")))
+
+
 def _lines(text: Column) -> Column:
-    """Each line's quote `level` and `body`, without the lines that only introduce a quote."""
+    """Each line's quote `level` and `text`, without the lines that only introduce a quote."""
 
     def parse(line: Column) -> Column:
-        marks = F.regexp_extract(line, _QUOTE_MARKS, 0)
-        body = F.substr(line, F.length(marks) + 1)
-        return F.struct(F.regexp_count(marks, F.lit(">")).alias("level"), body.alias("body"))
+        return F.struct(_level(line).alias("level"), line.alias("text"))
 
     def without_attributions(lines: Column) -> Column:
         def is_content(line: Column, index: Column) -> Column:
             first, second = F.get(lines, index + 1), F.get(lines, index + 2)
-            after_blank = F.when(F.trim(first["body"]) == "", second["level"])
+            after_blank = F.when(_without_margin(first["text"]) == "", second["level"])
             opens_quote = F.greatest(first["level"], after_blank, F.lit(0)) > line["level"]
-            return ~(opens_quote & line["body"].rlike(_ATTRIBUTION))
+            return ~(opens_quote & line["text"].rlike(_ATTRIBUTION))
 
         return F.filter(lines, is_content)
 
-    return let(F.transform(F.split(text, r"\r?\n"), parse), without_attributions)
+    split = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    return let(F.transform(split, parse), without_attributions)
 
 
 def _without_quotes(lines: Column) -> Column:
     own = F.filter(lines, lambda line: line["level"] == 0)
-    return F.btrim(F.array_join(own["body"], "\n"), F.lit("\n"))
+    return F.btrim(F.array_join(own["text"], "\n"), F.lit("\n"))
 
 
-def _levels(lines: Column) -> Column:
-    """The `text` of each `level`, with the lines of other levels left blank."""
+def _blocks(lines: Column) -> Column:
+    """The `level` and the `passages` of each run of lines that share a level."""
 
-    def text_of(level: Column) -> Column:
-        bodies = F.transform(lines, lambda line: F.when(line["level"] == level, line["body"]))
-        return F.struct(level.alias("level"), F.array_join(bodies, "\n", "").alias("text"))
+    def marked(line: Column, index: Column) -> Column:
+        opens_block = line["level"] != F.get(lines, index - 1)["level"]
+        return F.concat(F.when(opens_block, _CUT).otherwise(""), F.lower(line["text"]))
 
-    return F.transform(F.array_distinct(lines["level"]), text_of)
+    def describe(block: Column) -> Column:
+        return F.struct(_level(block).alias("level"), _passages(block).alias("passages"))
 
+    return F.transform(F.split(F.array_join(F.transform(lines, marked), "\n"), _CUT), describe)
 
-def _passages(keyed: DataFrame) -> DataFrame:
-    """The hash and `weight` of each distinct `passage` per message and `level`; null for none."""
 
-    def normalised(passage: Column) -> Column:
-        return F.regexp_replace(passage, r"[^\p{L}\p{N}]+", "")
+def _passages(block: Column) -> Column:
+    """The hash and `weight` of each distinct `passage`, by its letters and digits alone.
 
-    levels = keyed.select(*_MESSAGE, F.inline_outer(let(_lines(F.col("text")), _levels)))
-    pieces = F.concat(*[F.split(F.lower("text"), end) for end in _PASSAGE_ENDS])
-    distinct = F.array_remove(F.array_distinct(F.transform(pieces, normalised)), "")
-    cut = levels.select(*_MESSAGE, "level", F.explode_outer(distinct).alias("letters"))
-    passage = F.when(F.col("letters").isNotNull(), F.xxhash64("letters")).alias("passage")
-    return cut.select(*_MESSAGE, "level", passage, F.length("letters").alias("weight"))
+    Clauses survive the re-wrapping of a quote, and lines survive quoting part of a list, so both
+    count as passages.
+    """
 
+    def cut(letters: Column) -> Column:
+        unwrapped = F.replace(F.replace(letters, F.lit("\n\n"), F.lit(_CUT)), F.lit("\n"))
+        clauses, lines = F.split(unwrapped, _CUT), F.split(F.replace(letters, F.lit(_CUT)), "\n")
+        return F.array_remove(F.array_union(clauses, lines), "")
 
-def _quote_sources(keyed: DataFrame) -> DataFrame:
-    """For each message with quotes: its `quotes`, and the `source` that it replies to, if any."""
-    passages = store(_passages(keyed), "passages")
-    written = passages.where(F.col("level") == 0).groupBy("thread", "passage")
-    originals = store(written.agg(F.min("message").alias("author")), "originals")
+    def describe(letters: Column) -> Column:
+        return F.struct(F.xxhash64(letters).alias("passage"), F.length(letters).alias("weight"))
+
+    # Most of what goes is spaces, which a plain replacement removes far faster than a pattern.
+    unspaced = F.replace(F.regexp_replace(block, _CLAUSE_END, _CUT), F.lit(" "))
+    return F.transform(let(F.regexp_replace(unspaced, r"[^\n\p{L}\p{N}]", ""), cut), describe)
+
+
+def _numbered(keyed: DataFrame) -> DataFrame:
+    """Each distinct message's `number` from 1, the one `before`, its `blocks` and thread `size`."""
 
+    def number(rows: DataFrame, thread: OrderedGroups) -> DataFrame:
+        distinct = thread.with_previous(rows, "message", "before").where("NOT message <=> before")
+        return thread.with_sums(distinct, {"messages": F.lit(1)})
+
+    parsed = keyed.select(*_MESSAGE, let(_lines(F.col("text")), _blocks).alias("blocks"))
+    numbered = over_ordered_groups(parsed, ["thread"], [F.col("message")], number)
+    return numbered.withColumnsRenamed({"running_messages": "number", "total_messages": "size"})
+
+
+def _originals(passages: DataFrame) -> DataFrame:
+    """The `author`, as number and turn, that first wrote each passage that is quoted after it."""
+    is_own = F.col("level") == 0
+    # Numbers ascend with the turns, so the least of each belong to the same message.
+    first = [F.min(F.when(is_own, F.col(name))).alias(name) for name in ("number", "turn")]
+    uses = passages.groupBy("thread", "passage").agg(
+        F.struct(*first).alias("author"), F.max(F.when(~is_own, F.col("number"))).alias("quoter")
+    )
+    return uses.where("author.number < quoter").drop("quoter")
+
+
+def _quote_sources(numbered: DataFrame) -> DataFrame:
+    """For each message with quotes: its `quotes`, and the `source` that it replies to, if any."""
+    blocks = numbered.select(*_NODE, "message.turn", F.inline("blocks"))
+    passages = blocks.select(*_NODE, "turn", "level", F.inline_outer("passages"))
+    originals = store(_originals(passages), "originals")
     quoted = passages.where(F.col("level") > 0).join(originals, ["thread", "passage"], "left")
-    source = F.when(F.col("author") < F.col("message"), F.col("author")).alias("source")
-    votes = quoted.groupBy(*_MESSAGE, "level", source).agg(F.sum("weight").alias("weight"))
+
+    source = F.when(F.col("author.number") < F.col("number"), F.col("author")).alias("source")
+    # One shuffle by message serves all three aggregations.
+    ballots = quoted.select(*_NODE, "level", source, "weight").repartition(*_NODE)
+    votes = ballots.groupBy(*_NODE, "level", "source").agg(F.sum("weight").alias("weight"))
     linked = F.col("source").isNotNull()
     winner = F.max(F.when(linked, F.struct("weight", "source")))["source"]
-    levels = votes.groupBy(*_MESSAGE, "level").agg(winner.alias("source"))
+    levels = votes.groupBy(*_NODE, "level").agg(winner.alias("source"))
     quote = F.struct("level", linked.alias("linked"), "source.turn")
-    return levels.groupBy(_MESSAGE).agg(
+    return levels.groupBy(_NODE).agg(
         F.sort_array(F.collect_list(quote)).alias("quotes"),
         F.min(F.when(linked, F.struct("level", "source")))["source"].alias("source"),
     )
 
 
 def _places(keyed: DataFrame) -> DataFrame:
-    numbered = over_ordered_groups(
-        store(keyed.select(_MESSAGE).distinct(), "message-keys"),
-        ["thread"],
-        [F.col("message")],
-        lambda rows, thread: thread.with_previous(
-            thread.with_sums(rows, {"messages": F.lit(1)}), "message", "before"
-        ),
-    ).withColumnsRenamed({"running_messages": "number", "total_messages": "size"})
-    numbered = store(numbered, "numbered-messages")
-
-    replies = numbered.join(_quote_sources(keyed), _MESSAGE, "left")
-    parents = numbered.selectExpr("thread", "message AS answered", "number AS parent")
-    replies = replies.withColumn("answered", F.coalesce("source", "before"))
-    nodes = store(replies.join(parents, ["thread", "answered"], "left"), "replies")
-    return nodes.join(depth_first(nodes), ["thread", "number"]).select(
+    numbered = store(_numbered(keyed), "numbered-messages")
+    previous = F.when(F.col("number") > 1, F.struct(F.expr("number - 1 AS number"), "before.turn"))
+    parent = F.coalesce("source", previous)
+    replies = numbered.join(_quote_sources(numbered), _NODE, "left").select(
         *_MESSAGE,
-        "position",
-        "depth",
-        F.col("answered.turn").alias("parent_turn"),
+        "number",
+        "size",
+        parent["number"].alias("parent"),
+        parent["turn"].alias("parent_turn"),
         F.coalesce("quotes", F.array()).alias("quotes"),
     )
+    nodes = store(replies, "replies")
+    placed = nodes.join(depth_first(nodes), _NODE)
+    return placed.select(*_MESSAGE, "position", "depth", "parent_turn", "quotes")

@@ -1,18 +1,22 @@
-"""Order the messages of reply trees depth first, without gathering a tree in one task.
+"""Order the messages of reply trees depth first, without gathering a large tree in one task.
 
-A walk around a tree enters and leaves each message once, and each step knows the step before it.
-Pointer jumping (Wyllie, 1979) sums over that list in a number of joins that is logarithmic in the
-size of the largest tree. Small trees drop out early.
+A small tree is ordered within one row, by sorting the paths from its root. For a large one, a walk
+around the tree enters and leaves each message once, and each step knows the step before it. Pointer
+jumping (Wyllie, 1979) sums over that list in a number of joins that is logarithmic in the size of
+the largest tree. Both ways give the same order.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelmill.llm.scratch import store
 from parcelmill.operators.ordered import over_ordered_groups
 
+# The paths of a tree take space quadratic in its size.
+_MOST_MESSAGES_IN_ROW = 128
+
 
 def depth_first(nodes: DataFrame) -> DataFrame:
     """The `position` and `depth`, both from 0, of each `thread` and `number`.
@@ -20,8 +24,32 @@ def depth_first(nodes: DataFrame) -> DataFrame:
     A thread of `size` messages numbers them from 1. Each has an earlier one as `parent`, except
     the first. Replies to the same message follow each other by number.
     """
+    largest = nodes.agg(F.max("size")).first()[0] or 0
+    if largest <= _MOST_MESSAGES_IN_ROW:
+        return _by_paths(nodes)
+    is_small = F.col("size") <= _MOST_MESSAGES_IN_ROW
+    return _by_paths(nodes.where(is_small)).unionByName(_by_jumps(nodes.where(~is_small), largest))
+
+
+def _by_paths(nodes: DataFrame) -> DataFrame:
+    def with_path_to(paths: Column, node: Column) -> Column:
+        above = F.coalesce(F.get(paths, (node["parent"] - 1).cast("int")), F.array())
+        return F.concat(paths, F.array(F.array_append(above, node["number"])))
+
+    in_order = F.sort_array(F.collect_list(F.struct("number", "parent"))).alias("nodes")
+    paths = F.aggregate("nodes", F.array().cast("array<array<long>>"), with_path_to)
+    trees = nodes.groupBy("thread").agg(in_order)
+    placed = trees.select("thread", F.posexplode_outer(F.sort_array(paths)).alias("at", "path"))
+    return placed.select(
+        "thread",
+        F.element_at("path", -1).alias("number"),
+        F.col("at").cast("long").alias("position"),
+        (F.size("path") - 1).cast("long").alias("depth"),
+    )
+
+
+def _by_jumps(nodes: DataFrame, largest: int) -> DataFrame:
     steps, finished = store(_walk(nodes), "walk"), []
-    largest = steps.agg(F.max("size")).first()[0] or 1
     summed = 1
     while summed < 2 * largest:
         steps, summed = store(_jump(steps), "walk"), 2 * summed

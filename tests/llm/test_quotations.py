@@ -47,7 +47,7 @@ def test_replies_follow_what_they_quote(spark):
 
 def test_random_trees_and_a_hot_thread_come_out_depth_first(cluster_like):
     draw, rows, expected = random.Random(0), [], []
-    for conv_id, size in enumerate([1, 2, 3, 8, 9, 400]):
+    for conv_id, size in enumerate([1, 2, 3, 8, 9, 400, 128, 129]):
         own = [prose(1000 * conv_id + turn, 16) for turn in range(size)]
         parents = [None, *(draw.choice([0, n - 1, draw.randrange(n)]) for n in range(1, size))]
         for turn, parent in enumerate(parents):
@@ -58,6 +58,7 @@ def test_random_trees_and_a_hot_thread_come_out_depth_first(cluster_like):
             turn, depth = pending.pop()
             expected.append((conv_id, turn, parents[turn], depth, own[turn]))
             pending += [(n, depth + 1) for n in reversed(range(size)) if parents[n] == turn]
+    rows += draw.choices(rows, k=200) + [rows[100]] * 300
     draw.shuffle(rows)
 
     linked = link_quotations(frame(cluster_like, rows, MESSAGES))
@@ -92,6 +93,18 @@ def test_odd_messages_each_get_one_place(spark):
     assert (named.turns, named.parent_turns, named.n_linked_quotes) == ([0, 5, 5], [None, 0, 5], 0)
 
 
+def test_a_long_message_with_many_quote_levels_is_linked_whole(spark):
+    ladder = "".join(f"{'>' * level} Xylophone {level}.\n" for level in range(1, 1001))
+    rows = [
+        (1, 0, "user", "Shopping list\n- XYLOPHONE 1000\n- pears"),
+        (1, 1, "user", "Anything else?"),
+        (1, 2, "user", ladder + "no\n" * 100_000),
+    ]
+    reply = linked_rows(frame(spark, rows, MESSAGES))[-1]
+    assert (reply.parent_turn, reply.text) == (0, "\n".join(["no"] * 100_000))
+    assert reply.quotes == [*((level, False, None) for level in range(1, 1000)), (1000, True, 0)]
+
+
 def test_an_empty_table_has_no_chats(spark):
     assert format_chats(link_quotations(frame(spark, [], MESSAGES))).isEmpty()
 
