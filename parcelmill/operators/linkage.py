@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelmill.operators.joins import skewed_join
+from parcelmill.operators.joins import sized, skewed_join
 from parcelmill.sources.workspace import stash
 
 _PIECES = 32
@@ -84,15 +84,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of least hash. Every new hash shrinks the graph by a constant factor, so even a long chain takes
     a logarithmic number of steps. A hash is kept for a few steps, which collapses a star outright.
     """
-    edges = stash(_undirected(edges), "edges")
-    labels = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
-    step = 0
+    edges, steps = stash(_undirected(edges), "edges"), []
     while not edges.isEmpty():
-        seed, step = F.lit(step // _STEPS_PER_HASH), step + 1
+        seed = F.lit(len(steps) // _STEPS_PER_HASH)
         ends = [F.struct(F.xxhash64(end, seed), F.col(end).alias("node")) for end in "ab"]
         merges = stash(edges.groupBy("a").agg(F.min(F.least(*ends)).node.alias("into")), "merges")
-        labels = _renamed(labels, "component", merges)
         edges = stash(_undirected(_renamed(_renamed(edges, "a", merges), "b", merges)), "edges")
+        steps.append(merges)
+
+    # Traced back from the last step, each join is only as large as the graph was at its step.
+    labels = (steps.pop() if steps else edges).toDF("node", "component")
+    for merges in reversed(steps):
+        later = sized(labels.selectExpr("node AS a", "component AS into"), "labels")
+        labels = _renamed(merges.toDF("node", "component"), "component", later)
     return labels.select("node", "component")
 
 

@@ -116,6 +116,13 @@ def test_long_chains_are_followed_to_their_ends(spark):
     assert components_of(connected_components(edges)) == expected
 
 
+def test_components_that_finish_at_different_steps_need_no_broadcast(cluster_like):
+    star, chain = [(0, n) for n in range(1, 200)], [(n, n + 1) for n in range(300, 312)]
+    edges = cluster_like.createDataFrame([*star, *chain, (400, 401), (500, 500)], ["a", "b"])
+    expected = {frozenset(range(200)), frozenset(range(300, 313)), frozenset([400, 401])}
+    assert components_of(connected_components(edges)) == expected
+
+
 def test_a_sample_is_repeatable_and_draws_no_row_too_often(spark):
     rows = [("big", n % 40) for n in range(100)] + [(None, None)] * 2 + [(None, 1)]
     df = spark.createDataFrame(rows, "stratum string, value int")
