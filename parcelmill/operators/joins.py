@@ -46,24 +46,41 @@ def skewed_join(
     rare ones make `other` large. The hot rows then meet their few matches without a shuffle.
     That reads `rows` twice, so use it on a scan and not in a chain of joins.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join cannot be split by the keys of its left side.")
+    _require_splittable(how)
     on = list(on)
     if fits_broadcast(other):
         return rows.join(F.broadcast(other), on, how)
+    if not long_tail:
+        return salted_join(rows, other, on, how)
     is_hot = hot_key_test(rows, on)
     if is_hot is None:
         return rows.join(other, on, how)
-    if long_tail:
-        head = skewed_join(rows.where(is_hot), stash(other.where(is_hot), "hot-matches"), on, how)
-        return head.unionByName(rows.where(~is_hot).join(other, on, how))
+    head = skewed_join(rows.where(is_hot), stash(other.where(is_hot), "hot-matches"), on, how)
+    return head.unionByName(rows.where(~is_hot).join(other, on, how))
+
 
+def salted_join(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str, salt_by: Sequence[str] = ()
+) -> DataFrame:
+    """Equi-join with each hot key of `rows` split by input partition and the columns `salt_by`.
+
+    Adaptive execution judges skew by compressed size, and so can overlook a flood of copies.
+    """
+    _require_splittable(how)
+    is_hot = hot_key_test(rows, on)
+    if is_hot is None:
+        return rows.join(other, list(on), how)
     last_salt = F.when(is_hot, salt_count(rows) - 1).otherwise(0)
-    salted = rows.withColumn("_salt", F.when(is_hot, salt(rows)).otherwise(0))
+    salted = rows.withColumn("_salt", F.when(is_hot, salt(rows, *salt_by)).otherwise(0))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def _require_splittable(how: str) -> None:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A {how} join cannot be split by the keys of its left side.")
+
+
 def _estimated_bytes(df: DataFrame) -> int:
     """The size that `explain("cost")` shows; it takes no job."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
