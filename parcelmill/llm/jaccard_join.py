@@ -20,6 +20,7 @@ from parcelmill.llm.columns import WORD, pack, row_hash, unpack
 from parcelmill.llm.jaccard_buckets import fill_buckets, rarest_shared_blocks
 from parcelmill.llm.parity_sketches import Similarity, bit_sketch
 from parcelmill.llm.scratch import store, store_outcome
+from parcelmill.operators.joins import salted_join
 from parcelmill.operators.linkage import connected_components
 
 _SETS = pa.schema(
@@ -44,7 +45,7 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     spark = docs.sparkSession
     size = map_texts(spark, text_bytes("text"), lambda t: len(similarity.shingles(t)), pa.int64())
     rows = pack(docs, _digest(), size.alias("size"))
-    grouped = rows.join(_text_groups(docs, similarity), "digest", "left")
+    grouped = salted_join(rows, _text_groups(docs, similarity), ["digest"], "left", ["row_doc_id"])
     component_id = F.coalesce("component_id", "row_doc_id")
     return unpack(grouped, {"n_shingles": F.col("size"), "component_id": component_id})
 
@@ -52,11 +53,13 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, unchanged, of each component of `jaccard_components`: the one with the least id.
 
-    A hash of the contents breaks ties, so a repeated row is kept once.
+    A hash of the contents breaks ties, so a repeated row is kept once. Different rows without
+    words all stay, even if their ids are equal or null.
     """
     rows = pack(docs, _digest())
     order = [F.col("row_doc_id").asc_nulls_last(), row_hash(rows)]
-    copies = Window.partitionBy("digest").orderBy(order)
+    apart = F.when(F.col("row_text").rlike(WORD), 0).otherwise(row_hash(rows))
+    copies = Window.partitionBy("digest", apart).orderBy(order)
     numbered = rows.withColumn("copy", F.row_number().over(copies))
     redundant = _text_groups(docs, similarity).where(~F.col("is_first"))
     return unpack(numbered.where(F.col("copy") == 1).join(redundant, "digest", "left_anti"), {})

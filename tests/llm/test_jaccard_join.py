@@ -100,9 +100,11 @@ def test_odd_rows_get_their_components(spark):
 
 
 def test_one_odd_row_of_each_group_stays(spark):
-    rows = assert_passes_through(drop_near_duplicates(odd_frame(spark)), [])
+    wordless = [(None, "", "web"), (None, None, "news"), (1, " ", "web")]
+    kept = drop_near_duplicates(odd_frame(spark, *wordless, wordless[0]))
+    rows = assert_passes_through(kept, [])
     survivors = [row for at, row in enumerate(ODD_ROWS) if at not in (3, 6, 8)]
-    assert_same_rows([row[:3] for row in rows], survivors)
+    assert_same_rows([row[:3] for row in rows], survivors + wordless)
 
 
 def test_an_empty_table_has_no_components(spark):
