@@ -26,6 +26,7 @@ from parcelmill.llm.columns import let, pack, unpack
 from parcelmill.llm.phrases import Phrasing
 from parcelmill.llm.prefix_doubling import doublings, rank_ties
 from parcelmill.llm.scratch import store, store_outcome
+from parcelmill.operators.joins import salted_join
 from parcelmill.operators.skew import spread
 
 # The phrases of a text are stored in consecutive blocks, and a phrase's position says where. So
@@ -52,14 +53,15 @@ def remove_repeated_spans(docs: DataFrame, min_length: int = 200) -> DataFrame:
     maximal runs as `start` and exclusive `end`, and `kept_bytes`, which may be cut mid-character.
 
     Null, empty and short texts lose nothing, and long ones are searched whole. Repeated rows are
-    copies of each other, and ids play no part, so they may be null. An empty table stays empty.
-    Input columns named like the new ones are replaced.
+    copies of each other, and ids only spread the work, so they may be null. An empty table stays
+    empty. Input columns named like the new ones are replaced.
     """
     texts = docs.select(text_bytes("text").alias("text")).where(F.length("text") >= min_length)
     find = partial(_removed_spans, texts, Phrasing(min_length))
     spans = store_outcome(docs.sparkSession, "removed-spans", find)
 
-    judged = pack(docs, _digest(text_bytes("text"))).join(spans, "digest", "left")
+    rows = pack(docs, _digest(text_bytes("text")))
+    judged = salted_join(rows, spans, ["digest"], "left", ["row_doc_id"])
     removed = F.coalesce("spans", F.array())
     kept = _outside(text_bytes(F.col("row_text")), removed)
     return unpack(judged, {"removed_spans": removed, "kept_bytes": kept})
