@@ -15,6 +15,9 @@ from parcelmill.sources.workspace import stash
 _ALLOWED_EXPANSION = 8
 _TINY_SHARE = 16
 
+# A list of keys is worth collecting if that spares the shuffle of a table this many times larger.
+_WORTHWHILE_RATIO = 100
+
 _REMEMBERED_SIZES = 1000
 _measured: dict[tuple[int, int], int] = {}
 
@@ -59,6 +62,21 @@ def skewed_join(
     return head.unionByName(rows.where(~is_hot).join(other, on, how))
 
 
+def key_list_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Equi-join stored `rows` to all columns of `keys`, a list that may be as long as the table.
+
+    Every action collects a broadcast side anew. So the list is broadcast only if it is tiny, or
+    small beside `rows`. Otherwise both sides are shuffled, with the hot keys salted.
+    """
+    _require_splittable(how)
+    limit = settings.BROADCAST_BYTES.get(keys.sparkSession)
+    most = min(max(limit // _TINY_SHARE, _estimated_bytes(rows) // _WORTHWHILE_RATIO), limit)
+    if _estimated_bytes(keys) <= most and _measured_bytes(keys) <= most:
+        return rows.join(F.broadcast(keys), keys.columns, how)
+    # Without the hint, Spark would still broadcast a long list that compresses well.
+    return salted_join(rows, keys.hint("merge"), keys.columns, how)
+
+
 def salted_join(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str, salt_by: Sequence[str] = ()
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelmill.operators.joins import skewed_join
+from parcelmill.operators.joins import key_list_join
 from parcelmill.sources.workspace import stash
 
 _MOST_RANGES = 64
@@ -27,7 +27,7 @@ class KeySet:
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
         nearby = rows.where(_within(F.col(self.column), self._ranges))
-        return skewed_join(nearby, self._values, [self.column], "left_semi").select(rows.columns)
+        return key_list_join(nearby, self._values, "left_semi").select(rows.columns)
 
     @cached_property
     def _values(self) -> DataFrame:

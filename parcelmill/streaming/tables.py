@@ -9,12 +9,12 @@ import re
 from collections.abc import Sequence
 from itertools import count, takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelmill import schemas
-from parcelmill.operators.joins import skewed_join
+from parcelmill.operators.joins import key_list_join
 from parcelmill.sources import files
 from parcelmill.sources.parquet import COMPLETE_MARKER, is_complete, read_parquet, write_parquet
 from parcelmill.streaming.keys import KeySet
@@ -116,7 +116,8 @@ class BatchLog:
 class KeyedTable(BatchLog):
     """A table in which a batch replaces all rows of the keys that it writes.
 
-    Written keys are not null. The initial rows may repeat keys or lack them.
+    Written keys are not null and have few rows each, so a window finds their latest batch. The
+    initial rows may repeat keys any number of times or lack them, and stay out of that window.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
@@ -126,18 +127,24 @@ class KeyedTable(BatchLog):
     def read(self, before: int | None = None, only: KeySet | None = None) -> DataFrame:
         snapshot, pending = self._visible(before)
         changes = self._load(_BATCHES, pending, only)
-        rows = self._load(_SNAPSHOTS, snapshot, only).union(changes)
-        if len(snapshot) + len(pending) > 1:
-            latest = changes.groupBy(*self.keys).agg(F.max("batch").alias("latest"))
-            rows = skewed_join(rows, latest, self.keys, "left")
-            rows = rows.where(F.col("latest").isNull() | (F.col("batch") == F.col("latest")))
-        return rows.select(*self.schema.names)
+        kept = self._load(_SNAPSHOTS, snapshot, only)
+        if snapshot and pending:
+            kept = key_list_join(kept, changes.select(*self.keys), "left_anti")
+        if len(pending) > 1:
+            latest = F.max("batch").over(Window.partitionBy(*self.keys))
+            changes = changes.withColumn("latest", latest).where(F.col("batch") == F.col("latest"))
+        return kept.select(*self.schema.names).union(changes.select(*self.schema.names))
 
     def as_sql(self, columns: Sequence[str]) -> str:
-        keys, changes = ", ".join(self.keys), self._sql(_BATCHES, self._visible(before=None)[1])
-        return f"""{super().as_sql(columns)}
-            LEFT JOIN (SELECT {keys}, max(batch) AS latest FROM ({changes}) GROUP BY {keys})
-            USING ({keys}) WHERE latest IS NULL OR batch = latest"""
+        snapshot, pending = self._visible(before=None)
+        names, keys = ", ".join(columns), ", ".join(self.keys)
+        changes = self._sql(_BATCHES, pending)
+        return f"""SELECT {names} FROM ({self._sql(_SNAPSHOTS, snapshot)})
+            LEFT ANTI JOIN (SELECT {keys} FROM ({changes})) USING ({keys})
+            UNION ALL
+            SELECT {names}
+            FROM (SELECT *, max(batch) OVER (PARTITION BY {keys}) AS latest FROM ({changes}))
+            WHERE batch = latest"""
 
 
 class TotalsTable(KeyedTable):

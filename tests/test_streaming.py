@@ -6,9 +6,10 @@ from functools import partial
 
 import pytest
 from pyspark.errors import SparkRuntimeException, StreamingQueryException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from parcelmill import schemas
+from parcelmill import schemas, settings
 from parcelmill.plans.cleaning import layers
 from parcelmill.plans.warehouse import star
 from parcelmill.plans.warehouse.reports import REPORTS, run_report
@@ -22,7 +23,7 @@ from parcelmill.streaming.overdue import OverdueAlerts
 from parcelmill.streaming.tables import BatchLog, KeyedTable
 from parcelmill.streaming.validation import FactRows, QualityMonitor, Validation
 from parcelmill.streaming.warehouse import IncrementalWarehouse
-from tests.comparison import assert_matches_statement, assert_same_rows, scanned_rows
+from tests.comparison import assert_matches_statement, assert_same_rows, physical_plan, scanned_rows
 from tests.rows import csv_text, frame, march, raw, record, trusted
 
 PAIRS = schemas.layout(key=schemas.TEXT, value=schemas.LONG)
@@ -44,6 +45,15 @@ def large_state(spark, tmp_path_factory) -> KeyedTable:
     return table
 
 
+@pytest.fixture
+def scaled_down(spark) -> SparkSession:
+    """A session in which a few thousand keys make a long list that would still fit a broadcast."""
+    session = spark.newSession()
+    session.conf.set(settings.BROADCAST_BYTES.key, 200_000)
+    session.conf.set(settings.HOT_KEY_ROWS.key, 100)
+    return session
+
+
 def deliver(job, *records: dict) -> list:
     frame(job.spark, list(records), schemas.FEED).write.parquet(job.inbox, mode="append")
     job.catch_up()
@@ -112,6 +122,37 @@ def test_a_small_batch_reads_only_its_part_of_a_large_state(large_state, numbers
     assert_same_rows(found, [(f"S{n:07d}", -n if n % 3 == 0 else n) for n in numbers])
 
 
+def test_a_small_batch_does_not_shuffle_a_large_state(large_state):
+    keys = large_state.spark.createDataFrame([("S0000003", 0), ("S0299999", 0)], PAIRS)
+    assert "hashpartitioning" not in physical_plan(large_state.read(only=KeySet(keys, "key")))
+
+
+def test_large_batches_are_read_and_published_without_broadcasting_keys(scaled_down, tmp_path):
+    table, current = KeyedTable(scaled_down, str(tmp_path), PAIRS, ["key"]), {}
+    for batch_id in range(3):
+        rows = [(f"S{1000 * batch_id + n:07d}", batch_id) for n in range(3000)]
+        table.write(batch_id, scaled_down.createDataFrame(rows, PAIRS))
+        current.update(rows)
+
+    for found in (table.read(), scaled_down.sql(table.as_sql(PAIRS.names))):
+        assert_same_rows(found, current.items())
+        assert "Broadcast" not in physical_plan(found)
+
+
+def test_a_long_key_list_meets_repeated_and_null_keys_without_a_broadcast(scaled_down, tmp_path):
+    table = KeyedTable(scaled_down, str(tmp_path), PAIRS, ["key"])
+    untouched = [(None, 0), ("hot", 0)] * 300
+    changes = [(f"S{n:07d}", 1) for n in range(3000)]
+    table.initialize(scaled_down.createDataFrame([("S0000000", 0)] * 300 + untouched, PAIRS))
+    table.write(0, scaled_down.createDataFrame(changes, PAIRS))
+    wanted = KeySet(scaled_down.createDataFrame(changes[:2500] + untouched, PAIRS), "key")
+
+    whole, narrowed = table.read(), table.read(only=wanted)
+    assert_same_rows(whole, changes + untouched)
+    assert_same_rows(narrowed, changes[:2500] + [("hot", 0)] * 300)
+    assert "Broadcast" not in physical_plan(whole) + physical_plan(narrowed)
+
+
 @pytest.mark.parametrize(
     ("job_type", "statement", "last_table"),
     [
