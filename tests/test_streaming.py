@@ -286,6 +286,26 @@ def test_incremental_cleaning_equals_cleaning_everything_at_once(spark, tmp_path
     assert sources == ["0.csv", "1.csv", "2.csv"]
 
 
+def test_large_deliveries_reach_silver_without_broadcasting_ids(scaled_down, tmp_path, folders):
+    job, plans, seen = IncrementalCleaning(scaled_down, *folders), [], []
+    write = job.silver.write
+
+    def recording(batch_id, rows):
+        plans.append(physical_plan(rows))
+        return write(batch_id, rows)
+
+    job.silver.write = recording
+    for start, day in [(0, 4), (1000, 2)]:
+        rows = [raw(f"S{start + n:07d}", shipment_date=march(day)) for n in range(3000)]
+        (tmp_path / "inbox" / f"{start}.csv").write_text(csv_text(rows))
+        job.catch_up()
+        seen += rows
+
+    silver = job.result()
+    assert_same_rows(silver, layers.silver_from_bronze(frame(scaled_down, seen, schemas.BRONZE)))
+    assert ["Broadcast" in plan for plan in (*plans, physical_plan(silver))] == [False] * 3
+
+
 def test_an_incremental_warehouse_equals_a_full_build_after_every_delivery(spark, tmp_path):
     late = {"shipment_date": march(9), "carrier": "Birch", "failure_reason": None}
     deliveries = [
